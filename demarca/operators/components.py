@@ -53,14 +53,8 @@ def _contract(edges: DataFrame, scope: Sequence[str], seed: int, edges_at_once:
     """Label the nodes of each portion of the edges with the root of their component in it."""
 
     def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        portion = []
-        for batch in batches:
-            portion.append(batch)
-            if sum(map(len, portion)) >= edges_at_once:
-                yield _label_portion(pd.concat(portion), scope)
-                portion = []
-        if portion:
-            yield _label_portion(pd.concat(portion), scope)
+        for portion in _portions(batches, edges_at_once):
+            yield _label_portion(portion, scope)
 
     edges = edges.selectExpr(*scope, "bigint(a) AS a", "bigint(b) AS b").selectExpr(
         "*",
@@ -71,6 +65,18 @@ def _contract(edges: DataFrame, scope: Sequence[str], seed: int, edges_at_once:
     return edges.hint("rebalance", *scope, "block").mapInPandas(label, schema)
 
 
+def _portions(batches: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        while sum(map(len, waiting)) > size:
+            rows = pd.concat(waiting)
+            yield rows[:size]
+            waiting = [rows[size:]]
+    if waiting:
+        yield pd.concat(waiting)
+
+
 def _label_portion(edges: pd.DataFrame, scope: Sequence[str]) -> pd.DataFrame:
     """The root of a component is its node with the lowest lot."""
     names = [*scope, "lot", "node"]

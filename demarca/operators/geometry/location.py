@@ -134,15 +134,18 @@ def _cast(
     segments: Segments, origin: np.ndarray, towards: np.ndarray, wall: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Per ray and segment: 1 or -1 if it crosses going up or down, and if it holds the origin."""
-    x, y = segments.x, segments.y
-    start, end = segments.start[wall], segments.end[wall]
+    y, start, end = segments.y, segments.start[wall], segments.end[wall]
     side = segments.side(wall, origin)
-    undecided = np.flatnonzero(side == 0)
-    side[undecided] = segments.side(wall[undecided], towards[undecided])
+    in_line = np.flatnonzero(side == 0)
+    side[in_line] = segments.side(wall[in_line], towards[in_line])
+    on = side == 0
+    for values in (segments.x, y):
+        at, ahead, one, other = (values[point[in_line]] for point in (origin, towards, start, end))
+        nudged = at + np.sign(ahead - at) / 2
+        on[in_line] &= (np.minimum(one, other) <= nudged) & (nudged <= np.maximum(one, other))
     # A point nudged downwards lies just below the ends that are level with its vertex.
     level = y[origin] - (y[towards] < y[origin])
     rises = (y[end] > level).astype(np.int8) - (y[start] > level)
-    on = (side == 0) & (x[origin] >= np.minimum(x[start], x[end]))
     return np.where(side == rises, rises, 0), on
 
 

@@ -30,7 +30,7 @@ TILE_POINTS = 200_000
 RUN_SEGMENTS = 128
 
 WINDOW = ["west", "south", "east", "north"]
-_FAR = 2**62
+_FAR = 2**61
 _WHOLE_PLANE = [f"-{_FAR} AS west", f"-{_FAR} AS south", f"{_FAR} AS east", f"{_FAR} AS north"]
 _AXES = (("x", "west", "east"), ("y", "south", "north"))
 
@@ -115,7 +115,7 @@ def _grids_for_crowded(placed: DataFrame, keys: Sequence[str], capacity: int) ->
     for axis, low, high in _AXES:
         start, end = f"greatest({axis}min, {low})", f"least({axis}max, {high})"
         measures += [f"min({start}) AS {axis}_start", f"max({end}) AS {axis}_end"]
-        measures.append(f"avg({end} - {start}) AS {axis}_run")
+        measures.append(f"avg(least({axis}max - {axis}min, {high} - {low})) AS {axis}_run")
         room.append(
             f"greatest(floor(({axis}_end - {axis}_start + 1) / (2 * {axis}_run + 1)), 1)"
             f" AS {axis}_room"

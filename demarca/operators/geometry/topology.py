@@ -44,11 +44,11 @@ def self_intersections(features: DataFrame, capacity: int = TILE_POINTS) -> Data
 
 
 def with_crossing_point(crossings: DataFrame) -> DataFrame:
-    """Add ``x`` and ``y``, in millionths and unrounded, to contacts of the kind ``cross``."""
+    """Add ``x`` and ``y``, in unrounded millionths: where the lines of a contact's segments meet."""
     along_b = ("x2_b - x1_b", "y2_b - y1_b")
     covered = P.cross_product("x1_b - x1_a", "y1_b - y1_a", *along_b)
     whole = P.cross_product("x2_a - x1_a", "y2_a - y1_a", *along_b)
-    share = f"double({covered}) / double({whole})"
+    share = f"try_divide(double({covered}), double({whole}))"
     return crossings.selectExpr(
         "*", *(f"{axis}1_a + ({axis}2_a - {axis}1_a) * ({share}) AS {axis}" for axis in "xy")
     )

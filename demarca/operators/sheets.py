@@ -17,6 +17,7 @@ def sheet_candidates(files: DataFrame) -> DataFrame:
         F.regexp_extract("file_path", _SHEET_PATH, 1).alias("release_id"),
         F.col("file_path").alias("sheet_path"),
         "modified_at",
+        "content",
     )
 
 

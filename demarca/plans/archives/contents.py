@@ -10,6 +10,7 @@ from demarca.operators.geometry.rings import with_computed
 from demarca.plans.inputs import archives
 from demarca.sources.archives import integrity, open_archives
 from demarca.sources.geojson import read_geojson
+from demarca.sources.shapefiles import read_shapefiles
 from demarca.sources.store import StoredTable
 from demarca.sources.tables import Tables
 from demarca.workspace import fresh_folder, scratch_table
@@ -67,9 +68,10 @@ def archive_layout_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_layers(unpacked: DataFrame, out_dir: str) -> DataFrame:
-    """Store what a layer reader found, replacing earlier rows of the same archives.
+    """Store what a layer reader found, and return the size and extent of each stored feature.
 
-    Features go to ``features`` and are returned; members with a problem go to ``rejected_members``.
+    Features go to ``features`` with their full coordinates, and members with a problem go to
+    ``rejected_members``. Both replace earlier rows of the same archives.
     """
     spark = unpacked.sparkSession
     unpacked = scratch_table(unpacked)
@@ -80,16 +82,7 @@ def store_layers(unpacked: DataFrame, out_dir: str) -> DataFrame:
     )
     features = StoredTable(spark, f"{out_dir}/features", ["file_path"])
     features.load(unpacked.where("feature_no IS NOT NULL").drop("state", "problem"), covers=opened)
-    return features.read()
-
-
-def archive_feature_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Unpack the GeoJSON members of all archives into a feature table, setting bad members aside.
-
-    The stored table has the full coordinates; the result gives each feature's size and extent.
-    """
-    unpacked = read_geojson(archives(Tables(spark, data_dir), "release_id"))
-    features = store_layers(unpacked, out_dir or fresh_folder(spark, "features")).selectExpr(
+    described = features.read().selectExpr(
         "file_path",
         "member_no",
         "feature_no",
@@ -100,4 +93,20 @@ def archive_feature_load(spark: SparkSession, data_dir: str, out_dir: str | None
         f"size({P.all_rings()}) AS n_rings",
         "coords",
     )
-    return with_bounds(features).drop("n_bad", "in_range")
+    return with_bounds(described).drop("n_bad", "in_range")
+
+
+def archive_feature_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Unpack the GeoJSON members of all archives into a feature table, setting bad ones aside."""
+    out_dir = out_dir or fresh_folder(spark, "features")
+    unpacked = read_geojson(archives(Tables(spark, data_dir), "release_id"))
+    return store_layers(unpacked, f"{out_dir}/geojson")
+
+
+def shapefile_feature_load(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Decode the shapefiles of all archives into a feature table, setting bad ones aside."""
+    out_dir = out_dir or fresh_folder(spark, "features")
+    unpacked = read_shapefiles(archives(Tables(spark, data_dir), "release_id"))
+    return store_layers(unpacked, f"{out_dir}/shapefiles")

@@ -2,12 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from demarca.functions import points as P
+from demarca.operators.balance import join_in_place
 from demarca.operators.geometry.cleanup import clean, dropped_rings
+from demarca.operators.geometry.repair import zero_buffer
 from demarca.operators.geometry.rings import vertices
+from demarca.operators.geometry.units import with_double_area
+from demarca.operators.geometry.validity import with_verdict
 from demarca.plans.inputs import shapes
 from demarca.sources.store import StoredTable
 from demarca.sources.tables import Tables
-from demarca.workspace import fresh_folder
+from demarca.workspace import fresh_folder, scratch_table
 
 
 def vertex_cleanup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -29,3 +34,38 @@ def vertex_cleanup(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         "xi",
         "yi",
     )
+
+
+def zero_buffer_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replace each invalid polygon by its zero-width buffer, and report those that stay invalid.
+
+    There is one row per feature that is not valid. Its ``outcome`` is ``repaired``, ``emptied`` if
+    it enclosed nothing, or ``still_invalid``. The areas before and after show how much the repair
+    changed. Every buffer is validated again before it goes to ``repaired_features``.
+    """
+    out_dir = out_dir or fresh_folder(spark, "repair")
+    features = Tables(spark, data_dir)["boundary_features"]
+    verdicts = with_verdict(features).where("verdict != 'valid'").select("feature_id", "verdict")
+    invalid = scratch_table(join_in_place(features, verdicts, "feature_id"))
+    buffers = scratch_table(zero_buffer(invalid))
+    accepted = buffers.join(with_verdict(buffers).where("verdict = 'valid'"), "feature_id", "semi")
+    repaired = StoredTable(spark, f"{out_dir}/repaired_features")
+    repaired.replace_all(invalid.drop("geom_type", "coords", "verdict").join(accepted, "feature_id"))
+
+    after = with_double_area(
+        repaired.read().selectExpr("*", "size(coords) AS n_polygons", f"size({P.all_rings()}) AS n_rings")
+    ).selectExpr("feature_id", "n_polygons", "n_rings", "area2 AS new_area2")
+    return (
+        with_double_area(invalid)
+        .join(after, "feature_id", "left")
+        .selectExpr(
+            "feature_id",
+            "file_path",
+            "verdict",
+            "nvl2(n_polygons, IF(n_polygons > 0, 'repaired', 'emptied'), 'still_invalid') AS outcome",
+            "n_polygons",
+            "n_rings",
+            "area2 AS old_area2",
+            "new_area2",
+        )
+    )

@@ -58,46 +58,45 @@ def serve(tables: Tables, requests: DataFrame, out_dir: str) -> DataFrame:
     that cannot go on gets the reason as its outcome and holds up no other. Without the boundary
     check there is no log to publish.
     """
-    run = f"run=run-{uuid.uuid4().hex}"
     requests = scratch_table(_with_outcome(tables, with_defaults(requests)))
     needs = (
-        requests.where("outcome IN ('published', 'not_published')")
+        requests.where("goes_on")
         .groupBy(*SHEET)
         .agg(F.max("check_meta").alias("metadata"), F.max("check_boundary").alias("boundaries"))
     )
-    rows = scratch_table(
-        stages.metadata_stage(tables, needs.where("metadata")).unionByName(
-            current_rows(tables, needs.where("NOT metadata")), allowMissingColumns=True
-        )
-    )
-    with_files = skew_join(rows, needs.where("boundaries"), "release_id", "semi")
-    findings = stages.boundary_stage(tables, with_files, f"{out_dir}/request_staging/{run}")
-    rows = scratch_table(rows.join(findings, "row_id", "left"))
-
-    # Requests that differ only in their time or download have the same log, which is stored once.
-    folder = log_folder(F.expr("release_id || IF(check_meta, '_full', '_boundaries')"))
-    published = requests.where("outcome = 'published'").withColumn("log", folder)
-    logs_path = f"{out_dir}/request_logs/{run}"
-    stages.publish_stage(published.select("log", "release_id", "check_meta").distinct(), rows, logs_path)
-    path = F.concat(F.lit(f"{logs_path}/log="), "log").alias("path")
-    _catalog(tables.spark, out_dir).load(published.select("log_name", "release_id", path).distinct())
-
-    went_on = "outcome IN ('published', 'not_published')"
+    any_metadata, any_boundaries = needs.agg(F.max("metadata"), F.max("boundaries")).first()
+
+    unchecked = dict.fromkeys(stages.METADATA_COLUMNS + stages.BOUNDARY_COLUMNS, F.lit(""))
+    rows = current_rows(tables, needs.where("NOT metadata")).withColumns(unchecked)
+    if any_metadata:
+        judged = stages.metadata_stage(tables, needs.where("metadata"))
+        rows = scratch_table(rows.unionByName(judged, allowMissingColumns=True))
+    if any_boundaries:
+        run = f"{out_dir}/requests/run-{uuid.uuid4().hex}"
+        with_files = skew_join(rows, needs.where("boundaries"), "release_id", "semi")
+        findings = stages.boundary_stage(tables, with_files, f"{run}/staging")
+        rows = scratch_table(rows.drop(*stages.BOUNDARY_COLUMNS).join(findings, "row_id", "left"))
+        _catalog(tables.spark, out_dir).load(_publish(requests, rows, f"{run}/logs"))
+
     return skew_join(requests, stages.row_counts(rows), "release_id", "left").selectExpr(
         "request_id",
         "release_id",
         "outcome",
-        f"IF({went_on}, zeroifnull(n_rows), NULL) AS n_rows",
-        f"IF({went_on} AND check_meta, zeroifnull(n_meta_failed), NULL) AS n_meta_failed",
+        "IF(goes_on, zeroifnull(n_rows), NULL) AS n_rows",
+        "IF(goes_on AND check_meta, zeroifnull(n_meta_failed), NULL) AS n_meta_failed",
         "IF(outcome = 'published', zeroifnull(n_errors), NULL) AS n_file_errors",
         "log_name",
     )
 
 
 def _with_outcome(tables: Tables, requests: DataFrame) -> DataFrame:
-    downloading = requests.where("NOT skip_download").select("release_id").distinct()
-    intake = stages.intake_stage(tables, tables["releases"].join(downloading, "release_id"))
-    known = current_sheets(tables).join(intake, "release_id", "left")
+    known = current_sheets(tables)
+    downloading = requests.where("NOT skip_download").select("release_id")
+    if downloading.isEmpty():
+        known = known.selectExpr("*", "0 AS n_fetched", "0 AS n_sheets_fetched")
+    else:
+        intake = stages.intake_stage(tables, downloading.distinct())
+        known = known.join(intake, "release_id", "left")
     outcome = """CASE
         WHEN n_candidates IS NULL THEN 'unknown_release'
         WHEN NOT skip_download AND IF(check_boundary, n_fetched, n_sheets_fetched) = 0
@@ -109,9 +108,23 @@ def _with_outcome(tables: Tables, requests: DataFrame) -> DataFrame:
     return (
         skew_join(requests, known, "release_id", "left")
         .selectExpr(*requests.columns, "sheet_path", f"{outcome} AS outcome")
+        .withColumn("goes_on", F.expr("outcome IN ('published', 'not_published')"))
         .withColumn("log_name", F.when(F.col("outcome") == "published", log_name()))
     )
 
 
+def _publish(requests: DataFrame, rows: DataFrame, folder: str) -> DataFrame:
+    """Write the logs and return the ``path`` of each ``log_name``.
+
+    Requests that differ only in their time or their download share one stored log.
+    """
+    log = log_folder(F.expr("release_id || IF(check_meta, '_full', '_boundaries')"))
+    published = requests.where("outcome = 'published'").withColumn("log", log)
+    logs = published.select("log", "release_id", "check_meta").distinct()
+    stages.publish_stage(logs, rows, folder)
+    path = F.concat(F.lit(f"{folder}/log="), "log").alias("path")
+    return published.select("log_name", "release_id", path).distinct()
+
+
 def _catalog(spark: SparkSession, out_dir: str) -> StoredTable:
     return StoredTable(spark, f"{out_dir}/request_catalog", ["log_name"])

@@ -9,6 +9,7 @@ from demarca.plans.inputs import current_sheets
 from demarca.sources.sheets import read_csv_sheets
 from demarca.sources.store import StoredTable
 from demarca.sources.tables import Tables
+from demarca.sources.workbooks import read_workbooks
 from demarca.workspace import fresh_folder
 
 
@@ -40,9 +41,24 @@ def ingest_sheets(spark: SparkSession, csv_dir: str, out_dir: str | None = None)
     """
     out_dir = out_dir or fresh_folder(spark, "sheets")
     typed, rejected = read_csv_sheets(spark, csv_dir)
-    n_blank = F.expr(" + ".join(f"int({cell} IS NULL)" for cell in CELLS))
     StoredTable(spark, f"{out_dir}/rejected_lines", ["file"]).load(rejected)
-    table = StoredTable(spark, f"{out_dir}/sheet_rows", SHEET)
+    return _store_rows(typed, out_dir)
+
+
+def ingest_workbooks(workbooks: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Load XLSX workbooks like ``ingest_sheets``. Unusable ones go to ``rejected_workbooks``."""
+    spark = workbooks.sparkSession
+    out_dir = out_dir or fresh_folder(spark, "sheets")
+    typed, rejected = read_workbooks(workbooks)
+    StoredTable(spark, f"{out_dir}/rejected_workbooks", SHEET).load(
+        rejected, covers=typed.select(*SHEET).distinct()
+    )
+    return _store_rows(typed, out_dir)
+
+
+def _store_rows(typed: DataFrame, out_dir: str) -> DataFrame:
+    n_blank = F.expr(" + ".join(f"int({cell} IS NULL)" for cell in CELLS))
+    table = StoredTable(typed.sparkSession, f"{out_dir}/sheet_rows", SHEET)
     table.load(read_cells(typed).drop("expected_path").withColumn("n_blank", n_blank))
     return table.read()
 
