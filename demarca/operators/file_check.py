@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demarca.operators.balance import fits_broadcast
+from demarca.operators.balance import fits_broadcast, spread
 from demarca.operators.geometry.extent import REQUIRED_CRS, is_in_range
 from demarca.operators.geometry.validity import with_verdict
 from demarca.operators.messages import SEPARATOR
@@ -25,9 +25,8 @@ def check_archives(archives: DataFrame, shapefile_features: DataFrame) -> DataFr
     Features after the first fatal or unreadable one do not count.
     """
     carried = [name for name in archives.columns if name != "content"]
-    unpacked = scratch_table(
-        read_geojson(archives).hint("rebalance").withColumn("number", F.monotonically_increasing_id())
-    )
+    numbered = read_geojson(archives).withColumn("number", F.monotonically_increasing_id())
+    unpacked = scratch_table(numbered)
     files = scratch_table(
         unpacked.groupBy(*carried, "state").agg(
             F.expr("count(member_no) > 0 AS has_geojson"),
@@ -35,6 +34,7 @@ def check_archives(archives: DataFrame, shapefile_features: DataFrame) -> DataFr
         )
     )
     needed = files.where("state = 'ok' AND NOT has_geojson").select("file_path")
+    shapefile_features = spread(shapefile_features, "feature_id")
     # Judging some features in vain costs less than shuffling all of them to leave those out.
     if fits_broadcast(needed):
         shapefile_features = shapefile_features.join(F.broadcast(needed), "file_path", "semi")

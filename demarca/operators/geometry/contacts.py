@@ -19,7 +19,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from demarca.functions.points import SCALE
 from demarca.operators.geometry.rings import RING
 from demarca.operators.geometry.sweep import (
     Segments,
@@ -37,7 +36,7 @@ _SIDE_COLUMNS = (
     "feature_id_{0} BIGINT, poly_no_{0} INT, ring_no_{0} INT, segment_{0} INT, x1_{0} BIGINT,"
     " y1_{0} BIGINT, x2_{0} BIGINT, y2_{0} BIGINT, starts_on_other_{0} BOOLEAN"
 )
-_SCHEMA = ", ".join(
+CONTACT_SCHEMA = ", ".join(
     ["kind STRING, same_ring BOOLEAN, neighbours BOOLEAN", *map(_SIDE_COLUMNS.format, "ab")]
 )
 
@@ -46,10 +45,10 @@ def find_contacts(tiles: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
     """The contacts of the given ``kinds`` between any two segments that share a tile."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for segments in portions(batches, SCALE):
-            yield from _contacts(segments, kinds)
+        for segments in portions(batches):
+            yield from contacts_among(segments, kinds)
 
-    return tiles.mapInArrow(search, _SCHEMA)
+    return tiles.mapInArrow(search, CONTACT_SCHEMA)
 
 
 def feature_contacts(
@@ -84,7 +83,8 @@ def _close_pairs(segments: Segments) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield segment[one[keep]], segment[other[keep]]
 
 
-def _contacts(segments: Segments, kinds: Sequence[str]) -> Iterator[pa.RecordBatch]:
+def contacts_among(segments: Segments, kinds: Sequence[str] = KINDS) -> Iterator[pa.RecordBatch]:
+    """The rows of ``find_contacts`` for one portion of tiles."""
     run, start, end, x, y = segments.run, segments.start, segments.end, segments.x, segments.y
     number = np.arange(len(run)) - np.searchsorted(run, run) + segments.of_runs("first")[run]
     is_last = np.append(np.diff(run) != 0, True) & segments.of_runs("closes")[run]
@@ -125,4 +125,4 @@ def _contacts(segments: Segments, kinds: Sequence[str]) -> Iterator[pa.RecordBat
         a, b = a[found], b[found]
         columns = [pa.array(KINDS).take(kind[found]), ring[a] == ring[b], neighbours[found]]
         columns += describe(a, b, a1[found] == 0) + describe(b, a, b1[found] == 0)
-        yield pa.record_batch(columns, [field.split()[0] for field in _SCHEMA.split(", ")])
+        yield pa.record_batch(columns, [field.split()[0] for field in CONTACT_SCHEMA.split(", ")])

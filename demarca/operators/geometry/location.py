@@ -5,8 +5,8 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
-from demarca.functions.points import SCALE
 from demarca.operators.geometry.sweep import (
     Segments,
     band_heights,
@@ -17,6 +17,8 @@ from demarca.operators.geometry.sweep import (
     ranks,
 )
 
+_COUNTS = ["n_inside", "n_on", "winding"]
+
 
 def locate(
     tiles: DataFrame,
@@ -41,32 +43,36 @@ def locate(
     ``n_on`` and ``winding``, the sum of the target's winding numbers about the points that are not
     on it. Pairs with nothing to count are left out.
     """
-    run_type = tiles.schema["runs"].dataType.elementType
-    keys = {f"{field}_a": field for field in probe} | {f"{field}_b": field for field in target}
-    counts = ["n_inside", "n_on", "winding"]
-    schema = [f"{key} {run_type[field].dataType.simpleString()}" for key, field in keys.items()]
-    schema += [f"{count} BIGINT" for count in counts]
+    schema = location_schema(tiles, probe, target)
+    keys = schema.names[: -len(_COUNTS)]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for segments in portions(batches, SCALE):
-            probes, targets, totals = _tally(segments, probe, target, nudged, target_flag)
-            columns = [segments.runs.field(field).take(probes) for field in probe]
-            columns += [segments.runs.field(field).take(targets) for field in target]
-            yield pa.record_batch([*columns, *totals], [*keys, *counts])
+        for segments in portions(batches):
+            yield locations_among(segments, probe, target, nudged, target_flag)
+
+    found = tiles.mapInArrow(search, schema).where("n_inside > 0 OR n_on > 0 OR winding != 0")
+    return found.groupBy(*keys).sum(*_COUNTS).toDF(*schema.names)
+
 
-    per_tile = tiles.mapInArrow(search, ", ".join(schema))
-    found = per_tile.where("n_inside > 0 OR n_on > 0 OR winding != 0")
-    return found.groupBy(*keys).sum(*counts).toDF(*keys, *counts)
+def location_schema(tiles: DataFrame, probe: Sequence[str], target: Sequence[str]) -> StructType:
+    run = tiles.schema["runs"].dataType.elementType
+    schema = StructType()
+    for fields, suffix in ((probe, "_a"), (target, "_b")):
+        for field in fields:
+            schema.add(field + suffix, run[field].dataType)
+    for count in _COUNTS:
+        schema.add(count, "long")
+    return schema
 
 
-def _tally(
+def locations_among(
     segments: Segments,
     probe: Sequence[str],
     target: Sequence[str],
-    nudged: bool,
-    target_flag: str | None,
-) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """The three counts for each pair of a probe and a target, which are given by a run of each."""
+    nudged: bool = False,
+    target_flag: str | None = None,
+) -> pa.RecordBatch:
+    """The counts of ``locate`` within each tile of one portion."""
     x, y, start, end = segments.x, segments.y, segments.start, segments.end
     probe_of, target_of = (segments.leaders(fields)[segments.run] for fields in (probe, target))
     sources = walls = np.arange(len(start))
@@ -97,7 +103,9 @@ def _tally(
     pair, *totals = _sum_by(
         owner[key // n_runs] * n_runs + key % n_runs, winding % 2, on > 0, winding
     )
-    return pair // n_runs, pair % n_runs, totals
+    names = {f"{field}_a": segments.runs.field(field).take(pair // n_runs) for field in probe}
+    names |= {f"{field}_b": segments.runs.field(field).take(pair % n_runs) for field in target}
+    return pa.record_batch(names | dict(zip(_COUNTS, totals)))
 
 
 def _in_reach(

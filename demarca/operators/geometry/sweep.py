@@ -10,6 +10,8 @@ from collections.abc import Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 
+from demarca.functions.points import SCALE
+
 # Bounds on the arrays that are in memory at once.
 POINTS_AT_ONCE = 100_000
 PAIRS_AT_ONCE = 500_000
@@ -20,14 +22,14 @@ TILES_AT_ONCE = 2_000
 class Segments:
     """The segments of a batch of tiles. ``start`` and ``end`` index the point arrays."""
 
-    def __init__(self, tiles: pa.RecordBatch, scale: float):
+    def __init__(self, tiles: pa.RecordBatch):
         self.tiles = tiles
         self.runs = tiles["runs"].flatten()
         self.tile_of_run = tiles["runs"].value_parent_indices().to_numpy()
         points = self.runs.field("points")
         run = points.value_parent_indices().to_numpy()
         self.x, self.y = (
-            np.floor(points.flatten().field(axis).to_numpy() * scale + 0.5).astype(np.int64)
+            np.floor(points.flatten().field(axis).to_numpy() * SCALE + 0.5).astype(np.int64)
             for axis in "xy"
         )
         moves = (np.diff(run) == 0) & ((np.diff(self.x) != 0) | (np.diff(self.y) != 0))
@@ -69,14 +71,14 @@ class Segments:
         return np.sign(np.where(np.abs(rough) > 1e18, rough, ux * vy - uy * vx)).astype(np.int8)
 
 
-def portions(batches: Iterable[pa.RecordBatch], scale: float) -> Iterator[Segments]:
+def portions(batches: Iterable[pa.RecordBatch]) -> Iterator[Segments]:
     """The tiles of a partition, in portions that are small enough to work on at once."""
     for batch in batches:
         sizes = batch["runs"].flatten().field("points").value_lengths().to_numpy()
         loads = np.bincount(batch["runs"].value_parent_indices().to_numpy(), sizes, len(batch))
         for part in _slices(np.maximum(loads, POINTS_AT_ONCE / TILES_AT_ONCE), POINTS_AT_ONCE):
             if loads[part].any():
-                yield Segments(batch[part], scale)
+                yield Segments(batch[part])
 
 
 def first_alike(*keys: np.ndarray) -> np.ndarray:

@@ -18,12 +18,12 @@ run can sit in several tiles without anything being found twice.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demarca.functions import points as P
 from demarca.operators.balance import skew_join
-from demarca.operators.geometry.rings import is_polygonal, sound_rings, with_computed
+from demarca.operators.geometry.rings import RING, is_polygonal, sound_rings, with_computed
 from demarca.workspace import scratch_table
 
 TILE_POINTS = 200_000
@@ -41,10 +41,20 @@ def feature_tiles(
     """Tiles in which the sound rings of each polygon feature meet each other.
 
     A feature of up to ``capacity`` points is one tile and is not shuffled. A larger one is cut up
-    and spread over the cluster. Such features are rare, so it pays to look for them first.
+    and spread over the cluster.
     """
     features = features.where(is_polygonal()).select("feature_id", "geom_type", "coords")
-    fits = F.expr(f"{P.count_points()} <= {capacity}")
+    whole = whole_tiles(features, capacity).select(*WINDOW, "runs")
+    oversized = scratch_table(features.where(is_oversized(capacity)))
+    return whole if oversized.isEmpty() else whole.union(split_tiles(oversized, for_rays, capacity))
+
+
+def is_oversized(capacity: int) -> Column:
+    return is_polygonal() & F.expr(f"{P.count_points()} > {capacity}")
+
+
+def whole_tiles(features: DataFrame, capacity: int) -> DataFrame:
+    """Replace ``coords`` by the columns of one tile, which is empty for an oversized feature."""
     run = (
         "struct(feature_id, poly_no AS poly_no, ring_no AS ring_no, 0 AS first, true AS closes,"
         f" {P.fixed('array_min(ring.x)')} AS ring_west, ring AS points)"
@@ -53,15 +63,16 @@ def feature_tiles(
         "flatten(transform(coords, (polygon, poly_no) ->"
         f" transform(coalesce(polygon, array()), (ring, ring_no) -> {run})))"
     )
-    whole = features.where(fits & F.col("coords").isNotNull()).selectExpr(
-        *_WHOLE_PLANE, f"filter({rings}, run -> {P.is_sound('run.points')}) AS runs"
-    )
-    oversized = features.where(~fits)
-    if oversized.count() == 0:
-        return whole
-    pieces = cut_into_runs(sound_rings(oversized).drop("geom_type"), capacity)
-    pieces = pieces.withColumn("scope", F.col("feature_id"))
-    return whole.unionByName(tile(pieces, ["scope"], for_rays, capacity).drop("scope"))
+    sound = F.expr(f"filter({rings}, run -> {P.is_sound('run.points')})")
+    runs = F.coalesce(F.when(is_polygonal() & ~is_oversized(capacity), sound), F.array())
+    return features.selectExpr("*", *_WHOLE_PLANE).withColumn("runs", runs).drop("coords")
+
+
+def split_tiles(features: DataFrame, for_rays: bool, capacity: int) -> DataFrame:
+    """Several tiles for each feature."""
+    rings = sound_rings(features).select(*RING, "points")
+    runs = cut_into_runs(rings, capacity).withColumn("scope", F.col("feature_id"))
+    return tile(runs, ["scope"], for_rays, capacity).drop("scope")
 
 
 def cut_into_runs(rings: DataFrame, capacity: int = TILE_POINTS) -> DataFrame:

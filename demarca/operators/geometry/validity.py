@@ -1,101 +1,159 @@
 """Judging features under the simple-feature rules."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from demarca.functions import points as P
-from demarca.operators.geometry.contacts import feature_contacts
-from demarca.operators.geometry.location import locate
-from demarca.operators.geometry.rings import (
-    RING,
-    is_polygonal,
-    is_sound_polygon,
-    with_several_rings,
-)
-from demarca.operators.geometry.tiles import TILE_POINTS, feature_tiles
+from demarca.operators.geometry.contacts import CONTACT_SCHEMA, contacts_among
+from demarca.operators.geometry.location import location_schema, locations_among
+from demarca.operators.geometry.rings import RING, is_sound_polygon
+from demarca.operators.geometry.sweep import portions
+from demarca.operators.geometry.tiles import TILE_POINTS, is_oversized, split_tiles, whole_tiles
 from demarca.operators.geometry.topology import touch_graphs
 from demarca.workspace import scratch_table
 
 VERDICTS = ("valid", "repairable", "fatal", "unreadable")
 
+# What can be wrong with a feature, gravest first, and the verdict that it leads to.
+FAULTS = {
+    "no_shape": "unreadable",
+    "unknown_type": "unreadable",
+    "bad_point": "fatal",
+    "collapsed_line": "fatal",
+    "unsound_ring": "fatal",
+    "ring_meets_itself": "repairable",
+    "rings_cross": "repairable",
+    "interior_split": "repairable",
+    "hole_misplaced": "repairable",
+    "polygons_overlap": "repairable",
+}
+
+_HAS_LENGTH = f"exists(line, p -> NOT {P.same_place('p', 'get(line, 0)')}) IS TRUE"
+
+# The faults that show without comparing segments.
+_DEFECT = f"""CASE
+    WHEN coords IS NULL THEN 'no_shape'
+    WHEN geom_type IN {P.POLYGON_TYPES} AND forall(coords, part -> {is_sound_polygon("part")})
+      THEN NULL
+    WHEN (geom_type IN {P.POLYGON_TYPES + P.LINE_TYPES + P.POINT_TYPES}) IS NOT TRUE
+      THEN 'unknown_type'
+    WHEN NOT {P.all_good(P.all_points())} THEN 'bad_point'
+    WHEN geom_type IN {P.POLYGON_TYPES} THEN 'unsound_ring'
+    WHEN geom_type IN {P.LINE_TYPES} AND NOT forall({P.all_rings()}, line -> {_HAS_LENGTH})
+      THEN 'collapsed_line'
+END"""
+
 
 def with_verdict(features: DataFrame, capacity: int = TILE_POINTS) -> DataFrame:
-    """Replace ``coords`` by a ``verdict``, the first of these that applies:
-
-    ``unreadable``
-        There is no shape, or it is of no known type.
-    ``fatal``
-        A point is bad, a line has no length, or a polygon has no ring or an unsound one.
-    ``repairable``
-        A ring meets itself, two rings cross or share a stretch, a hole is out of place, polygons
-        overlap, or an interior falls apart.
-    ``valid``
-        None of that. Rings may touch in single points.
+    """Replace ``coords`` by the first ``fault`` in ``FAULTS`` that applies, and the ``verdict``.
+
+    Rings may touch in single points, unless the touches close a loop and so cut the interior.
+    ``rings_cross`` includes rings that share a stretch. A ring may run through the area that the
+    other rings of a polygon enclose only if it is a hole of that polygon, and a hole has to.
+
+    The shapes are read once. Only if some exceed ``capacity`` points are they read again, to spread
+    those over the cluster.
     """
-    findings = (
-        _contact_faults(features, capacity)
-        .selectExpr("feature_id", "true AS faulty", "0 AS housed")
-        .unionByName(_enclosures(features, capacity))
+    carried = features.drop("coords").columns
+    n_holes = f"IF(geom_type IN {P.POLYGON_TYPES}, size({P.all_rings()}) - size(coords), 0)"
+    summary = F.struct(
+        *carried,
+        F.expr(_DEFECT).alias("defect"),
+        F.expr(n_holes).alias("n_holes"),
+        is_oversized(capacity).alias("oversized"),
+    )
+    findings = _examine(whole_tiles(features.withColumn("feature", summary), capacity))
+    summaries = findings.where("feature.feature_id IS NOT NULL").select("feature.*")
+    if not summaries.where("oversized").isEmpty():
+        tiles = split_tiles(features.where(is_oversized(capacity)), True, capacity)
+        unnamed = F.lit(None).cast(findings.schema["feature"].dataType)
+        findings = findings.union(_examine(tiles.withColumn("feature", unnamed)))
+
+    touches = findings.where("touch.x IS NOT NULL").select("feature_id", "touch.*")
+    splits = touch_graphs(touches).where("n_loops > 0")
+    evidence = (
+        findings.where("sign IS NOT NULL OR housed IS NOT NULL")
+        .unionByName(splits.selectExpr("feature_id", "'interior_split' AS sign"), True)
         .groupBy("feature_id")
-        .agg(F.max("faulty").alias("faulty"), F.sum("housed").alias("n_housed"))
+        .agg(F.collect_set("sign").alias("signs"), F.size(F.collect_set("housed")).alias("n_housed"))
     )
-    n_holes = F.when(is_polygonal(), F.expr(f"size({P.all_rings()}) - size(coords)")).otherwise(0)
-    judged = features.withColumns({"defect": _defect(), "n_holes": n_holes}).drop("coords")
-    verdict = "IF(faulty OR zeroifnull(n_housed) < n_holes, 'repairable', 'valid')"
+    misplaced = "IF(zeroifnull(n_housed) < n_holes, 'hole_misplaced', NULL)"
+    found = F.expr(f"array(defect, {misplaced}) || coalesce(signs, array())")
+    fault = F.get(F.array_intersect(F.expr(f"array{tuple(FAULTS)}"), found), 0)
+    cases = " ".join(f"WHEN '{name}' THEN '{verdict}'" for name, verdict in FAULTS.items())
     return (
-        judged.join(findings, "feature_id", "left")
-        .selectExpr("*", f"coalesce(defect, {verdict}) AS verdict")
-        .drop("defect", "n_holes", "faulty", "n_housed")
+        summaries.join(evidence, "feature_id", "left")
+        .select(*carried, fault.alias("fault"))
+        .selectExpr("*", f"CASE fault {cases} ELSE 'valid' END AS verdict")
     )
 
 
-def _defect() -> Column:
-    """The verdicts that need no comparison of segments, else null."""
-    geom_type = F.col("geom_type")
-    known = geom_type.isin(*P.POLYGON_TYPES, *P.LINE_TYPES, *P.POINT_TYPES)
-    has_length = f"exists(line, p -> NOT {P.same_place('p', 'get(line, 0)')}) IS TRUE"
-    well_formed = (
-        F.when(is_polygonal(), F.expr(f"forall(coords, part -> {is_sound_polygon('part')})"))
-        .when(~F.expr(P.all_good(P.all_points())), False)
-        .when(
-            geom_type.isin(*P.LINE_TYPES), F.expr(f"forall({P.all_rings()}, line -> {has_length})")
+def _examine(tiles: DataFrame) -> DataFrame:
+    """What the tiles show, each row being one of these:
+
+    ``feature``
+        The summary that a tile came with.
+    ``sign``
+        A fault of the feature ``feature_id``.
+    ``touch``
+        A point in which two rings of one of its polygons touch.
+    ``housed``
+        One of its holes that lies where it should.
+    """
+    corner = (f"IF(contact.starts_on_other_a, contact.{a}1_a, contact.{a}1_b) AS {a}" for a in "xy")
+    return scratch_table(
+        _search(tiles)
+        .selectExpr(
+            "feature",
+            "coalesce(contact.feature_id_a, location.feature_id_a) AS feature_id",
+            """CASE
+                 WHEN contact.same_ring THEN 'ring_meets_itself'
+                 WHEN contact.kind != 'touch' THEN 'rings_cross'
+                 WHEN location.poly_no_a != location.poly_no_b THEN 'polygons_overlap'
+               END AS sign""",
+            f"""IF(contact.kind = 'touch' AND NOT contact.same_ring
+                     AND contact.poly_no_a = contact.poly_no_b
+                     AND (contact.starts_on_other_a OR contact.starts_on_other_b),
+                   struct(contact.poly_no_a AS poly_no, contact.ring_no_a, contact.ring_no_b,
+                          {", ".join(corner)}),
+                   NULL) AS touch""",
+            """IF(location.poly_no_a = location.poly_no_b AND location.ring_no_a > 0,
+                  array(location.poly_no_a, location.ring_no_a), NULL) AS housed""",
         )
-        .otherwise(True)
+        .dropna("all", subset=["feature", "sign", "touch", "housed"])
     )
-    readable = F.col("coords").isNotNull() & known
-    return F.when(readable, F.when(~well_formed, "fatal")).otherwise("unreadable")
 
 
-def _contact_faults(features: DataFrame, capacity: int) -> DataFrame:
-    """The ids of features with a forbidden contact, or with touches that cut an interior apart."""
-    touch = (
-        "struct(poly_no_a AS poly_no, ring_no_a, ring_no_b,"
-        " IF(starts_on_other_a, x1_a, x1_b) AS x, IF(starts_on_other_a, y1_a, y1_b) AS y)"
+def _search(tiles: DataFrame) -> DataFrame:
+    """Pass on each tile's ``feature`` and add its contacts and ring locations, in one pass."""
+    rings_in_polygons = {"probe": RING, "target": ["poly_no"]}
+    schema = (
+        StructType()
+        .add("feature", tiles.schema["feature"].dataType.toNullable())
+        .add("contact", StructType.fromDDL(CONTACT_SCHEMA))
+        .add("location", location_schema(tiles, **rings_in_polygons))
     )
-    evidence = scratch_table(
-        feature_contacts(features, capacity=capacity)
-        .selectExpr("*", "same_ring OR kind != 'touch' AS forbidden")
-        .where("forbidden OR (poly_no_a = poly_no_b AND (starts_on_other_a OR starts_on_other_b))")
-        .selectExpr("feature_id", f"IF(forbidden, NULL, {touch}) AS touch")
-        .distinct()
-    )
-    graphs = touch_graphs(evidence.where("touch IS NOT NULL").select("feature_id", "touch.*"))
-    split = graphs.where("n_loops > 0").select("feature_id")
-    return evidence.where("touch IS NULL").select("feature_id").union(split)
+    layout = to_arrow_schema(schema)
 
+    def only(name: str, values: pa.Array) -> pa.RecordBatch:
+        columns = [values if f.name == name else pa.nulls(len(values), f.type) for f in layout]
+        return pa.record_batch(columns, schema=layout)
 
-def _enclosures(features: DataFrame, capacity: int) -> DataFrame:
-    """One row per ring that runs through the area which the other rings of some polygon enclose.
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield only("feature", batch["feature"])
+            for segments in portions([batch]):
+                for contacts in contacts_among(segments):
+                    yield only("contact", contacts.to_struct_array())
+            for segments in portions([batch.filter(pc.greater(batch["runs"].value_lengths(), 1))]):
+                located = locations_among(segments, **rings_in_polygons, nudged=True)
+                inside = located.filter(pc.greater(located["n_inside"], 0))
+                yield only("location", inside.to_struct_array())
 
-    That is right for a hole in its own polygon, which is then ``housed``, and ``faulty`` in every
-    other case. A hole outside its shell, or within another hole, is not housed.
-    """
-    tiles = feature_tiles(with_several_rings(features), for_rays=True, capacity=capacity)
-    at_home = "poly_no_a = poly_no_b AND ring_no_a > 0"
-    return (
-        locate(tiles, probe=RING, target=["poly_no"], nudged=True)
-        .where("n_inside > 0")
-        .selectExpr(
-            "feature_id_a AS feature_id", f"NOT ({at_home}) AS faulty", f"int({at_home}) AS housed"
-        )
-    )
+    return tiles.mapInArrow(search, schema)

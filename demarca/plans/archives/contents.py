@@ -13,7 +13,7 @@ from demarca.sources.geojson import read_geojson
 from demarca.sources.shapefiles import read_shapefiles
 from demarca.sources.store import StoredTable
 from demarca.sources.tables import Tables
-from demarca.workspace import fresh_folder, scratch_table
+from demarca.workspace import fresh_folder
 
 # The files that have to lie beside a .shp layer.
 SIDE_FILES = ("dbf", "prj", "shx")
@@ -67,22 +67,26 @@ def archive_layout_check(spark: SparkSession, data_dir: str) -> DataFrame:
     ).selectExpr("*", "n_layers = 1 AND missing_files = '' AND n_unsafe = 0 AS layout_ok")
 
 
-def store_layers(unpacked: DataFrame, out_dir: str) -> DataFrame:
+def stored_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The features that ``store_layers`` keeps in a folder, with their full coordinates."""
+    layers = StoredTable(spark, f"{folder}/features", ["file_path"]).read()
+    return layers.where("feature_no IS NOT NULL").drop("state", "problem")
+
+
+def store_layers(unpacked: DataFrame, folder: str) -> DataFrame:
     """Store what a layer reader found, and return the size and extent of each stored feature.
 
-    Features go to ``features`` with their full coordinates, and members with a problem go to
-    ``rejected_members``. Both replace earlier rows of the same archives.
+    The rows replace those of the same archives in ``features``. An archive or member without
+    features keeps one row there, from which ``rejected_members`` is drawn without a second pass.
     """
     spark = unpacked.sparkSession
-    unpacked = scratch_table(unpacked)
-    opened = unpacked.select("file_path").distinct()
-    rejected = unpacked.where("problem IS NOT NULL")
-    StoredTable(spark, f"{out_dir}/rejected_members", ["file_path"]).load(
-        rejected.select("file_path", "member_no", "member_name", "problem"), covers=opened
+    layers = StoredTable(spark, f"{folder}/features", ["file_path"])
+    layers.load(unpacked)
+    rejected = layers.read().where("problem IS NOT NULL")
+    StoredTable(spark, f"{folder}/rejected_members").replace_all(
+        rejected.select("file_path", "member_no", "member_name", "problem")
     )
-    features = StoredTable(spark, f"{out_dir}/features", ["file_path"])
-    features.load(unpacked.where("feature_no IS NOT NULL").drop("state", "problem"), covers=opened)
-    described = features.read().selectExpr(
+    described = stored_features(spark, folder).selectExpr(
         "file_path",
         "member_no",
         "feature_no",

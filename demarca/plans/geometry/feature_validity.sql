@@ -1,28 +1,2 @@
-WITH fatal AS (
-  SELECT feature_id FROM feature_vertices WHERE x IS NULL
-  UNION
-  SELECT feature_id
-  FROM stored_rings LEFT JOIN feature_vertices USING (feature_id, poly_no, ring_no)
-  WHERE geom_type IN ('LineString', 'MultiLineString')
-  GROUP BY feature_id, poly_no, ring_no
-  HAVING count(DISTINCT (xi, yi)) < 2
-  UNION
-  SELECT feature_id
-  FROM boundary_features f
-  WHERE geom_type IN ('Polygon', 'MultiPolygon')
-    AND len(coords) > (SELECT count(*) FROM sound_polygons p WHERE p.feature_id = f.feature_id)
-), repairable AS (
-  SELECT feature_id FROM ring_self_intersections WHERE NOT simple
-  UNION SELECT feature_id FROM ring_pair_contacts WHERE NOT allowed
-  UNION SELECT feature_id FROM hole_containment WHERE NOT contained
-  UNION SELECT feature_id FROM interior_connectivity WHERE split
-  UNION SELECT feature_id FROM overlapping_polygons
-)
-SELECT feature_id, file_path,
-       CASE WHEN coords IS NULL
-              OR regexp_full_match(geom_type, '(Multi)?(Point|LineString|Polygon)') IS NOT TRUE
-              THEN 'unreadable'
-            WHEN feature_id IN (SELECT * FROM fatal) THEN 'fatal'
-            WHEN feature_id IN (SELECT * FROM repairable) THEN 'repairable'
-            ELSE 'valid' END AS verdict
-FROM boundary_features
+SELECT feature_id, f.file_path, coalesce(verdict, 'valid') AS verdict
+FROM boundary_features f LEFT JOIN feature_faults USING (feature_id)

@@ -9,7 +9,7 @@ from demarca.operators.geometry.repair import zero_buffer
 from demarca.operators.geometry.rings import vertices
 from demarca.operators.geometry.units import with_double_area
 from demarca.operators.geometry.validity import with_verdict
-from demarca.plans.inputs import shapes
+from demarca.plans.inputs import shapes, spread_shapes
 from demarca.sources.store import StoredTable
 from demarca.sources.tables import Tables
 from demarca.workspace import fresh_folder, scratch_table
@@ -25,7 +25,7 @@ def vertex_cleanup(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     tables = Tables(spark, data_dir)
     StoredTable(spark, f"{out_dir}/dropped_rings").replace_all(dropped_rings(shapes(tables)))
     cleaned = StoredTable(spark, f"{out_dir}/cleaned_features")
-    cleaned.replace_all(clean(tables["boundary_features"]))
+    cleaned.replace_all(clean(spread_shapes(tables, "release_id", "file_path", "crs", "unit_name")))
     return vertices(cleaned.read().select("feature_id", "origins", "coords")).selectExpr(
         "feature_id",
         "origins[poly_no][ring_no].poly_no AS poly_no",
@@ -44,9 +44,10 @@ def zero_buffer_repair(spark: SparkSession, data_dir: str, out_dir: str | None =
     changed. Every buffer is validated again before it goes to ``repaired_features``.
     """
     out_dir = out_dir or fresh_folder(spark, "repair")
-    features = Tables(spark, data_dir)["boundary_features"]
-    verdicts = with_verdict(features).where("verdict != 'valid'").select("feature_id", "verdict")
-    invalid = scratch_table(join_in_place(features, verdicts, "feature_id"))
+    tables = Tables(spark, data_dir)
+    judged = with_verdict(spread_shapes(tables))
+    verdicts = judged.where("verdict != 'valid'").select("feature_id", "verdict")
+    invalid = scratch_table(join_in_place(tables["boundary_features"], verdicts, "feature_id"))
     buffers = scratch_table(zero_buffer(invalid))
     accepted = buffers.join(with_verdict(buffers).where("verdict = 'valid'"), "feature_id", "semi")
     repaired = StoredTable(spark, f"{out_dir}/repaired_features")

@@ -6,7 +6,7 @@ from demarca.functions import points as P
 from demarca.operators.balance import skew_join
 from demarca.operators.geometry import topology
 from demarca.operators.geometry.rings import RING, ring_rows, sound_rings, vertices, with_computed
-from demarca.plans.inputs import shapes
+from demarca.plans.inputs import shapes, spread_shapes
 from demarca.sources.store import StoredTable
 from demarca.sources.tables import Tables
 from demarca.workspace import fresh_folder
@@ -18,7 +18,7 @@ def feature_vertices(spark: SparkSession, data_dir: str, out_dir: str | None = N
     The rows of a boundary file stay together, so a filter on ``file_path`` skips the other pages.
     """
     out_dir = out_dir or fresh_folder(spark, "vertices")
-    features = shapes(Tables(spark, data_dir), "file_path")
+    features = spread_shapes(Tables(spark, data_dir), "file_path")
     rows = vertices(features.sortWithinPartitions("file_path", "feature_id"))
     table = StoredTable(spark, f"{out_dir}/vertices", ["file_path"])
     table.load(rows.select(*RING, "point_no", "file_path", "x", "y", "xi", "yi"))
@@ -27,7 +27,7 @@ def feature_vertices(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def ring_structure_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every polygon ring for usable coordinates, closure and enough distinct points."""
-    rings = with_computed(ring_rows(shapes(Tables(spark, data_dir))), good=P.good_points("points"))
+    rings = with_computed(ring_rows(spread_shapes(Tables(spark, data_dir))), good=P.good_points("points"))
     before = "get(points, i - 1)"
     repeats = f"{P.same_place('p', before)} AND {P.is_good('p')} AND {P.is_good(before)}"
     return with_computed(
@@ -42,7 +42,7 @@ def ring_structure_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ring_area_orientation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each sound ring twice its exact signed area, in square millionths, and its winding."""
-    rings = sound_rings(shapes(Tables(spark, data_dir)))
+    rings = sound_rings(spread_shapes(Tables(spark, data_dir)))
     return with_computed(rings, area2=P.double_area("points")).selectExpr(
         *RING,
         "area2",

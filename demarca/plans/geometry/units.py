@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from demarca.functions.text import relative_path
 from demarca.operators.geometry import units
 from demarca.operators.lineage import beside_forerunner, copied_releases
-from demarca.plans.inputs import shapes
+from demarca.plans.inputs import shapes, spread_shapes
 from demarca.sources.tables import Tables
 from demarca.workspace import scratch_table
 
@@ -33,7 +33,7 @@ def unit_area_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     areas = scratch_table(
-        units.with_double_area(shapes(tables, "release_id", "file_path", "unit_name"))
+        units.with_double_area(spread_shapes(tables, "release_id", "file_path", "unit_name"))
         .groupBy("release_id", relative_path("file_path").alias("relative_path"), "unit_name")
         .agg(F.sum("area2").alias("area2"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from demarca.operators.balance import skew_join
 from demarca.operators.geometry import topology
 from demarca.operators.geometry.validity import VERDICTS, with_verdict
-from demarca.plans.inputs import shapes
+from demarca.plans.inputs import shapes, spread_shapes
 from demarca.sources.tables import Tables
 from demarca.workspace import scratch_table
 
@@ -33,10 +33,16 @@ def interior_connectivity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_validity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every feature as ``valid``, ``repairable``, ``fatal`` or ``unreadable``."""
-    judged = with_verdict(shapes(Tables(spark, data_dir), "file_path"))
+    judged = with_verdict(spread_shapes(Tables(spark, data_dir), "file_path"))
     return judged.select("feature_id", "file_path", "verdict")
 
 
+def feature_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the gravest fault of each feature that is not valid, so editors know what to mend."""
+    judged = with_verdict(spread_shapes(Tables(spark, data_dir), "file_path", "unit_name"))
+    return judged.where("fault IS NOT NULL").drop("geom_type")
+
+
 def file_validity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each file's verdicts, and the faults hidden behind the feature that stops its check.
 

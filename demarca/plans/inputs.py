@@ -52,3 +52,8 @@ def archives(tables: Tables, *columns: str) -> DataFrame:
 def shapes(tables: Tables, *columns: str) -> DataFrame:
     """The id, further ``columns``, type and coordinates of every boundary feature."""
     return tables["boundary_features"].select("feature_id", *columns, "geom_type", "coords")
+
+
+def spread_shapes(tables: Tables, *columns: str) -> DataFrame:
+    """``shapes`` for jobs that compute so much per point that a small table should use all cores."""
+    return spread(shapes(tables, *columns), "feature_id")

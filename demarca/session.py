@@ -9,8 +9,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The graph operators checkpoint once per pass; earlier passes need not be kept.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Published logs are many small folders; listing them should not take one task each.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # The streams never drop late rows, so their state has to live off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

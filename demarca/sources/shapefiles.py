@@ -69,21 +69,23 @@ def crs_of(prj: Column) -> Column:
 
 
 def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rows(layers: pa.RecordBatch) -> Iterator[tuple]:
+        for at, layer in enumerate(layers.select(["member_no", "shp", "dbf", "cpg"]).to_pylist()):
+            problem, records = _records(**layer)
+            yield from ((at, problem, *record) for record in records or [(None,) * 4])
+
     for batch in batches:
-        layers = batch.drop_columns(["shp", "dbf", "cpg"])
-        for at in range(len(batch)):
-            given = (batch[name][at].as_py() for name in ("member_no", "shp", "dbf", "cpg"))
-            problem, records = _records(*given)
-            for part in batched(records or [(None,) * 4], RECORDS_PER_BATCH):
-                numbers, attributes, types, shapes = zip(*part)
-                yield (
-                    layers.take([at] * len(part))
-                    .append_column("problem", pa.array([problem] * len(part), pa.string()))
-                    .append_column("feature_no", pa.array(numbers, pa.int32()))
-                    .append_column("attributes", pa.array(attributes, pa.map_("string", "string")))
-                    .append_column("geom_type", pa.array(types, pa.string()))
-                    .append_column("coords", _nested(shapes))
-                )
+        for part in batched(rows(batch), RECORDS_PER_BATCH):
+            layers, problems, numbers, attributes, types, shapes = zip(*part)
+            yield (
+                batch.drop_columns(["shp", "dbf", "cpg"])
+                .take(list(layers))
+                .append_column("problem", pa.array(problems, pa.string()))
+                .append_column("feature_no", pa.array(numbers, pa.int32()))
+                .append_column("attributes", pa.array(attributes, pa.map_("string", "string")))
+                .append_column("geom_type", pa.array(types, pa.string()))
+                .append_column("coords", _nested(shapes))
+            )
 
 
 def _records(member_no, shp, dbf, cpg) -> tuple[str | None, list[tuple]]:

@@ -1,5 +1,8 @@
 """Watching a mirror while it runs."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -24,8 +27,9 @@ def retry_queue(spark: SparkSession, out_dir: str) -> StoredTable:
 
 def track_download_progress(attempts: DataFrame, out_dir: str) -> DataStreamWriter:
     """Upsert the counts of each hour that a batch touches. Every attempt id is remembered."""
+    attempts = attempts.select("attempt_id", "attempted_at", "http_status")
     hourly = (
-        attempts.select("attempt_id", "attempted_at", "http_status")
+        attempts.mapInArrow(_thin_out_copies, attempts.schema)
         .dropDuplicates(["attempt_id"])
         .groupBy(utc_hour_start("attempted_at").alias("hour_start"))
         .agg(
@@ -38,6 +42,12 @@ def track_download_progress(attempts: DataFrame, out_dir: str) -> DataStreamWrit
     return upserting(hourly, out_dir, progress_table(attempts.sparkSession, out_dir))
 
 
+def _thin_out_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop copies before the shuffle, which on a stream ``dropDuplicates`` does not do."""
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.schema.names).aggregate([]).to_batches()
+
+
 def track_retry_queue(attempts: DataFrame, out_dir: str) -> DataStreamWriter:
     """Insert, update and remove the queue's rows for the entries that a batch touches.
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from demarca.operators.balance import spread
 from demarca.operators.rules import GROUPS, Lookups, judge, passes
 from demarca.operators.sheets import SHEET, read_cells
 from demarca.plans.inputs import rule_lookups
@@ -63,7 +64,7 @@ def track_archives(files: DataFrame, out_dir: str) -> DataStreamWriter:
 
     def record(batch: DataFrame, tag: str) -> None:
         archives = zip_files(batch).select("file_path", "release_id", "modified_at", "content")
-        log.load(integrity(archives), tag=tag)
+        log.load(integrity(spread(archives, "file_path")), tag=tag)
         tested = log.read_tagged(tag)
         quarantine.load(tested.where("state != 'ok'"), tag=tag)
         add_to_tally(tally, tested, measures, tag)

@@ -13,9 +13,8 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-        folder = tempfile.mkdtemp(prefix="demarca-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="demarca-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 
@@ -30,12 +29,6 @@ def hadoop_path(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def pin(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage with a reliable checkpoint."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as Parquet to a path that must not exist yet, and return what was written."""
     rows.write.parquet(path)
@@ -43,9 +36,10 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 
 def scratch_table(rows: DataFrame) -> DataFrame:
-    """Like ``pin``, but as Parquet: readers prune columns and the planner knows the true size.
+    """Compute ``rows`` once and cut their lineage, by writing them to the shared folder.
 
-    The folder is made here and goes away when the application ends.
+    Unlike with a checkpoint, readers prune columns and the planner knows the true size. The table
+    gets a new folder of its own, which goes away when the application ends.
     """
     path = fresh_folder(rows.sparkSession, "scratch")
     written = write_table(rows, path)

@@ -144,7 +144,7 @@ def test_shapefiles_survive_a_round_trip(spark, make_tables, out_dir):
         ("r/metres.zip", "epsg:3857"),
     }
 
-    stored = StoredTable(spark, f"{out_dir}/shapefiles/features").read()
+    stored = contents.stored_features(spark, f"{out_dir}/shapefiles")
     features = stored.where("file_path = 'r/good.zip'").orderBy("feature_no").collect()
     assert [(row.unit_name, row.geom_type, row.coords) for row in features] == [
         ("Åby", "MultiPolygon", [[shell, hole], [far_shell], [island, pond]]),
