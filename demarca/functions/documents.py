@@ -12,10 +12,13 @@ def parse_object(text: Column | str, fields: str) -> Column:
     ``from_json`` alone returns what it could read of a cut text and ignores whatever follows the
     object. Here the text is placed before an end mark that is reached only if neither happens.
     """
-    framed = F.concat(F.lit('{"document":'), text, F.lit(',"end_of_document":true}'))
-    schema = f"document STRUCT<{fields}>, end_of_document BOOLEAN"
-    parsed = F.array(F.from_json(framed, schema, _STRICT))
-    return F.get(F.filter(parsed, lambda frame: frame["end_of_document"]), 0)["document"]
+    framed = F.concat(F.lit('{"documents":['), text, F.lit('],"end_mark":true}'))
+    schema = f"documents ARRAY<STRUCT<{fields}>>, end_mark BOOLEAN"
+
+    def only_document(frame: Column) -> Column:
+        return F.when(frame["end_mark"] & (F.size(frame["documents"]) == 1), frame["documents"][0])
+
+    return F.transform(F.array(F.from_json(framed, schema, _STRICT)), only_document)[0]
 
 
 def typed_value(value: Column | str, kind: str, path: str = "$") -> Column:

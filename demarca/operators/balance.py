@@ -28,7 +28,7 @@ def skew_join(
     the join a partitioning of its own. Spark still broadcasts a side that it measures as small.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    route = f"xxhash64({', '.join(keys)}) AS _route"
+    route = f"xxhash64(string({keys[0]})) AS _route"
     joined = rows.selectExpr("*", route).join(other.selectExpr("*", route), [*keys, "_route"], how)
     return joined.drop("_route")
 

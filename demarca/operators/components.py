@@ -1,4 +1,4 @@
-"""Connected components, by contracting the graph within tasks until nothing is left to merge."""
+"""Connected components, by shrinking the graph within tasks until nothing is left to merge."""
 
 from collections.abc import Iterator, Sequence
 
@@ -28,7 +28,7 @@ def connected_components(
     levels = []
     while True:
         seed = len(levels)
-        labels = scratch_table(_contract(edges, scope, seed, edges_at_once))
+        labels = scratch_table(_local_roots(edges, scope, seed, edges_at_once))
         chosen = labels.groupBy(*scope, "node").agg(
             F.expr(f"min_by(root, xxhash64(root, {seed})) AS root"),
             F.expr("min(root) != max(root) AS disputed"),
@@ -49,7 +49,7 @@ def connected_components(
     return roots
 
 
-def _contract(edges: DataFrame, scope: Sequence[str], seed: int, edges_at_once: int) -> DataFrame:
+def _local_roots(edges: DataFrame, scope: Sequence[str], seed: int, edges_at_once: int) -> DataFrame:
     """Label the nodes of each portion of the edges with the root of their component in it."""
 
     def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

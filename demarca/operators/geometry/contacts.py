@@ -93,6 +93,7 @@ def contacts_among(segments: Segments, kinds: Sequence[str] = KINDS) -> Iterator
     position = ring << 32 | number
     heading = 3 * np.sign(x[end] - x[start]) + np.sign(y[end] - y[start])
     (west, east), (south, north) = segments.span(x), segments.span(y)
+    camp = segments.of_runs("camp")[run]
     wanted = np.isin(KINDS, kinds)
 
     def describe(one: np.ndarray, other: np.ndarray, in_line: np.ndarray) -> list[np.ndarray]:
@@ -108,7 +109,7 @@ def contacts_among(segments: Segments, kinds: Sequence[str] = KINDS) -> Iterator
         a, b = np.where(in_order, one, other), np.where(in_order, other, one)
         apart = position[b] - position[a]
         neighbours = (apart == 1) | (is_last[b] & (apart == number[b]))
-        suspect = ~neighbours | (heading[a] == -heading[b])
+        suspect = (~neighbours | (heading[a] == -heading[b])) & (camp[a] == -camp[b])
         a, b, neighbours = a[suspect], b[suspect], neighbours[suspect]
 
         a1, a2 = segments.side(b, start[a]), segments.side(b, end[a])

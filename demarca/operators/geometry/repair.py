@@ -85,7 +85,7 @@ def _edge_tiles(edges: DataFrame, for_rays: bool, capacity: int) -> DataFrame:
         "ring_west",
         f"IF(weight > 0, array({start}, {end}), array({end}, {start})) AS points",
     )
-    return tile(runs, ["scope"], for_rays, capacity)
+    return tile(runs, "scope", for_rays, capacity)
 
 
 def _node(pieces: DataFrame, capacity: int) -> tuple[DataFrame, DataFrame]:

@@ -11,6 +11,8 @@ included, and the array of ``runs`` that matter inside it. A run is a stretch of
     The least x of the whole ring. No point further west can be inside it.
 ``points``
     Its points as stored.
+``camp``
+    Two runs are compared if their camps add up to 0. It is 0 except in a pile; see ``tile``.
 
 The windows of one scope do not overlap and a finding belongs to the window that it lies in, so a
 run can sit in several tiles without anything being found twice.
@@ -28,6 +30,8 @@ from demarca.workspace import scratch_table
 
 TILE_POINTS = 200_000
 RUN_SEGMENTS = 128
+# Content is uneven, so a grid gets this many times the cells that an even spread would need.
+_OVERDIVISION = 16
 
 WINDOW = ["west", "south", "east", "north"]
 _FAR = 2**61
@@ -57,7 +61,7 @@ def whole_tiles(features: DataFrame, capacity: int) -> DataFrame:
     """Replace ``coords`` by the columns of one tile, which is empty for an oversized feature."""
     run = (
         "struct(feature_id, poly_no AS poly_no, ring_no AS ring_no, 0 AS first, true AS closes,"
-        f" {P.fixed('array_min(ring.x)')} AS ring_west, ring AS points)"
+        f" {P.fixed('array_min(ring.x)')} AS ring_west, ring AS points, 0 AS camp)"
     )
     rings = (
         "flatten(transform(coords, (polygon, poly_no) ->"
@@ -72,15 +76,15 @@ def split_tiles(features: DataFrame, for_rays: bool, capacity: int) -> DataFrame
     """Several tiles for each feature."""
     rings = sound_rings(features).select(*RING, "points")
     runs = cut_into_runs(rings, capacity).withColumn("scope", F.col("feature_id"))
-    return tile(runs, ["scope"], for_rays, capacity).drop("scope")
+    return tile(runs, "scope", for_rays, capacity)
 
 
 def cut_into_runs(rings: DataFrame, capacity: int = TILE_POINTS) -> DataFrame:
     """Cut sound rings into short runs, each ending on the point that starts the next."""
     step = max(1, min(RUN_SEGMENTS, capacity // 8))
-    rings = with_computed(
-        rings, ring_west=P.fixed("array_min(points.x)"), points=P.without_repeats("points")
-    )
+    # Repeats make no segment, so they would throw off the numbering from one run to the next.
+    points = f"IF(size(points) > {step + 1}, {P.without_repeats('points')}, points)"
+    rings = with_computed(rings, ring_west=P.fixed("array_min(points.x)"), points=points)
     run = (
         f"struct(i AS first, i + {step} >= size(points) - 1 AS closes, ring_west,"
         f" slice(points, i + 1, {step + 1}) AS points)"
@@ -92,72 +96,122 @@ def cut_into_runs(rings: DataFrame, capacity: int = TILE_POINTS) -> DataFrame:
 
 
 def tile(
-    runs: DataFrame, scope: Sequence[str], for_rays: bool = False, capacity: int = TILE_POINTS
+    runs: DataFrame,
+    scope: str,
+    for_rays: bool = False,
+    capacity: int = TILE_POINTS,
+    target_flag: str | None = None,
 ) -> DataFrame:
     """Gather the runs of each ``scope``, such as a file, into tiles of about ``capacity`` points.
 
     A scope starts as one window. Every window that holds too much is divided by a grid fitted to
-    its content, again and again, so dense places end up with small windows. The passes read only
-    the boxes; the points are shuffled once, at the end.
+    its content, again and again, so dense places end up with small windows. These passes move only
+    the boxes of the runs, and only in crowded scopes.
+
+    No grid can divide a *pile* of features that lie on top of each other. Its features are dealt
+    into blocks, and each pair of blocks gets a tile. If only the runs with a ``target_flag`` need
+    to meet those without, the two kinds have blocks of their own.
 
     With ``for_rays``, a run also goes to the tiles west of it as far as its ring reaches, because
     rays that start there may hit it.
     """
-    fields = [name for name in runs.columns if name not in scope]
     box = {f"{a}{end}": P.fixed(f"array_{end}(points.{a})") for a in "xy" for end in ("min", "max")}
     if for_rays:
-        box["xmin"] = f"least(ring_west, {box['xmin']})"
-    measured = runs.selectExpr(
-        "*", "size(points) AS n_points", *(f"{value} AS {name}" for name, value in box.items())
+        box["xmin"] = "ring_west"
+    stored = scratch_table(
+        runs.selectExpr(
+            "*",
+            "monotonically_increasing_id() AS run_id",
+            "size(points) AS n_points",
+            f"{target_flag or 'false'} AS is_target",
+            *(f"{value} AS {name}" for name, value in box.items()),
+        )
     )
-    placed = scratch_table(measured).selectExpr("*", *_WHOLE_PLANE)
-    keys = [*scope, *WINDOW]
-    while not (grids := scratch_table(_grids_for_crowded(placed, keys, capacity))).isEmpty():
-        placed = _divide(skew_join(placed, grids, keys, "left")).select(placed.columns)
-    return placed.groupBy(*keys).agg(F.collect_list(F.struct(*fields)).alias("runs"))
+    keys = [scope, *WINDOW]
+    fields = [*runs.drop(scope).columns, "camp"]
+    placed = stored.selectExpr("*", *_WHOLE_PLANE, "0 AS camp", "array(0, 0) AS blocks")
+    boxes = placed.select(*keys, "run_id", "feature_id", "n_points", "is_target", *box)
+
+    crowded = scratch_table(_crowded_windows(boxes, keys, capacity))
+    if not crowded.isEmpty():
+        scopes = crowded.select(scope)
+        boxes = skew_join(boxes, scopes, scope, "semi")
+        while not (grids := crowded.where("x_cells > 1 OR y_cells > 1")).isEmpty():
+            divided = _divide(skew_join(boxes, grids, keys, "left"))
+            boxes = scratch_table(divided.select(boxes.columns))
+            crowded = scratch_table(_crowded_windows(boxes, keys, capacity))
+        places = _in_blocks(skew_join(boxes, crowded, keys, "left"), two_kinds=bool(target_flag))
+        moved = skew_join(stored, scopes, scope, "semi").join(
+            places.select("run_id", *WINDOW, "camp", "blocks"), "run_id"
+        )
+        placed = skew_join(placed, scopes, scope, "anti").unionByName(moved)
+    gathered = placed.groupBy(*keys, "blocks").agg(F.collect_list(F.struct(*fields)).alias("runs"))
+    return gathered.select(*WINDOW, "runs")
 
 
-def _grids_for_crowded(placed: DataFrame, keys: Sequence[str], capacity: int) -> DataFrame:
-    """For each window over capacity, the extent of its content and the cell size to divide it by.
+def _crowded_windows(boxes: DataFrame, keys: Sequence[str], capacity: int) -> DataFrame:
+    """For each window over capacity, the grid to divide it by, and the blocks if there is none.
 
     Cells stay twice as large as the average run, since finer ones would only multiply the runs.
     """
-    measures, room = [], []
+    measures = [
+        "sum(n_points) AS load",
+        "sum(IF(is_target, n_points, 0)) AS target_load",
+        "min(feature_id) < max(feature_id) AS several",
+    ]
+    room, steps = [], []
     for axis, low, high in _AXES:
-        start, end = f"greatest({axis}min, {low})", f"least({axis}max, {high})"
-        measures += [f"min({start}) AS {axis}_start", f"max({end}) AS {axis}_end"]
-        measures.append(f"avg(least({axis}max - {axis}min, {high} - {low})) AS {axis}_run")
-        room.append(
-            f"greatest(floor(({axis}_end - {axis}_start + 1) / (2 * {axis}_run + 1)), 1)"
-            f" AS {axis}_room"
-        )
+        measures += [
+            f"min(greatest({axis}min, {low})) AS {axis}_start",
+            f"max(least({axis}max, {high})) AS {axis}_end",
+            f"avg(least({axis}max - {axis}min, {high} - {low})) AS {axis}_run",
+        ]
+        extent = f"({axis}_end - {axis}_start)"
+        room.append(f"greatest(floor({extent} / (2 * {axis}_run + 1)), 1) AS {axis}_room")
+        steps.append(f"{extent} DIV {axis}_cells + 1 AS {axis}_step")
     return (
-        placed.groupBy(*keys)
-        .agg(F.sum("n_points").alias("load"), *map(F.expr, measures))
+        boxes.groupBy(*keys)
+        .agg(*map(F.expr, measures))
         .where(f"load > {capacity}")
-        .selectExpr("*", f"ceil(4 * load / {capacity}) AS wanted", *room)
+        .selectExpr("*", f"ceil({_OVERDIVISION} * load / {capacity}) AS wanted", *room)
         .selectExpr("*", "least(ceil(sqrt(wanted / y_room * x_room)), x_room, wanted) AS x_cells")
         .selectExpr("*", "least(ceil(wanted / x_cells), y_room) AS y_cells")
-        .where("x_cells > 1 OR y_cells > 1")
         .selectExpr(
-            *keys,
-            *(f"{axis}_{edge}" for axis in "xy" for edge in ("start", "end")),
-            *(f"({axis}_end - {axis}_start) DIV {axis}_cells + 1 AS {axis}_step" for axis in "xy"),
+            "*",
+            *steps,
+            f"IF(several, (load - target_load) DIV {capacity}, 0) + 1 AS n_blocks",
+            f"target_load DIV {capacity} + 1 AS n_target_blocks",
         )
     )
 
 
-def _divide(placed: DataFrame) -> DataFrame:
-    """Move each run of a crowded window to the cells that its box covers; others stay put."""
+def _divide(boxes: DataFrame) -> DataFrame:
+    """Move each box of a window with a grid to the cells that it covers; others stay put."""
     for axis, low, high in _AXES:
         first = f"(greatest({axis}min, {axis}_start) - {axis}_start) DIV {axis}_step"
         last = f"(least({axis}max, {axis}_end) - {axis}_start) DIV {axis}_step"
         cell_start = f"{axis}_start + cell * {axis}_step"
         cell_end = f"least({cell_start} + {axis}_step - 1, {axis}_end)"
-        placed = (
-            placed.selectExpr("*", f"explode_outer(sequence({first}, {last})) AS cell")
+        boxes = (
+            boxes.selectExpr("*", f"explode_outer(sequence({first}, {last})) AS cell")
             .withColumn(low, F.expr(f"coalesce({cell_start}, {low})"))
             .withColumn(high, F.expr(f"coalesce({cell_end}, {high})"))
             .drop("cell")
         )
-    return placed
+    return boxes
+
+
+def _in_blocks(boxes: DataFrame, two_kinds: bool) -> DataFrame:
+    """One row per box and block that its own block has to meet. Outside piles there is one."""
+    own = "coalesce(IF(is_target, n_target_blocks, n_blocks), 1)"
+    other = "coalesce(IF(is_target, n_blocks, n_target_blocks), 1)" if two_kinds else own
+    comes_second = "is_target" if two_kinds else "block > partner"
+    return boxes.selectExpr(
+        "*",
+        f"int(pmod(hash(feature_id), {own})) AS block",
+        f"explode(sequence(0, int({other}) - 1)) AS partner",
+    ).selectExpr(
+        "*",
+        "int(sign(block - partner)) AS camp",
+        f"IF({comes_second}, array(partner, block), array(block, partner)) AS blocks",
+    )

@@ -12,19 +12,22 @@ from demarca.operators.components import connected_components
 from demarca.operators.geometry.contacts import find_contacts
 from demarca.operators.geometry.location import locate
 from demarca.operators.geometry.rings import is_polygonal, segments, sound_rings, with_computed
-from demarca.operators.geometry.tiles import TILE_POINTS, cut_into_runs, tile
+from demarca.operators.geometry.tiles import cut_into_runs, tile
 from demarca.workspace import scratch_table
 
+# Files are shuffled in any case, so their tiles can be small, which evens out the tasks.
+FILE_TILE_POINTS = 50_000
+
 _LAYER_PATH = r"^([^/]*)/ADM([0-9])/([A-Z]{3})_ADM\2\.zip\z"
 _BORDER = ["file_path", "x1", "y1", "x2", "y2"]
 
 
-def border_crossings(features: DataFrame, capacity: int = TILE_POINTS) -> DataFrame:
+def border_crossings(features: DataFrame, capacity: int = FILE_TILE_POINTS) -> DataFrame:
     """Each pair of features of one file whose segments cross, and how many pairs of them do."""
     distinct, originals = _without_copies(features)
     runs = cut_into_runs(sound_rings(distinct).drop("geom_type"), capacity)
     crossings = (
-        find_contacts(tile(runs, ["file_path"], capacity=capacity), ["cross"])
+        find_contacts(tile(runs, "file_path", capacity=capacity), ["cross"])
         .groupBy("feature_id_a", "feature_id_b")
         .count()
     )
@@ -55,7 +58,7 @@ def parent_files(features: DataFrame) -> DataFrame:
     )
 
 
-def parent_units(features: DataFrame, capacity: int = TILE_POINTS) -> DataFrame:
+def parent_units(features: DataFrame, capacity: int = FILE_TILE_POINTS) -> DataFrame:
     """For each unit, the unit of the parent file that covers most of its distinct vertices."""
     pairs = scratch_table(parent_files(features))
     roles = pairs.selectExpr(
@@ -64,7 +67,7 @@ def parent_units(features: DataFrame, capacity: int = TILE_POINTS) -> DataFrame:
     distinct, originals = _without_copies(features)
     cast = join_in_place(distinct, roles, "file_path").drop("file_path")
     runs = cut_into_runs(sound_rings(cast).drop("geom_type"), capacity)
-    tiles = tile(runs, ["pair"], for_rays=True, capacity=capacity)
+    tiles = tile(runs, "pair", for_rays=True, capacity=capacity, target_flag="is_parent")
     best = (
         locate(tiles, ["feature_id"], ["feature_id"], target_flag="is_parent")
         .where("n_inside + n_on > 0")

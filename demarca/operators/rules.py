@@ -1,5 +1,6 @@
 """The rules that each row of a metadata sheet has to meet."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -119,8 +120,8 @@ def known_codes(country_codes: DataFrame) -> DataFrame:
     return country_codes.where("alpha3 IS NOT NULL").select("alpha3").distinct()
 
 
-def judge(rows: DataFrame, lookups: Lookups) -> DataFrame:
-    """Apply ``RULES`` to rows from ``read_cells``. No row is added or lost.
+def judge(rows: DataFrame, lookups: Lookups, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """Apply the rules to rows from ``read_cells``. No row is added or lost.
 
     Each rule adds its flag and its check, a message that is empty if it passes. ``failures`` lists
     the ``rule``, the ``reason`` and the value ``found`` for those that fail.
@@ -138,12 +139,12 @@ def judge(rows: DataFrame, lookups: Lookups) -> DataFrame:
 
     outcomes = ", ".join(
         f"struct('{rule.name}' AS rule, {rule.reason} AS reason, {rule.value} AS found)"
-        for rule in RULES
+        for rule in rules
     )
     return looked_up.selectExpr(
         *(f"`{name}`" for name in rows.columns),
-        *(f"{rule.reason} IS NULL AS {rule.flag}" for rule in RULES),
-        *(f"{_message(rule)} AS {rule.check}" for rule in RULES),
+        *(f"{rule.reason} IS NULL AS {rule.flag}" for rule in rules),
+        *(f"{_message(rule)} AS {rule.check}" for rule in rules),
         f"filter(array({outcomes}), outcome -> outcome.reason IS NOT NULL) AS failures",
     )
 

@@ -13,9 +13,10 @@ def staging_plan(rows: DataFrame, files: DataFrame) -> DataFrame:
     Archives are staged without their level folder and never overwritten, so the first readable row
     with a file name takes it and later ones are duplicates.
     """
-    sources = files.where("NOT is_dir").selectExpr(
-        "file_path AS source_path", "content IS NOT NULL AS readable"
-    )
+    files = files.where("NOT is_dir").withColumnRenamed("file_path", "source_path")
+    # Asking for the few null contents lets the Parquet reader skip nearly all archive bytes.
+    unreadable = files.where("content IS NULL").selectExpr("source_path", "false AS readable")
+    sources = files.select("source_path").join(unreadable, "source_path", "left").fillna(True)
     wishes = rows.selectExpr("release_id", "row_id", "file_name", "expected_path AS source_path")
     wishes = scratch_table(skew_join(wishes, sources, "source_path", "left"))
     name = ["release_id", "file_name"]

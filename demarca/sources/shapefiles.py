@@ -141,10 +141,13 @@ def _group_rings(rings: list[np.ndarray]) -> list[list[np.ndarray]]:
         return [rings]
     areas = [np.sum(np.diff(ring[:, 0]) * (ring[1:, 1] + ring[:-1, 1])) for ring in rings]
     shells = sorted((i for i, area in enumerate(areas) if area > 0), key=areas.__getitem__)
+    boxes = np.reshape([(rings[i].min(0), rings[i].max(0)) for i in shells], (-1, 2, 2))
     polygons = {i: [rings[i]] for i in shells}
     for i, ring in enumerate(rings):
         if i not in polygons:
-            around = (shell for shell in shells if len(ring) and _holds(rings[shell], ring[:2].mean(0)))
+            point = ring[:2].sum(0) / 2
+            in_box = np.flatnonzero(((boxes[:, 0] <= point) & (point <= boxes[:, 1])).all(1))
+            around = (shells[at] for at in in_box if _holds(rings[shells[at]], point))
             polygons.setdefault(next(around, i), []).append(ring)
     return [polygons[i] for i in sorted(polygons)]
 

@@ -200,6 +200,8 @@ def _pages() -> list[tuple]:
         (4, None, 1, None),
         (4, None, 2, '{"error": {"code": 503}}'),
         (4, None, 3, '{"files": "none"}'),
+        (4, None, 4, '{"files": []}, "more": 1'),
+        (4, None, 5, '{"files": []}, {"files": []}'),
         (4, "a", 1, "[]"),
         *((5, f"p{i}" if i else None, 1, body(f"p{i + 1}")) for i in range(18)),
     ]

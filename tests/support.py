@@ -45,14 +45,19 @@ def write_tables(folder: Path, **rows: Iterable[tuple]) -> str:
 
 
 def stated(data_dir: str, name: str, **replaced: Iterable[tuple]) -> list[dict]:
-    """The rows of an input table or of a SQL statement, according to DuckDB."""
+    """The rows of an input table or of one of the library's SQL statements."""
+    return duckdb_rows(data_dir, standalone(f"SELECT * FROM {name}"), **replaced)
+
+
+def duckdb_rows(data_dir: str, query: str, **replaced: Iterable[tuple]) -> list[dict]:
+    """Run a query over the input tables, some of which may be ``replaced`` by other rows."""
     with duckdb.connect() as database:
         for table in SCHEMAS:
             if table in replaced:
                 database.register(table, arrow_table(table, replaced[table]))
             else:
                 database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
-        return database.sql(standalone(f"SELECT * FROM {name}")).to_arrow_table().to_pylist()
+        return database.sql(query).to_arrow_table().to_pylist()
 
 
 def rows_of(result: DataFrame) -> list[dict]:

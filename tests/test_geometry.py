@@ -92,11 +92,20 @@ def test_tiles_stay_small_where_units_cluster(features):
     town = [shapes.box(x / 1e4, y / 1e4, (x + 1) / 1e4, (y + 1) / 1e4) for x in range(60) for y in range(60)]
     street = [shapes.box(x, 80, x + 1, 81) for x in range(2000)]
     runs = cut_into_runs(sound_rings(features(polygons([[ring]] for ring in town + street))))
-    sizes = [size for (size,) in tuples(tile(runs, ["file_path"], capacity=1000), F.size("runs"))]
+    sizes = [size for (size,) in tuples(tile(runs, "file_path", capacity=1000), F.size("runs"))]
     assert 5 * max(sizes) <= 1000
     assert sum(sizes) < 2 * len(town + street)
 
 
+def test_tiles_stay_small_where_units_lie_on_top_of_each_other(features):
+    pile = polygons([[shapes.box(0, 0, 9 + i / 1000, 9)]] for i in range(1000))
+    runs = cut_into_runs(sound_rings(features(pile))).selectExpr("*", "feature_id < 2 AS coarse")
+    tiles = tile(runs, "file_path", capacity=500, target_flag="coarse")
+    sizes = [size for (size,) in tuples(tiles, F.size("runs"))]
+    assert 5 * max(sizes) < 2 * 500
+    assert sum(sizes) == 998 + 2 * len(sizes)
+
+
 def test_a_pile_of_copies_is_never_paired_up(features):
     n_copies = 30_000
     parents = polygons([[[shapes.SQUARE]]] * n_copies, "r/ADM0/AAA_ADM0.zip")

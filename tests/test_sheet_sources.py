@@ -1,7 +1,7 @@
 import pyarrow.parquet as pq
 import pytest
 
-from demarca.functions.cells import CELLS, MissingColumnsError
+from demarca.functions.cells import MissingColumnsError
 from demarca.plans.sheets.checks import metadata_check
 from demarca.plans.sheets.loading import ingest_sheets, ingest_workbooks
 from demarca.sources.sheets import read_csv_sheets, write_csv_sheets

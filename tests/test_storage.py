@@ -10,11 +10,13 @@ from pyspark.errors import PySparkException
 from demarca.functions.cells import CELLS
 from demarca.plans.drive.listing import drive_entries_merge
 from demarca.plans.drive.mirror import drive_mirror
+from demarca.plans.inputs import current_sheets
 from demarca.plans.logs.publishing import PublishedLogs, check_log_publish
 from demarca.plans.sheets.checks import metadata_check
-from demarca.plans.sheets.loading import sheet_table_refresh
+from demarca.plans.sheets.loading import sheet_table_refresh, store_sheets
 from demarca.sources.csv_logs import write_logs
 from demarca.sources.store import AlreadyStoredError, StoredTable
+from demarca.sources.tables import Tables
 from demarca.workspace import fresh_folder, shared_folder
 from tests.support import assert_same, at, csv_parts, stated, tuples
 
@@ -114,7 +116,7 @@ def test_merging_again_changes_nothing_and_rejects_are_kept(spark, awkward_dir,
         ("x", "trashed"),
     ]
     responses = StoredTable(spark, f"{out_dir}/rejected_responses", ["response_id"]).read()
-    assert tuples(responses.groupBy("problem").count()) == [("no_id", 1), ("unreadable_body", 5)]
+    assert tuples(responses.groupBy("problem").count()) == [("no_id", 1), ("unreadable_body", 7)]
 
 
 def test_refreshing_the_sheet_table_again_changes_nothing(spark, awkward_dir, out_dir):
@@ -122,6 +124,12 @@ def test_refreshing_the_sheet_table_again_changes_nothing(spark, awkward_dir, ou
     refreshed = sheet_table_refresh(spark, awkward_dir, out_dir)
     assert_same(refreshed, stated(awkward_dir, "sheet_table_refresh"))
 
+    tables = Tables(spark, awkward_dir)
+    stored = StoredTable(spark, f"{out_dir}/delivered_rows", ["release_id"])
+    with pytest.raises(AlreadyStoredError):
+        store_sheets(stored, current_sheets(tables), tables["sheet_rows"], 3, overwrite=False)
+    assert stored.read().where("load_no = 3").isEmpty()
+
 
 def test_a_mirror_reports_lost_folders_and_respects_overwrite(spark, awkward_dir, out_dir):
     mirrored = drive_mirror(spark, awkward_dir, out_dir, ["r2", "tail"], overwrite=False)
