@@ -23,7 +23,8 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     found = {}
     for package in (plans, streaming):
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, job in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
+            loaded = importlib.import_module(module.name)
+            for name, job in inspect.getmembers(loaded, inspect.isfunction):
                 parameters = inspect.signature(job).parameters.values()
                 if [p.name for p in parameters if p.default is p.empty] == ["spark", "data_dir"]:
                     found[name] = job
@@ -86,7 +87,9 @@ def _parser() -> argparse.ArgumentParser:
     check.add_argument("releases", nargs="*", metavar="release")
     check.add_argument("--out", required=True, help="folder for results and logs")
     check.add_argument("--resume", action="store_true", help="leave out finished releases")
-    check.add_argument("--waves", type=int, default=1, help="with --resume, commit in this many parts")
+    check.add_argument(
+        "--waves", type=int, default=1, help="with --resume, commit in this many parts"
+    )
 
     request = command("request", _request, "Check one release, choosing the stages.")
     request.add_argument("release")

@@ -49,7 +49,9 @@ def connected_components(
     return roots
 
 
-def _local_roots(edges: DataFrame, scope: Sequence[str], seed: int, edges_at_once: int) -> DataFrame:
+def _local_roots(
+    edges: DataFrame, scope: Sequence[str], seed: int, edges_at_once: int
+) -> DataFrame:
     """Label the nodes of each portion of the edges with the root of their component in it."""
 
     def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -40,7 +40,9 @@ def find_release_folders(releases: DataFrame, entries: DataFrame) -> DataFrame:
         .withColumn("widths", lengths)
         .withColumn("width", F.explode("widths"))
         .where("width <= length(entry_name)")
-        .selectExpr("entry_id", "entry_name", f"explode(array_distinct({substrings})) AS release_id")
+        .selectExpr(
+            "entry_id", "entry_name", f"explode(array_distinct({substrings})) AS release_id"
+        )
     )
     ids = releases.select("release_id")
     closest = F.expr("min(struct(length(entry_name), entry_name, entry_id)) AS closest")
@@ -69,7 +71,9 @@ def walk_releases(releases: DataFrame, entries: DataFrame) -> DataFrame:
         .selectExpr("release_id AS root", "folder_id AS node")
     )
     children = by_parent(entries.where("NOT trashed"))
-    links = children.where(is_folder()).selectExpr("entry_id AS node", "parent", "entry_name AS name")
+    links = children.where(is_folder()).selectExpr(
+        "entry_id AS node", "parent", "entry_name AS name"
+    )
     folders = ways_from_roots(links.distinct(), roots).withColumnRenamed("root", "release_id")
     files = skew_join(
         children.where(~is_folder()), folders.withColumnRenamed("node", "parent"), "parent"
@@ -82,7 +86,9 @@ def walk_releases(releases: DataFrame, entries: DataFrame) -> DataFrame:
         "byte_size",
         "modified_at",
     )
-    folders = folders.withColumnRenamed("node", "entry_id").withColumn("mime_type", F.lit(FOLDER_TYPE))
+    folders = folders.withColumnRenamed("node", "entry_id").withColumn(
+        "mime_type", F.lit(FOLDER_TYPE)
+    )
     return (
         files.unionByName(folders, allowMissingColumns=True)
         .groupBy("release_id", "entry_id", "path", "mime_type", "byte_size", "modified_at")
@@ -107,7 +113,9 @@ def ancestry_faults(entries: DataFrame) -> DataFrame:
     links = by_parent(entries).selectExpr("entry_id AS node", "parent")
     inner = skew_join(links, links.selectExpr("parent AS node").distinct(), "node", "semi")
     inner_ancestors = ancestors(inner)
-    cyclic = inner_ancestors.where("node = ancestor").selectExpr("node AS entry_id", "true AS cyclic")
+    cyclic = inner_ancestors.where("node = ancestor").selectExpr(
+        "node AS entry_id", "true AS cyclic"
+    )
     entries = entries.distinct().join(cyclic, "entry_id", "left").fillna(False, ["cyclic"])
     live = entries.where("NOT trashed AND size(parents) > 0")
 
@@ -141,7 +149,9 @@ def folder_totals(entries: DataFrame) -> DataFrame:
     """
     live = (
         entries.where("NOT trashed")
-        .select("entry_id", "byte_size", is_folder().alias("is_folder"), parent_set().alias("parents"))
+        .select(
+            "entry_id", "byte_size", is_folder().alias("is_folder"), parent_set().alias("parents")
+        )
         .distinct()
     )
     folders = live.where("is_folder")

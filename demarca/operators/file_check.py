@@ -49,19 +49,22 @@ def check_archives(archives: DataFrame, shapefile_features: DataFrame) -> DataFr
         )
         .union(shapefile_features.selectExpr(*_SHAPE, "feature_id", "shiftleft(feature_id, 1)"))
     )
-    return files.join(_first_findings(features), ["file_path", "has_geojson"], "left").selectExpr(
-        *carried,
-        f"""CASE
-              WHEN state != 'ok' THEN state
-              WHEN has_bad_member OR loads IS NOT TRUE OR stop = unreadable THEN 'unreadable'
-              ELSE concat_ws(
-                '{SEPARATOR}',
-                IF(wrong_crs = first, 'crs', NULL),
-                IF(out_of_range = first, 'bounds', NULL),
-                IF(stop IS NOT NULL, 'geometry', NULL))
-            END AS error""",
-        """IF(state = 'ok' AND NOT has_bad_member AND loads AND repairable = least(repairable, stop),
-              'repairable', '') AS warning""",
+    return (
+        files.join(_first_findings(features), ["file_path", "has_geojson"], "left")
+        .withColumn("loads", F.expr("state = 'ok' AND NOT has_bad_member AND with_crs = first"))
+        .selectExpr(
+            *carried,
+            f"""CASE
+                  WHEN state != 'ok' THEN state
+                  WHEN loads IS NOT TRUE OR stop = unreadable THEN 'unreadable'
+                  ELSE concat_ws(
+                    '{SEPARATOR}',
+                    IF(wrong_crs = first, 'crs', NULL),
+                    IF(out_of_range = first, 'bounds', NULL),
+                    IF(stop IS NOT NULL, 'geometry', NULL))
+                END AS error""",
+            "IF(loads AND repairable = least(repairable, stop), 'repairable', '') AS warning",
+        )
     )
 
 
@@ -79,6 +82,7 @@ def _first_findings(features: DataFrame) -> DataFrame:
     return (
         with_verdict(features.withColumn("in_range", is_in_range()))
         .groupBy("file_path", F.expr("getbit(feature_id, 0) = 1 AS has_geojson"))
-        .agg(*(F.expr(f"min(IF({test}, position, NULL)) AS {name}") for name, test in firsts.items()))
-        .selectExpr("*", "with_crs <=> first AS loads")
+        .agg(
+            *(F.expr(f"min(IF({test}, position, NULL)) AS {name}") for name, test in firsts.items())
+        )
     )

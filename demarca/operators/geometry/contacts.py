@@ -31,6 +31,7 @@ from demarca.operators.geometry.sweep import (
 from demarca.operators.geometry.tiles import TILE_POINTS, feature_tiles
 
 KINDS = ("touch", "cross", "overlap")
+_TOUCH, _CROSS, _OVERLAP = range(len(KINDS))
 
 _SIDE_COLUMNS = (
     "feature_id_{0} BIGINT, poly_no_{0} INT, ring_no_{0} INT, segment_{0} INT, x1_{0} BIGINT,"
@@ -65,8 +66,55 @@ def touch_points(contacts: DataFrame) -> DataFrame:
     return contacts.selectExpr("*", f"inline(array({starts}))").where("on").drop("on")
 
 
+def contacts_among(segments: Segments, kinds: Sequence[str] = KINDS) -> Iterator[pa.RecordBatch]:
+    """The rows of ``find_contacts`` for one portion of tiles."""
+    ring, number, is_last = _places_in_rings(segments)
+    position = ring << 32 | number
+    camp = segments.of_runs("camp")[segments.run]
+    (x1, y1), (x2, y2) = segments.points(segments.start), segments.points(segments.end)
+    heading = 3 * np.sign(x2 - x1) + np.sign(y2 - y1)
+
+    for one, other in _close_pairs(segments):
+        in_order = position[one] < position[other]
+        a, b = np.where(in_order, one, other), np.where(in_order, other, one)
+        apart = position[b] - position[a]
+        neighbours = (apart == 1) | (is_last[b] & (apart == number[b]))
+        # Most close pairs are neighbours, and those can only overlap if they head opposite ways.
+        suspect = (~neighbours | (heading[a] == -heading[b])) & (camp[a] == -camp[b])
+        a, b, neighbours = a[suspect], b[suspect], neighbours[suspect]
+
+        kind = _kind_of_contact(segments, a, b)
+        found = np.isin(kind, list(map(KINDS.index, kinds))) & (~neighbours | (kind == _OVERLAP))
+        a, b = a[found], b[found]
+        columns = {
+            "kind": pa.array(KINDS).take(kind[found]),
+            "same_ring": ring[a] == ring[b],
+            "neighbours": neighbours[found],
+        }
+        for suffix, own, opposite in (("a", a, b), ("b", b, a)):
+            side = {name: segments.of_runs(name)[segments.run[own]] for name in RING}
+            side["segment"] = number[own].astype(np.int32)
+            side |= {"x1": x1[own], "y1": y1[own], "x2": x2[own], "y2": y2[own]}
+            side["starts_on_other"] = segments.holds(opposite, segments.start[own])
+            columns |= {f"{name}_{suffix}": values for name, values in side.items()}
+        yield pa.record_batch(columns)
+
+
+def _places_in_rings(segments: Segments) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per segment: an id of its ring that rises with ``RING``, its number, and if it is last."""
+    run = segments.run
+    rank_of_run = np.argsort(np.lexsort([segments.of_runs(name) for name in reversed(RING)]))
+    number = segments.of_runs("first")[run] + np.arange(len(run)) - np.searchsorted(run, run)
+    is_last = segments.of_runs("closes")[run] & np.append(np.diff(run) != 0, True)
+    return rank_of_run[segments.leaders(RING)][run], number, is_last
+
+
 def _close_pairs(segments: Segments) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The pairs of segments whose boxes overlap, each once."""
+    """The pairs of segments whose boxes overlap, each once.
+
+    Within a band, a segment is paired with those that start before it ends. A pair that shares
+    several bands counts only in the lowest, which is the *home* band of one of the two.
+    """
     west, east = segments.span(ranks(segments.tile_of_point, segments.x))
     south, north = segments.span(ranks(segments.tile_of_point, segments.y))
     height = band_heights(segments.tile, south, north)
@@ -83,47 +131,21 @@ def _close_pairs(segments: Segments) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield segment[one[keep]], segment[other[keep]]
 
 
-def contacts_among(segments: Segments, kinds: Sequence[str] = KINDS) -> Iterator[pa.RecordBatch]:
-    """The rows of ``find_contacts`` for one portion of tiles."""
-    run, start, end, x, y = segments.run, segments.start, segments.end, segments.x, segments.y
-    number = np.arange(len(run)) - np.searchsorted(run, run) + segments.of_runs("first")[run]
-    is_last = np.append(np.diff(run) != 0, True) & segments.of_runs("closes")[run]
-    names = [segments.of_runs(field) for field in RING]
-    ring = np.argsort(np.lexsort(names[::-1]))[segments.leaders(RING)][run]
-    position = ring << 32 | number
-    heading = 3 * np.sign(x[end] - x[start]) + np.sign(y[end] - y[start])
-    (west, east), (south, north) = segments.span(x), segments.span(y)
-    camp = segments.of_runs("camp")[run]
-    wanted = np.isin(KINDS, kinds)
-
-    def describe(one: np.ndarray, other: np.ndarray, in_line: np.ndarray) -> list[np.ndarray]:
-        x1, y1 = x[start[one]], y[start[one]]
-        in_box = (x1 == x1.clip(west[other], east[other])) & (
-            y1 == y1.clip(south[other], north[other])
-        )
-        identity = [*(name[run[one]] for name in names), number[one].astype(np.int32)]
-        return [*identity, x1, y1, x[end[one]], y[end[one]], in_line & in_box]
-
-    for one, other in _close_pairs(segments):
-        in_order = position[one] < position[other]
-        a, b = np.where(in_order, one, other), np.where(in_order, other, one)
-        apart = position[b] - position[a]
-        neighbours = (apart == 1) | (is_last[b] & (apart == number[b]))
-        suspect = (~neighbours | (heading[a] == -heading[b])) & (camp[a] == -camp[b])
-        a, b, neighbours = a[suspect], b[suspect], neighbours[suspect]
-
-        a1, a2 = segments.side(b, start[a]), segments.side(b, end[a])
-        b1, b2 = segments.side(a, start[b]), segments.side(a, end[b])
-        corner_x, corner_y = np.maximum(west[a], west[b]), np.maximum(south[a], south[b])
-        has_extent = (corner_x < np.minimum(east[a], east[b])) | (
-            corner_y < np.minimum(north[a], north[b])
-        )
-        overlap = (a1 == 0) & (a2 == 0) & has_extent
-        kind = ((a1 * a2 < 0) & (b1 * b2 < 0)) + 2 * overlap
-        found = (a1 * a2 <= 0) & (b1 * b2 <= 0) & (overlap | ~neighbours) & wanted[kind]
-        found &= segments.in_window(segments.tile[a], corner_x, corner_y)
-
-        a, b = a[found], b[found]
-        columns = [pa.array(KINDS).take(kind[found]), ring[a] == ring[b], neighbours[found]]
-        columns += describe(a, b, a1[found] == 0) + describe(b, a, b1[found] == 0)
-        yield pa.record_batch(columns, [field.split()[0] for field in CONTACT_SCHEMA.split(", ")])
+def _kind_of_contact(segments: Segments, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For close pairs the index into ``KINDS``; -1 if they do not meet or are another tile's."""
+    a1, a2 = segments.side(b, segments.start[a]), segments.side(b, segments.end[a])
+    b1, b2 = segments.side(a, segments.start[b]), segments.side(a, segments.end[b])
+    corner, has_extent = [], False
+    for values in (segments.x, segments.y):
+        (low_a, high_a), (low_b, high_b) = segments.span(values, a), segments.span(values, b)
+        corner.append(np.maximum(low_a, low_b))
+        has_extent |= corner[-1] < np.minimum(high_a, high_b)
+    return np.select(
+        [
+            (a1 * a2 > 0) | (b1 * b2 > 0) | ~segments.in_window(segments.tile[a], *corner),
+            (a1 * a2 < 0) & (b1 * b2 < 0),
+            (a1 == 0) & (a2 == 0) & has_extent,
+        ],
+        [-1, _CROSS, _OVERLAP],
+        default=_TOUCH,
+    )

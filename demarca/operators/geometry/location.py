@@ -39,9 +39,9 @@ def locate(
     infinitely close to them on each adjoining segment, which shows on which side a ring continues
     after a touch.
 
-    The result has the probe's fields with the suffix ``_a``, the target's with ``_b``, ``n_inside``,
-    ``n_on`` and ``winding``, the sum of the target's winding numbers about the points that are not
-    on it. Pairs with nothing to count are left out.
+    The result has the probe's fields with the suffix ``_a``, the target's with ``_b``,
+    ``n_inside``, ``n_on`` and ``winding``, the sum of the target's winding numbers about the points
+    that are not on it. Pairs with nothing to count are left out.
     """
     schema = location_schema(tiles, probe, target)
     keys = schema.names[: -len(_COUNTS)]
@@ -73,24 +73,14 @@ def locations_among(
     target_flag: str | None = None,
 ) -> pa.RecordBatch:
     """The counts of ``locate`` within each tile of one portion."""
-    x, y, start, end = segments.x, segments.y, segments.start, segments.end
     probe_of, target_of = (segments.leaders(fields)[segments.run] for fields in (probe, target))
-    sources = walls = np.arange(len(start))
+    sources = walls = np.arange(len(segments.start))
     if target_flag:
         is_target = segments.of_runs(target_flag)[segments.run]
         sources, walls = sources[~is_target], walls[is_target]
+    owner, origin, towards = _rays(segments, sources, probe_of[sources], nudged)
 
-    owner, origin = probe_of[sources], start[sources]
-    if nudged:
-        owner = np.tile(owner, 2)
-        origin, towards = np.append(origin, end[sources]), np.append(end[sources], origin)
-        keep = np.ones(len(origin), bool)
-    else:
-        towards = origin
-        keep = first_alike(owner, x[origin], y[origin]) == np.arange(len(origin))
-    keep &= segments.in_window(segments.tile_of_point[origin], x[origin], y[origin])
-    owner, origin, towards = owner[keep], origin[keep], towards[keep]
-
+    # Hits are summed per ray and target, then per probe and target; each pair makes one key.
     n_runs = len(segments.runs)
     hits = []
     for ray, wall in _in_reach(segments, origin, walls):
@@ -108,10 +98,24 @@ def locations_among(
     return pa.record_batch(names | dict(zip(_COUNTS, totals)))
 
 
+def _rays(
+    segments: Segments, sources: np.ndarray, owner: np.ndarray, nudged: bool
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rays that start in their tile's window: their probe, their vertex and its nudge."""
+    start, end = segments.start[sources], segments.end[sources]
+    if nudged:
+        owner, origin, towards = np.tile(owner, 2), np.append(start, end), np.append(end, start)
+    else:
+        distinct = first_alike(owner, *segments.points(start)) == np.arange(len(start))
+        owner, origin, towards = owner[distinct], start[distinct], start[distinct]
+    keep = segments.in_window(segments.tile_of_point[origin], *segments.points(origin))
+    return owner[keep], origin[keep], towards[keep]
+
+
 def _in_reach(
     segments: Segments, origin: np.ndarray, walls: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of a ray and a segment level with it, from origins between it and its ring's west."""
+    """Each wall with the rays that start level with it, between it and its ring's west end."""
     n_points = len(segments.x)
     x_rank = ranks(
         np.append(segments.tile_of_point, segments.tile_of_run),
@@ -146,11 +150,8 @@ def _cast(
     side = segments.side(wall, origin)
     in_line = np.flatnonzero(side == 0)
     side[in_line] = segments.side(wall[in_line], towards[in_line])
-    on = side == 0
-    for values in (segments.x, y):
-        at, ahead, one, other = (values[point[in_line]] for point in (origin, towards, start, end))
-        nudged = at + np.sign(ahead - at) / 2
-        on[in_line] &= (np.minimum(one, other) <= nudged) & (nudged <= np.maximum(one, other))
+    on = np.zeros(len(wall), bool)
+    on[in_line] = segments.holds(wall[in_line], origin[in_line], towards[in_line])
     # A point nudged downwards lies just below the ends that are level with its vertex.
     level = y[origin] - (y[towards] < y[origin])
     rises = (y[end] > level).astype(np.int8) - (y[start] > level)

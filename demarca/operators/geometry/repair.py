@@ -4,8 +4,8 @@ Shells count +1 and holes -1, and whatever has a positive sum is inside. So over
 merge, spikes and holes outside their shell vanish, and of a ring that twists over itself the lobes
 remain that wind like the ring as a whole.
 
-The work is done on a table of *edges*. An edge runs from ``x1, y1`` to ``x2, y2``, north or else due
-west, and its ``weight`` is how many more times rings pass along it that way than the other.
+The work is done on a table of *edges*. An edge runs from ``x1, y1`` to ``x2, y2``, north or else
+due west, and its ``weight`` is how many more times rings pass along it that way than the other.
 """
 
 import math
@@ -72,7 +72,7 @@ def _merge(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _edge_tiles(edges: DataFrame, for_rays: bool, capacity: int) -> DataFrame:
+def _edge_tiles(edges: DataFrame, capacity: int, for_rays: bool = False) -> DataFrame:
     """Tiles in which each edge is a run of its own, in the direction of its weight."""
     start, end = (f"struct(x{i} / {P.SCALE}D AS x, y{i} / {P.SCALE}D AS y)" for i in "12")
     runs = edges.selectExpr(
@@ -93,7 +93,7 @@ def _node(pieces: DataFrame, capacity: int) -> tuple[DataFrame, DataFrame]:
     edges = _merge(pieces)
     settled = edges.limit(0)
     for _ in range(MAX_NODING_PASSES):
-        cuts = scratch_table(_cuts(find_contacts(_edge_tiles(edges, False, capacity))))
+        cuts = scratch_table(_cuts(find_contacts(_edge_tiles(edges, capacity))))
         if cuts.isEmpty():
             return settled.union(edges), cuts.select("feature_id")
         edges = _merge(_cut_at(edges, cuts))
@@ -145,7 +145,8 @@ def _outline(edges: DataFrame, capacity: int) -> DataFrame:
     A ray from an edge gives the winding number on its right; its weight leads to that on its left.
     """
     passes = edges.withColumn("pass", F.expr("explode(sequence(1, abs(weight)))"))
-    windings = locate(_edge_tiles(passes, True, capacity), RING, ["feature_id"], nudged=True)
+    tiles = _edge_tiles(passes, capacity, for_rays=True)
+    windings = locate(tiles, probe=RING, target=["feature_id"], nudged=True)
     windings = windings.selectExpr("feature_id_a AS feature_id", "ring_no_a AS edge_no", "winding")
     return (
         edges.join(windings, ["feature_id", "edge_no"], "left")
@@ -168,7 +169,8 @@ def trace_rings(edges: list[list[int]]) -> list[list[tuple[int, int]]]:
         exits[x1, y1].append((x2, y2))
 
     def turn(before, here, after) -> float:
-        ux, uy, vx, vy = here[0] - before[0], here[1] - before[1], after[0] - here[0], after[1] - here[1]
+        ux, uy = here[0] - before[0], here[1] - before[1]
+        vx, vy = after[0] - here[0], after[1] - here[1]
         return math.atan2(ux * vy - uy * vx, ux * vx + uy * vy)
 
     rings, walked = [], set()
@@ -209,8 +211,9 @@ def _polygons(loose: DataFrame, capacity: int) -> DataFrame:
     """Give each clockwise ring, as a hole, to the smallest anticlockwise ring around it."""
     rings = with_computed(ring_rows(loose), area2=P.double_area("points"))
     shells = rings.where("area2 > 0").selectExpr("feature_id", "poly_no AS shell_no", "area2")
+    tiles = feature_tiles(loose, for_rays=True, capacity=capacity)
     around = (
-        locate(feature_tiles(loose, True, capacity), POLYGON, ["poly_no"], nudged=True)
+        locate(tiles, probe=POLYGON, target=["poly_no"], nudged=True)
         .where("n_inside > 0")
         .selectExpr("feature_id_a AS feature_id", "poly_no_a AS poly_no", "poly_no_b AS shell_no")
         .join(shells, ["feature_id", "shell_no"])

@@ -46,9 +46,14 @@ class Segments:
         """For each run, the first run of its tile that agrees with it in ``fields``."""
         return first_alike(self.tile_of_run, *map(self.of_runs, fields))
 
-    def span(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The lesser and the greater of a value at the two ends of each segment."""
-        at_start, at_end = values[self.start], values[self.end]
+    def points(self, point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return self.x[point], self.y[point]
+
+    def span(
+        self, values: np.ndarray, segment: np.ndarray | slice = slice(None)
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The lesser and the greater of a value at the two ends of some segments, or of all."""
+        at_start, at_end = values[self.start[segment]], values[self.end[segment]]
         return np.minimum(at_start, at_end), np.maximum(at_start, at_end)
 
     def in_window(self, tile: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -70,6 +75,18 @@ class Segments:
         rough = ux.astype(float) * vy - uy.astype(float) * vx
         return np.sign(np.where(np.abs(rough) > 1e18, rough, ux * vy - uy * vx)).astype(np.int8)
 
+    def holds(
+        self, segment: np.ndarray, point: np.ndarray, towards: np.ndarray | None = None
+    ) -> np.ndarray:
+        """Whether the point lies on the segment, even if it is nudged ``towards`` another."""
+        towards = point if towards is None else towards
+        on = (self.side(segment, point) == 0) & (self.side(segment, towards) == 0)
+        for values in (self.x, self.y):
+            low, high = self.span(values, segment)
+            place = values[point] + np.sign(values[towards] - values[point]) / 2
+            on &= (low <= place) & (place <= high)
+        return on
+
 
 def portions(batches: Iterable[pa.RecordBatch]) -> Iterator[Segments]:
     """The tiles of a partition, in portions that are small enough to work on at once."""

@@ -44,7 +44,7 @@ def self_intersections(features: DataFrame, capacity: int = TILE_POINTS) -> Data
 
 
 def with_crossing_point(crossings: DataFrame) -> DataFrame:
-    """Add ``x`` and ``y``, in unrounded millionths: where the lines of a contact's segments meet."""
+    """Add ``x`` and ``y``, in unrounded millionths: where the two segments' lines meet."""
     along_b = ("x2_b - x1_b", "y2_b - y1_b")
     covered = P.cross_product("x1_b - x1_a", "y1_b - y1_a", *along_b)
     whole = P.cross_product("x2_a - x1_a", "y2_a - y1_a", *along_b)
@@ -90,7 +90,7 @@ def ring_contacts(features: DataFrame, capacity: int = TILE_POINTS) -> DataFrame
 
 
 def hole_placement(features: DataFrame, capacity: int = TILE_POINTS) -> DataFrame:
-    """Per hole of a sound shell: where its vertices lie, and the first other hole that holds one."""
+    """Per hole of a sound shell: where its vertices lie, and the first hole around one."""
     features = with_holes(features)
     tiles = feature_tiles(features, for_rays=True, capacity=capacity)
     located = (
@@ -121,13 +121,14 @@ def hole_placement(features: DataFrame, capacity: int = TILE_POINTS) -> DataFram
 
 
 def polygon_conflicts(features: DataFrame, capacity: int = TILE_POINTS) -> DataFrame:
-    """Each pair of wholly sound polygons that conflict, with the first of ``CONFLICTS`` to apply."""
+    """Each pair of wholly sound polygons that conflict, with the first kind in ``CONFLICTS``."""
     features = only_sound_polygons(features.where("size(coords) > 1"))
     meeting = feature_contacts(features, ["cross", "overlap"], capacity).selectExpr(
         "feature_id", "poly_no_a", "poly_no_b", "IF(kind = 'cross', 0, 1) AS conflict"
     )
+    tiles = feature_tiles(features, for_rays=True, capacity=capacity)
     nested = (
-        locate(feature_tiles(features, True, capacity), probe=POLYGON, target=["poly_no"])
+        locate(tiles, probe=POLYGON, target=["poly_no"])
         .where("n_inside > 0")
         .selectExpr("feature_id_a AS feature_id", "poly_no_a", "poly_no_b", "2 AS conflict")
     )

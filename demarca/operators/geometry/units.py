@@ -46,7 +46,7 @@ def border_crossings(features: DataFrame, capacity: int = FILE_TILE_POINTS) -> D
 
 
 def parent_files(features: DataFrame) -> DataFrame:
-    """Each ``child`` file with its ``parent``: the next coarser level of its country and release."""
+    """Each ``child`` file with its ``parent``: the next coarser level of the same country."""
     release, level, country = (F.regexp_extract("child", _LAYER_PATH, part) for part in (1, 2, 3))
     coarser = F.lag("child").over(Window.partitionBy(release, country).orderBy(level))
     return (
@@ -92,7 +92,9 @@ def _without_copies(features: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Also returns each ``feature_id`` with its ``original_id``, the least id of that shape.
     """
-    features = features.where(is_polygonal()).select("feature_id", "file_path", "geom_type", "coords")
+    features = features.where(is_polygonal()).select(
+        "feature_id", "file_path", "geom_type", "coords"
+    )
     hashes = (
         f"xxhash64(transform({P.all_rings()}, ring -> xxhash64({seed}, size(ring), ring)))"
         f" AS hash_{seed}"
@@ -127,7 +129,9 @@ def territories(features: DataFrame) -> DataFrame:
     )
     shared = scratch_table(
         owned.groupBy(*_BORDER)
-        .agg(F.min("feature_id").alias("a"), F.max("feature_id").alias("b"), F.count("*").alias("n"))
+        .agg(
+            F.min("feature_id").alias("a"), F.max("feature_id").alias("b"), F.count("*").alias("n")
+        )
         .where("a < b")
         .selectExpr("a", "b", f"IF(n > 2, struct({', '.join(_BORDER)}), NULL) AS crowded")
         .distinct()

@@ -62,26 +62,30 @@ def with_verdict(features: DataFrame, capacity: int = TILE_POINTS) -> DataFrame:
     """
     carried = features.drop("coords").columns
     n_holes = f"IF(geom_type IN {P.POLYGON_TYPES}, size({P.all_rings()}) - size(coords), 0)"
+    oversized = is_oversized(capacity)
     summary = F.struct(
         *carried,
         F.expr(_DEFECT).alias("defect"),
         F.expr(n_holes).alias("n_holes"),
-        is_oversized(capacity).alias("oversized"),
+        oversized.alias("oversized"),
     )
     findings = _examine(whole_tiles(features.withColumn("feature", summary), capacity))
     summaries = findings.where("feature.feature_id IS NOT NULL").select("feature.*")
     if not summaries.where("oversized").isEmpty():
-        tiles = split_tiles(features.where(is_oversized(capacity)), True, capacity)
+        tiles = split_tiles(features.where(oversized), for_rays=True, capacity=capacity)
         unnamed = F.lit(None).cast(findings.schema["feature"].dataType)
         findings = findings.union(_examine(tiles.withColumn("feature", unnamed)))
 
     touches = findings.where("touch.x IS NOT NULL").select("feature_id", "touch.*")
-    splits = touch_graphs(touches).where("n_loops > 0")
+    loops = touch_graphs(touches).where("n_loops > 0")
+    splits = loops.selectExpr("feature_id", "'interior_split' AS sign")
     evidence = (
         findings.where("sign IS NOT NULL OR housed IS NOT NULL")
-        .unionByName(splits.selectExpr("feature_id", "'interior_split' AS sign"), True)
+        .unionByName(splits, allowMissingColumns=True)
         .groupBy("feature_id")
-        .agg(F.collect_set("sign").alias("signs"), F.size(F.collect_set("housed")).alias("n_housed"))
+        .agg(
+            F.collect_set("sign").alias("signs"), F.size(F.collect_set("housed")).alias("n_housed")
+        )
     )
     misplaced = "IF(zeroifnull(n_housed) < n_holes, 'hole_misplaced', NULL)"
     found = F.expr(f"array(defect, {misplaced}) || coalesce(signs, array())")

@@ -21,11 +21,9 @@ def ways_from_roots(links: DataFrame, roots: DataFrame) -> DataFrame:
 
     A way is grown upwards: it hangs below the node ``top`` until it has been joined to a root.
     """
-    ways = scratch_table(
-        roots.selectExpr("root", "node", "node AS top", "array(node) AS trail", "root AS path").union(
-            links.selectExpr("NULL", "node", "parent", "array(node)", "'/' || name")
-        )
-    )
+    starts = roots.selectExpr("root", "node", "node AS top", "array(node) AS trail", "root AS path")
+    steps = links.selectExpr("node", "parent AS top", "array(node) AS trail", "'/' || name AS path")
+    ways = scratch_table(starts.unionByName(steps, allowMissingColumns=True))
     while not ways.where("root IS NULL").isEmpty():
         above = ways.selectExpr("node AS top", "true AS hanging", "struct(*) AS above")
         growing = ways.where("root IS NULL")
@@ -52,7 +50,9 @@ def ancestors(links: DataFrame) -> DataFrame:
     A pass extends only the pairs at the greatest distance known so far, so that in a tree every
     pair is produced exactly once.
     """
-    pairs = scratch_table(links.selectExpr("node", "parent AS ancestor", "1L AS distance").distinct())
+    pairs = scratch_table(
+        links.selectExpr("node", "parent AS ancestor", "1L AS distance").distinct()
+    )
     reach = 1
     while not (frontier := pairs.where(f"distance = {reach}")).isEmpty():
         beyond = skew_join(

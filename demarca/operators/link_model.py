@@ -21,7 +21,7 @@ _RECORD_CLASSES = 4
 
 
 def with_traits(probes: DataFrame) -> DataFrame:
-    """Each distinct probe with whether it ``failed`` and the ``traits`` known before it was made."""
+    """Each distinct probe with whether it ``failed`` and the ``traits`` known beforehand."""
     history = {
         "previous": (F.max, probe()),
         "n_before": (F.sum, F.lit(1)),
@@ -43,7 +43,7 @@ def with_traits(probes: DataFrame) -> DataFrame:
 
 
 def train(examples: DataFrame) -> DataFrame:
-    """The model: probes and failures per ``group``, which is the first none to all of the traits."""
+    """The model: probes and failures per ``group``, a leading part of the traits."""
     finest = examples.groupBy("traits").agg(
         F.count("*").alias("n_probes"), F.count_if("failed").alias("n_failed")
     )

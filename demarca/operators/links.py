@@ -10,6 +10,8 @@ from demarca.operators.timeline import with_history
 from demarca.workspace import scratch_table
 
 PROBE_ORDER = ["checked_at", "probe_id"]
+# A question comes after the events of the same instant, for which the flag is null.
+_QUESTION_ORDER = ["checked_at", "is_question"]
 # Up to this many moments per release, every link is simply looked up at every moment.
 FEW_MOMENTS = 32
 
@@ -48,9 +50,11 @@ def link_status(probes: DataFrame) -> DataFrame:
 def outages(probes: DataFrame) -> DataFrame:
     """Each unbroken run of failing probes of a URL. A run is known by the probe that ends it."""
     next_success = {"recovery": (F.min, F.when(is_ok(), F.struct(*PROBE_ORDER)))}
+    timeline = with_history(
+        distinct_probes(probes), "url", PROBE_ORDER, next_success, future=True, times_like=probes
+    )
     return (
-        with_history(distinct_probes(probes), "url", PROBE_ORDER, next_success, True, probes)
-        .where(~is_ok())
+        timeline.where(~is_ok())
         .groupBy("url", "recovery")
         .agg(F.min(probe()).alias("first"), F.max(probe()).alias("last"), F.count("*").alias("n"))
         .selectExpr(
@@ -92,16 +96,19 @@ def link_counts_at(
     return skew_join(moments, n_links, "release_id", "left").join(totals, key, "left").fillna(0)
 
 
-# Questions are put on the timeline of the probes, after those of the same instant.
-_QUESTION = ["*", "moment AS checked_at", "true AS is_question"]
-_QUESTION_ORDER = ["checked_at", "is_question"]
+def _with_questions(events: DataFrame, questions: DataFrame) -> DataFrame:
+    """Put rows with a ``moment`` on the timeline of the events."""
+    timed = questions.selectExpr("*", "moment AS checked_at", "true AS is_question")
+    return events.unionByName(timed, allowMissingColumns=True)
 
 
 def _looked_up(moments: DataFrame, links: DataFrame, probes: DataFrame) -> DataFrame:
+    """One row per link and moment, from the URL's last probe until then."""
     questions = skew_join(links.select("release_id", "url"), moments, "release_id")
-    events = distinct_probes(probes).unionByName(questions.selectExpr(*_QUESTION), True)
+    events = _with_questions(distinct_probes(probes), questions)
+    times = probes.select("checked_at").union(moments.select("moment"))
     latest = {"latest": (F.max, F.when(F.isnull("is_question"), probe()))}
-    answered = with_history(events, "url", _QUESTION_ORDER, latest, times_like=_times(moments, probes))
+    answered = with_history(events, "url", _QUESTION_ORDER, latest, times_like=times)
     return answered.where("is_question AND latest IS NOT NULL").select(
         "release_id",
         "moment",
@@ -111,6 +118,7 @@ def _looked_up(moments: DataFrame, links: DataFrame, probes: DataFrame) -> DataF
 
 
 def _replayed(moments: DataFrame, links: DataFrame, probes: DataFrame) -> DataFrame:
+    """One row per moment, summing all changes in the state of the release's links until then."""
     previous = {"previous": (F.max, probe())}
     changes = (
         with_history(distinct_probes(probes), "url", PROBE_ORDER, previous, times_like=probes)
@@ -118,12 +126,8 @@ def _replayed(moments: DataFrame, links: DataFrame, probes: DataFrame) -> DataFr
         .withColumn("newly_ok", is_ok().cast("int") - is_ok("previous.http_status").cast("int"))
         .where("newly_probed != 0 OR newly_ok != 0")
     )
-    events = skew_join(links.select("release_id", "url"), changes, "url")
-    events = scratch_table(events.unionByName(moments.selectExpr(*_QUESTION), True))
+    changes = skew_join(links.select("release_id", "url"), changes, "url")
+    events = scratch_table(_with_questions(changes, moments))
     sums = {"n_probed": (F.sum, F.col("newly_probed")), "n_ok": (F.sum, F.col("newly_ok"))}
     answered = with_history(events, "release_id", _QUESTION_ORDER, sums)
     return answered.where("is_question").select("release_id", "moment", *sums)
-
-
-def _times(moments: DataFrame, probes: DataFrame) -> DataFrame:
-    return probes.select("checked_at").union(moments.select("moment"))

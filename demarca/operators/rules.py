@@ -160,7 +160,7 @@ def passes(group: str | None = None) -> Column:
 
 
 def report(sheets: DataFrame, judged: DataFrame) -> DataFrame:
-    """One line per release of ``sheets`` and group, and an ``overall`` one. No rows means passed."""
+    """Per release of ``sheets``, a line for each group and one ``overall``. Empty sheets pass."""
     lines = {group: ~passes(group) for group in GROUPS} | {"overall": ~passes()}
     measures = [F.count("*").alias("n_rows")]
     for name, fails in lines.items():
@@ -171,7 +171,9 @@ def report(sheets: DataFrame, judged: DataFrame) -> DataFrame:
         sheets.select("release_id")
         .join(judged.groupBy("release_id").agg(*measures), "release_id", "left")
         .fillna(0, ["n_rows"])
-        .selectExpr("*", f"stack({len(lines)}, {stacked}) AS (check_name, n_failed, first_failed_row)")
+        .selectExpr(
+            "*", f"stack({len(lines)}, {stacked}) AS (check_name, n_failed, first_failed_row)"
+        )
         .select("release_id", "check_name", "n_rows", "n_failed", "first_failed_row")
         .withColumn("verdict", verdict(F.col("n_failed") == 0))
     )

@@ -74,7 +74,9 @@ def update_file_log(log: StoredTable, files: DataFrame, features: DataFrame) ->
     return n_due
 
 
-def file_log_incremental(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def file_log_incremental(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Keep the table ``incremental_log`` up to date by checking only new and changed archives.
 
     A log that does not exist yet is built in two runs, the first over the archives from the earlier

@@ -20,7 +20,7 @@ SIDE_FILES = ("dbf", "prj", "shx")
 
 
 def archive_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test whether each archive is a zip that unpacks in full. A broken one is a row, not an error."""
+    """Test whether each archive is a zip that unpacks in full; a broken one never fails the job."""
     return integrity(archives(Tables(spark, data_dir), "release_id"))
 
 
@@ -100,7 +100,9 @@ def store_layers(unpacked: DataFrame, folder: str) -> DataFrame:
     return with_bounds(described).drop("n_bad", "in_range")
 
 
-def archive_feature_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def archive_feature_load(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Unpack the GeoJSON members of all archives into a feature table, setting bad ones aside."""
     out_dir = out_dir or fresh_folder(spark, "features")
     unpacked = read_geojson(archives(Tables(spark, data_dir), "release_id"))

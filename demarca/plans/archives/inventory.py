@@ -37,7 +37,9 @@ def identical_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         zip_files(Tables(spark, data_dir)["release_files"])
         .where("content IS NOT NULL")
-        .withColumns({"sha256": F.sha2("content", 256), "n_bytes": F.length("content").cast("long")})
+        .withColumns(
+            {"sha256": F.sha2("content", 256), "n_bytes": F.length("content").cast("long")}
+        )
         .groupBy("sha256", "n_bytes")
         .agg(
             F.count("*").alias("n_copies"),

@@ -20,7 +20,9 @@ def drive_listing_load(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     out_dir = out_dir or fresh_folder(spark, "listing")
     seen = scratch_table(sightings(Tables(spark, data_dir)["drive_pages"]))
-    rejected = seen.where("problem IS NOT NULL").select("response_id", "item_no", "problem", "found")
+    rejected = seen.where("problem IS NOT NULL").select(
+        "response_id", "item_no", "problem", "found"
+    )
     StoredTable(spark, f"{out_dir}/rejected_responses", ["response_id"]).load(rejected)
     return newest_sightings(seen)
 
@@ -37,9 +39,8 @@ def listing_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("files IS NOT NULL")
         .groupBy("listing_id", "page_token")
         .agg(latest.alias("page"))
-        .selectExpr(
-            "listing_id", "page_token", "page.response_id AS node", "page.next_token", "page.n_items"
-        )
+        .select("listing_id", "page_token", "page.*")
+        .withColumnRenamed("response_id", "node")
     )
     targets = pages.selectExpr("listing_id", "page_token AS next_token", "node AS successor")
     links = skew_join(pages, targets, ["listing_id", "next_token"], "left")
@@ -81,7 +82,9 @@ def merge_entries(listing: StoredTable, changes: DataFrame) -> None:
     listing.load(effective.select(stored.columns))
 
 
-def drive_entries_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def drive_entries_merge(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Upsert newly listed entries into the stored listing, so that renames and trashing count.
 
     The table ``entries`` starts as the given listing. ``change`` tells whether a merge has

@@ -34,7 +34,9 @@ def drive_mirror(
     tables = Tables(spark, data_dir, release_ids)
     releases = tables["releases"].select("release_id")
     tree = scratch_table(walk_releases(releases, tables["drive_entries"]))
-    files = scratch_table(intake.with_outcome(intake.export_plan(tree), tables["download_attempts"]))
+    files = scratch_table(
+        intake.with_outcome(intake.export_plan(tree), tables["download_attempts"])
+    )
     rows = intake.with_overwritten(files).select(
         "release_id", "entry_id", "target_path", "outcome", "overwritten"
     )
@@ -118,7 +120,9 @@ def mirror_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     on_disk = (
         tables["release_files"]
         .where("NOT is_dir")
-        .selectExpr("release_id", "file_path", "byte_size AS disk_bytes", "modified_at AS disk_time")
+        .selectExpr(
+            "release_id", "file_path", "byte_size AS disk_bytes", "modified_at AS disk_time"
+        )
     )
     return (
         on_drive.join(on_disk, ["release_id", "file_path"], "full")

@@ -9,7 +9,7 @@ from demarca.sources.tables import Tables
 
 
 def layer_crs_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that each file declares EPSG 4326, and count the features that disagree with its first."""
+    """Check that each file declares EPSG 4326, and count features that differ from its first."""
     return (
         Tables(spark, data_dir)["boundary_features"]
         .groupBy("file_path", "crs")

@@ -51,10 +51,14 @@ def zero_buffer_repair(spark: SparkSession, data_dir: str, out_dir: str | None =
     buffers = scratch_table(zero_buffer(invalid))
     accepted = buffers.join(with_verdict(buffers).where("verdict = 'valid'"), "feature_id", "semi")
     repaired = StoredTable(spark, f"{out_dir}/repaired_features")
-    repaired.replace_all(invalid.drop("geom_type", "coords", "verdict").join(accepted, "feature_id"))
+    repaired.replace_all(
+        invalid.drop("geom_type", "coords", "verdict").join(accepted, "feature_id")
+    )
 
     after = with_double_area(
-        repaired.read().selectExpr("*", "size(coords) AS n_polygons", f"size({P.all_rings()}) AS n_rings")
+        repaired.read().selectExpr(
+            "*", "size(coords) AS n_polygons", f"size({P.all_rings()}) AS n_rings"
+        )
     ).selectExpr("feature_id", "n_polygons", "n_rings", "area2 AS new_area2")
     return (
         with_double_area(invalid)
@@ -63,7 +67,11 @@ def zero_buffer_repair(spark: SparkSession, data_dir: str, out_dir: str | None =
             "feature_id",
             "file_path",
             "verdict",
-            "nvl2(n_polygons, IF(n_polygons > 0, 'repaired', 'emptied'), 'still_invalid') AS outcome",
+            """CASE
+                 WHEN n_polygons > 0 THEN 'repaired'
+                 WHEN n_polygons = 0 THEN 'emptied'
+                 ELSE 'still_invalid'
+               END AS outcome""",
             "n_polygons",
             "n_rings",
             "area2 AS old_area2",

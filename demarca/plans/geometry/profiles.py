@@ -22,7 +22,9 @@ def approx_feature_size_quantiles(spark: SparkSession, data_dir: str) -> DataFra
         shapes(Tables(spark, data_dir), "file_path")
         .withColumn("n_points", F.expr(P.count_points()))
         .groupBy(second_segment("file_path").alias("level_folder"))
-        .agg(F.count("*").alias("n_features"), F.max("n_points").alias("most"), quantiles.alias("q"))
+        .agg(
+            F.count("*").alias("n_features"), F.max("n_points").alias("most"), quantiles.alias("q")
+        )
         .selectExpr(
             "level_folder",
             "n_features",

@@ -27,17 +27,18 @@ def feature_vertices(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def ring_structure_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every polygon ring for usable coordinates, closure and enough distinct points."""
-    rings = with_computed(ring_rows(spread_shapes(Tables(spark, data_dir))), good=P.good_points("points"))
+    rings = ring_rows(spread_shapes(Tables(spark, data_dir)))
     before = "get(points, i - 1)"
     repeats = f"{P.same_place('p', before)} AND {P.is_good('p')} AND {P.is_good(before)}"
-    return with_computed(
-        rings,
-        n_points="bigint(size(points))",
-        n_bad="bigint(size(points) - size(good))",
-        n_distinct=f"bigint({P.count_distinct('good')})",
-        n_repeats=f"bigint(size(filter(points, (p, i) -> {repeats})))",
-        closed=P.is_closed("points"),
-    ).selectExpr("* EXCEPT (geom_type, points, good)", "n_bad = 0 AND closed AND n_distinct > 2 AS sound")
+    measures = {
+        "n_points": "bigint(size(points))",
+        "n_bad": "bigint(size(points) - size(good))",
+        "n_distinct": f"bigint({P.count_distinct('good')})",
+        "n_repeats": f"bigint(size(filter(points, (p, i) -> {repeats})))",
+        "closed": P.is_closed("points"),
+    }
+    measured = with_computed(with_computed(rings, good=P.good_points("points")), **measures)
+    return measured.selectExpr(*RING, *measures, "n_bad = 0 AND closed AND n_distinct > 2 AS sound")
 
 
 def ring_area_orientation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ def unit_parent_containment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unit_adjacency_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group each file's units into territories by shared borders, to expose those that lie adrift."""
+    """Group each file's units into territories by shared borders, exposing those adrift."""
     return units.territories(shapes(Tables(spark, data_dir), "file_path"))
 
 
@@ -38,15 +38,16 @@ def unit_area_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.sum("area2").alias("area2"))
     )
     files = areas.groupBy("release_id", "relative_path").count()
-    common = beside_forerunner(copied_releases(tables["releases"]), files, ["relative_path"], "inner")
-    compared = beside_forerunner(
-        common.drop("new", "old"), areas.where("unit_name IS NOT NULL"), ["relative_path", "unit_name"]
+    common = beside_forerunner(
+        copied_releases(tables["releases"]), files, ["relative_path"], "inner"
     )
+    named = areas.where("unit_name IS NOT NULL")
+    compared = beside_forerunner(common.drop("new", "old"), named, ["relative_path", "unit_name"])
     return compared.where("NOT old.area2 <=> new.area2").selectExpr(
         "release_id",
         "relative_path",
         "unit_name",
-        "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'resized' END AS change",
+        "IF(old IS NULL, 'added', IF(new IS NULL, 'removed', 'resized')) AS change",
         "old.area2 AS old_area2",
         "new.area2 AS new_area2",
     )

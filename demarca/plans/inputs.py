@@ -55,5 +55,5 @@ def shapes(tables: Tables, *columns: str) -> DataFrame:
 
 
 def spread_shapes(tables: Tables, *columns: str) -> DataFrame:
-    """``shapes`` for jobs that compute so much per point that a small table should use all cores."""
+    """``shapes`` for jobs with so much work per point that a small table needs all cores."""
     return spread(shapes(tables, *columns), "feature_id")

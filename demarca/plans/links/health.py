@@ -53,7 +53,8 @@ def host_link_health(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     month = Window.partitionBy(*key)
-    past_half = 2 * F.sum("n_timed").over(month.orderBy("elapsed_ms")) >= F.sum("n_timed").over(month)
+    so_far = F.sum("n_timed").over(month.orderBy("elapsed_ms"))
+    past_half = 2 * so_far >= F.sum("n_timed").over(month)
     return (
         histogram.withColumn("past_half", past_half)
         .groupBy(*key)

@@ -65,7 +65,8 @@ class PublishedLogs:
         columns = "row_id BIGINT, " + ", ".join(f"{name} STRING" for name in texts)
         widest = catalog.agg(F.max("n_columns")).first()[0] or 0
         lines = read_logs(self.spark, self.path, columns, widest)
-        return skew_join(lines, catalog.select(*LOG, "run", "log"), ["run", "log"]).drop("run", "log")
+        version = ["run", "log"]
+        return skew_join(lines, catalog.select(*LOG, *version), version).drop(*version)
 
 
 def check_log_publish(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -101,7 +101,7 @@ def release_check(
 def check_backlog(
     tables: Tables, results: CheckedReleases, n_waves: int = 1, stop_after: int | None = None
 ) -> None:
-    """Check the unfinished releases in waves of equal size; a stop loses at most the current one."""
+    """Check the unfinished releases in waves of equal size; a stop loses one wave at most."""
     pending = results.unfinished(tables["releases"].select("release_id"))
     waves = scratch_table(with_even_slices(pending, F.hash("release_id"), n_waves))
     for number in range(n_waves)[:stop_after]:
@@ -110,7 +110,9 @@ def check_backlog(
             results.check(tables, wave)
 
 
-def release_check_resume(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def release_check_resume(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Work off the backlog of releases, and return the stored state and counts of each.
 
     The first start stops after half of the releases. The second knows nothing of it but the ledger

@@ -37,15 +37,14 @@ def release_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def country_level_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show for every country and level how many releases list it, deliver it, and which did last."""
+    """Show per country and level how many releases list and deliver it, and which did last."""
     tables = Tables(spark, data_dir)
     files = tables["release_files"].where("NOT is_dir")
     present = files.selectExpr("file_path AS expected_path", "true AS present")
     per_release = (
         skew_join(current_rows(tables), present, "expected_path", "left")
-        .groupBy(
-            country_prefix("file_name").alias("alpha3"), level_folder().alias("folder"), "release_id"
-        )
+        .withColumns({"alpha3": country_prefix("file_name"), "folder": level_folder()})
+        .groupBy("alpha3", "folder", "release_id")
         .agg(F.max("present").alias("delivers"))
     )
     coverage = (
@@ -63,5 +62,7 @@ def country_level_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr("*", "'ADM' || level AS folder")
         .join(coverage, ["alpha3", "folder"], "left")
         .fillna(0)
-        .selectExpr("alpha3", "level", "n_listed", "n_delivered", "latest.release_id AS latest_release")
+        .selectExpr(
+            "alpha3", "level", "n_listed", "n_delivered", "latest.release_id AS latest_release"
+        )
     )

@@ -1,6 +1,6 @@
 """The stages of a release check, shared by full runs and by requests with options."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demarca.functions.cells import CELLS
@@ -57,19 +57,17 @@ def boundary_stage(tables: Tables, rows: DataFrame, staging_path: str) -> DataFr
 
 
 def publish_stage(logs: DataFrame, rows: DataFrame, path: str) -> None:
-    """Write one CSV per row of ``logs``: a ``log`` folder, its ``release_id`` and ``check_meta``."""
-
-    def by_option(columns_as) -> Column:
-        full = columns_as([*SHEET_COLUMNS, *METADATA_COLUMNS, *BOUNDARY_COLUMNS])
-        return F.when(F.col("check_meta"), full).otherwise(columns_as(SHEET_COLUMNS + BOUNDARY_COLUMNS))
-
+    """Write one CSV for each ``log`` folder in ``logs``, by its release and ``check_meta``."""
+    full = SHEET_COLUMNS + METADATA_COLUMNS + BOUNDARY_COLUMNS
+    short = SHEET_COLUMNS + BOUNDARY_COLUMNS
+    titles = F.when(F.col("check_meta"), F.lit(full)).otherwise(F.lit(short))
     lines = skew_join(rows, logs, "release_id").select(
         "log",
         F.col("row_id").alias("position"),
-        by_option(text_cells).alias("cells"),
+        F.when(F.col("check_meta"), text_cells(full)).otherwise(text_cells(short)).alias("cells"),
         distinct_messages("error", "warning", trivial_length=0).alias("messages"),
     )
-    write_logs(logs.select("log", by_option(F.lit).alias("titles")), lines, path)
+    write_logs(logs.select("log", titles.alias("titles")), lines, path)
 
 
 def row_counts(rows: DataFrame) -> DataFrame:

@@ -61,7 +61,9 @@ def rule_failure_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     per_release = (
         judged_rows(Tables(spark, data_dir))
         .groupBy(F.col("release_id"), country.alias("country"))
-        .agg(F.count("*").alias("n_rows"), *(F.count_if(test).alias(n) for n, test in fails.items()))
+        .agg(
+            F.count("*").alias("n_rows"), *(F.count_if(test).alias(n) for n, test in fails.items())
+        )
     )
     return (
         per_release.unpivot(["release_id", "country", "n_rows"], list(fails), "rule", "n_failed")
@@ -77,7 +79,7 @@ def rule_failure_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def metadata_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show, per file name, the rules that ``regressed``, were ``fixed`` or whose failure ``persists``.
+    """Show, per file name, which rules newly fail, still fail or were fixed.
 
     Each release is compared with the one that it was copied from, on the names that both list.
     """
@@ -99,6 +101,6 @@ def metadata_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
             "file_name",
             "rule",
             "based_on",
-            "CASE WHEN passes THEN 'fixed' WHEN passed THEN 'regressed' ELSE 'persists' END AS change",
+            "IF(passes, 'fixed', IF(passed, 'regressed', 'persists')) AS change",
         )
     )

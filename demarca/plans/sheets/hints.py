@@ -153,11 +153,12 @@ def unlisted_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the archives that the current sheet does not list, and that would ship unchecked."""
     tables = Tables(spark, data_dir)
     sheets = current_sheets(tables).where("sheet_path IS NOT NULL")
-    rows = skew_join(_named_rows(tables), sheets.selectExpr(*SHEET, "true AS current"), SHEET, "left")
+    marks = sheets.selectExpr(*SHEET, "true AS current")
+    rows = skew_join(_named_rows(tables), marks, SHEET, "left")
     by_path = rows.groupBy(F.col("expected_path").alias("file_path")).agg(
         F.expr("count(current) > 0 AS listed_now")
     )
-    by_name = rows.where("current").selectExpr("release_id", "file_name", "true AS named").distinct()
+    by_name = rows.where("current").select("release_id", "file_name", "current").distinct()
     unlisted = (
         zip_files(tables["release_files"])
         .join(by_path, "file_path", "left")
@@ -171,7 +172,7 @@ def unlisted_archives(spark: SparkSession, data_dir: str) -> DataFrame:
         "byte_size",
         """CASE
              WHEN sheet_path IS NULL THEN 'no_sheet'
-             WHEN named THEN 'other_folder'
+             WHEN current THEN 'other_folder'
              WHEN listed_now IS NOT NULL THEN 'older_sheet'
              ELSE 'unlisted'
            END AS reason""",

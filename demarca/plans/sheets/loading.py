@@ -79,7 +79,9 @@ def store_sheets(
     table.load(rows.sortWithinPartitions("release_id", "row_id"), sheets, overwrite)
 
 
-def sheet_table_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def sheet_table_refresh(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Keep a table of sheet rows in which a re-delivered release replaces only its own rows.
 
     Load 1 stores each release's first delivery. Load 2 covers the releases that were delivered

@@ -35,20 +35,19 @@ def write_logs(
 ) -> DataFrame:
     """Write each log to ``<path>/log=<log>``, and return each ``log`` with its ``n_columns``.
 
-    ``logs`` has one row per ``log`` with the ``titles`` of its fixed columns. ``lines`` has ``log``,
-    a ``position`` to sort by, the fixed ``cells`` and the distinct ``messages`` of each line. After
-    the fixed columns come a break column and one column per message of the log, named by its MD5.
-    A log without lines is written with its header alone.
+    ``logs`` has one row per ``log`` with the ``titles`` of its fixed columns. ``lines`` has
+    ``log``, a ``position`` to sort by, the fixed ``cells`` and the distinct ``messages`` of each
+    line. After the fixed columns come a break column and one column per message of the log, named
+    by its MD5. A log without lines is written with its header alone.
     """
     n_tasks = shuffle_partitions(logs.sparkSession)
+    n_parts = f"least(zeroifnull(count) * n_columns DIV {cells_per_part} + 1, {n_tasks})"
     layouts = scratch_table(
         logs.join(message_headers(lines, ["log"]), "log", "left")
         .join(lines.groupBy("log").count(), "log", "left")
         .selectExpr("log", "titles", "coalesce(header, array()) AS header", "count")
         .selectExpr("*", "size(titles) + 1 + size(header) AS n_columns")
-        .selectExpr(
-            "*", f"least(zeroifnull(count) * n_columns DIV {cells_per_part} + 1, {n_tasks}) AS n_parts"
-        )
+        .withColumn("n_parts", F.expr(n_parts))
     )
     heads = layouts.selectExpr(
         "log",

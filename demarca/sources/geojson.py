@@ -76,7 +76,8 @@ def _layout(listed: tuple[str, ...]) -> str:
         return f"array({nest(value, levels[1:])})"
 
     depth = len(listed) + 1
-    given = f"try_variant_get(feature, '$.geometry.coordinates', '{'ARRAY<' * depth}DOUBLE{'>' * depth}')"
+    nested_numbers = "ARRAY<" * depth + "DOUBLE" + ">" * depth
+    given = f"try_variant_get(feature, '$.geometry.coordinates', '{nested_numbers}')"
     laid_out = nest("given", ("polygon", "ring", "point"))
     cases = f"CASE WHEN size(given) > 0 THEN {laid_out} WHEN size(given) = 0 THEN array() END"
     return f"transform(array({given}), given -> {cases})[0]"

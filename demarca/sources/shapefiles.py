@@ -34,7 +34,7 @@ def read_shapefiles(archives: DataFrame) -> DataFrame:
     The rows are laid out like those of ``read_geojson``, with all ``attributes`` as texts besides.
     """
     carried = [*(name for name in archives.columns if name != "content"), "state"]
-    is_layer = "state = 'ok' AND m.member_name ILIKE '%.shp' AND m.member_name NOT ILIKE '__MACOSX/%'"
+    is_layer = "m.member_name ILIKE '%.shp' AND m.member_name NOT ILIKE '__MACOSX/%'"
 
     def beside(ending: str) -> str:
         name = f"lower(left(member_name, length(member_name) - 3)) || '{ending}'"
@@ -42,7 +42,7 @@ def read_shapefiles(archives: DataFrame) -> DataFrame:
 
     layers = (
         open_archives(archives, keep=[".shp", ".dbf", ".prj", ".cpg"])
-        .selectExpr("*", f"inline_outer(filter(members, m -> {is_layer}))")
+        .selectExpr("*", f"inline_outer(filter(members, m -> state = 'ok' AND {is_layer}))")
         .select(
             *carried,
             "member_no",
@@ -58,7 +58,7 @@ def read_shapefiles(archives: DataFrame) -> DataFrame:
 
 
 def crs_of(prj: Column) -> Column:
-    """The EPSG code that the text of a .prj file states or plainly means, else the system's name."""
+    """The EPSG code that a .prj text states or plainly means, else the system's name."""
     code = F.regexp_extract(prj, r'(?:AUTHORITY|ID)\["EPSG",\s*"?(\d+)"?\]\s*\]\s*\z', 1)
     name = F.regexp_extract(prj, r'^\W*[A-Z]+\["([^"]+)"', 1)
     return (
@@ -173,7 +173,8 @@ def _table(dbf: bytes, cpg: bytes | None) -> Iterator[dict | None]:
     for at in range(first_row, first_row + n_rows * row_bytes, row_bytes):
         row = dbf[at : at + row_bytes]
         texts = {name: row[span].decode(encoding, "replace") for name, span in fields.items()}
-        yield None if row[:1] == b"*" else {k: text.strip(" \0") or None for k, text in texts.items()}
+        values = {name: text.strip(" \0") or None for name, text in texts.items()}
+        yield None if row.startswith(b"*") else values
 
 
 def _nested(items: list | tuple, depth: int = 3) -> pa.Array:

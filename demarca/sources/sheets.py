@@ -1,7 +1,5 @@
 """Metadata sheets that were exported as CSV."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -52,13 +50,14 @@ def read_csv_sheets(spark: SparkSession, path: str) -> tuple[DataFrame, DataFram
         if not set(ROW_IDENTITY) <= set(names):
             raise MissingColumnsError(f"{example} lacks one of {', '.join(ROW_IDENTITY)}.")
 
-    parts = [spark.createDataFrame([], f"{SCHEMAS['sheet_rows']}, line STRING, file STRING").limit(0)]
+    lines = spark.createDataFrame([], f"{SCHEMAS['sheet_rows']}, line STRING, file STRING").limit(0)
     for names, _ in layouts:
-        lines = _read_layout(spark, path, names)
+        parsed = _read_layout(spark, path, names)
         if len(layouts) > 1:
-            lines = skew_join(lines, headers.where(F.col("names") == F.lit(names)), "file", "semi")
-        parts.append(lines)
-    lines = scratch_table(reduce(lambda one, other: one.unionByName(other, True), parts))
+            files = headers.where(F.col("names") == F.lit(names))
+            parsed = skew_join(parsed, files, "file", "semi")
+        lines = lines.unionByName(parsed, allowMissingColumns=True)
+    lines = scratch_table(lines)
     reason = F.expr(
         "CASE WHEN line IS NOT NULL THEN 'malformed_line'"
         " WHEN row_id IS NULL OR release_id IS NULL OR sheet_path IS NULL THEN 'no_identity' END"
@@ -76,17 +75,23 @@ def _headers(spark: SparkSession, path: str) -> DataFrame:
     return (
         spark.read.text(path)
         .where("_metadata.file_block_start = 0")
-        .selectExpr("_metadata.file_path AS file", "value", "monotonically_increasing_id() AS number")
+        .selectExpr(
+            "_metadata.file_path AS file", "value", "monotonically_increasing_id() AS number"
+        )
         .groupBy("file")
         .agg(F.min_by("value", "number").alias("first_line"))
-        .select("file", F.transform(titles, lambda t: cell_name(F.btrim(t, F.lit('"')))).alias("names"))
+        .select(
+            "file", F.transform(titles, lambda t: cell_name(F.btrim(t, F.lit('"')))).alias("names")
+        )
     )
 
 
 def _read_layout(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
     known = {field.name: field for field in StructType.fromDDL(SCHEMAS["sheet_rows"])}
     wanted = [name for name in known if name in names]
-    fields = [known.pop(name, StructField(f"extra_{i}", StringType())) for i, name in enumerate(names)]
+    fields = [
+        known.pop(name, StructField(f"extra_{i}", StringType())) for i, name in enumerate(names)
+    ]
     return (
         spark.read.schema(StructType(fields).add("line", StringType()))
         .options(**CSV_DIALECT, columnNameOfCorruptRecord="line", columnPruning=False)

@@ -29,7 +29,7 @@ class StoredTable:
     Each load is one ordinary Parquet write into a new folder, and counts once Spark has marked that
     folder with ``_SUCCESS``. So a stopped write leaves the old table, readers never see half a
     load, a load costs only its own rows, and nothing relies on an atomic rename. A table takes one
-    writer at a time. Without a key, loads just add rows.
+    writer at a time. Keys are never null. Without a key, loads just add rows.
 
     A load with a ``tag`` that the table has already seen is skipped, which makes retries safe.
     """
@@ -53,8 +53,10 @@ class StoredTable:
         rows = self._scan(loads).where("NOT _cleared")
         columns = rows.drop("_version", "_cleared").columns
         if self.key and len(loads) > 1:
-            newest = self._scan(loads[1:]).groupBy(*self.key).agg(F.max("_version").alias("_newest"))
-            rows = skew_join(rows, newest, self.key, "left").where("_version >= zeroifnull(_newest)")
+            changes = self._scan(loads[1:])
+            newest = changes.groupBy(*self.key).agg(F.max("_version").alias("_newest"))
+            rows = skew_join(rows, newest, self.key, "left")
+            rows = rows.where("_version >= zeroifnull(_newest)")
         return rows.select(columns)
 
     def read_tagged(self, tag: str) -> DataFrame:

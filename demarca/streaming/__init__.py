@@ -2,7 +2,7 @@
 
 Each ``track_...`` function takes a stream and a folder and returns a writer that is ready to start,
 with any trigger. Restarted on the same folder, it carries on where it stopped, and a batch that is
-delivered twice counts once. There are no watermarks: rows arrive weeks late and none may be dropped.
+delivered twice counts once. There are no watermarks: rows come weeks late and must all count.
 
 Each ``stream_...`` job backfills such a table, by replaying a stored input table as a stream.
 """

@@ -42,7 +42,7 @@ def replay(spark: SparkSession, data_dir: str, table: str, out_dir: str) -> Data
 def each_batch(
     stream: DataFrame, out_dir: str, handle: Callable[[DataFrame, str], None]
 ) -> DataStreamWriter:
-    """Call ``handle`` with the changed rows of each batch and a tag that stays the same on retries."""
+    """Call ``handle`` with the changed rows of each batch and a tag that retries keep."""
     return (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{out_dir}/checkpoint")

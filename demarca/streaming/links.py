@@ -14,7 +14,7 @@ def status_table(spark: SparkSession, out_dir: str) -> StoredTable:
 
 
 def track_link_status(probes: DataFrame, out_dir: str) -> DataStreamWriter:
-    """Upsert each URL's latest probe. The state is one row per URL, whatever order probes come in."""
+    """Upsert each URL's latest probe. The state is one row per URL, whatever comes late."""
     return upserting(link_status(probes), out_dir, status_table(probes.sparkSession, out_dir))
 
 

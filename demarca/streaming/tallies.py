@@ -96,7 +96,9 @@ def track_sheet_flags(sheet_rows: DataFrame, lookups: Lookups, out_dir: str) ->
     return each_batch(sheet_rows, out_dir, record)
 
 
-def stream_archive_check(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_archive_check(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Test archives as they land in the mirror, and keep a tally of the broken ones per release."""
     out_dir = out_dir or fresh_folder(spark, "archive-tally")
     drain(track_archives(replay(spark, data_dir, "release_files", out_dir), out_dir))

@@ -10,7 +10,9 @@ from tests.shapes import BOW_TIE, SQUARE, box
 from tests.support import at
 
 NATIVE = "application/vnd.google-apps."
-GOOD_URL, DEAD_URL, FLAKY_URL = "https://a.example/ok", "https://A.example:81/dead", "http://b.example?x"
+GOOD_URL = "https://a.example/ok"
+DEAD_URL = "https://A.example:81/dead"
+FLAKY_URL = "http://b.example?x"
 STUBS = {"a.shp": "stub", "a.shx": "stub", "a.dbf": "stub", "a.prj": "stub"}
 
 
@@ -22,7 +24,9 @@ def geojson(*geometries: tuple | None, **members) -> str:
     return json.dumps({"type": "FeatureCollection", "features": features, **members})
 
 
-def sheet_row(row_id: int, sheet_path: str, file_name: str | None, level: str | None = "ADM 1", **cells):
+def sheet_row(
+    row_id: int, sheet_path: str, file_name: str | None, level: str | None = "ADM 1", **cells
+):
     """A row that meets all rules on its other cells, unless they are given."""
     good = {
         "source_1": "Land Office",
@@ -34,13 +38,22 @@ def sheet_row(row_id: int, sheet_path: str, file_name: str | None, level: str |
         "boundary_year": "2019.0",
         "notes": None,
     }
-    return (row_id, sheet_path.split("/")[0], sheet_path, file_name, level, *(good | cells).values())
+    return (
+        row_id,
+        sheet_path.split("/")[0],
+        sheet_path,
+        file_name,
+        level,
+        *(good | cells).values(),
+    )
 
 
 def archives() -> dict[str, bytes | None]:
     """Archives by the code in their name, most of them damaged on purpose."""
     plain = zip_bytes(STUBS, zipfile.ZIP_STORED)
-    polygon, twisted, unclosed = (("Polygon", [points]) for points in (SQUARE, BOW_TIE, SQUARE[:-1]))
+    polygon, twisted, unclosed = (
+        ("Polygon", [points]) for points in (SQUARE, BOW_TIE, SQUARE[:-1])
+    )
     every_type = geojson(
         ("Point", [1, 2, 30]),
         ("MultiPoint", [[1, 2], [3, 4]]),
@@ -56,7 +69,9 @@ def archives() -> dict[str, bytes | None]:
         "AAA": plain,
         "BBB": zip_bytes({"b.geojson": geojson(polygon, twisted)}),
         "ALL": zip_bytes({"x.txt": "", "sub/ALL.GeoJSON": every_type}),
-        "MTR": zip_bytes({"m.geojson": geojson(("Polygon", [box(0, 0, 999, 9)]), unclosed, **in_metres)}),
+        "MTR": zip_bytes(
+            {"m.geojson": geojson(("Polygon", [box(0, 0, 999, 9)]), unclosed, **in_metres)}
+        ),
         "HID": zip_bytes({"1.geojson": geojson(unclosed), "2.geojson": geojson(twisted, None)}),
         "UNR": zip_bytes({"u.geojson": geojson(twisted, None, unclosed)}),
         "CRS": zip_bytes({"c.geojson": geojson(twisted, crs={"type": "link"})}),
@@ -65,11 +80,15 @@ def archives() -> dict[str, bytes | None]:
         "LAT": zip_bytes({"l.geojson": geojson(polygon).replace("unit", "é").encode("latin-1")}),
         "TOP": zip_bytes({"t.geojson": '{"features": {}}', "u.geojson": "[]"}),
         "NIL": zip_bytes({"n.geojson": geojson()}),
-        "LAY": zip_bytes({"A.SHP": "", "a.shp": "", "a.DBF": "", "d/": "", "d/b.shp": "", "../é": ""}),
+        "LAY": zip_bytes(
+            {"A.SHP": "", "a.shp": "", "a.DBF": "", "d/": "", "d/b.shp": "", "../é": ""}
+        ),
         "MAC": zip_bytes(STUBS | {"__MACOSX/._a.shp": "", "/abs": ""}),
         "EMP": zip_bytes({}),
         "CRC": plain.replace(b"stub", b"stab", 1),
-        "ENC": plain.replace(b"PK\x01\x02\x14\x03\x14\x00\x00", b"PK\x01\x02\x14\x03\x14\x00\x01", 1),
+        "ENC": plain.replace(
+            b"PK\x01\x02\x14\x03\x14\x00\x00", b"PK\x01\x02\x14\x03\x14\x00\x01", 1
+        ),
         "DIR": plain.replace(b"PK\x01\x02", b"PK\x01\x09"),
         "TRN": plain[:-1],
         "HTM": b"<html>quota exceeded</html>",
@@ -79,14 +98,21 @@ def archives() -> dict[str, bytes | None]:
 
 
 def _mirror() -> dict[str, list[tuple]]:
-    def file(path: str, hour: float = 1, content: bytes | None = None, is_dir: bool = False) -> tuple:
+    def file(
+        path: str, hour: float = 1, content: bytes | None = None, is_dir: bool = False
+    ) -> tuple:
         return path, path.split("/")[0], is_dir, len(content or b""), at(hour), content
 
     zips = archives()
     new, old = "r1/metadata/b.xlsx", "r1/metadata/a.xlsx"
-    files = [file(f"r1/ADM1/{code}_ADM1.zip", i, data) for i, (code, data) in enumerate(zips.items())]
+    files = [
+        file(f"r1/ADM1/{code}_ADM1.zip", i, data) for i, (code, data) in enumerate(zips.items())
+    ]
     files += [
-        *(file(path, is_dir=True) for path in ("r1", "r1/ADM1", "r1/ADM2/BBB_ADM2.zip", "r4/metadata/d")),
+        *(
+            file(path, is_dir=True)
+            for path in ("r1", "r1/ADM1", "r1/ADM2/BBB_ADM2.zip", "r4/metadata/d")
+        ),
         *(file(path) for path in (new, old, "r2/metadata/s", "r3/metadata/a", "r1/read me.txt")),
         file("r1/metadata/deeper/z.xlsx", 9),
         file("r3/metadata/empty", 2),
@@ -188,7 +214,12 @@ def _pages() -> list[tuple]:
         return json.dumps({"nextPageToken": next_token, "files": items})
 
     pages = [
-        (1, None, 1, body("b", item("zip", 2, name="renamed", parents=None), item(None), item("doc"))),
+        (
+            1,
+            None,
+            1,
+            body("b", item("zip", 2, name="renamed", parents=None), item(None), item("doc")),
+        ),
         (1, "b", 1, body("lost", item("new"))),
         (1, "b", 2, body(None, item("new", name="first"), item("new", name="second", size="1e"))),
         (1, "b", 3, body(None, item("cut"))[:-2]),
@@ -205,7 +236,10 @@ def _pages() -> list[tuple]:
         (4, "a", 1, "[]"),
         *((5, f"p{i}" if i else None, 1, body(f"p{i + 1}")) for i in range(18)),
     ]
-    rows = [(i, listing, "f1", token, at(hour), text) for i, (listing, token, hour, text) in enumerate(pages)]
+    rows = [
+        (i, listing, "f1", token, at(hour), text)
+        for i, (listing, token, hour, text) in enumerate(pages)
+    ]
     return [*rows, rows[0]]
 
 
@@ -222,7 +256,10 @@ def _features() -> list[tuple]:
         feature(103, "r2/ADM1/AAA_ADM1.zip", "EPSG:4326", BOW_TIE),
         feature(104, "r2/ADM1/BBB_ADM1.zip", None, BOW_TIE),
         *(feature(110 + i, "r1/ADM0/FAN_ADM0.zip", "epsg:4326", BOW_TIE) for i in range(3)),
-        *(feature(120 + i, "r1/ADM2/FAN_ADM2.zip", "epsg:4326", blade) for i, blade in enumerate(fan)),
+        *(
+            feature(120 + i, "r1/ADM2/FAN_ADM2.zip", "epsg:4326", blade)
+            for i, blade in enumerate(fan)
+        ),
         feature(130, "r1/ADM2/FAN_ADM1.zip", "epsg:4326", SQUARE),
         feature(131, "no", "epsg:4326", SQUARE),
         *shapes.random_features(600, seed=1),
@@ -232,14 +269,30 @@ def _features() -> list[tuple]:
 def tables() -> dict[str, list[tuple]]:
     forerunners = {"r1": None, "r2": "r1", "r3": "r1", "r4": "r4", "r 5=%é": "gone"}
     forerunners |= {"loop1": "loop2", "loop2": "loop1", "tail": "loop1", "last": "r2"}
-    statuses = {GOOD_URL: [404, 200, 200], DEAD_URL: [200, None, 404, 301], FLAKY_URL: [503, 200, 500, 200]}
-    probes = [(url, at(hour), status) for url, seen in statuses.items() for hour, status in zip((3, 3, 23.9, 24), seen)]
-    probes = [(i, *probe, None if i % 3 else 40 - i) for i, probe in enumerate([*probes, ("word", at(1), 200)])]
+    statuses = {
+        GOOD_URL: [404, 200, 200],
+        DEAD_URL: [200, None, 404, 301],
+        FLAKY_URL: [503, 200, 500, 200],
+    }
+    probes = [
+        (url, at(hour), status)
+        for url, seen in statuses.items()
+        for hour, status in zip((3, 3, 23.9, 24), seen)
+    ]
+    probes = [
+        (i, *probe, None if i % 3 else 40 - i)
+        for i, probe in enumerate([*probes, ("word", at(1), 200)])
+    ]
     options = [(None, None, None), (False, True, True), (True, False, False), (False, False, True)]
     requests = [(name, *chosen) for name in [*forerunners, "R1"] for chosen in options]
     long_one, numbered = "The outline is broken.", "Extent 12.5 to 300 is too wide"
     return {
-        "country_codes": [("Aland, The", 1, "AAA"), ("Béland", 2, "BBB"), ("Twin", 3, "BBB"), ("Isle", 4)],
+        "country_codes": [
+            ("Aland, The", 1, "AAA"),
+            ("Béland", 2, "BBB"),
+            ("Twin", 3, "BBB"),
+            ("Isle", 4),
+        ],
         "license_list": [("Public Domain",), ("Other",), ("Otter",)],
         "releases": [(name, based_on, at(0)) for name, based_on in forerunners.items()],
         "check_requests": [

@@ -62,7 +62,12 @@ def geojson_layers(members: list) -> dict[int, list[tuple] | None]:
             continue
         crs = layer["crs"].get("properties", {}).get("name") if "crs" in layer else "epsg:4326"
         layers[number] = [
-            (crs, f["properties"]["name"], (f["geometry"] or {}).get("type"), coords_of(f["geometry"]))
+            (
+                crs,
+                f["properties"]["name"],
+                (f["geometry"] or {}).get("type"),
+                coords_of(f["geometry"]),
+            )
             for f in layer["features"]
         ]
     return layers

@@ -46,7 +46,8 @@ def _shape(geom_type: str | None, parts: list | None) -> bytes:
     if geom_type != "MultiPoint":
         counts = [len(parts), *counts, *list(accumulate(map(len, parts), initial=0))[:-1]]
     layout = b"" if geom_type == "Point" else struct.pack(f"<32x{len(counts)}i", *counts)
-    return struct.pack("<i", SHAPE_TYPES[geom_type]) + layout + struct.pack(f"<{len(values)}d", *values)
+    points = struct.pack(f"<{len(values)}d", *values)
+    return struct.pack("<i", SHAPE_TYPES[geom_type]) + layout + points
 
 
 def workbook_bytes(rows: list[list[str | int | None]]) -> bytes:
@@ -65,8 +66,12 @@ def workbook_bytes(rows: list[list[str | int | None]]) -> bytes:
 
     lines = []
     for number, row in enumerate(rows, 1):
-        filled = [(letter, value) for letter, value in zip(ascii_uppercase, row) if value is not None]
-        lines.append(f"<row>{''.join(cell(f'{letter}{number}', value) for letter, value in filled)}</row>")
+        filled = [
+            (letter, value) for letter, value in zip(ascii_uppercase, row) if value is not None
+        ]
+        lines.append(
+            f"<row>{''.join(cell(f'{letter}{number}', value) for letter, value in filled)}</row>"
+        )
     standard = "http://schemas.openxmlformats.org"
     main = f'xmlns="{standard}/spreadsheetml/2006/main"'
     return zip_bytes(

@@ -26,9 +26,19 @@ KNOWN = [
     ("comb", "Polygon", [[ring(0, 0, 12, 0, 12, 5, 8, 5, 8, 2, 4, 2, 4, 5, 0, 5)]], "valid"),
     ("hole", "Polygon", [[SQUARE, box(2, 2, 4, 4)]], "valid"),
     ("hole touching once", "Polygon", [[SQUARE, ring(0, 5, 4, 4, 4, 6)]], "valid"),
-    ("three rings in a point", "Polygon", [[SQUARE, ring(0, 5, 3, 1, 3, 3), ring(0, 5, 3, 7, 3, 9)]], "valid"),
+    (
+        "three rings in a point",
+        "Polygon",
+        [[SQUARE, ring(0, 5, 3, 1, 3, 3), ring(0, 5, 3, 7, 3, 9)]],
+        "valid",
+    ),
     ("island in a hole", "MultiPolygon", [[SQUARE, box(2, 2, 8, 8)], [box(4, 4, 6, 6)]], "valid"),
-    ("island spanning a hole", "MultiPolygon", [[SQUARE, box(2, 2, 8, 8)], [ring(2, 5, 5, 2, 8, 5)]], "valid"),
+    (
+        "island spanning a hole",
+        "MultiPolygon",
+        [[SQUARE, box(2, 2, 8, 8)], [ring(2, 5, 5, 2, 8, 5)]],
+        "valid",
+    ),
     ("corner to corner", "MultiPolygon", [[SQUARE], [box(10, 10, 12, 12)]], "valid"),
     ("on the date line", "Polygon", [[box(-180 - 1e-12, 0, -179, 90)]], "valid"),
     ("past the date line", "Polygon", [[box(-180 - 1e-11, 0, -179, 1)]], "valid"),
@@ -46,17 +56,32 @@ KNOWN = [
     ("hole in a hole", "Polygon", [[SQUARE, box(4, 4, 5, 5), box(2, 2, 8, 8)]], "repairable"),
     ("hole along the shell", "Polygon", [[SQUARE, box(0, 2, 4, 4)]], "repairable"),
     ("hole touching twice", "Polygon", [[SQUARE, ring(0, 5, 5, 4, 10, 5, 5, 6)]], "repairable"),
-    ("chain of holes", "Polygon", [[SQUARE, ring(0, 5, 3, 3, 5, 5), ring(5, 5, 7, 7, 10, 5)]], "repairable"),
+    (
+        "chain of holes",
+        "Polygon",
+        [[SQUARE, ring(0, 5, 3, 3, 5, 5), ring(5, 5, 7, 7, 10, 5)]],
+        "repairable",
+    ),
     ("overlapping", "MultiPolygon", [[SQUARE], [box(5, 5, 15, 15)]], "repairable"),
     ("side by side", "MultiPolygon", [[SQUARE], [box(10, 0, 20, 10)]], "repairable"),
     ("nested", "MultiPolygon", [[SQUARE], [box(4, 4, 6, 6)]], "repairable"),
     ("inscribed", "MultiPolygon", [[SQUARE], [ring(0, 5, 5, 0, 10, 5)]], "repairable"),
-    ("crossing at corners", "MultiPolygon", [[SQUARE], [ring(-5, -5, 15, 15, 30, -20)]], "repairable"),
+    (
+        "crossing at corners",
+        "MultiPolygon",
+        [[SQUARE], [ring(-5, -5, 15, 15, 30, -20)]],
+        "repairable",
+    ),
     ("open", "Polygon", [[SQUARE[:-1]]], "fatal"),
     ("two places", "Polygon", [[ring(0, 0, 5, 5, 0, 0, 5, 5)]], "fatal"),
     ("not a number", "Polygon", [[ring(0, 0, math.nan, 0, 5, 5, 0, 5)]], "fatal"),
     ("too far", "Polygon", [[ring(0, 0, 2e9, 0, 2e9, 0, math.inf, 5)]], "fatal"),
-    ("null point", "Polygon", [[[(0, 0), None, (None, 1), (5, 5), (0, 5), (0, 0)], BOW_TIE]], "fatal"),
+    (
+        "null point",
+        "Polygon",
+        [[[(0, 0), None, (None, 1), (5, 5), (0, 5), (0, 0)], BOW_TIE]],
+        "fatal",
+    ),
     ("null ring", "Polygon", [[SQUARE, None, [], box(2, 2, 4, 4)]], "fatal"),
     ("null polygon", "MultiPolygon", [None, [], [BOW_TIE], [SQUARE]], "fatal"),
     ("line in one place", "LineString", [[[(1, 1), (1.0000001, 1)]]], "fatal"),
@@ -79,7 +104,9 @@ def random_shape(rng: random.Random) -> list:
 
     def small() -> list[tuple]:
         x, y = rng.randint(0, 6), rng.randint(0, 6)
-        corners = [(x + rng.randint(0, 2), y + rng.randint(0, 2)) for _ in range(rng.choice((3, 3, 4)))]
+        corners = [
+            (x + rng.randint(0, 2), y + rng.randint(0, 2)) for _ in range(rng.choice((3, 3, 4)))
+        ]
         return [*corners, corners[0]]
 
     def scribble() -> list[tuple]:
@@ -96,18 +123,22 @@ def mapped(coords: list, change) -> list:
 
 
 def random_features(n_features: int, seed: int, first_id: int = 1000) -> list[tuple]:
-    """Random shapes in small files of three levels; every third file is blown up to vast numbers."""
+    """Random shapes in small files of three levels; every third country has vast numbers."""
     rng = random.Random(seed)
     features = []
     for number in range(n_features):
         country, level = number // 12, (0, 0, 1, 1, 1, 3)[number % 12 // 2]
         scale = 99_999_999.999999 if country % 3 == 2 else 1
         dx, dy = rng.choice((-8, 0, 0, 1)), rng.choice((-8, 0, 0))
-        coords = mapped(
-            random_shape(rng), lambda points: [((x + dx) * scale, (y + dy) * scale) for x, y in points]
-        )
-        release, code = f"r{country % 2 + 1}", "Q" + chr(65 + country // 52) + chr(65 + country // 2 % 26)
+        coords = [
+            [[((x + dx) * scale, (y + dy) * scale) for x, y in points] for points in polygon]
+            for polygon in random_shape(rng)
+        ]
+        release = f"r{country % 2 + 1}"
+        code = "Q" + chr(65 + country // 52) + chr(65 + country // 2 % 26)
         path = f"{release}/ADM{level}/{code}_ADM{level}.zip"
         name = rng.choice(("North", "South", "East", None))
-        features.append((first_id + number, release, path, "epsg:4326", name, "MultiPolygon", coords))
+        features.append(
+            (first_id + number, release, path, "epsg:4326", name, "MultiPolygon", coords)
+        )
     return features

@@ -67,7 +67,9 @@ def rows_of(result: DataFrame) -> list[dict]:
 def tuples(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls first."""
     rows = rows_of(result.select(*columns) if columns else result)
-    return sorted((tuple(row.values()) for row in rows), key=lambda row: [(v is not None, v) for v in row])
+    return sorted(
+        (tuple(row.values()) for row in rows), key=lambda row: [(v is not None, v) for v in row]
+    )
 
 
 def assert_same(result: DataFrame | list[dict], expected: list[dict]) -> None:

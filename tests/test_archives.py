@@ -70,7 +70,14 @@ def test_layout(spark, data_dir):
         if state == "ok":
             layout_ok = len(top) == 1 and not missing and not n_unsafe
             expected.append(
-                (file["file_path"], len(top), len(layers - top), ",".join(missing), n_unsafe, layout_ok)
+                (
+                    file["file_path"],
+                    len(top),
+                    len(layers - top),
+                    ",".join(missing),
+                    n_unsafe,
+                    layout_ok,
+                )
             )
     assert tuples(contents.archive_layout_check(spark, data_dir)) == sorted(expected)
 
@@ -80,7 +87,9 @@ def test_geojson_features(spark, data_dir):
         rings = [ring for polygon in coords or [] for ring in polygon or []]
         points = [point for ring in rings for point in ring]
         good = [p for p in points if p and all(v is not None and abs(v) <= 1e9 for v in p)]
-        extent = [pick((p[axis] for p in good), default=None) for pick in (min, max) for axis in (0, 1)]
+        extent = [
+            pick((p[axis] for p in good), default=None) for pick in (min, max) for axis in (0, 1)
+        ]
         return len(coords or []), len(rings), len(points), *extent
 
     expected = [

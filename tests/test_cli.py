@@ -14,7 +14,11 @@ def test_from_a_folder_of_files_to_a_published_log(spark, tmp_path, out_dir, cap
     def line(file_name: str, level: str) -> list:
         return [file_name, level, "Land Office", None, "Public Domain"]
 
-    sheet = [line("AAA_ADM0.zip", "ADM 0"), line("AAA_ADM1.zip", "ADM1"), line("ZZZ_ADM1.zip", "ADM1")]
+    sheet = [
+        line("AAA_ADM0.zip", "ADM 0"),
+        line("AAA_ADM1.zip", "ADM1"),
+        line("ZZZ_ADM1.zip", "ADM1"),
+    ]
     files = {
         "codes.csv": b'Country,M49,Code\r\n"Aland, The",1,AAA\r\nIsle,2,\r\n',
         "a mirror/v 1/metadata/sheet.xlsx": workbook_bytes([list(REQUIRED_CELLS), *sheet]),

@@ -89,7 +89,11 @@ def test_a_long_ring_is_spread_over_tiles(features):
 
 
 def test_tiles_stay_small_where_units_cluster(features):
-    town = [shapes.box(x / 1e4, y / 1e4, (x + 1) / 1e4, (y + 1) / 1e4) for x in range(60) for y in range(60)]
+    town = [
+        shapes.box(x / 1e4, y / 1e4, (x + 1) / 1e4, (y + 1) / 1e4)
+        for x in range(60)
+        for y in range(60)
+    ]
     street = [shapes.box(x, 80, x + 1, 81) for x in range(2000)]
     runs = cut_into_runs(sound_rings(features(polygons([[ring]] for ring in town + street))))
     sizes = [size for (size,) in tuples(tile(runs, "file_path", capacity=1000), F.size("runs"))]
@@ -112,7 +116,8 @@ def test_a_pile_of_copies_is_never_paired_up(features):
     children = polygons([[[shapes.box(5, 5, 12, 8)]]] * n_copies, first_id=n_copies)
     pile = features(parents + children)
     assert units.border_crossings(pile).isEmpty()
-    assert tuples(units.parent_units(pile).groupBy("parent_id", "n_outside").count()) == [(0, 2, n_copies)]
+    matches = units.parent_units(pile).groupBy("parent_id", "n_outside").count()
+    assert tuples(matches) == [(0, 2, n_copies)]
     assert tuples(units.territories(pile).drop("feature_id").distinct()) == [
         (n_copies - 1, 0, n_copies),
         (n_copies - 1, n_copies, n_copies),
@@ -126,7 +131,9 @@ def test_cleaning_twice_changes_nothing(spark, awkward_dir):
 
 def test_dropped_rings_have_a_reason(features):
     bad, flat = shapes.ring(0, 0, None, 1, 2, 2), shapes.ring(0, 0, 1, 1)
-    dropped = dropped_rings(features(polygons([[[shapes.SQUARE, flat, None], [bad, shapes.SQUARE]]])))
+    dropped = dropped_rings(
+        features(polygons([[[shapes.SQUARE, flat, None], [bad, shapes.SQUARE]]]))
+    )
     assert tuples(dropped, "poly_no", "ring_no", "reason") == [
         (0, 1, "collapsed"),
         (0, 2, "collapsed"),
@@ -137,7 +144,8 @@ def test_dropped_rings_have_a_reason(features):
 
 def assert_quantile(estimate: float, share: float, values: list) -> None:
     values = sorted(values)
-    below, up_to = bisect_left(values, estimate * (1 - 1e-9)), bisect_right(values, estimate * (1 + 1e-9))
+    below = bisect_left(values, estimate * (1 - 1e-9))
+    up_to = bisect_right(values, estimate * (1 + 1e-9))
     assert below < up_to, "the estimate should be a value that occurs"
     assert below <= (share + 0.01) * len(values) and up_to >= (share - 0.01) * len(values)
 
@@ -158,7 +166,9 @@ def test_feature_size_quantiles(spark, data_dir):
 def test_segment_length_quantiles(spark, data_dir):
     lengths = defaultdict(list)
     for row in stated(data_dir, "sound_segments"):
-        lengths[row["file_path"]].append(math.hypot(row["x2"] - row["x1"], row["y2"] - row["y1"]) / 1e6)
+        lengths[row["file_path"]].append(
+            math.hypot(row["x2"] - row["x1"], row["y2"] - row["y1"]) / 1e6
+        )
     for row in rows_of(profiles.approx_segment_lengths(spark, data_dir)):
         own = lengths.pop(row["file_path"])
         assert row["n_segments"] == len(own)

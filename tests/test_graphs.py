@@ -42,13 +42,17 @@ def test_reached_nodes(spark):
     successor, starts = successors(), (7, 402, 510)
     links = spark.createDataFrame(list(successor.items()), "node INT, successor INT")
     reached = reached_nodes(links.withColumn("is_start", F.col("node").isin(*starts)))
-    assert tuples(reached) == sorted({(node,) for start in starts for node in follow(successor, start)})
+    assert tuples(reached) == sorted(
+        {(node,) for start in starts for node in follow(successor, start)}
+    )
 
 
 def test_a_walk_has_no_depth_limit(spark):
     links = spark.range(1, 260).selectExpr("id AS node", "id - 1 AS parent", "'d' AS name")
     roots = spark.createDataFrame([("top", 0)], "root STRING, node BIGINT")
-    assert tuples(ways_from_roots(links, roots)) == [("top", i, i, "top" + "/d" * i) for i in range(260)]
+    assert tuples(ways_from_roots(links, roots)) == [
+        ("top", i, i, "top" + "/d" * i) for i in range(260)
+    ]
 
 
 def test_ancestors_in_a_tangle(spark):
@@ -57,26 +61,33 @@ def test_ancestors_in_a_tangle(spark):
     closure = set(links)
     while further := {(a, d) for a, b in closure for c, d in links if b == c} - closure:
         closure |= further
-    assert tuples(ancestors(spark.createDataFrame(list(links), "node INT, parent INT"))) == sorted(closure)
+    frame = spark.createDataFrame(list(links), "node INT, parent INT")
+    assert tuples(ancestors(frame)) == sorted(closure)
 
 
 def test_components_that_no_task_sees_whole(spark):
     rng = random.Random(6)
     scattered = [rng.randrange(-(2**62), 2**62) for _ in range(400)]
     paths = {"a": [scattered[:300], scattered[300:]], "b": [scattered[250:350], list(range(200))]}
-    edges = [(scope, *edge) for scope in paths for path in paths[scope] for edge in zip(path, path[1:])]
+    edges = [
+        (scope, *edge) for scope in paths for path in paths[scope] for edge in zip(path, path[1:])
+    ]
     edges += [("c", 0, spoke) for spoke in range(150)]
     rng.shuffle(edges)
     frame = spark.createDataFrame(edges, "scope STRING, a BIGINT, b BIGINT")
     members = connected_components(frame, ["scope"], edges_at_once=120)
-    found = members.groupBy("scope", "root").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
+    found = members.groupBy("scope", "root").agg(
+        F.sort_array(F.collect_list("node")).alias("nodes")
+    )
     expected = [(scope, sorted(path)) for scope in paths for path in paths[scope]]
     assert tuples(found, "scope", "nodes") == sorted([*expected, ("c", list(range(150)))])
 
 
 def test_history_carries_over_the_slices_of_a_hot_key(spark):
     rng = random.Random(7)
-    events = [(rng.choice("aaab"), at(rng.randrange(50)), i, rng.choice([None, 1, 5])) for i in range(300)]
+    events = [
+        (rng.choice("aaab"), at(rng.randrange(50)), i, rng.choice([None, 1, 5])) for i in range(300)
+    ]
     frame = spark.createDataFrame(events, "key STRING, time TIMESTAMP, id INT, value INT")
     measures = {"total": (F.sum, F.col("value")), "least": (F.min, F.col("value") * F.col("id"))}
     expected = []

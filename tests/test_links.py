@@ -18,13 +18,18 @@ from tests.support import at, rows_of, stated, tuples
 def test_links_of_a_much_asked_release_are_replayed_with_the_same_result(spark, make_tables):
     rng = random.Random(8)
     urls = ["hot"] * 200 + [f"u{i % 12}" for i in range(40)]
-    probes = [(i, url, at(rng.randrange(60)), rng.choice([200, 200, 404, None])) for i, url in enumerate(urls)]
+    probes = [
+        (i, url, at(rng.randrange(60)), rng.choice([200, 200, 404, None]))
+        for i, url in enumerate(urls)
+    ]
     links = [(release, url) for release in ("busy", "quiet") for url in {*urls, "never"}]
     moments = [("busy", at(hour)) for hour in range(-1, 61)] + [("quiet", at(30)), ("other", at(1))]
     expected = []
     for release, moment in moments:
         own = [url for name, url in links if name == release]
-        known = sorted((p for p in probes if p[1] in own and p[2] <= moment), key=lambda p: (p[2], p[0]))
+        known = sorted(
+            (p for p in probes if p[1] in own and p[2] <= moment), key=lambda p: (p[2], p[0])
+        )
         statuses = list({url: status for _, url, _, status in known}.values())
         expected.append((release, moment, len(own), len(statuses), statuses.count(200)))
     counts = link_counts_at(
@@ -63,12 +68,16 @@ def test_the_model_beats_a_constant_and_never_sees_held_out_outcomes(spark, make
     assert (reported.model_error, reported.constant_error) == pytest.approx((error, constant))
 
     predictions = sorted((row["probe_id"], row["p_fail"]) for row in scored)
-    flipped = [(*p[:3], 200 if held_out[p[0]] else 410, 999) if p[0] in held_out else p for p in probes]
+    flipped = [
+        (*p[:3], 200 if held_out[p[0]] else 410, 999) if p[0] in held_out else p for p in probes
+    ]
     again = link_failure_model(spark, make_tables(link_probes=flipped))
     assert tuples(again, "probe_id", "p_fail") == predictions
 
     examples = link_model.with_traits(Tables(spark, data_dir)["link_probes"])
-    later = link_model.score(examples.where("n_before = 4"), StoredTable(spark, f"{out_dir}/model").read())
+    later = link_model.score(
+        examples.where("n_before = 4"), StoredTable(spark, f"{out_dir}/model").read()
+    )
     assert tuples(later, "probe_id", "p_fail") == predictions
 
 
@@ -81,7 +90,10 @@ def test_each_url_is_fetched_once_and_appended(spark, awkward_dir, out_dir):
         assert tuples(probes, "url", "http_status") == sorted(
             [("ask", None), (GOOD_URL, 200), (DEAD_URL, 200), (FLAKY_URL, 404)]
         )
-    ids = {number for (number,) in tuples(StoredTable(spark, f"{out_dir}/link_probes").read(), "probe_id")}
+    ids = {
+        number
+        for (number,) in tuples(StoredTable(spark, f"{out_dir}/link_probes").read(), "probe_id")
+    }
     assert len(ids) == 8
     assert min(ids) > max(row["probe_id"] for row in stated(awkward_dir, "link_probes"))
 
@@ -99,8 +111,16 @@ def test_final_status():
         return contextlib.nullcontext(SimpleNamespace(status=200))
 
     paths = ["é a%20b?q=1", "gone", "slow"]
-    assert [final_status(f"https://example.org/{path}", open_url) for path in paths] == [200, 410, None]
+    statuses = [final_status(f"https://example.org/{path}", open_url) for path in paths]
+    assert statuses == [200, 410, None]
     assert asked[0] == "https://example.org/%C3%A9%20a%20b?q=1"
-    for url in ("ask Kim", "file:///notes.txt", "http://", "http://[", "http://localhost/", GOOD_URL):
+    for url in (
+        "ask Kim",
+        "file:///notes.txt",
+        "http://",
+        "http://[",
+        "http://localhost/",
+        GOOD_URL,
+    ):
         assert final_status(url, open_url) is None
     assert len(asked) == 3

@@ -34,13 +34,17 @@ def tiny_thresholds(spark):
 
 @pytest.mark.usefixtures("tiny_thresholds")
 def test_a_hot_key_is_split_where_a_plain_join_would_not_be(spark):
-    rows = spark.range(20_000, numPartitions=8).selectExpr("IF(id % 5 > 0, 0, id) AS key", "md5(string(id))")
+    rows = spark.range(20_000, numPartitions=8).selectExpr(
+        "IF(id % 5 > 0, 0, id) AS key", "md5(string(id))"
+    )
     totals = rows.groupBy("key").count()
     assert "skew=true" not in final_plan(rows.join(totals, "key", "left"))
     assert "skew=true" in final_plan(balance.skew_join(rows, totals, "key", "left"))
 
 
-@pytest.mark.parametrize(("limit", "join"), [(10**6, "BroadcastHashJoin"), (10**3, "SortMergeJoin")])
+@pytest.mark.parametrize(
+    ("limit", "join"), [(10**6, "BroadcastHashJoin"), (10**3, "SortMergeJoin")]
+)
 def test_a_list_is_broadcast_only_if_it_is_measured_as_small(spark, monkeypatch, limit, join):
     monkeypatch.setattr(balance, "MAX_BROADCAST_BYTES", limit)
     joined = balance.join_in_place(spark.range(1000), spark.range(100), "id")
@@ -48,7 +52,9 @@ def test_a_list_is_broadcast_only_if_it_is_measured_as_small(spark, monkeypatch,
     assert joined.count() == 100
 
 
-@pytest.mark.parametrize("job", [release_folder_lookup, license_suggestions, missing_boundary_files])
+@pytest.mark.parametrize(
+    "job", [release_folder_lookup, license_suggestions, missing_boundary_files]
+)
 def test_searches_are_equi_joins(spark, awkward_dir, job):
     assert not re.search("Cartesian|NestedLoop", final_plan(job(spark, awkward_dir)))
 

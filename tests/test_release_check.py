@@ -31,10 +31,13 @@ def expected_summary(data_dir: str) -> list[tuple]:
     summary = []
     for name, intake in intakes(data_dir).items():
         rows = checked_rows(data_dir).get(name)
-        state = "download_failed" if not intake["n_fetched"] else "no_sheet" if rows is None else "checked"
+        state = "no_sheet" if rows is None else "checked"
+        state = state if intake["n_fetched"] else "download_failed"
         rows = rows if state == "checked" else []
         counts = [n_filled(rows, column) for column in ("failed_rules", "error", "warning")]
-        summary.append((name, state, len(rows), *counts, state == "checked" and not any(counts[:2])))
+        summary.append(
+            (name, state, len(rows), *counts, state == "checked" and not any(counts[:2]))
+        )
     return sorted(summary)
 
 
@@ -83,7 +86,9 @@ def test_resume(spark, sample_dir):
     assert tuples(release_check_resume(spark, sample_dir)) == expected_summary(sample_dir)
 
 
-def test_a_crash_shows_nothing_and_a_restart_repeats_nothing(spark, awkward_dir, out_dir, monkeypatch):
+def test_a_crash_shows_nothing_and_a_restart_repeats_nothing(
+    spark, awkward_dir, out_dir, monkeypatch
+):
     tables, results = Tables(spark, awkward_dir), CheckedReleases(spark, out_dir)
     release_check(spark, awkward_dir, out_dir, "r2")
     finished = tuples(results.ledger.read())
@@ -99,7 +104,8 @@ def test_a_crash_shows_nothing_and_a_restart_repeats_nothing(spark, awkward_dir,
     check_backlog(tables, results)
     complete = tuples(results.ledger.read())
     assert set(finished) < set(complete)
-    assert tuples(release_check_resume(spark, awkward_dir, out_dir)) == expected_summary(awkward_dir)
+    third_start = release_check_resume(spark, awkward_dir, out_dir)
+    assert tuples(third_start) == expected_summary(awkward_dir)
     assert tuples(results.ledger.read()) == complete
     expected = expected_rows(awkward_dir)
     assert_same(results.read("rows").select(*expected[0]), expected)
@@ -118,14 +124,19 @@ def expected_answer(data_dir: str, request: dict, intake: dict | None) -> tuple:
     n_failed = n_filled(rows, "failed_rules") if meta else None
     if not boundary:
         return "not_published", len(rows), n_failed, None, None
-    log_name = f"{name}_CB_{meta}_CB_True_SD_{skip}_TI_{request['requested_at']:%Y-%m-%d_%H:%M:%S}.csv"
+    moment = request["requested_at"].strftime("%Y-%m-%d_%H:%M:%S")
+    log_name = f"{name}_CB_{meta}_CB_True_SD_{skip}_TI_{moment}.csv"
     return "published", len(rows), n_failed, n_filled(rows, "error"), log_name
 
 
 def test_requests(spark, data_dir, out_dir):
     known = intakes(data_dir)
     expected = sorted(
-        (row["request_id"], row["release_id"], *expected_answer(data_dir, row, known.get(row["release_id"])))
+        (
+            row["request_id"],
+            row["release_id"],
+            *expected_answer(data_dir, row, known.get(row["release_id"])),
+        )
         for row in stated(data_dir, "check_requests")
     )
     assert tuples(release_check_requests(spark, data_dir, out_dir)) == expected

@@ -16,7 +16,8 @@ def repair(spark, awkward_dir, tmp_path_factory):
     out_dir = str(tmp_path_factory.mktemp("repair"))
     report = rows_of(zero_buffer_repair(spark, awkward_dir, out_dir))
     repaired = StoredTable(spark, f"{out_dir}/repaired_features").read().collect()
-    return {row["feature_id"]: row for row in report}, {row.feature_id: row.coords for row in repaired}
+    coords = {row.feature_id: row.coords for row in repaired}
+    return {row["feature_id"]: row for row in report}, coords
 
 
 @pytest.mark.parametrize(
@@ -46,19 +47,25 @@ def test_known_buffers(repair, name, outcome, n_polygons, n_rings, area):
     assert row["new_area2"] == (area and 2 * area * 10**12)
 
 
-def test_exactly_the_invalid_features_are_reported_and_all_repairable_ones_mended(repair, awkward_dir):
+def test_invalid_features_are_reported_and_repairable_ones_mended(repair, awkward_dir):
     report, repaired = repair
-    verdicts = {row["feature_id"]: row["verdict"] for row in stated(awkward_dir, "feature_validity")}
+    verdicts = {
+        row["feature_id"]: row["verdict"] for row in stated(awkward_dir, "feature_validity")
+    }
     assert set(report) == {number for number, verdict in verdicts.items() if verdict != "valid"}
-    assert set(repaired) >= {number for number, verdict in verdicts.items() if verdict == "repairable"}
+    assert set(repaired) >= {
+        number for number, verdict in verdicts.items() if verdict == "repairable"
+    }
 
-    rows = [(number, "", str(number), None, None, "MultiPolygon", c) for number, c in repaired.items()]
+    rows = [
+        (number, "", str(number), None, None, "MultiPolygon", c) for number, c in repaired.items()
+    ]
     after = stated(awkward_dir, "feature_validity", boundary_features=rows)
     assert {row["verdict"] for row in after} == {"valid"}
 
 
 def winding(coords: list, x: float, y: float) -> int:
-    """How often a shape winds around a point, with shells turned anticlockwise and holes clockwise."""
+    """How often a shape winds around a point, with shells anticlockwise and holes clockwise."""
     total = 0
     for polygon in coords:
         for ring_no, ring in enumerate(polygon if len(set(polygon[0])) > 2 else []):
@@ -77,7 +84,9 @@ def test_a_buffer_covers_the_points_with_positive_winding(repair):
     compared = originals.keys() & repair[1].keys()
     assert len(compared) > 300
     for number in compared:
-        xs, ys = zip(*(point for polygon in originals[number] for ring in polygon for point in ring))
+        xs, ys = zip(
+            *(point for polygon in originals[number] for ring in polygon for point in ring)
+        )
         for _ in range(40):
             point = rng.uniform(min(xs), max(xs)), rng.uniform(min(ys), max(ys))
             assert winding(repair[1][number], *point) == (winding(originals[number], *point) > 0)

@@ -22,7 +22,21 @@ TITLES = [
     "Link to Source Data",
 ]
 HEADER = ",".join(["row_id", "release_id", "sheet_path", *TITLES])
-HARD_TEXTS = ["a\r\nb", "\r", " x ", "\t", '"', '""', '",', "\\", '\\"', "#c", "\x01", "é😀", "_x0041_"]
+HARD_TEXTS = [
+    "a\r\nb",
+    "\r",
+    " x ",
+    "\t",
+    '"',
+    '""',
+    '",',
+    "\\",
+    '\\"',
+    "#c",
+    "\x01",
+    "é😀",
+    "_x0041_",
+]
 
 
 def test_any_text_survives_a_round_trip_through_csv(spark, make_tables, out_dir):
@@ -38,9 +52,11 @@ def test_csv_files_may_differ_in_layout_and_bad_lines_are_set_aside(spark, tmp_p
     exports.mkdir()
     # The second to fourth lines are broken on purpose.
     (exports / "a.csv").write_text(
-        f"﻿{HEADER}\r\n1,r,a,ADM1,x.zip,N/A,,,,,\r\nnine,r,a,,,,,,,,\r\n3,r,a\r\n,r,a,,,,,,,,\r\n"
+        f"\ufeff{HEADER}\r\n1,r,a,ADM1,x.zip,N/A,,,,,\r\nnine,r,a,,,,,,,,\r\n3,r,a\r\n,r,a,,,,,,,,\r\n"
+    )
+    (exports / "b.csv").write_text(
+        f'Notes,"Editor, if any",{HEADER}\nhello,Kim,2,r,b,,y.zip,none,,,,,\n'
     )
-    (exports / "b.csv").write_text(f'Notes,"Editor, if any",{HEADER}\nhello,Kim,2,r,b,,y.zip,none,,,,,\n')
     loaded = ingest_sheets(spark, str(exports), out_dir)
     assert tuples(loaded, "row_id", "file_name", "source_1", "notes", "n_blank") == [
         (1, "x.zip", None, None, 8),
@@ -73,12 +89,17 @@ def test_workbooks(spark, out_dir):
         "no zip": b"",
     }
     workbooks = spark.createDataFrame(
-        [("r", *item) for item in contents.items()], "release_id STRING, sheet_path STRING, content BINARY"
+        [("r", *item) for item in contents.items()],
+        "release_id STRING, sheet_path STRING, content BINARY",
     )
     loaded = ingest_workbooks(workbooks, out_dir)
     rows = tuples(loaded, "row_id", "file_name", "boundary_level", "source_1", "boundary_year")
-    assert [row[1:] for row in rows] == [(None,) * 4, *((text, "1", None, "2019") for text in HARD_TEXTS)]
-    assert tuples(StoredTable(spark, f"{out_dir}/rejected_workbooks").read(), "sheet_path", "reason") == [
+    assert [row[1:] for row in rows] == [
+        (None,) * 4,
+        *((text, "1", None, "2019") for text in HARD_TEXTS),
+    ]
+    rejected = StoredTable(spark, f"{out_dir}/rejected_workbooks").read()
+    assert tuples(rejected, "sheet_path", "reason") == [
         ("no zip", "unreadable"),
         ("other zip", "unreadable"),
         ("short", "lacks file_name, boundary_level"),

@@ -77,7 +77,9 @@ def test_a_cluster_has_to_name_its_shared_folder():
 
 
 def test_a_long_log_is_written_in_parts_that_each_have_the_header(spark, out_dir):
-    logs = spark.createDataFrame([("long", ["n"]), ("empty", ["a", "b"])], "log STRING, titles ARRAY<STRING>")
+    logs = spark.createDataFrame(
+        [("long", ["n"]), ("empty", ["a", "b"])], "log STRING, titles ARRAY<STRING>"
+    )
     lines = spark.range(300).selectExpr(
         "'long' AS log",
         "id AS position",
@@ -87,7 +89,8 @@ def test_a_long_log_is_written_in_parts_that_each_have_the_header(spark, out_dir
     write_logs(logs, lines, out_dir, cells_per_part=250)
     assert csv_parts(f"{out_dir}/log=empty") == [[["a", "b", "break_column"]]]
     parts = csv_parts(f"{out_dir}/log=long")
-    assert [part[0] for part in parts] == [["n", "break_column", hashlib.md5(b"odd").hexdigest()]] * 4
+    header = ["n", "break_column", hashlib.md5(b"odd").hexdigest()]
+    assert [part[0] for part in parts] == [header] * 4
     assert all(part[1:] == sorted(part[1:], key=lambda line: int(line[0])) for part in parts)
     assert sorted(line for part in parts for line in part[1:]) == sorted(
         [str(n), "|", "odd" if n == 7 else ""] for n in range(300)
@@ -96,7 +99,9 @@ def test_a_long_log_is_written_in_parts_that_each_have_the_header(spark, out_dir
 
 def test_publishing_again_replaces_a_log(spark, awkward_dir, out_dir):
     check_log_publish(spark, awkward_dir, out_dir)
-    assert_same(check_log_publish(spark, awkward_dir, out_dir), stated(awkward_dir, "check_log_publish"))
+    assert_same(
+        check_log_publish(spark, awkward_dir, out_dir), stated(awkward_dir, "check_log_publish")
+    )
     catalog = PublishedLogs(spark, out_dir).catalog.read()
     paths = {row[:2]: row[2] for row in tuples(catalog, "release_id", "logged_at", "path")}
     ((header, line),) = csv_parts(paths["r1", at(1.0001)])

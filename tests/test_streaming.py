@@ -42,7 +42,7 @@ def deliver_roughly(deliver, monkeypatch):
                 raise OSError("the cluster went away")
 
         deliver(track, table, rows[::2])
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="went away"):
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="away"):
             patch.setattr(StoredTable, "load", load_then_crash)
             deliver(track, table, rows[1::2])
         deliver(track, table)
@@ -52,7 +52,9 @@ def deliver_roughly(deliver, monkeypatch):
 
 def test_link_status(spark, awkward_dir, out_dir, deliver_roughly):
     deliver_roughly(links.track_link_status, "link_probes", "link_status")
-    assert_same(links.status_table(spark, out_dir).read(), stated(awkward_dir, "stream_link_status"))
+    assert_same(
+        links.status_table(spark, out_dir).read(), stated(awkward_dir, "stream_link_status")
+    )
 
 
 def test_download_progress(spark, awkward_dir, out_dir, deliver_roughly, monkeypatch):
@@ -83,8 +85,12 @@ def test_late_attempts_take_their_place_in_the_retry_queue(spark, out_dir, deliv
 
 def test_each_archive_is_logged_and_counted_once(spark, awkward_dir, out_dir, deliver_roughly):
     deliver_roughly(tallies.track_archives, "release_files", "archive_tally")
-    states = sorted((f["file_path"], unzip(f["content"])[0]) for f in stated(awkward_dir, "zip_files"))
-    log, quarantine = (StoredTable(spark, f"{out_dir}/archive_{n}").read() for n in ("log", "quarantine"))
+    states = sorted(
+        (f["file_path"], unzip(f["content"])[0]) for f in stated(awkward_dir, "zip_files")
+    )
+    log, quarantine = (
+        StoredTable(spark, f"{out_dir}/archive_{n}").read() for n in ("log", "quarantine")
+    )
     assert tuples(log, "file_path", "state") == states
     assert tuples(quarantine, "file_path", "state") == [row for row in states if row[1] != "ok"]
     tally = tallies.archive_tally(spark, out_dir).read()
@@ -96,6 +102,9 @@ def test_each_sheet_row_is_found_and_counted_once(spark, awkward_dir, out_dir, d
         return tallies.track_sheet_flags(rows, rule_lookups(Tables(spark, awkward_dir)), folder)
 
     deliver_roughly(track, "sheet_rows", "sheet_findings")
-    assert_same(tallies.sheet_flags(spark, out_dir).read(), stated(awkward_dir, "stream_sheet_flags"))
+    assert_same(
+        tallies.sheet_flags(spark, out_dir).read(), stated(awkward_dir, "stream_sheet_flags")
+    )
     failing = {(row["row_id"],) for row in stated(awkward_dir, "metadata_findings")}
-    assert tuples(StoredTable(spark, f"{out_dir}/sheet_findings").read(), "row_id") == sorted(failing)
+    findings = StoredTable(spark, f"{out_dir}/sheet_findings").read()
+    assert tuples(findings, "row_id") == sorted(failing)
