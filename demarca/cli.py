@@ -35,9 +35,9 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> bool:
     tables = Tables(spark, args.data, args.releases or None)
     results = CheckedReleases(spark, args.out)
     if args.resume:
-        check_backlog(tables, results, args.waves)
+        check_backlog(tables, results, args.waves, skip_download=args.skip_download)
     else:
-        results.check(tables, tables["releases"])
+        results.check(tables, tables["releases"], args.skip_download)
     ledger = tables.restrict(results.ledger.read())
     if args.releases:
         tables.restrict(results.read("reports")).show(SHOWN_ROWS)
@@ -86,6 +86,7 @@ def _parser() -> argparse.ArgumentParser:
     check = command("check", _check, "Run the whole check for some or all releases.")
     check.add_argument("releases", nargs="*", metavar="release")
     check.add_argument("--out", required=True, help="folder for results and logs")
+    check.add_argument("--skip-download", action="store_true", help="take the mirror as it is")
     check.add_argument("--resume", action="store_true", help="leave out finished releases")
     check.add_argument(
         "--waves", type=int, default=1, help="with --resume, commit in this many parts"
@@ -96,7 +97,7 @@ def _parser() -> argparse.ArgumentParser:
     request.add_argument("--out", required=True, help="folder for results and logs")
     request.add_argument("--no-meta", dest="check_meta", action="store_false")
     request.add_argument("--no-boundary", dest="check_boundary", action="store_false")
-    request.add_argument("--skip-download", action="store_true")
+    request.add_argument("--skip-download", action="store_true", help="take the mirror as it is")
 
     load = command("import", _import, "Make the input tables from release folders.")
     load.add_argument("--mirror", required=True, help="folder that holds one folder per release")

@@ -10,6 +10,8 @@ The functions take and return SQL text, so that they can be nested inside array
 
 LIMIT = 1e9
 SCALE = 1e6
+# Coordinates below this take at most 32 bits in fixed point.
+_PACKING_LIMIT = 2000
 
 POLYGON_TYPES = ("Polygon", "MultiPolygon")
 LINE_TYPES = ("LineString", "MultiLineString")
@@ -45,7 +47,18 @@ def without_repeats(points: str) -> str:
 
 
 def count_distinct(points: str) -> str:
-    """The distinct places among good points. Texts are hashed, whereas structs would be paired."""
+    """The distinct places among good points.
+
+    ``array_distinct`` hashes numbers and texts but would compare all pairs of structs. So a place
+    is packed into one number where it fits, as degrees do, and is spelled out otherwise.
+    """
+    extremes = ", ".join(f"array_max({points}.{a}), -array_min({points}.{a})" for a in "xy")
+    packed = f"transform({points}, p -> shiftleft({fixed('p.x')}, 32) + {fixed('p.y')})"
+    fits = f"greatest({extremes}) < {_PACKING_LIMIT}"
+    return f"IF({fits}, size(array_distinct({packed})), {_count_spelled_out(points)})"
+
+
+def _count_spelled_out(points: str) -> str:
     place = f"concat({fixed('p.x')}, ' ', {fixed('p.y')})"
     return f"size(array_distinct(transform({points}, p -> {place})))"
 
@@ -54,7 +67,8 @@ def has_three_places(points: str) -> str:
     """Whether good points hold three distinct ones. The first three nearly always settle it."""
     first, second, third = (f"get({points}, {i})" for i in range(3))
     pairs = [same_place(first, second), same_place(first, third), same_place(second, third)]
-    return f"(size({points}) > 2 AND (NOT ({' OR '.join(pairs)}) OR {count_distinct(points)} > 2))"
+    enough = f"NOT ({' OR '.join(pairs)}) OR {_count_spelled_out(points)} > 2"
+    return f"(size({points}) > 2 AND ({enough}))"
 
 
 def is_closed(points: str) -> str:
@@ -72,6 +86,15 @@ def all_rings(coords: str = "coords") -> str:
     return f"coalesce(flatten(array_compact({coords})), array())"
 
 
+def per_ring(value: str, where: str) -> str:
+    """An array with the ``value`` of each ring of ``coords`` that meets ``where``.
+
+    Both may refer to ``ring``, ``ring_no``, ``polygon`` and ``poly_no``.
+    """
+    rings = f"transform(polygon, (ring, ring_no) -> IF({where}, {value}, NULL))"
+    return f"array_compact({all_rings(f'transform(coords, (polygon, poly_no) -> {rings})')})"
+
+
 def all_points(coords: str = "coords") -> str:
     """The points of all rings of a shape in one array; a null ring has none."""
     return f"flatten(array_compact({all_rings(coords)}))"

@@ -11,6 +11,7 @@ from demarca.workspace import scratch_table
 
 MAX_BROADCAST_BYTES = 128 * 2**20
 _BYTES_PER_HASHED_ROW = 64
+ROWS_PER_BLOCK = 500
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -33,6 +34,41 @@ def skew_join(
     return joined.drop("_route")
 
 
+def fan_out_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], rows_per_block: int = ROWS_PER_BLOCK
+) -> DataFrame:
+    """An inner equi-join in which one key may have many rows on both sides.
+
+    Adaptive execution goes by the size of a join's input, so it would leave a key with small sides
+    and a huge product to one task. Here each side of such a key is dealt into blocks, and each pair
+    of blocks is joined on its own. Both sides are read twice, first to count their keys.
+    """
+    sides = left.selectExpr(*on, "true AS is_left").union(right.selectExpr(*on, "false"))
+    hot_keys = scratch_table(
+        sides.groupBy(*on)
+        .agg(
+            F.expr(f"count_if(is_left) DIV {rows_per_block} + 1 AS _left_blocks"),
+            F.expr(f"count_if(NOT is_left) DIV {rows_per_block} + 1 AS _right_blocks"),
+        )
+        .where("_left_blocks > 1 OR _right_blocks > 1")
+    )
+    if hot_keys.isEmpty():
+        return left.join(right, list(on))
+    pair_of_blocks = [*on, "_left", "_right"]
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        block = F.pmod(F.xxhash64(*rows.columns), F.expr(f"coalesce({own}_blocks, 1)"))
+        partners = F.expr(f"explode(sequence(0, coalesce({other}_blocks, 1) - 1))")
+        return (
+            skew_join(rows, hot_keys, on, "left")
+            .select(*rows.columns, block.alias(own), partners.alias(other))
+            .repartition(shuffle_partitions(rows.sparkSession), *pair_of_blocks)
+        )
+
+    joined = dealt(left, "_left", "_right").join(dealt(right, "_right", "_left"), pair_of_blocks)
+    return joined.drop("_left", "_right")
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure rows of plain columns against ``MAX_BROADCAST_BYTES``."""
     row_bytes = F.octet_length(F.concat_ws("", *rows.columns)) + _BYTES_PER_HASHED_ROW

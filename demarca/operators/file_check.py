@@ -13,6 +13,25 @@ from demarca.workspace import scratch_table
 _SHAPE = ["file_path", "crs", "geom_type", "coords"]
 
 
+def check_listed_archives(
+    paths: DataFrame, archives: DataFrame, shapefile_features: DataFrame
+) -> DataFrame:
+    """``check_archives`` for the archives whose ``file_path`` is in ``paths``; no other is opened.
+
+    A list that is measured as small is broadcast to both scans. With a longer one all shapefile
+    features are judged, since that costs less than shuffling them to leave some out.
+    """
+    archives = spread(archives, "file_path")
+    shapefile_features = spread(shapefile_features, "feature_id")
+    if not fits_broadcast(paths):
+        listed = archives.join(paths.hint("merge"), "file_path", "semi")
+        return check_archives(listed, shapefile_features)
+    return check_archives(
+        archives.join(F.broadcast(paths), "file_path", "semi"),
+        shapefile_features.join(F.broadcast(paths), "file_path", "semi"),
+    )
+
+
 def check_archives(archives: DataFrame, shapefile_features: DataFrame) -> DataFrame:
     """Replace each archive's ``content`` by an ``error`` and a ``warning``, empty if all is well.
 
@@ -27,18 +46,10 @@ def check_archives(archives: DataFrame, shapefile_features: DataFrame) -> DataFr
     carried = [name for name in archives.columns if name != "content"]
     numbered = read_geojson(archives).withColumn("number", F.monotonically_increasing_id())
     unpacked = scratch_table(numbered)
-    files = scratch_table(
-        unpacked.groupBy(*carried, "state").agg(
-            F.expr("count(member_no) > 0 AS has_geojson"),
-            F.expr("count(problem) > 0 AS has_bad_member"),
-        )
+    files = unpacked.groupBy(*carried, "state").agg(
+        F.expr("count(member_no) > 0 AS has_geojson"),
+        F.expr("count(problem) > 0 AS has_bad_member"),
     )
-    needed = files.where("state = 'ok' AND NOT has_geojson").select("file_path")
-    shapefile_features = spread(shapefile_features, "feature_id")
-    # Judging some features in vain costs less than shuffling all of them to leave those out.
-    if fits_broadcast(needed):
-        shapefile_features = shapefile_features.join(F.broadcast(needed), "file_path", "semi")
-
     # Odd and even ids keep the two sources apart.
     features = (
         unpacked.where("feature_no IS NOT NULL")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from demarca.functions import points as P
-from demarca.operators.geometry.rings import RING, is_polygonal, polygon_rows, with_computed
+from demarca.operators.geometry.rings import RING_FIELDS, is_polygonal, with_computed
 
 
 def _flaw(ring: str) -> str:
@@ -14,34 +14,31 @@ def _flaw(ring: str) -> str:
     )
 
 
-def dropped_rings(features: DataFrame) -> DataFrame:
-    """The rings that ``clean`` removes: ``bad_point``, ``collapsed`` or ``shell_dropped``."""
-    return (
-        with_computed(polygon_rows(features), shell_flaw=_flaw("get(polygon, 0)"))
-        .selectExpr("*", "posexplode(polygon) AS (ring_no, ring)")
-        .selectExpr(
-            *RING, f"coalesce({_flaw('ring')}, nvl2(shell_flaw, 'shell_dropped', NULL)) AS reason"
-        )
-        .where("reason IS NOT NULL")
-    )
+def dropped_rings(cleaned: DataFrame) -> DataFrame:
+    """The rings that ``clean`` removed: ``bad_point``, ``collapsed`` or ``shell_dropped``."""
+    return cleaned.selectExpr("feature_id", "inline(dropped)")
 
 
 def clean(features: DataFrame) -> DataFrame:
     """The polygon features with mended ``coords``.
 
     Points move to whole millionths, repeats go, open rings are closed, shells wind anticlockwise
-    and holes clockwise. Rings beyond mending are removed, and with a shell its holes.
-    ``origins[i][j]`` gives the ``poly_no`` and ``ring_no`` that ``coords[i][j]`` had before.
+    and holes clockwise. Rings beyond mending are removed, and with a shell its holes; they are
+    listed in ``dropped``. ``origins[i][j]`` gives the ``poly_no`` and ``ring_no`` that
+    ``coords[i][j]`` had before.
     """
-    numbered = (
-        "transform(coords, (polygon, poly_no) -> filter(transform(polygon, (ring, ring_no) ->"
-        " named_struct('poly_no', poly_no, 'ring_no', ring_no, 'points', ring)),"
-        f" ring -> {_flaw('ring.points')} IS NULL))"
+    flaws = f"transform(coords, polygon -> transform(polygon, ring -> {_flaw('ring')}))"
+    reason = "coalesce(flaws[poly_no][ring_no], nvl2(flaws[poly_no][0], 'shell_dropped', NULL))"
+    kept = f"IF({reason} IS NULL, struct({RING_FIELDS}, ring AS points), NULL)"
+    polygons = (
+        "transform(coords, (polygon, poly_no) ->"
+        f" array_compact(transform(polygon, (ring, ring_no) -> {kept})))"
     )
     features = with_computed(
-        features.where(is_polygonal()),
-        coords=f"filter({numbered}, polygon -> get(polygon, 0).ring_no = 0)",
-    )
+        with_computed(features.where(is_polygonal()), flaws=flaws),
+        coords=f"filter({polygons}, polygon -> size(polygon) > 0)",
+        dropped=P.per_ring(f"struct({RING_FIELDS}, {reason} AS reason)", f"{reason} IS NOT NULL"),
+    ).drop("flaws")
 
     def each_ring(change: str) -> str:
         return f"transform(coords, polygon -> transform(polygon, (ring, ring_no) -> {change}))"

@@ -28,7 +28,6 @@ from demarca.operators.geometry.sweep import (
     portions,
     ranks,
 )
-from demarca.operators.geometry.tiles import TILE_POINTS, feature_tiles
 
 KINDS = ("touch", "cross", "overlap")
 _TOUCH, _CROSS, _OVERLAP = range(len(KINDS))
@@ -52,14 +51,6 @@ def find_contacts(tiles: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
     return tiles.mapInArrow(search, CONTACT_SCHEMA)
 
 
-def feature_contacts(
-    features: DataFrame, kinds: Sequence[str] = KINDS, capacity: int = TILE_POINTS
-) -> DataFrame:
-    """The contacts among the sound rings of each feature, with one ``feature_id`` column."""
-    found = find_contacts(feature_tiles(features, capacity=capacity), kinds)
-    return found.withColumnRenamed("feature_id_a", "feature_id").drop("feature_id_b")
-
-
 def touch_points(contacts: DataFrame) -> DataFrame:
     """One row per contact and vertex ``x``, ``y`` of one side that lies on the other."""
     starts = ", ".join(f"struct(x1_{s} AS x, y1_{s} AS y, starts_on_other_{s} AS on)" for s in "ab")

@@ -1,6 +1,7 @@
 """Locating the vertices of rings inside or outside other rings, by casting rays to the east."""
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -20,44 +21,48 @@ from demarca.operators.geometry.sweep import (
 _COUNTS = ["n_inside", "n_on", "winding"]
 
 
-def locate(
-    tiles: DataFrame,
-    probe: Sequence[str],
-    target: Sequence[str],
-    nudged: bool = False,
-    target_flag: str | None = None,
-) -> DataFrame:
-    """Count the distinct vertices of each probe that lie inside and on each target.
+@dataclass(frozen=True)
+class Rays:
+    """Which vertices to locate against which segments.
+
+    ``probe`` and ``target`` list the fields of a run that name one probe and one target: a ring, a
+    polygon or a feature. A probe never meets its own segments. If ``target_flag`` names a field,
+    the runs where it is true are only targets and the others only probes.
+
+    With ``nudged``, the vertices give way to the points infinitely close to them on each adjoining
+    segment, which shows on which side a ring continues after a touch.
+    """
 
-    ``tiles`` must be made ``for_rays``. ``probe`` and ``target`` list the fields of a run that name
-    one probe and one target: a ring, a polygon or a feature. A probe never meets its own segments.
-    If ``target_flag`` names a field, the runs where it is true are only targets and the others only
-    probes.
+    probe: Sequence[str]
+    target: Sequence[str]
+    nudged: bool = False
+    target_flag: str | None = None
+
+
+def locate(tiles: DataFrame, rays: Rays) -> DataFrame:
+    """Count the distinct vertices of each probe that lie inside and on each target.
 
-    A vertex is *on* a target if it lies on one of its segments, else *inside* if a ray from it
-    crosses them an odd number of times. With ``nudged``, the vertices give way to the points
-    infinitely close to them on each adjoining segment, which shows on which side a ring continues
-    after a touch.
+    ``tiles`` must be made ``for_rays``. A vertex is *on* a target if it lies on one of its
+    segments, else *inside* if a ray from it crosses them an odd number of times.
 
     The result has the probe's fields with the suffix ``_a``, the target's with ``_b``,
     ``n_inside``, ``n_on`` and ``winding``, the sum of the target's winding numbers about the points
     that are not on it. Pairs with nothing to count are left out.
     """
-    schema = location_schema(tiles, probe, target)
+    schema = location_schema(tiles, rays)
     keys = schema.names[: -len(_COUNTS)]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for segments in portions(batches):
-            yield locations_among(segments, probe, target, nudged, target_flag)
+            yield locations_among(segments, rays)
 
-    found = tiles.mapInArrow(search, schema).where("n_inside > 0 OR n_on > 0 OR winding != 0")
-    return found.groupBy(*keys).sum(*_COUNTS).toDF(*schema.names)
+    return tiles.mapInArrow(search, schema).groupBy(*keys).sum(*_COUNTS).toDF(*schema.names)
 
 
-def location_schema(tiles: DataFrame, probe: Sequence[str], target: Sequence[str]) -> StructType:
+def location_schema(tiles: DataFrame, rays: Rays) -> StructType:
     run = tiles.schema["runs"].dataType.elementType
     schema = StructType()
-    for fields, suffix in ((probe, "_a"), (target, "_b")):
+    for fields, suffix in ((rays.probe, "_a"), (rays.target, "_b")):
         for field in fields:
             schema.add(field + suffix, run[field].dataType)
     for count in _COUNTS:
@@ -65,20 +70,15 @@ def location_schema(tiles: DataFrame, probe: Sequence[str], target: Sequence[str
     return schema
 
 
-def locations_among(
-    segments: Segments,
-    probe: Sequence[str],
-    target: Sequence[str],
-    nudged: bool = False,
-    target_flag: str | None = None,
-) -> pa.RecordBatch:
+def locations_among(segments: Segments, rays: Rays) -> pa.RecordBatch:
     """The counts of ``locate`` within each tile of one portion."""
-    probe_of, target_of = (segments.leaders(fields)[segments.run] for fields in (probe, target))
+    probe_of = segments.leaders(rays.probe)[segments.run]
+    target_of = segments.leaders(rays.target)[segments.run]
     sources = walls = np.arange(len(segments.start))
-    if target_flag:
-        is_target = segments.of_runs(target_flag)[segments.run]
+    if rays.target_flag:
+        is_target = segments.of_runs(rays.target_flag)[segments.run]
         sources, walls = sources[~is_target], walls[is_target]
-    owner, origin, towards = _rays(segments, sources, probe_of[sources], nudged)
+    owner, origin, towards = _origins(segments, sources, probe_of[sources], rays.nudged)
 
     # Hits are summed per ray and target, then per probe and target; each pair makes one key.
     n_runs = len(segments.runs)
@@ -93,12 +93,13 @@ def locations_among(
     pair, *totals = _sum_by(
         owner[key // n_runs] * n_runs + key % n_runs, winding % 2, on > 0, winding
     )
-    names = {f"{field}_a": segments.runs.field(field).take(pair // n_runs) for field in probe}
-    names |= {f"{field}_b": segments.runs.field(field).take(pair % n_runs) for field in target}
-    return pa.record_batch(names | dict(zip(_COUNTS, totals)))
+    columns = {}
+    for fields, suffix, run in zip((rays.probe, rays.target), ("_a", "_b"), divmod(pair, n_runs)):
+        columns |= {field + suffix: segments.runs.field(field).take(run) for field in fields}
+    return pa.record_batch(columns | dict(zip(_COUNTS, totals))).filter(np.any(totals, axis=0))
 
 
-def _rays(
+def _origins(
     segments: Segments, sources: np.ndarray, owner: np.ndarray, nudged: bool
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The rays that start in their tile's window: their probe, their vertex and its nudge."""

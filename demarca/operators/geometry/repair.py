@@ -17,17 +17,25 @@ from pyspark.sql import functions as F
 from demarca.functions import points as P
 from demarca.operators.geometry.cleanup import clean
 from demarca.operators.geometry.contacts import find_contacts
-from demarca.operators.geometry.location import locate
-from demarca.operators.geometry.rings import POLYGON, RING, ring_rows, segments, with_computed
-from demarca.operators.geometry.tiles import TILE_POINTS, feature_tiles, tile
+from demarca.operators.geometry.examination import examine
+from demarca.operators.geometry.location import Rays, locate
+from demarca.operators.geometry.rings import (
+    ENDS,
+    POLYGON,
+    RING,
+    ring_rows,
+    segments,
+    turned_unless,
+    with_computed,
+)
+from demarca.operators.geometry.tiles import TILE_POINTS, one_tile_each, tile
 from demarca.operators.geometry.topology import with_crossing_point
 from demarca.workspace import scratch_table
 
 # Moving a crossing onto the grid bends two edges a little, which can make them cross a third.
 MAX_NODING_PASSES = 12
 
-_ENDS = ["x1", "y1", "x2", "y2"]
-_EDGE = ["feature_id", *_ENDS]
+_EDGE = ["feature_id", *ENDS]
 
 
 def zero_buffer(features: DataFrame, capacity: int = TILE_POINTS) -> DataFrame:
@@ -38,8 +46,8 @@ def zero_buffer(features: DataFrame, capacity: int = TILE_POINTS) -> DataFrame:
     """
     usable = features.where(f"coords IS NOT NULL AND {P.all_good(P.all_points())}")
     cleaned = scratch_table(clean(usable.select("feature_id", "geom_type", "coords")))
-    edges = segments(ring_rows(cleaned)).withColumn("weight", F.lit(1))
-    edges, unsettled = _node(edges, capacity)
+    pieces = segments(ring_rows(cleaned)).selectExpr(*_EDGE, "1 AS weight", "true AS unsettled")
+    edges, unsettled = _node(pieces, capacity)
     shapes = _polygons(_rings(_outline(edges, capacity)), capacity)
     return (
         cleaned.select("feature_id")
@@ -54,28 +62,35 @@ def zero_buffer(features: DataFrame, capacity: int = TILE_POINTS) -> DataFrame:
 
 
 def _merge(pieces: DataFrame) -> DataFrame:
-    """Add up the pieces with the same ends into edges, and number those within their feature."""
+    """Add up the pieces with the same ends into edges, and number those within their feature.
+
+    A feature is ``unsettled`` if one of its remaining pieces is. The window spans one feature,
+    which came as one row and leaves as one.
+    """
     forward = "y1 < y2 OR (y1 = y2 AND x1 > x2)"
     feature = Window.partitionBy("feature_id")
     return scratch_table(
-        pieces.selectExpr(
-            "feature_id",
-            *(f"IF({forward}, {a}{i}, {a}{j}) AS {a}{i}" for i, j in ("12", "21") for a in "xy"),
-            f"IF({forward}, weight, -weight) AS weight",
-        )
+        pieces.withColumn("weight", F.expr(f"IF({forward}, weight, -weight)"))
+        .withColumns(turned_unless(forward))
         .repartition("feature_id")
         .groupBy(*_EDGE)
-        .agg(F.sum("weight").alias("weight"))
+        .agg(F.sum("weight").alias("weight"), F.max("unsettled").alias("unsettled"))
         .where("weight != 0")
-        .withColumn("edge_no", F.row_number().over(feature.orderBy(*_ENDS)))
-        .withColumn("ring_west", F.min(F.least("x1", "x2")).over(feature))
+        .withColumns(
+            {
+                "edge_no": F.row_number().over(feature.orderBy(*ENDS)),
+                "ring_west": F.min(F.least("x1", "x2")).over(feature),
+                "n_points": F.sum(2 * F.abs("weight")).over(feature),
+                "unsettled": F.max("unsettled").over(feature),
+            }
+        )
     )
 
 
 def _edge_tiles(edges: DataFrame, capacity: int, for_rays: bool = False) -> DataFrame:
     """Tiles in which each edge is a run of its own, in the direction of its weight."""
     start, end = (f"struct(x{i} / {P.SCALE}D AS x, y{i} / {P.SCALE}D AS y)" for i in "12")
-    runs = edges.selectExpr(
+    run = [
         "feature_id AS scope",
         "feature_id",
         "0 AS poly_no",
@@ -84,8 +99,12 @@ def _edge_tiles(edges: DataFrame, capacity: int, for_rays: bool = False) -> Data
         "false AS closes",
         "ring_west",
         f"IF(weight > 0, array({start}, {end}), array({end}, {start})) AS points",
-    )
-    return tile(runs, "scope", for_rays, capacity)
+    ]
+    tiles = one_tile_each(edges.where(f"n_points <= {capacity}").selectExpr(*run), "scope")
+    oversized = edges.where(f"n_points > {capacity}").selectExpr(*run)
+    if oversized.isEmpty():
+        return tiles
+    return tiles.union(tile(oversized, "scope", for_rays, capacity))
 
 
 def _node(pieces: DataFrame, capacity: int) -> tuple[DataFrame, DataFrame]:
@@ -93,21 +112,19 @@ def _node(pieces: DataFrame, capacity: int) -> tuple[DataFrame, DataFrame]:
     edges = _merge(pieces)
     settled = edges.limit(0)
     for _ in range(MAX_NODING_PASSES):
-        cuts = scratch_table(_cuts(find_contacts(_edge_tiles(edges, capacity))))
-        if cuts.isEmpty():
-            return settled.union(edges), cuts.select("feature_id")
-        edges = _merge(_cut_at(edges, cuts))
-        bent = cuts.where("moved").select("feature_id")
-        settled = settled.union(edges.join(bent, "feature_id", "anti"))
-        edges = edges.join(bent, "feature_id", "semi")
-    return settled, bent
+        if edges.isEmpty():
+            break
+        cut = _merge(_cut_at(edges, _cuts(find_contacts(_edge_tiles(edges, capacity)))))
+        settled = settled.union(cut.where("NOT unsettled"))
+        edges = cut.where("unsettled")
+    return settled, edges.select("feature_id").distinct()
 
 
 def _cuts(contacts: DataFrame) -> DataFrame:
     """Where each edge has to be cut: at crossings, and where another edge ends on it."""
     places = []
     for own, other in ("ab", "ba"):
-        x1, y1, x2, y2 = (f"{name}_{own}" for name in _ENDS)
+        x1, y1, x2, y2 = (f"{name}_{own}" for name in ENDS)
         places.append(f"ring_no_{own}, floor(x + 0.5), floor(y + 0.5), true, kind = 'cross'")
         for x, y in ((f"x{end}_{other}", f"y{end}_{other}") for end in "12"):
             offset = P.cross_product(f"{x2} - {x1}", f"{y2} - {y1}", f"{x} - {x1}", f"{y} - {y1}")
@@ -125,17 +142,21 @@ def _cuts(contacts: DataFrame) -> DataFrame:
 
 
 def _cut_at(edges: DataFrame, cuts: DataFrame) -> DataFrame:
+    """The pieces between the cuts. Those of an edge that was bent leave its feature unsettled."""
     edge = ["feature_id", "edge_no"]
-    on_edge = cuts.groupBy(*edge).agg(F.collect_set(F.struct("x", "y")).alias("cuts"))
+    on_edge = cuts.groupBy(*edge).agg(
+        F.collect_set(F.struct("x", "y")).alias("cuts"), F.max("moved").alias("bent")
+    )
     along = "struct(sign(x2 - x1) * (c.x - x1) + sign(y2 - y1) * (c.y - y1) AS along, c AS place)"
     inner = f"sort_array(transform(coalesce(cuts, array()), c -> {along})).place"
     stops = f"array(struct(x1 AS x, y1 AS y)) || {inner} || array(struct(x2 AS x, y2 AS y))"
     steps = "arrays_zip(slice(stops, 1, size(stops) - 1), slice(stops, 2, size(stops)))"
     return (
         with_computed(edges.join(on_edge, edge, "left"), stops=stops)
-        .selectExpr("feature_id", "weight", f"inline({steps}) AS (a, b)")
+        .selectExpr("feature_id", "weight", "bent", f"inline({steps}) AS (a, b)")
         .where("a != b")
-        .selectExpr("feature_id", "weight", "a.x AS x1", "a.y AS y1", "b.x AS x2", "b.y AS y2")
+        .selectExpr("*", "a.x AS x1", "a.y AS y1", "b.x AS x2", "b.y AS y2")
+        .selectExpr(*_EDGE, "weight", "bent IS TRUE AS unsettled")
     )
 
 
@@ -146,7 +167,7 @@ def _outline(edges: DataFrame, capacity: int) -> DataFrame:
     """
     passes = edges.withColumn("pass", F.expr("explode(sequence(1, abs(weight)))"))
     tiles = _edge_tiles(passes, capacity, for_rays=True)
-    windings = locate(tiles, probe=RING, target=["feature_id"], nudged=True)
+    windings = locate(tiles, Rays(probe=RING, target=["feature_id"], nudged=True))
     windings = windings.selectExpr("feature_id_a AS feature_id", "ring_no_a AS edge_no", "winding")
     return (
         edges.join(windings, ["feature_id", "edge_no"], "left")
@@ -211,11 +232,11 @@ def _polygons(loose: DataFrame, capacity: int) -> DataFrame:
     """Give each clockwise ring, as a hole, to the smallest anticlockwise ring around it."""
     rings = with_computed(ring_rows(loose), area2=P.double_area("points"))
     shells = rings.where("area2 > 0").selectExpr("feature_id", "poly_no AS shell_no", "area2")
-    tiles = feature_tiles(loose, for_rays=True, capacity=capacity)
+    rays = Rays(probe=POLYGON, target=["poly_no"], nudged=True)
     around = (
-        locate(tiles, probe=POLYGON, target=["poly_no"], nudged=True)
-        .where("n_inside > 0")
-        .selectExpr("feature_id_a AS feature_id", "poly_no_a AS poly_no", "poly_no_b AS shell_no")
+        examine(loose, kinds=(), rays=rays, capacity=capacity)
+        .locations.where("n_inside > 0")
+        .selectExpr("feature_id", "poly_no_a AS poly_no", "poly_no_b AS shell_no")
         .join(shells, ["feature_id", "shell_no"])
         .groupBy(*POLYGON)
         .agg(F.min_by("shell_no", "area2").alias("shell_no"))

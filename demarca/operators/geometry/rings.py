@@ -10,6 +10,9 @@ from demarca.functions import points as P
 
 POLYGON = ["feature_id", "poly_no"]
 RING = [*POLYGON, "ring_no"]
+ENDS = ["x1", "y1", "x2", "y2"]
+# The fields that say, inside ``per_ring``, which ring a struct is about.
+RING_FIELDS = "poly_no AS poly_no, ring_no AS ring_no"
 
 
 def with_computed(rows: DataFrame, **expressions: str) -> DataFrame:
@@ -64,10 +67,10 @@ def is_sound_polygon(polygon: str) -> str:
     return f"((size({polygon}) > 0 AND forall({polygon}, ring -> {P.is_sound('ring')})) IS TRUE)"
 
 
-def only_sound_polygons(features: DataFrame) -> DataFrame:
-    """Empty each polygon that has an unsound ring; the others keep their positions."""
-    kept = f"transform(coords, polygon -> IF({is_sound_polygon('polygon')}, polygon, array()))"
-    return with_computed(features, coords=kept)
+def only_polygons(features: DataFrame, condition: str) -> DataFrame:
+    """Empty each ``polygon`` that fails an SQL condition; the others keep their positions."""
+    kept = f"transform(coords, polygon -> IF({condition}, polygon, array()))"
+    return with_computed(features.where(is_polygonal()), coords=kept)
 
 
 def with_several_rings(features: DataFrame) -> DataFrame:
@@ -88,3 +91,15 @@ def segments(rings: DataFrame) -> DataFrame:
         .where("x1 != x2 OR y1 != y2")
         .drop("points", "p1", "p2")
     )
+
+
+def borders(features: DataFrame) -> DataFrame:
+    """The ``segments`` of the features, all turned one way, so that a shared one is equal."""
+    forward = "x1 < x2 OR (x1 = x2 AND y1 < y2)"
+    return segments(sound_rings(features)).withColumns(turned_unless(forward))
+
+
+def turned_unless(forward: str) -> dict[str, Column]:
+    """The ``ENDS`` of a segment, swapped unless an SQL condition holds."""
+    swapped = zip(ENDS, ENDS[2:] + ENDS[:2])
+    return {own: F.expr(f"IF({forward}, {own}, {opposite})") for own, opposite in swapped}

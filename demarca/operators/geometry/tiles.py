@@ -25,7 +25,13 @@ from pyspark.sql import functions as F
 
 from demarca.functions import points as P
 from demarca.operators.balance import skew_join
-from demarca.operators.geometry.rings import RING, is_polygonal, sound_rings, with_computed
+from demarca.operators.geometry.rings import (
+    RING,
+    RING_FIELDS,
+    is_polygonal,
+    sound_rings,
+    with_computed,
+)
 from demarca.workspace import scratch_table
 
 TILE_POINTS = 200_000
@@ -39,37 +45,19 @@ _WHOLE_PLANE = [f"-{_FAR} AS west", f"-{_FAR} AS south", f"{_FAR} AS east", f"{_
 _AXES = (("x", "west", "east"), ("y", "south", "north"))
 
 
-def feature_tiles(
-    features: DataFrame, for_rays: bool = False, capacity: int = TILE_POINTS
-) -> DataFrame:
-    """Tiles in which the sound rings of each polygon feature meet each other.
-
-    A feature of up to ``capacity`` points is one tile and is not shuffled. A larger one is cut up
-    and spread over the cluster.
-    """
-    features = features.where(is_polygonal()).select("feature_id", "geom_type", "coords")
-    whole = whole_tiles(features, capacity).select(*WINDOW, "runs")
-    oversized = scratch_table(features.where(is_oversized(capacity)))
-    return whole if oversized.isEmpty() else whole.union(split_tiles(oversized, for_rays, capacity))
-
-
 def is_oversized(capacity: int) -> Column:
     return is_polygonal() & F.expr(f"{P.count_points()} > {capacity}")
 
 
-def whole_tiles(features: DataFrame, capacity: int) -> DataFrame:
-    """Replace ``coords`` by the columns of one tile, which is empty for an oversized feature."""
+def whole_tiles(features: DataFrame, capacity: int, *carried: Column) -> DataFrame:
+    """One tile per feature, beside the ``carried`` columns. An oversized feature's is empty."""
     run = (
-        "struct(feature_id, poly_no AS poly_no, ring_no AS ring_no, 0 AS first, true AS closes,"
+        f"struct(feature_id, {RING_FIELDS}, 0 AS first, true AS closes,"
         f" {P.fixed('array_min(ring.x)')} AS ring_west, ring AS points, 0 AS camp)"
     )
-    rings = (
-        "flatten(transform(coords, (polygon, poly_no) ->"
-        f" transform(coalesce(polygon, array()), (ring, ring_no) -> {run})))"
-    )
-    sound = F.expr(f"filter({rings}, run -> {P.is_sound('run.points')})")
-    runs = F.coalesce(F.when(is_polygonal() & ~is_oversized(capacity), sound), F.array())
-    return features.selectExpr("*", *_WHOLE_PLANE).withColumn("runs", runs).drop("coords")
+    sound = F.expr(P.per_ring(run, where=P.is_sound("ring")))
+    runs = F.when(is_polygonal() & ~is_oversized(capacity), sound).otherwise(F.array())
+    return features.select(*carried, *map(F.expr, _WHOLE_PLANE), runs.alias("runs"))
 
 
 def split_tiles(features: DataFrame, for_rays: bool, capacity: int) -> DataFrame:
@@ -95,6 +83,13 @@ def cut_into_runs(rings: DataFrame, capacity: int = TILE_POINTS) -> DataFrame:
     )
 
 
+def one_tile_each(runs: DataFrame, scope: str) -> DataFrame:
+    """One tile per ``scope``, for scopes that the caller has measured to be within capacity."""
+    run = F.struct(*runs.drop(scope).columns, F.lit(0).alias("camp"))
+    gathered = runs.groupBy(scope).agg(F.collect_list(run).alias("runs"))
+    return gathered.selectExpr(*_WHOLE_PLANE, "runs")
+
+
 def tile(
     runs: DataFrame,
     scope: str,

@@ -8,39 +8,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demarca.functions import points as P
+from demarca.operators.balance import skew_join
 from demarca.operators.components import connected_components
-from demarca.operators.geometry.contacts import feature_contacts, touch_points
-from demarca.operators.geometry.location import locate
+from demarca.operators.geometry.contacts import touch_points
+from demarca.operators.geometry.examination import examine
+from demarca.operators.geometry.location import Rays
 from demarca.operators.geometry.rings import (
     POLYGON,
     RING,
+    RING_FIELDS,
+    is_polygonal,
     is_sound_polygon,
-    only_sound_polygons,
-    polygon_rows,
-    sound_rings,
+    only_polygons,
     with_holes,
     with_several_rings,
 )
-from demarca.operators.geometry.tiles import TILE_POINTS, feature_tiles
-from demarca.workspace import scratch_table
+from demarca.operators.geometry.tiles import TILE_POINTS
 
 CONFLICTS = ("cross", "shared_edge", "nested")
 
 
 def self_intersections(features: DataFrame, capacity: int = TILE_POINTS) -> DataFrame:
     """Per ring: its segments, the pairs that meet without being neighbours, and its spikes."""
+    ring = f"struct({RING_FIELDS}, size({P.without_repeats('ring')}) - 1L AS n_segments)"
+    listed = F.expr(P.per_ring(ring, where=P.is_sound("ring")))
+    found = examine(features.where(is_polygonal()).withColumn("rings", listed), capacity=capacity)
     faults = (
-        feature_contacts(features, capacity=capacity)
-        .where("same_ring")
+        found.contacts.where("same_ring")
         .groupBy("feature_id", "poly_no_a", "ring_no_a")
         .agg(F.count_if(~F.col("neighbours")), F.count_if("neighbours"))
         .toDF(*RING, "n_pairs", "n_spikes")
     )
-    rings = sound_rings(features).selectExpr(
-        *RING, f"size({P.without_repeats('points')}) - 1L AS n_segments"
+    return (
+        found.features.select("feature_id", F.inline("rings"))
+        .join(faults, RING, "left")
+        .fillna(0, ["n_pairs", "n_spikes"])
+        .selectExpr("*", "n_pairs + n_spikes = 0 AS simple")
     )
-    counted = rings.join(faults, RING, "left").fillna(0, ["n_pairs", "n_spikes"])
-    return counted.selectExpr("*", "n_pairs + n_spikes = 0 AS simple")
 
 
 def with_crossing_point(crossings: DataFrame) -> DataFrame:
@@ -55,9 +59,12 @@ def with_crossing_point(crossings: DataFrame) -> DataFrame:
 
 
 def self_crossings(features: DataFrame, capacity: int = TILE_POINTS) -> DataFrame:
-    """Each pair of segments of one ring that cross, with the place in the file's own units."""
-    crossings = feature_contacts(features, ["cross"], capacity).where("same_ring")
-    return with_crossing_point(crossings).selectExpr(
+    """Each pair of segments of one ring that cross, with the place in the file's own units.
+
+    The rows also have the columns of their feature, except its ``coords``.
+    """
+    found = examine(features, ["cross"], capacity=capacity)
+    crossings = with_crossing_point(found.contacts.where("same_ring")).selectExpr(
         "feature_id",
         "poly_no_a AS poly_no",
         "ring_no_a AS ring_no",
@@ -65,11 +72,12 @@ def self_crossings(features: DataFrame, capacity: int = TILE_POINTS) -> DataFram
         "segment_b",
         *(f"{axis} / {P.SCALE}D AS {axis}" for axis in "xy"),
     )
+    return skew_join(crossings, found.features, "feature_id")
 
 
 def ring_contacts(features: DataFrame, capacity: int = TILE_POINTS) -> DataFrame:
     """Each pair of rings that share a point, with their crossings, overlaps and touch points."""
-    contacts = feature_contacts(with_several_rings(features), capacity=capacity)
+    contacts = examine(with_several_rings(features), capacity=capacity).contacts
     starts = ", ".join(
         f"IF(starts_on_other_{side}, struct(x1_{side} AS x, y1_{side} AS y), NULL)" for side in "ab"
     )
@@ -91,27 +99,26 @@ def ring_contacts(features: DataFrame, capacity: int = TILE_POINTS) -> DataFrame
 
 def hole_placement(features: DataFrame, capacity: int = TILE_POINTS) -> DataFrame:
     """Per hole of a sound shell: where its vertices lie, and the first hole around one."""
-    features = with_holes(features)
-    tiles = feature_tiles(features, for_rays=True, capacity=capacity)
+    features = only_polygons(
+        with_holes(features), f"size(polygon) > 1 AND {P.is_sound('get(polygon, 0)')}"
+    )
+    hole = f"struct({RING_FIELDS}, {P.count_distinct('ring')} AS n_vertices)"
+    holes = F.expr(P.per_ring(hole, where=f"ring_no > 0 AND {P.is_sound('ring')}"))
+    rays = Rays(probe=RING, target=["poly_no", "ring_no"])
+    found = examine(features.withColumn("holes", holes), kinds=(), rays=rays, capacity=capacity)
     located = (
-        locate(tiles, probe=RING, target=["poly_no", "ring_no"])
-        .where("poly_no_a = poly_no_b")
-        .groupBy(*(F.col(f"{name}_a").alias(name) for name in RING))
+        found.locations.where("poly_no_a = poly_no_b")
+        .withColumnsRenamed({"poly_no_a": "poly_no", "ring_no_a": "ring_no"})
+        .groupBy(*RING)
         .agg(
             F.expr("sum(n_inside) FILTER (WHERE ring_no_b = 0) AS n_inside"),
             F.expr("sum(n_on) FILTER (WHERE ring_no_b = 0) AS n_on"),
             F.expr("min(ring_no_b) FILTER (WHERE ring_no_b > 0 AND n_inside > 0) AS nested_in"),
         )
     )
-    holes = (
-        polygon_rows(features)
-        .where(P.is_sound("get(polygon, 0)"))
-        .selectExpr(*POLYGON, "posexplode(polygon) AS (ring_no, points)")
-        .where(f"ring_no > 0 AND {P.is_sound('points')}")
-        .selectExpr(*RING, f"{P.count_distinct('points')} AS n_vertices")
-    )
     return (
-        holes.join(located, RING, "left")
+        found.features.select("feature_id", F.inline("holes"))
+        .join(located, RING, "left")
         .fillna(0, ["n_inside", "n_on"])
         .selectExpr(
             *RING, "n_inside", "n_on", "n_vertices - n_inside - n_on AS n_outside", "nested_in"
@@ -122,16 +129,12 @@ def hole_placement(features: DataFrame, capacity: int = TILE_POINTS) -> DataFram
 
 def polygon_conflicts(features: DataFrame, capacity: int = TILE_POINTS) -> DataFrame:
     """Each pair of wholly sound polygons that conflict, with the first kind in ``CONFLICTS``."""
-    features = only_sound_polygons(features.where("size(coords) > 1"))
-    meeting = feature_contacts(features, ["cross", "overlap"], capacity).selectExpr(
-        "feature_id", "poly_no_a", "poly_no_b", "IF(kind = 'cross', 0, 1) AS conflict"
-    )
-    tiles = feature_tiles(features, for_rays=True, capacity=capacity)
-    nested = (
-        locate(tiles, probe=POLYGON, target=["poly_no"])
-        .where("n_inside > 0")
-        .selectExpr("feature_id_a AS feature_id", "poly_no_a", "poly_no_b", "2 AS conflict")
-    )
+    features = only_polygons(features.where("size(coords) > 1"), is_sound_polygon("polygon"))
+    rays = Rays(probe=POLYGON, target=["poly_no"])
+    found = examine(features, ["cross", "overlap"], rays, capacity)
+    pair = ["feature_id", "poly_no_a", "poly_no_b"]
+    meeting = found.contacts.selectExpr(*pair, "IF(kind = 'cross', 0, 1) AS conflict")
+    nested = found.locations.where("n_inside > 0").selectExpr(*pair, "2 AS conflict")
     return (
         meeting.unionByName(nested)
         .where("poly_no_a != poly_no_b")
@@ -144,40 +147,43 @@ def polygon_conflicts(features: DataFrame, capacity: int = TILE_POINTS) -> DataF
     )
 
 
-def touch_graphs(touches: DataFrame) -> DataFrame:
-    """Measure, per polygon, the graph that joins each touch point to the rings through it.
+def touch_graphs(contacts: DataFrame) -> DataFrame:
+    """Measure, per polygon whose rings touch, the graph that joins each touch point to its rings.
 
-    ``touches`` has the polygon, ``ring_no_a``, ``ring_no_b`` and a shared point ``x``, ``y``.
     ``n_merges`` is how many fewer groups than rings there are. Every ring at a point beyond the
-    first either merges two groups or closes a loop, and a loop cuts the interior in two.
+    first either merges two groups or closes a loop, and a loop cuts the interior in two. So
+    ``n_loops`` is the number of pairs of a point and a ring, less the points and the merges.
     """
-    per_point = (
-        touches.selectExpr(*POLYGON, "x", "y", "explode(array(ring_no_a, ring_no_b)) AS ring_no")
-        .groupBy(*POLYGON, "x", "y")
-        .agg(F.count_distinct("ring_no").alias("n_rings"))
-        .selectExpr(*POLYGON, "1L AS n_touch_points", "0L AS n_merges", "n_rings - 1 AS n_loops")
+    touches = touch_points(contacts.where("poly_no_a = poly_no_b AND NOT same_ring")).selectExpr(
+        "feature_id", "poly_no_a AS poly_no", "ring_no_a AS a", "ring_no_b AS b", "x", "y"
+    )
+    points_and_pairs = (
+        touches.selectExpr(*POLYGON, "x", "y", "explode(array(a, b, NULL)) AS ring_no")
+        .distinct()
+        .selectExpr(*POLYGON, "IF(ring_no IS NULL, 'point', 'pair') AS item")
+    )
+    merges = connected_components(touches, POLYGON).where("node != root")
+    return (
+        points_and_pairs.unionByName(merges.selectExpr(*POLYGON, "'merge' AS item"))
+        .groupBy(*POLYGON)
+        .agg(
+            F.expr("count_if(item = 'point') AS n_touch_points"),
+            F.expr("count_if(item = 'merge') AS n_merges"),
+            F.expr("count_if(item = 'pair') - count_if(item != 'pair') AS n_loops"),
+        )
     )
-    edges = touches.selectExpr(*POLYGON, "ring_no_a AS a", "ring_no_b AS b")
-    merges = connected_components(edges, POLYGON).where("node != root")
-    counts = per_point.columns[len(POLYGON) :]
-    both = per_point.union(merges.selectExpr(*POLYGON, "0L", "1L", "-1L"))
-    return both.groupBy(*POLYGON).sum(*counts).toDF(*POLYGON, *counts)
 
 
 def interior_splits(features: DataFrame, capacity: int = TILE_POINTS) -> DataFrame:
     """Per wholly sound polygon with holes: whether touching rings cut its interior apart."""
-    features = with_holes(features)
-    contacts = feature_contacts(features, capacity=capacity)
-    touches = touch_points(contacts.where("poly_no_a = poly_no_b AND NOT same_ring")).selectExpr(
-        "feature_id", "poly_no_a AS poly_no", "ring_no_a", "ring_no_b", "x", "y"
-    )
-    polygons = (
-        polygon_rows(features)
-        .where(f"size(polygon) > 1 AND {is_sound_polygon('polygon')}")
-        .selectExpr(*POLYGON, "size(polygon) AS n_rings")
+    features = only_polygons(
+        with_holes(features), f"size(polygon) > 1 AND {is_sound_polygon('polygon')}"
     )
+    found = examine(features.withColumn("sizes", F.transform("coords", F.size)), capacity=capacity)
     return (
-        polygons.join(touch_graphs(scratch_table(touches)), POLYGON, "left")
+        found.features.selectExpr("feature_id", "posexplode(sizes) AS (poly_no, n_rings)")
+        .where("n_rings > 0")
+        .join(touch_graphs(found.contacts), POLYGON, "left")
         .fillna(0)
         .selectExpr(
             *POLYGON,

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from demarca.functions import points as P
-from demarca.operators.balance import join_in_place, skew_join
-from demarca.operators.components import connected_components
+from demarca.operators.balance import fan_out_join, join_in_place, skew_join
 from demarca.operators.geometry.contacts import find_contacts
-from demarca.operators.geometry.location import locate
-from demarca.operators.geometry.rings import is_polygonal, segments, sound_rings, with_computed
+from demarca.operators.geometry.copies import without_copies
+from demarca.operators.geometry.location import Rays, locate
+from demarca.operators.geometry.rings import sound_rings, with_computed
 from demarca.operators.geometry.tiles import cut_into_runs, tile
 from demarca.workspace import scratch_table
 
@@ -19,12 +19,11 @@ from demarca.workspace import scratch_table
 FILE_TILE_POINTS = 50_000
 
 _LAYER_PATH = r"^([^/]*)/ADM([0-9])/([A-Z]{3})_ADM\2\.zip\z"
-_BORDER = ["file_path", "x1", "y1", "x2", "y2"]
 
 
 def border_crossings(features: DataFrame, capacity: int = FILE_TILE_POINTS) -> DataFrame:
     """Each pair of features of one file whose segments cross, and how many pairs of them do."""
-    distinct, originals = _without_copies(features)
+    distinct, originals = without_copies(features)
     runs = cut_into_runs(sound_rings(distinct).drop("geom_type"), capacity)
     crossings = (
         find_contacts(tile(runs, "file_path", capacity=capacity), ["cross"])
@@ -33,8 +32,9 @@ def border_crossings(features: DataFrame, capacity: int = FILE_TILE_POINTS) -> D
     )
     one = originals.selectExpr("original_id AS feature_id_a", "feature_id AS one", "file_path")
     other = originals.selectExpr("original_id AS feature_id_b", "feature_id AS other")
+    crossings = scratch_table(skew_join(one, crossings, "feature_id_a"))
     return (
-        skew_join(skew_join(crossings, one, "feature_id_a"), other, "feature_id_b")
+        fan_out_join(crossings, other, ["feature_id_b"])
         .where("one != other")
         .groupBy(
             F.least("one", "other").alias("feature_a"),
@@ -64,19 +64,19 @@ def parent_units(features: DataFrame, capacity: int = FILE_TILE_POINTS) -> DataF
     roles = pairs.selectExpr(
         "child AS pair", "stack(2, child, false, parent, true) AS (file_path, is_parent)"
     )
-    distinct, originals = _without_copies(features)
-    cast = join_in_place(distinct, roles, "file_path").drop("file_path")
-    runs = cut_into_runs(sound_rings(cast).drop("geom_type"), capacity)
+    distinct, originals = without_copies(features)
+    in_roles = join_in_place(distinct, roles, "file_path").drop("file_path")
+    runs = cut_into_runs(sound_rings(in_roles).drop("geom_type"), capacity)
     tiles = tile(runs, "pair", for_rays=True, capacity=capacity, target_flag="is_parent")
     best = (
-        locate(tiles, ["feature_id"], ["feature_id"], target_flag="is_parent")
+        locate(tiles, Rays(["feature_id"], ["feature_id"], target_flag="is_parent"))
         .where("n_inside + n_on > 0")
         .groupBy(F.col("feature_id_a").alias("original_id"))
         .agg(F.expr("min(struct(-n_inside - n_on AS shortfall, feature_id_b AS id)) AS parent"))
     )
     sound_points = f"flatten(filter({P.all_rings()}, ring -> {P.is_sound('ring')}))"
     units = with_computed(
-        cast.where("NOT is_parent"), n_vertices=f"bigint({P.count_distinct(sound_points)})"
+        in_roles.where("NOT is_parent"), n_vertices=f"bigint({P.count_distinct(sound_points)})"
     ).selectExpr("feature_id AS original_id", "n_vertices")
     matched = units.where("n_vertices > 0").join(best, "original_id", "left")
     return skew_join(originals, matched, "original_id").selectExpr(
@@ -85,124 +85,3 @@ def parent_units(features: DataFrame, capacity: int = FILE_TILE_POINTS) -> DataF
         "parent.id AS parent_id",
         "n_vertices + zeroifnull(parent.shortfall) AS n_outside",
     )
-
-
-def _without_copies(features: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Keep one of each set of equal shapes in a file, so that a pile of them is compared once.
-
-    Also returns each ``feature_id`` with its ``original_id``, the least id of that shape.
-    """
-    features = features.where(is_polygonal()).select(
-        "feature_id", "file_path", "geom_type", "coords"
-    )
-    hashes = (
-        f"xxhash64(transform({P.all_rings()}, ring -> xxhash64({seed}, size(ring), ring)))"
-        f" AS hash_{seed}"
-        for seed in (1, 2)
-    )
-    shape = ["file_path", "hash_1", "hash_2"]
-    shapes = scratch_table(features.selectExpr("feature_id", "file_path", *hashes))
-    repeated = (
-        shapes.groupBy(*shape)
-        .agg(F.min("feature_id").alias("original_id"), F.count("*").alias("n_copies"))
-        .where("n_copies > 1")
-    )
-    originals = skew_join(shapes, repeated, shape, "left").selectExpr(
-        "feature_id", "file_path", "coalesce(original_id, feature_id) AS original_id"
-    )
-    copies = originals.where("feature_id != original_id").select("feature_id")
-    return join_in_place(features, copies, "feature_id", "anti"), originals
-
-
-def territories(features: DataFrame) -> DataFrame:
-    """Each feature's number of neighbours, and the group that shared segments connect it to.
-
-    Nearly every shared segment has two owners, which an aggregation finds as its least and greatest
-    id. A *crowded* segment has more, as where a unit was pasted many times. Its owners are never
-    paired: they are linked to the least of them, and counted by ``_crowd_sizes``.
-    """
-    forward = "x1 < x2 OR (x1 = x2 AND y1 < y2)"
-    owned = segments(sound_rings(features)).selectExpr(
-        "feature_id",
-        "file_path",
-        *(f"IF({forward}, {a}{i}, {a}{j}) AS {a}{i}" for i, j in ("12", "21") for a in "xy"),
-    )
-    shared = scratch_table(
-        owned.groupBy(*_BORDER)
-        .agg(
-            F.min("feature_id").alias("a"), F.max("feature_id").alias("b"), F.count("*").alias("n")
-        )
-        .where("a < b")
-        .selectExpr("a", "b", f"IF(n > 2, struct({', '.join(_BORDER)}), NULL) AS crowded")
-        .distinct()
-    )
-    pairs = shared.where("crowded IS NULL").select("a", "b")
-    crowds = scratch_table(
-        join_in_place(owned, shared.where("crowded IS NOT NULL").select("crowded.*", "a"), _BORDER)
-        .groupBy("feature_id")
-        .agg(F.expr("sort_array(collect_set(struct(a, x1, y1, x2, y2))) AS borders"))
-    )
-    to_crowds = crowds.selectExpr("explode(array_distinct(borders.a)) AS a", "feature_id AS b")
-    members = connected_components(pairs.unionByName(to_crowds))
-    groups = members.groupBy("root").agg(
-        F.min("node").alias("group_id"), F.count("*").alias("group_size")
-    )
-    grouped = skew_join(members, groups, "root").withColumnRenamed("node", "feature_id")
-    neighbours = (
-        _paired_neighbours(pairs, crowds)
-        .unionByName(_crowd_sizes(crowds))
-        .groupBy("feature_id")
-        .agg(F.sum("n").alias("n_neighbours"))
-    )
-    return (
-        features.join(neighbours, "feature_id", "left")
-        .join(grouped, "feature_id", "left")
-        .selectExpr(
-            "feature_id",
-            "zeroifnull(n_neighbours) AS n_neighbours",
-            "coalesce(group_id, feature_id) AS group_id",
-            "coalesce(group_size, 1) AS group_size",
-        )
-    )
-
-
-def _paired_neighbours(pairs: DataFrame, crowds: DataFrame) -> DataFrame:
-    """One row for each side of each pair that does not also meet at a crowded segment."""
-    texts = "transform(borders, border -> string(border))"
-    for end in "ab":
-        own = crowds.selectExpr(f"feature_id AS {end}", f"{texts} AS borders_{end}")
-        pairs = skew_join(pairs, own, end, "left")
-    apart = pairs.where("arrays_overlap(borders_a, borders_b) IS NOT TRUE")
-    return apart.selectExpr("explode(array(a, b)) AS feature_id", "1L AS n")
-
-
-def _crowd_sizes(crowds: DataFrame) -> DataFrame:
-    """Per feature, the others at its crowded segments.
-
-    Features with the same crowded segments form a class, and only classes are compared.
-    """
-    classes = crowds.groupBy("borders").agg(
-        F.min("feature_id").alias("class"), F.count("*").alias("size")
-    )
-    present = classes.selectExpr("class", "size", "explode(borders) AS border")
-    met = (
-        skew_join(present.drop("size"), present.withColumnRenamed("class", "met"), "border")
-        .select("class", "met", "size")
-        .distinct()
-        .groupBy("class")
-        .agg(F.expr("sum(size) - 1 AS n"))
-    )
-    return skew_join(crowds, classes.join(met, "class"), "borders").select("feature_id", "n")
-
-
-def with_double_area(features: DataFrame) -> DataFrame:
-    """Replace ``coords`` by ``area2``: twice the area of the sound shells less the sound holes."""
-    zero = "CAST(0 AS DECIMAL(38, 0))"
-    size = f"abs({P.double_area('ring')})"
-    areas = (
-        "flatten(transform(coords, polygon -> transform(coalesce(polygon, array()), (ring, ring_no)"
-        f" -> CASE WHEN NOT {P.is_sound('ring')} THEN {zero} WHEN ring_no = 0 THEN {size}"
-        f" ELSE -{size} END)))"
-    )
-    total = F.when(is_polygonal(), F.expr(f"aggregate({areas}, {zero}, (sum, area) -> sum + area)"))
-    return features.withColumn("area2", F.coalesce(total, F.expr(zero))).drop("coords")

@@ -1,22 +1,14 @@
 """Judging features under the simple-feature rules."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from demarca.functions import points as P
-from demarca.operators.geometry.contacts import CONTACT_SCHEMA, contacts_among
-from demarca.operators.geometry.location import location_schema, locations_among
+from demarca.operators.geometry.examination import Findings, examine
+from demarca.operators.geometry.location import Rays
 from demarca.operators.geometry.rings import RING, is_sound_polygon
-from demarca.operators.geometry.sweep import portions
-from demarca.operators.geometry.tiles import TILE_POINTS, is_oversized, split_tiles, whole_tiles
+from demarca.operators.geometry.tiles import TILE_POINTS
 from demarca.operators.geometry.topology import touch_graphs
-from demarca.workspace import scratch_table
 
 VERDICTS = ("valid", "repairable", "fatal", "unreadable")
 
@@ -56,108 +48,42 @@ def with_verdict(features: DataFrame, capacity: int = TILE_POINTS) -> DataFrame:
     Rings may touch in single points, unless the touches close a loop and so cut the interior.
     ``rings_cross`` includes rings that share a stretch. A ring may run through the area that the
     other rings of a polygon enclose only if it is a hole of that polygon, and a hole has to.
-
-    The shapes are read once. Only if some exceed ``capacity`` points are they read again, to spread
-    those over the cluster.
     """
     carried = features.drop("coords").columns
     n_holes = f"IF(geom_type IN {P.POLYGON_TYPES}, size({P.all_rings()}) - size(coords), 0)"
-    oversized = is_oversized(capacity)
-    summary = F.struct(
-        *carried,
-        F.expr(_DEFECT).alias("defect"),
-        F.expr(n_holes).alias("n_holes"),
-        oversized.alias("oversized"),
-    )
-    findings = _examine(whole_tiles(features.withColumn("feature", summary), capacity))
-    summaries = findings.where("feature.feature_id IS NOT NULL").select("feature.*")
-    if not summaries.where("oversized").isEmpty():
-        tiles = split_tiles(features.where(oversized), for_rays=True, capacity=capacity)
-        unnamed = F.lit(None).cast(findings.schema["feature"].dataType)
-        findings = findings.union(_examine(tiles.withColumn("feature", unnamed)))
-
-    touches = findings.where("touch.x IS NOT NULL").select("feature_id", "touch.*")
-    loops = touch_graphs(touches).where("n_loops > 0")
-    splits = loops.selectExpr("feature_id", "'interior_split' AS sign")
-    evidence = (
-        findings.where("sign IS NOT NULL OR housed IS NOT NULL")
-        .unionByName(splits, allowMissingColumns=True)
-        .groupBy("feature_id")
-        .agg(
-            F.collect_set("sign").alias("signs"), F.size(F.collect_set("housed")).alias("n_housed")
-        )
+    found = examine(
+        features.selectExpr("*", f"{_DEFECT} AS defect", f"{n_holes} AS n_holes"),
+        rays=Rays(probe=RING, target=["poly_no"], nudged=True),
+        capacity=capacity,
     )
-    misplaced = "IF(zeroifnull(n_housed) < n_holes, 'hole_misplaced', NULL)"
-    found = F.expr(f"array(defect, {misplaced}) || coalesce(signs, array())")
-    fault = F.get(F.array_intersect(F.expr(f"array{tuple(FAULTS)}"), found), 0)
+    misplaced = "IF(zeroifnull(n_holes_in_place) < n_holes, 'hole_misplaced', NULL)"
+    all_faults = F.expr(f"array(defect, {misplaced}) || coalesce(faults, array())")
+    gravest = F.get(F.array_intersect(F.expr(f"array{tuple(FAULTS)}"), all_faults), 0)
     cases = " ".join(f"WHEN '{name}' THEN '{verdict}'" for name, verdict in FAULTS.items())
     return (
-        summaries.join(evidence, "feature_id", "left")
-        .select(*carried, fault.alias("fault"))
+        found.features.join(_between_rings(found), "feature_id", "left")
+        .select(*carried, gravest.alias("fault"))
         .selectExpr("*", f"CASE fault {cases} ELSE 'valid' END AS verdict")
     )
 
 
-def _examine(tiles: DataFrame) -> DataFrame:
-    """What the tiles show, each row being one of these:
-
-    ``feature``
-        The summary that a tile came with.
-    ``sign``
-        A fault of the feature ``feature_id``.
-    ``touch``
-        A point in which two rings of one of its polygons touch.
-    ``housed``
-        One of its holes that lies where it should.
-    """
-    corner = (f"IF(contact.starts_on_other_a, contact.{a}1_a, contact.{a}1_b) AS {a}" for a in "xy")
-    return scratch_table(
-        _search(tiles)
-        .selectExpr(
-            "feature",
-            "coalesce(contact.feature_id_a, location.feature_id_a) AS feature_id",
-            """CASE
-                 WHEN contact.same_ring THEN 'ring_meets_itself'
-                 WHEN contact.kind != 'touch' THEN 'rings_cross'
-                 WHEN location.poly_no_a != location.poly_no_b THEN 'polygons_overlap'
-               END AS sign""",
-            f"""IF(contact.kind = 'touch' AND NOT contact.same_ring
-                     AND contact.poly_no_a = contact.poly_no_b
-                     AND (contact.starts_on_other_a OR contact.starts_on_other_b),
-                   struct(contact.poly_no_a AS poly_no, contact.ring_no_a, contact.ring_no_b,
-                          {", ".join(corner)}),
-                   NULL) AS touch""",
-            """IF(location.poly_no_a = location.poly_no_b AND location.ring_no_a > 0,
-                  array(location.poly_no_a, location.ring_no_a), NULL) AS housed""",
-        )
-        .dropna("all", subset=["feature", "sign", "touch", "housed"])
+def _between_rings(found: Findings) -> DataFrame:
+    """Per feature, the ``faults`` that comparing its rings shows, and ``n_holes_in_place``."""
+    meeting = found.contacts.where("same_ring OR kind != 'touch'").selectExpr(
+        "feature_id", "IF(same_ring, 'ring_meets_itself', 'rings_cross') AS fault"
     )
-
-
-def _search(tiles: DataFrame) -> DataFrame:
-    """Pass on each tile's ``feature`` and add its contacts and ring locations, in one pass."""
-    rings_in_polygons = {"probe": RING, "target": ["poly_no"]}
-    schema = (
-        StructType()
-        .add("feature", tiles.schema["feature"].dataType.toNullable())
-        .add("contact", StructType.fromDDL(CONTACT_SCHEMA))
-        .add("location", location_schema(tiles, **rings_in_polygons))
+    loops = touch_graphs(found.contacts.where("kind = 'touch'")).where("n_loops > 0")
+    split = loops.selectExpr("feature_id", "'interior_split' AS fault")
+    inside = found.locations.where("n_inside > 0").selectExpr(
+        "feature_id",
+        "IF(poly_no_a != poly_no_b, 'polygons_overlap', NULL) AS fault",
+        "IF(poly_no_a = poly_no_b AND ring_no_a > 0, array(poly_no_a, ring_no_a), NULL) AS hole",
+    )
+    return (
+        inside.unionByName(meeting.union(split), allowMissingColumns=True)
+        .groupBy("feature_id")
+        .agg(
+            F.collect_set("fault").alias("faults"),
+            F.size(F.collect_set("hole")).alias("n_holes_in_place"),
+        )
     )
-    layout = to_arrow_schema(schema)
-
-    def only(name: str, values: pa.Array) -> pa.RecordBatch:
-        columns = [values if f.name == name else pa.nulls(len(values), f.type) for f in layout]
-        return pa.record_batch(columns, schema=layout)
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield only("feature", batch["feature"])
-            for segments in portions([batch]):
-                for contacts in contacts_among(segments):
-                    yield only("contact", contacts.to_struct_array())
-            for segments in portions([batch.filter(pc.greater(batch["runs"].value_lengths(), 1))]):
-                located = locations_among(segments, **rings_in_polygons, nudged=True)
-                inside = located.filter(pc.greater(located["n_inside"], 0))
-                yield only("location", inside.to_struct_array())
-
-    return tiles.mapInArrow(search, schema)

@@ -23,10 +23,9 @@ def ways_from_roots(links: DataFrame, roots: DataFrame) -> DataFrame:
     """
     starts = roots.selectExpr("root", "node", "node AS top", "array(node) AS trail", "root AS path")
     steps = links.selectExpr("node", "parent AS top", "array(node) AS trail", "'/' || name AS path")
-    ways = scratch_table(starts.unionByName(steps, allowMissingColumns=True))
-    while not ways.where("root IS NULL").isEmpty():
+    ways = grown = scratch_table(starts.unionByName(steps, allowMissingColumns=True))
+    while not (growing := grown.where("root IS NULL")).isEmpty():
         above = ways.selectExpr("node AS top", "true AS hanging", "struct(*) AS above")
-        growing = ways.where("root IS NULL")
         for _ in range(HOPS):
             growing = growing.selectExpr("*", "root IS NULL AS hanging")
             growing = (
@@ -40,7 +39,8 @@ def ways_from_roots(links: DataFrame, roots: DataFrame) -> DataFrame:
                     "coalesce(above.path || path, path) AS path",
                 )
             )
-        ways = scratch_table(ways.where("root IS NOT NULL").unionByName(growing))
+        grown = scratch_table(growing)
+        ways = ways.where("root IS NOT NULL").unionByName(grown)
     return ways.selectExpr("root", "node", "size(trail) - 1 AS depth", "path")
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demarca.operators.balance import skew_join
+from demarca.operators.balance import fan_out_join, skew_join
 
 
 def copied_releases(releases: DataFrame) -> DataFrame:
@@ -30,5 +30,5 @@ def beside_forerunner(
     new = skew_join(new, pairs, ["release_id", *narrowed])
     if how == "inner":
         return skew_join(new, old, ["based_on", *key])
-    old = skew_join(old, pairs, ["based_on", *narrowed])
+    old = fan_out_join(old, pairs, ["based_on", *narrowed])
     return new.join(old, ["release_id", "based_on", *key], how)

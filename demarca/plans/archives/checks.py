@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demarca.operators.balance import join_in_place, skew_join
-from demarca.operators.file_check import check_archives
+from demarca.operators.balance import skew_join
+from demarca.operators.file_check import check_archives, check_listed_archives
 from demarca.operators.staging import staged_archives, staging_plan
-from demarca.plans.inputs import archives, current_rows
+from demarca.plans.inputs import archives, current_rows, spread_shapes
 from demarca.sources.archives import zip_files
 from demarca.sources.store import StoredTable
 from demarca.sources.tables import Tables
@@ -50,7 +50,8 @@ def boundary_file_check(
     """
     out_dir = out_dir or fresh_folder(spark, "file-log")
     tables = Tables(spark, data_dir, release_ids)
-    found = check_archives(archives(tables, "release_id"), tables["boundary_features"])
+    features = spread_shapes(tables, "file_path", "crs")
+    found = check_archives(archives(tables, "release_id"), features)
     log = StoredTable(spark, f"{out_dir}/file_log", ["release_id"])
     log.load(found, covers=tables["releases"])
     return tables.restrict(log.read())
@@ -69,8 +70,8 @@ def update_file_log(log: StoredTable, files: DataFrame, features: DataFrame) ->
     due = scratch_table(due.select("file_path"))
     n_due = due.count()
     if n_due or run_no == 1:
-        new = join_in_place(files.select("file_path", "modified_at", "content"), due, "file_path")
-        log.load(check_archives(new, features).withColumn("run_no", F.lit(run_no)))
+        contents = files.select("file_path", "modified_at", "content")
+        log.load(check_listed_archives(due, contents, features).withColumn("run_no", F.lit(run_no)))
     return n_due
 
 

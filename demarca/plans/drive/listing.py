@@ -7,7 +7,7 @@ from demarca.operators.balance import skew_join
 from demarca.operators.chains import reached_nodes
 from demarca.sources.listings import newest_sightings, parse_pages, sightings
 from demarca.sources.store import StoredTable
-from demarca.sources.tables import Tables
+from demarca.sources.tables import Tables, merged_entries
 from demarca.workspace import fresh_folder, scratch_table
 
 REQUIRED_FIELDS = ("entry_name", "mime_type", "trashed", "modified_at")
@@ -87,12 +87,12 @@ def drive_entries_merge(
 ) -> DataFrame:
     """Upsert newly listed entries into the stored listing, so that renames and trashing count.
 
-    The table ``entries`` starts as the given listing. ``change`` tells whether a merge has
+    The table ``drive_entries`` starts as the given listing. ``change`` tells whether a merge has
     ``inserted``, ``updated`` or ``kept`` each row. Changes that lack a required field go to
-    ``rejected_changes``.
+    ``rejected_changes``. If ``out_dir`` is the data folder, later walks see the merged listing.
     """
     out_dir = out_dir or fresh_folder(spark, "listing")
-    listing = StoredTable(spark, f"{out_dir}/entries", ["entry_id"])
+    listing = merged_entries(spark, out_dir)
     if not listing.exists():
         entries = Tables(spark, data_dir)["drive_entries"]
         listing.load(entries.distinct().withColumn("change", F.lit("kept")))

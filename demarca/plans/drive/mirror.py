@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from demarca.functions.documents import parse_object, typed_value
 from demarca.functions.statuses import is_ok, is_transient
 from demarca.operators import intake
-from demarca.operators.balance import skew_join
+from demarca.operators.balance import fan_out_join, skew_join
 from demarca.operators.drive import walk_releases
 from demarca.operators.requests import with_defaults
 from demarca.plans.inputs import intake_files
@@ -58,8 +58,8 @@ def drive_mirror_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     on_disk = tables["release_files"].selectExpr("file_path AS path", "true AS on_disk")
     modes = f"IF(is_folder OR mime_type = '{intake.SHEET_TYPE}', array(true, false), array(true))"
     listed = skew_join(walk_releases(releases, tables["drive_entries"]), on_disk, "path", "left")
-    listed = listed.selectExpr("*", f"explode({modes}) AS check_boundary")
-    return skew_join(listed, requests, ["release_id", "check_boundary"]).selectExpr(
+    listed = scratch_table(listed).selectExpr("*", f"explode({modes}) AS check_boundary")
+    return fan_out_join(listed, requests, ["release_id", "check_boundary"]).selectExpr(
         "request_id",
         "entry_id",
         "path",

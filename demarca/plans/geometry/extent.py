@@ -1,11 +1,27 @@
 """Checks of where the features of a file lie."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from demarca.functions.text import country_prefix, last_segment
+from demarca.operators.balance import skew_join
 from demarca.operators.geometry.extent import REQUIRED_CRS, with_bounds
 from demarca.plans.inputs import shapes
 from demarca.sources.tables import Tables
+from demarca.workspace import scratch_table
+
+# Why a feature is out of range: the first test that holds. A reach is the greatest absolute value.
+RANGE_CAUSES = {
+    "no_points": "n_points = 0",
+    "bad_point": "n_bad > 0",
+    "rounding": "x_reach <= 180.000001 AND y_reach <= 90.000001",
+    "swapped_axes": "x_reach <= 90 AND y_reach <= 180",
+    "longitude_0_360": "xmin >= 0 AND xmax <= 360 AND y_reach <= 90",
+    "projected": "x_reach > 360 OR y_reach > 360",
+    "unexplained": "true",
+}
+# It takes this many files to tell where a country usually lies.
+MIN_FILES_PER_COUNTRY = 3
 
 
 def layer_crs_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,3 +61,56 @@ def file_bounds_check(spark: SparkSession, data_dir: str) -> DataFrame:
             *(F.max(edge).alias(edge) for edge in ("xmax", "ymax")),
         )
     )
+
+
+def out_of_range_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain, per file, why its features are out of range, so that editors know what to undo.
+
+    A ``share`` near 1 means that the file was exported wrongly, a small one that single features
+    have strayed. ``RANGE_CAUSES`` lists the causes.
+    """
+    tests = " ".join(f"WHEN {test} THEN '{cause}'" for cause, test in RANGE_CAUSES.items())
+    # The window sees one row per cause.
+    share = F.col("n_features") / F.sum("n_features").over(Window.partitionBy("file_path"))
+    return (
+        with_bounds(shapes(Tables(spark, data_dir), "file_path"))
+        .selectExpr("*", "greatest(-xmin, xmax) AS x_reach", "greatest(-ymin, ymax) AS y_reach")
+        .groupBy("file_path", F.expr(f"CASE WHEN in_range THEN NULL {tests} END AS cause"))
+        .agg(F.count("*").alias("n_features"), F.min("feature_id").alias("first_feature_id"))
+        .withColumn("share", share)
+        .where("cause IS NOT NULL")
+    )
+
+
+def misplaced_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the files that pass the range check but lie away from their country's other files.
+
+    A country's usual box has the median of each edge over its files, from a sketch that is exact up
+    to some thousand files. A file is listed if the box of its features in range does not meet it.
+    ``degrees_off`` is the gap between them, and ``axes_swapped`` says if swapping would close it.
+    """
+    edges = {"xmin": F.min, "ymin": F.min, "xmax": F.max, "ymax": F.max}
+    files = scratch_table(
+        with_bounds(shapes(Tables(spark, data_dir), "file_path"))
+        .where("in_range")
+        .groupBy("file_path")
+        .agg(*(extreme(edge).alias(edge) for edge, extreme in edges.items()))
+        .withColumn("code", country_prefix(last_segment("file_path")))
+    )
+    medians = (F.percentile_approx(edge, 0.5).alias(f"usual_{edge}") for edge in edges)
+    countries = files.groupBy("code").agg(F.count("*").alias("n_files"), *medians)
+
+    def gap(own: str, usual: str) -> str:
+        return f"greatest({own}min - usual_{usual}max, usual_{usual}min - {own}max, 0)"
+
+    return (
+        skew_join(files, countries.where(f"n_files >= {MIN_FILES_PER_COUNTRY}"), "code")
+        .selectExpr(
+            "file_path",
+            "code",
+            "n_files",
+            f"greatest({gap('x', 'x')}, {gap('y', 'y')}) AS degrees_off",
+            f"{gap('y', 'x')} + {gap('x', 'y')} = 0 AS axes_swapped",
+        )
+        .where("degrees_off > 0")
+    )

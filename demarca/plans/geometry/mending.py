@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from demarca.functions import points as P
 from demarca.operators.balance import join_in_place
 from demarca.operators.geometry.cleanup import clean, dropped_rings
+from demarca.operators.geometry.measures import with_double_area
 from demarca.operators.geometry.repair import zero_buffer
 from demarca.operators.geometry.rings import vertices
-from demarca.operators.geometry.units import with_double_area
 from demarca.operators.geometry.validity import with_verdict
-from demarca.plans.inputs import shapes, spread_shapes
+from demarca.plans.inputs import spread_shapes
 from demarca.sources.store import StoredTable
 from demarca.sources.tables import Tables
 from demarca.workspace import fresh_folder, scratch_table
@@ -23,9 +23,9 @@ def vertex_cleanup(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """
     out_dir = out_dir or fresh_folder(spark, "cleanup")
     tables = Tables(spark, data_dir)
-    StoredTable(spark, f"{out_dir}/dropped_rings").replace_all(dropped_rings(shapes(tables)))
     cleaned = StoredTable(spark, f"{out_dir}/cleaned_features")
     cleaned.replace_all(clean(spread_shapes(tables, "release_id", "file_path", "crs", "unit_name")))
+    StoredTable(spark, f"{out_dir}/dropped_rings").replace_all(dropped_rings(cleaned.read()))
     return vertices(cleaned.read().select("feature_id", "origins", "coords")).selectExpr(
         "feature_id",
         "origins[poly_no][ring_no].poly_no AS poly_no",

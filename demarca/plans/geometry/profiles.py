@@ -1,12 +1,14 @@
-"""Estimates of how detailed the boundaries are, from sketches that merge across tasks."""
+"""How large and how detailed the boundaries are, from sums and sketches that merge across tasks."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demarca.functions import points as P
 from demarca.functions.text import country_prefix, last_segment, second_segment
+from demarca.operators.geometry.extent import is_in_range
+from demarca.operators.geometry.measures import rings_on_sphere
 from demarca.operators.geometry.rings import segments, sound_rings, vertices
-from demarca.plans.inputs import shapes
+from demarca.plans.inputs import shapes, spread_shapes
 from demarca.sources.tables import Tables
 
 # Quantiles are off by at most one in this many ranks.
@@ -40,7 +42,7 @@ def approx_segment_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each file's resolution: the distance between border points, in its own units."""
     quantiles = F.percentile_approx("length", [0.5, 0.95], QUANTILE_ACCURACY)
     return (
-        segments(sound_rings(shapes(Tables(spark, data_dir), "file_path")))
+        segments(sound_rings(spread_shapes(Tables(spark, data_dir), "file_path")))
         .selectExpr("file_path", f"hypot(x2 - x1, y2 - y1) / {P.SCALE}D AS length")
         .groupBy("file_path")
         .agg(F.count("*").alias("n_segments"), quantiles.alias("q"))
@@ -69,3 +71,27 @@ def approx_distinct_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
             F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_distinct"),
         )
     )
+
+
+def boundary_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Describe each file for the release's catalog: its units, their size and their resolution.
+
+    A unit counts if it has a sound ring and lies within longitude and latitude range. Borders that
+    two units share are in ``outline_km`` twice.
+    """
+    features = spread_shapes(Tables(spark, data_dir), "file_path").where(is_in_range())
+    totals = ["n_segments", "length_km", "area_km2"]
+    return (
+        rings_on_sphere(features)
+        .groupBy("file_path", "feature_id")
+        .agg(*(F.sum(total).alias(total) for total in totals))
+        .groupBy("file_path")
+        .agg(
+            F.count("*").alias("n_units"),
+            F.sum("area_km2").alias("area_km2"),
+            F.min("area_km2").alias("smallest_km2"),
+            F.max("area_km2").alias("largest_km2"),
+            F.sum("length_km").alias("outline_km"),
+            F.expr("1000 * sum(length_km) / sum(n_segments) AS mean_segment_m"),
+        )
+    )

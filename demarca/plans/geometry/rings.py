@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from demarca.functions import points as P
-from demarca.operators.balance import skew_join
 from demarca.operators.geometry import topology
 from demarca.operators.geometry.rings import RING, ring_rows, sound_rings, vertices, with_computed
-from demarca.plans.inputs import shapes, spread_shapes
+from demarca.plans.inputs import spread_shapes
 from demarca.sources.store import StoredTable
 from demarca.sources.tables import Tables
 from demarca.workspace import fresh_folder
@@ -53,12 +52,10 @@ def ring_area_orientation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ring_self_intersections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how often each sound ring crosses or touches itself, and how often it doubles back."""
-    return topology.self_intersections(shapes(Tables(spark, data_dir)))
+    return topology.self_intersections(spread_shapes(Tables(spark, data_dir)))
 
 
 def self_crossing_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Locate each place where a ring crosses itself, so that an editor can go there and mend it."""
-    features = shapes(Tables(spark, data_dir), "file_path")
-    files = features.select("feature_id", "file_path")
-    located = skew_join(topology.self_crossings(features), files, "feature_id", "left")
+    located = topology.self_crossings(spread_shapes(Tables(spark, data_dir), "file_path"))
     return located.select(*RING, "segment_a", "segment_b", "file_path", "x", "y")

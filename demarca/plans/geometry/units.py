@@ -3,13 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demarca.functions.text import relative_path
+from demarca.functions.text import ascii_lower, relative_path
+from demarca.operators.balance import skew_join
 from demarca.operators.geometry import units
+from demarca.operators.geometry.adjacency import territories
+from demarca.operators.geometry.copies import repeated_outlines
+from demarca.operators.geometry.measures import with_double_area
 from demarca.operators.lineage import beside_forerunner, copied_releases
 from demarca.plans.inputs import shapes, spread_shapes
 from demarca.sources.tables import Tables
 from demarca.workspace import scratch_table
 
+# Levels are digitised separately, so their areas may differ by this share and still agree.
+COVERAGE_TOLERANCE = 0.01
+
 
 def neighbour_border_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the units of one file whose borders cross. Shared borders and touches are fine."""
@@ -23,7 +30,7 @@ def unit_parent_containment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unit_adjacency_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each file's units into territories by shared borders, exposing those adrift."""
-    return units.territories(shapes(Tables(spark, data_dir), "file_path"))
+    return territories(shapes(Tables(spark, data_dir), "file_path"))
 
 
 def unit_area_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +40,7 @@ def unit_area_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     areas = scratch_table(
-        units.with_double_area(spread_shapes(tables, "release_id", "file_path", "unit_name"))
+        with_double_area(spread_shapes(tables, "release_id", "file_path", "unit_name"))
         .groupBy("release_id", relative_path("file_path").alias("relative_path"), "unit_name")
         .agg(F.sum("area2").alias("area2"))
     )
@@ -51,3 +58,70 @@ def unit_area_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         "old.area2 AS old_area2",
         "new.area2 AS new_area2",
     )
+
+
+def level_area_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the area of each file with that of the next coarser level of its country.
+
+    The units of a level should fill the level above. A ``gap`` points to lost units and an
+    ``excess`` to doubled ones or to another coordinate system. Without a coarser area the state is
+    ``unknown``.
+    """
+    areas = scratch_table(
+        with_double_area(spread_shapes(Tables(spark, data_dir), "file_path"))
+        .groupBy("file_path")
+        .agg(F.count("*").alias("n_features"), F.sum("area2").alias("area2"))
+    )
+    coarser = areas.selectExpr("file_path AS parent_path", "area2 AS parent_area2")
+    state = f"""CASE
+        WHEN coverage IS NULL THEN 'unknown'
+        WHEN coverage < 1 - {COVERAGE_TOLERANCE} THEN 'gap'
+        WHEN coverage > 1 + {COVERAGE_TOLERANCE} THEN 'excess'
+        ELSE 'complete'
+    END"""
+    return (
+        units.parent_files(areas)
+        .toDF("file_path", "parent_path")
+        .join(areas, "file_path")
+        .join(coarser, "parent_path")
+        .withColumn("coverage", F.expr("IF(parent_area2 > 0, double(area2) / parent_area2, NULL)"))
+        .selectExpr("file_path", "parent_path", "n_features", "coverage", f"{state} AS state")
+    )
+
+
+def duplicate_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the features that repeat the outline of an earlier one in their file.
+
+    Each is valid on its own, yet doubles whatever is summed over the file. ``original_id`` is the
+    first feature with that outline and ``n_alike`` counts all of them.
+    """
+    repeats = repeated_outlines(spread_shapes(Tables(spark, data_dir), "file_path", "unit_name"))
+    return repeats.select("feature_id", "file_path", "unit_name", "original_id", "n_alike")
+
+
+def unit_name_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the units that users could not join their own data to by name.
+
+    The ``problem`` is the first that applies: the name is ``missing``, it is ``repeated`` in the
+    file apart from the case of A-Z and outer spaces, or it is ``padded`` with spaces.
+    """
+    named = (
+        Tables(spark, data_dir)["boundary_features"]
+        .select("feature_id", "file_path", "unit_name")
+        .withColumn("plain", F.nullif(ascii_lower(F.trim("unit_name")), F.lit("")))
+    )
+    repeated = (
+        named.groupBy("file_path", "plain")
+        .agg(F.count("*").alias("n_units"), F.min("feature_id").alias("first_id"))
+        .where("n_units > 1")
+    )
+    problem = """CASE
+        WHEN plain IS NULL THEN 'missing'
+        WHEN first_id IS NOT NULL THEN 'repeated'
+        WHEN unit_name != trim(unit_name) THEN 'padded'
+    END"""
+    return (
+        skew_join(named, repeated, ["file_path", "plain"], "left")
+        .selectExpr("feature_id", "file_path", "unit_name", f"{problem} AS problem", "first_id")
+        .where("problem IS NOT NULL")
+    )

@@ -9,7 +9,7 @@ from demarca.operators.links import link_status
 from demarca.operators.sheets import link_cells, read_cells
 from demarca.plans.inputs import current_rows
 from demarca.sources.store import StoredTable
-from demarca.sources.tables import Tables
+from demarca.sources.tables import Tables, fetched_probes
 from demarca.sources.web import Fetch, final_status, probe_urls
 from demarca.workspace import fresh_folder, scratch_table
 
@@ -50,11 +50,12 @@ def link_probe_fetch(
 ) -> DataFrame:
     """Fetch every distinct URL of any sheet once, following redirects, and return the new probes.
 
-    They are appended to the table ``link_probes``, with ids above those of all earlier probes.
+    They are appended to the table ``link_probes``, with ids above those of all earlier probes. If
+    ``out_dir`` is the data folder, the link rules go by them from then on.
     """
     out_dir = out_dir or fresh_folder(spark, "probes")
     tables = Tables(spark, data_dir)
-    log = StoredTable(spark, f"{out_dir}/link_probes")
+    log = fetched_probes(spark, out_dir)
     earlier = tables["link_probes"].union(log.read()) if log.exists() else tables["link_probes"]
     first_id = (earlier.agg(F.max("probe_id")).first()[0] or 0) + 1
     urls = link_cells(read_cells(tables["sheet_rows"])).select("url").distinct()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from demarca.functions.cells import CELLS
 from demarca.functions.times import utc_text
-from demarca.operators.balance import skew_join
+from demarca.operators.balance import fan_out_join, skew_join
 from demarca.operators.messages import LOG, SEPARATOR, distinct_messages
 from demarca.plans.inputs import current_rows
 from demarca.sources.csv_logs import BREAK_COLUMN, log_folder, read_logs, text_cells, write_logs
@@ -40,7 +40,7 @@ class PublishedLogs:
         micros = F.pmod(F.unix_micros("logged_at"), 1_000_000)
         folder = log_folder(F.concat_ws("_", "release_id", utc_text("logged_at"), micros))
         logs = logs.withColumn("log", folder)
-        pairs = skew_join(
+        pairs = fan_out_join(
             rows.select("*", _name_key()),
             logs.select("*", _name_key()).drop("file_name"),
             ["release_id", "name"],
@@ -89,12 +89,11 @@ def log_merge_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     logs = tables["past_logs"]
     logged = logs.groupBy(*LOG, _name_key()).agg(F.count("*").alias("n_log_rows"))
-    listed = current_rows(tables).groupBy("release_id", _name_key())
-    listed = skew_join(
-        listed.agg(F.count("*").alias("n_sheet_rows")), logs.select(*LOG).distinct(), "release_id"
-    )
+    names = current_rows(tables).groupBy("release_id", _name_key())
+    listed = scratch_table(names.agg(F.count("*").alias("n_sheet_rows")))
     return (
-        listed.join(logged, [*LOG, "name"], "full")
+        fan_out_join(listed, logs.select(*LOG).distinct(), ["release_id"])
+        .join(logged, [*LOG, "name"], "full")
         .fillna(0)
         .where("n_sheet_rows != 1 OR n_log_rows != 1")
         .selectExpr(

@@ -6,9 +6,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demarca.concurrency import side_by_side
 from demarca.operators.balance import skew_join, with_even_slices
 from demarca.operators.rules import report
 from demarca.operators.sheets import pick_sheets
+from demarca.plans.inputs import current_rows
 from demarca.plans.releases import stages
 from demarca.sources.csv_logs import log_folder
 from demarca.sources.store import StoredTable
@@ -40,31 +42,30 @@ class CheckedReleases:
             return releases
         return releases.join(self.ledger.read(), "release_id", "anti")
 
-    def check(self, tables: Tables, releases: DataFrame) -> None:
-        """Run all stages for ``releases``. One whose intake failed, or without a sheet, stops."""
+    def check(self, tables: Tables, releases: DataFrame, skip_download: bool = False) -> None:
+        """Run all stages for ``releases``. One whose intake failed, or without a sheet, stops.
+
+        With ``skip_download`` the mirror is taken as it is, and the drive's tables are not read.
+        """
         run = f"run-{uuid.uuid4().hex}"
 
         def path(dataset: str) -> str:
             return f"{self.folder}/{dataset}/run={run}"
 
-        states = scratch_table(
-            pick_sheets(releases, tables["release_files"])
-            .join(stages.intake_stage(tables, releases), "release_id")
-            .selectExpr(
-                "release_id",
-                "sheet_path",
-                """CASE
-                     WHEN n_fetched = 0 THEN 'download_failed'
-                     WHEN sheet_path IS NULL THEN 'no_sheet'
-                     ELSE 'checked'
-                   END AS state""",
-            )
-        )
+        states = scratch_table(_release_states(tables, releases, skip_download))
         sheets = states.where("state = 'checked'")
-        judged = scratch_table(stages.metadata_stage(tables, sheets))
-        report(sheets, judged).write.parquet(path("reports"))
-        findings = stages.boundary_stage(tables, judged, path("staging"))
-        rows = write_table(judged.join(findings, "row_id"), path("rows"))
+        cells = current_rows(tables, sheets)
+
+        def check_metadata() -> DataFrame:
+            judged = scratch_table(stages.metadata_stage(tables, cells))
+            report(sheets, judged).write.parquet(path("reports"))
+            return judged
+
+        def check_boundaries() -> DataFrame:
+            return stages.boundary_stage(tables, cells, path("staging"))
+
+        metadata, boundaries = side_by_side(self.spark, check_metadata, check_boundaries)
+        rows = write_table(metadata.join(boundaries, "row_id"), path("rows"))
 
         logs = sheets.select("release_id", log_folder(F.col("release_id")).alias("log"))
         stages.publish_stage(logs.withColumn("check_meta", F.lit(True)), rows, path("logs"))
@@ -79,6 +80,16 @@ class CheckedReleases:
         )
 
 
+def _release_states(tables: Tables, releases: DataFrame, skip_download: bool) -> DataFrame:
+    """Each release with its ``sheet_path`` and a ``state`` that says if it gets ``checked``."""
+    picked = pick_sheets(releases, tables["release_files"])
+    state = F.when(F.isnull("sheet_path"), "no_sheet").otherwise("checked")
+    if not skip_download:
+        picked = picked.join(stages.intake_stage(tables, releases), "release_id")
+        state = F.when(F.col("n_fetched") == 0, "download_failed").otherwise(state)
+    return picked.select("release_id", "sheet_path", state.alias("state"))
+
+
 def release_check(
     spark: SparkSession,
     data_dir: str,
@@ -99,7 +110,11 @@ def release_check(
 
 
 def check_backlog(
-    tables: Tables, results: CheckedReleases, n_waves: int = 1, stop_after: int | None = None
+    tables: Tables,
+    results: CheckedReleases,
+    n_waves: int = 1,
+    stop_after: int | None = None,
+    skip_download: bool = False,
 ) -> None:
     """Check the unfinished releases in waves of equal size; a stop loses one wave at most."""
     pending = results.unfinished(tables["releases"].select("release_id"))
@@ -107,7 +122,7 @@ def check_backlog(
     for number in range(n_waves)[:stop_after]:
         wave = waves.where(F.least("slice", F.lit(n_waves - 1)) == number)
         if not (wave.isEmpty() and results.ledger.exists()):
-            results.check(tables, wave)
+            results.check(tables, wave, skip_download)
 
 
 def release_check_resume(

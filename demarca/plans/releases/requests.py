@@ -1,10 +1,12 @@
 """Serving requests for checks, each with its own options."""
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demarca.concurrency import side_by_side
 from demarca.operators.balance import skew_join
 from demarca.operators.requests import log_name, with_defaults
 from demarca.operators.sheets import SHEET
@@ -47,7 +49,8 @@ def request_check(
 
 def find_log(spark: SparkSession, out_dir: str, name: str) -> str | None:
     """The folder that holds the log published under ``name``, if there is one."""
-    entry = _catalog(spark, out_dir).read().where(F.col("log_name") == name).first()
+    catalog = _catalog(spark, out_dir)
+    entry = catalog.exists() and catalog.read().where(F.col("log_name") == name).first()
     return entry["path"] if entry else None
 
 
@@ -59,24 +62,11 @@ def serve(tables: Tables, requests: DataFrame, out_dir: str) -> DataFrame:
     check there is no log to publish.
     """
     requests = scratch_table(_with_outcome(tables, with_defaults(requests)))
-    needs = (
-        requests.where("goes_on")
-        .groupBy(*SHEET)
-        .agg(F.max("check_meta").alias("metadata"), F.max("check_boundary").alias("boundaries"))
-    )
-    any_metadata, any_boundaries = needs.agg(F.max("metadata"), F.max("boundaries")).first()
-
-    unchecked = dict.fromkeys(stages.METADATA_COLUMNS + stages.BOUNDARY_COLUMNS, F.lit(""))
-    rows = current_rows(tables, needs.where("NOT metadata")).withColumns(unchecked)
-    if any_metadata:
-        judged = stages.metadata_stage(tables, needs.where("metadata"))
-        rows = scratch_table(rows.unionByName(judged, allowMissingColumns=True))
-    if any_boundaries:
-        run = f"{out_dir}/requests/run-{uuid.uuid4().hex}"
-        with_files = skew_join(rows, needs.where("boundaries"), "release_id", "semi")
-        findings = stages.boundary_stage(tables, with_files, f"{run}/staging")
-        rows = scratch_table(rows.drop(*stages.BOUNDARY_COLUMNS).join(findings, "row_id", "left"))
-        _catalog(tables.spark, out_dir).load(_publish(requests, rows, f"{run}/logs"))
+    run_dir = f"{out_dir}/requests/run-{uuid.uuid4().hex}"
+    rows = _checked_rows(tables, requests.where("goes_on"), f"{run_dir}/staging")
+    published = requests.where("outcome = 'published'")
+    if not published.isEmpty():
+        _catalog(tables.spark, out_dir).load(_publish(published, rows, f"{run_dir}/logs"))
 
     return skew_join(requests, stages.row_counts(rows), "release_id", "left").selectExpr(
         "request_id",
@@ -89,6 +79,33 @@ def serve(tables: Tables, requests: DataFrame, out_dir: str) -> DataFrame:
     )
 
 
+def _checked_rows(tables: Tables, requests: DataFrame, staging_path: str) -> DataFrame:
+    """The rows of the requested sheets. The columns of a stage that was not asked for are null."""
+
+    def rows_for(option: str) -> DataFrame:
+        return current_rows(tables, requests.where(option).select(*SHEET).distinct())
+
+    def run_if(option: str, stage: Callable, columns: list[str]) -> DataFrame:
+        if requests.where(option).isEmpty():
+            blanks = (f"'' AS {column}" for column in columns)
+            return tables.spark.range(0).selectExpr("id AS row_id", *blanks)
+        return scratch_table(stage(rows_for(option)).select("row_id", *columns))
+
+    def check_metadata(rows: DataFrame) -> DataFrame:
+        return stages.metadata_stage(tables, rows)
+
+    def check_boundaries(rows: DataFrame) -> DataFrame:
+        return stages.boundary_stage(tables, rows, staging_path)
+
+    metadata, boundaries = side_by_side(
+        tables.spark,
+        lambda: run_if("check_meta", check_metadata, stages.METADATA_COLUMNS),
+        lambda: run_if("check_boundary", check_boundaries, stages.BOUNDARY_COLUMNS),
+    )
+    rows = rows_for("goes_on").join(metadata, "row_id", "left").join(boundaries, "row_id", "left")
+    return scratch_table(rows)
+
+
 def _with_outcome(tables: Tables, requests: DataFrame) -> DataFrame:
     known = current_sheets(tables)
     downloading = requests.where("NOT skip_download").select("release_id")
@@ -119,7 +136,7 @@ def _publish(requests: DataFrame, rows: DataFrame, folder: str) -> DataFrame:
     Requests that differ only in their time or their download share one stored log.
     """
     log = log_folder(F.expr("release_id || IF(check_meta, '_full', '_boundaries')"))
-    published = requests.where("outcome = 'published'").withColumn("log", log)
+    published = requests.withColumn("log", log)
     logs = published.select("log", "release_id", "check_meta").distinct()
     stages.publish_stage(logs, rows, folder)
     path = F.concat(F.lit(f"{folder}/log="), "log").alias("path")

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from demarca.concurrency import side_by_side
 from demarca.functions.cells import CELLS
-from demarca.operators.balance import join_in_place, skew_join, spread
-from demarca.operators.file_check import check_archives
+from demarca.operators.balance import skew_join
+from demarca.operators.file_check import check_listed_archives
 from demarca.operators.intake import intake_counts
 from demarca.operators.messages import distinct_messages
-from demarca.operators.rules import CHECKS
+from demarca.operators.rules import CHECKS, judge
 from demarca.operators.staging import staged_archives, staging_plan
-from demarca.plans.inputs import intake_files, judged_rows
+from demarca.plans.inputs import intake_files, rule_lookups
 from demarca.sources.csv_logs import text_cells, write_logs
 from demarca.sources.tables import Tables
 from demarca.workspace import scratch_table
@@ -26,10 +27,10 @@ def intake_stage(tables: Tables, releases: DataFrame) -> DataFrame:
     return counts.select("release_id", "n_fetched", "n_sheets_fetched")
 
 
-def metadata_stage(tables: Tables, sheets: DataFrame) -> DataFrame:
-    """The judged rows of the sheets, with the names of their ``failed_rules``."""
-    failed_rules = F.array_join("failures.rule", ",")
-    return judged_rows(tables, sheets).withColumn("failed_rules", failed_rules).drop("failures")
+def metadata_stage(tables: Tables, rows: DataFrame) -> DataFrame:
+    """Add the outcome of every rule to sheet rows, and the names of their ``failed_rules``."""
+    judged = judge(rows, rule_lookups(tables))
+    return judged.withColumn("failed_rules", F.array_join("failures.rule", ",")).drop("failures")
 
 
 def boundary_stage(tables: Tables, rows: DataFrame, staging_path: str) -> DataFrame:
@@ -38,17 +39,19 @@ def boundary_stage(tables: Tables, rows: DataFrame, staging_path: str) -> DataFr
     A file is checked once, however many rows list it. A row without one has the error ``missing``.
     """
     files = tables["release_files"].where("NOT is_dir")
-    plan = scratch_table(staging_plan(rows, files))
-    staged_archives(plan, files).write.parquet(staging_path)
-
-    listed = plan.withColumnRenamed("source_path", "file_path")
-    archives = join_in_place(
-        spread(files.select("file_path", "content"), "file_path"),
-        listed.select("file_path").distinct(),
-        "file_path",
-    )
-    file_log = check_archives(archives, tables["boundary_features"])
-    return skew_join(listed, file_log, "file_path", "left").selectExpr(
+
+    def stage() -> DataFrame:
+        plan = staging_plan(rows, files)
+        staged_archives(plan, files).write.parquet(staging_path)
+        return plan.withColumnRenamed("source_path", "file_path")
+
+    def check() -> DataFrame:
+        paths = scratch_table(rows.selectExpr("expected_path AS file_path").distinct())
+        contents = files.select("file_path", "content")
+        return check_listed_archives(paths, contents, tables["boundary_features"])
+
+    staged, file_log = side_by_side(tables.spark, stage, check)
+    return skew_join(staged, file_log, "file_path", "left").selectExpr(
         "row_id",
         "state AS staging",
         "coalesce(error, 'missing') AS error",

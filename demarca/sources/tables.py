@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demarca.functions.cells import CELLS, require_cells
+from demarca.sources.store import StoredTable
 
 COORDS = "ARRAY<ARRAY<ARRAY<STRUCT<x: DOUBLE, y: DOUBLE>>>>"
 
@@ -51,11 +52,23 @@ SCHEMAS = {
 }
 
 
+def fetched_probes(spark: SparkSession, folder: str) -> StoredTable:
+    """The probes that were fetched since the table ``link_probes`` was delivered."""
+    return StoredTable(spark, f"{folder}/link_probes")
+
+
+def merged_entries(spark: SparkSession, folder: str) -> StoredTable:
+    """The table ``drive_entries`` with later listings merged into it."""
+    return StoredTable(spark, f"{folder}/drive_entries", ["entry_id"])
+
+
 @dataclass(frozen=True)
 class Tables:
     """The tables kept as ``<folder>/<name>.parquet``; ``tables["releases"]`` reads one.
 
-    With ``release_ids``, every table that has a ``release_id`` is filtered at its scan.
+    What jobs have added in the same folder counts as well: ``fetched_probes`` and
+    ``merged_entries``. With ``release_ids``, every table that has a ``release_id`` is filtered at
+    its scan.
     """
 
     spark: SparkSession
@@ -67,7 +80,12 @@ class Tables:
         if name == "sheet_rows":
             # The declared schema would turn a missing column into blank cells.
             require_cells(self.spark.read.parquet(path).columns, path)
-        return self.restrict(self.spark.read.schema(SCHEMAS[name]).parquet(path))
+        rows = self.spark.read.schema(SCHEMAS[name]).parquet(path)
+        if name == "link_probes" and (added := fetched_probes(self.spark, self.folder)).exists():
+            return rows.unionByName(added.read())
+        if name == "drive_entries" and (merged := merged_entries(self.spark, self.folder)).exists():
+            return merged.read().select(rows.columns)
+        return self.restrict(rows)
 
     def restrict(self, rows: DataFrame) -> DataFrame:
         """Keep the rows of the chosen releases."""

@@ -1,6 +1,7 @@
 """Probing URLs over HTTP."""
 
 import http.client
+import ipaddress
 import time
 import urllib.error
 import urllib.parse
@@ -10,11 +11,14 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from demarca.operators.balance import shuffle_partitions
+from demarca.operators.links import host
 
 TIMEOUT_SECONDS = 20
 REQUESTS_PER_TASK = 8
+TASKS_PER_HOST = 16
 # Top-level domains that are reserved and never lead to a public server (RFC 2606).
 RESERVED_DOMAINS = ("example", "invalid", "localhost", "test")
 
@@ -29,9 +33,7 @@ def final_status(url: str, open_url: Callable = urllib.request.urlopen) -> int |
     """The status of a GET after all redirects, or None without a response. No body is read."""
     try:
         parts = urllib.parse.urlsplit(url)
-        if parts.scheme not in ("http", "https") or not parts.hostname:
-            return None
-        if parts.hostname.rstrip(".").rpartition(".")[2] in RESERVED_DOMAINS:
+        if parts.scheme not in ("http", "https") or not _is_public(parts.hostname or ""):
             return None
         target = parts._replace(
             path=urllib.parse.quote(parts.path, safe="%/:@!$&'()*+,;="),
@@ -45,11 +47,24 @@ def final_status(url: str, open_url: Callable = urllib.request.urlopen) -> int |
         return None
 
 
-def probe_urls(urls: DataFrame, fetch: Fetch = final_status) -> DataFrame:
+def _is_public(hostname: str) -> bool:
+    """A link that only works inside the cluster's own network is of no use to a reader."""
+    try:
+        return ipaddress.ip_address(hostname).is_global
+    except ValueError:
+        name, _, domain = hostname.rstrip(".").rpartition(".")
+        return bool(name) and domain not in RESERVED_DOMAINS
+
+
+def probe_urls(
+    urls: DataFrame, fetch: Fetch = final_status, tasks_per_host: int = TASKS_PER_HOST
+) -> DataFrame:
     """Fetch each ``url`` and add ``checked_at``, ``http_status`` and ``elapsed_ms``.
 
-    The work is waiting rather than bytes, so it is dealt out to a fixed number of tasks. Every
-    action on the result fetches again: store it before using it twice.
+    The work is waiting rather than bytes, so it is dealt out to a fixed number of tasks. The URLs
+    of a host are spread over ``tasks_per_host`` of them: enough that a busy host does not hold up
+    the job, and few enough that a large cluster does not flood it. Every action on the result
+    fetches again: store it before using it twice.
     """
 
     def timed(url: str) -> dict:
@@ -64,9 +79,10 @@ def probe_urls(urls: DataFrame, fetch: Fetch = final_status) -> DataFrame:
                 probes = list(pool.map(timed, batch["url"].to_pylist()))
                 yield pa.RecordBatch.from_pylist(probes, _PROBE)
 
+    lane = F.pmod(F.hash("url"), tasks_per_host)
     return (
         urls.select("url")
-        .repartition(shuffle_partitions(urls.sparkSession), "url")
+        .repartition(shuffle_partitions(urls.sparkSession), host(), lane)
         .mapInArrow(probe, "url STRING, started BIGINT, http_status INT, elapsed_ms INT")
         .selectExpr("url", "timestamp_micros(started) AS checked_at", "http_status", "elapsed_ms")
     )

@@ -248,6 +248,7 @@ def _features() -> list[tuple]:
         return number, path.split("/")[0], path, crs, "Lakeside", "Polygon", [list(rings)]
 
     fan = [shapes.ring(0, 0, 1, 0, 0, height) for height in (1, 2, 3, 3, -1)]
+    places = [(50, 10), (51, 11), (50, 10), (10, 50), (-70, 10), (10, 150), (290, 10), (-200, 99)]
     return [
         *shapes.known_features(),
         feature(100, "r1/ADM1/AAA_ADM1.zip", "epsg:4326", SQUARE),
@@ -262,6 +263,10 @@ def _features() -> list[tuple]:
         ),
         feature(130, "r1/ADM2/FAN_ADM1.zip", "epsg:4326", SQUARE),
         feature(131, "no", "epsg:4326", SQUARE),
+        *(
+            feature(140 + i, f"r1/ADM{i}/FAR_ADM{i}.zip", "epsg:4326", box(x, y, x + 2, y + 2))
+            for i, (x, y) in enumerate(places)
+        ),
         *shapes.random_features(600, seed=1),
     ]
 

@@ -187,6 +187,10 @@ def test_file_check(spark, data_dir):
 def test_file_check_without_any_broadcast_list(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(balance, "MAX_BROADCAST_BYTES", -1)
     assert tuples(checks.boundary_file_check(spark, awkward_dir)) == expected_file_log(awkward_dir)
+    logged = checks.file_log_incremental(spark, awkward_dir)
+    assert tuples(logged, "file_path", "error", "warning") == [
+        (path, *findings) for path, _, *findings in expected_file_log(awkward_dir)
+    ]
 
 
 @pytest.mark.parametrize(

@@ -2,9 +2,10 @@ from pathlib import Path
 
 from demarca.cli import jobs, main
 from demarca.functions.cells import REQUIRED_CELLS
+from demarca.plans.releases.check import CheckedReleases
 from tests.formats import shapefile_members, workbook_bytes, zip_bytes
 from tests.shapes import BOW_TIE, SQUARE
-from tests.support import assert_same, csv_parts, stated
+from tests.support import assert_same, csv_parts, stated, tuples
 
 
 def test_from_a_folder_of_files_to_a_published_log(spark, tmp_path, out_dir, capsys):
@@ -44,6 +45,10 @@ def test_from_a_folder_of_files_to_a_published_log(spark, tmp_path, out_dir, cap
         ["ZZZ_ADM1.zip", "code,file,license_source,data_link", "missing", ""],
     ]
 
+    assert main(["check", *data, "--out", out_dir, "--skip-download"]) == 1
+    ledger = CheckedReleases(spark, out_dir).ledger.read()
+    assert tuples(ledger, "state", "n_rows", "n_errors", "n_warnings") == [("checked", 3, 1, 1)]
+
 
 def test_the_exit_status_tells_whether_the_releases_passed(spark, awkward_dir, out_dir, capsys):
     options = ["--data", awkward_dir, "--out", out_dir, "--resume"]

@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from demarca.operators.geometry import topology, units
+from demarca.operators.geometry.adjacency import territories
 from demarca.operators.geometry.cleanup import clean, dropped_rings
+from demarca.operators.geometry.copies import repeated_outlines
 from demarca.operators.geometry.rings import sound_rings
 from demarca.operators.geometry.tiles import cut_into_runs, tile
 from demarca.operators.geometry.validity import with_verdict
@@ -67,6 +69,7 @@ def test_verdicts_ignore_winding_start_order_and_place(features):
         (topology.self_intersections, "ring_self_intersections"),
         (topology.ring_contacts, "ring_pair_contacts"),
         (topology.hole_placement, "hole_containment"),
+        (topology.polygon_conflicts, "multipolygon_conflicts"),
         (with_verdict, "feature_validity"),
         (units.border_crossings, "neighbour_border_crossings"),
         (units.parent_units, "unit_parent_containment"),
@@ -118,21 +121,69 @@ def test_a_pile_of_copies_is_never_paired_up(features):
     assert units.border_crossings(pile).isEmpty()
     matches = units.parent_units(pile).groupBy("parent_id", "n_outside").count()
     assert tuples(matches) == [(0, 2, n_copies)]
-    assert tuples(units.territories(pile).drop("feature_id").distinct()) == [
+    assert tuples(territories(pile).drop("feature_id").distinct()) == [
         (n_copies - 1, 0, n_copies),
         (n_copies - 1, n_copies, n_copies),
     ]
 
 
+def test_a_segment_that_a_whole_file_shares_pairs_up_nothing(features):
+    """Blades fan out from one base, and each lies against two more on either of its sides."""
+    n_blades = 20_000
+    blades = [shapes.ring(0, 0, 1, 0, 1, (i + 2) // 3 + 1, 0, i // 3 + 1) for i in range(n_blades)]
+    fan = territories(features(polygons([[blade]] for blade in blades)))
+    assert tuples(fan.drop("feature_id").distinct()) == [(n_blades - 1, 0, n_blades)]
+
+
+def test_an_outline_is_repeated_however_it_is_written(features):
+    hole, island = shapes.box(2, 2, 4, 4), shapes.box(20, 20, 21, 21)
+    restarted = shapes.ring(10, 10, 10, 10, 10, 0, 0, 0, 0, 10.0000001)
+    rows = polygons(
+        [
+            [[shapes.SQUARE, hole], [island]],
+            [[island[::-1]], [restarted, hole, None]],
+            [[shapes.SQUARE, hole]],
+            None,
+            None,
+        ]
+    )
+    elsewhere = polygons([[[shapes.SQUARE, hole]]], "r/other.zip", first_id=9)
+    repeats = repeated_outlines(features(rows + elsewhere))
+    assert tuples(repeats, "feature_id", "original_id", "n_alike") == [(1, 0, 2)]
+
+
+def test_statistics_of_shapes_with_known_size(spark, make_tables):
+    degree_km, globe_km2 = 111.19508, 510_065_881
+    octant, pond = shapes.box(0, 0, 90, 90), shapes.box(10, 0, 10.01, 0.01)
+    ignored = [[[shapes.box(0, 0, 999, 9)]], [[shapes.SQUARE[:-1]]], [None], None]
+    rows = polygons([[[octant[::-1], pond]], [[pond]], *ignored])
+    (found,) = rows_of(profiles.boundary_statistics(spark, make_tables(boundary_features=rows)))
+    outline_km, pond_km2 = (3 * 90 + 8 * 0.01) * degree_km, (0.01 * degree_km) ** 2
+    assert found == pytest.approx(
+        {
+            "file_path": rows[0][2],
+            "n_units": 2,
+            "area_km2": globe_km2 / 8,
+            "smallest_km2": pond_km2,
+            "largest_km2": globe_km2 / 8 - pond_km2,
+            "outline_km": outline_km,
+            "mean_segment_m": 1000 * outline_km / 12,
+        }
+    )
+    assert found["area_km2"] == pytest.approx(globe_km2 / 8, abs=0.1)
+
+
 def test_cleaning_twice_changes_nothing(spark, awkward_dir):
-    once = clean(Tables(spark, awkward_dir)["boundary_features"]).drop("origins")
-    assert tuples(clean(once).drop("origins")) == tuples(once)
+    once = clean(Tables(spark, awkward_dir)["boundary_features"]).drop("origins", "dropped")
+    twice = clean(once)
+    assert tuples(twice.select(once.columns)) == tuples(once)
+    assert dropped_rings(twice).isEmpty()
 
 
 def test_dropped_rings_have_a_reason(features):
     bad, flat = shapes.ring(0, 0, None, 1, 2, 2), shapes.ring(0, 0, 1, 1)
     dropped = dropped_rings(
-        features(polygons([[[shapes.SQUARE, flat, None], [bad, shapes.SQUARE]]]))
+        clean(features(polygons([[[shapes.SQUARE, flat, None], [bad, shapes.SQUARE]]])))
     )
     assert tuples(dropped, "poly_no", "ring_no", "reason") == [
         (0, 1, "collapsed"),

@@ -4,13 +4,16 @@ import urllib.error
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from demarca.operators import link_model
 from demarca.operators.links import link_counts_at
 from demarca.plans.links.probing import link_failure_model, link_probe_fetch
+from demarca.plans.sheets.checks import metadata_findings
 from demarca.sources.store import StoredTable
 from demarca.sources.tables import Tables
-from demarca.sources.web import final_status
+from demarca.sources.web import final_status, probe_urls
+from tests import awkward
 from tests.awkward import DEAD_URL, FLAKY_URL, GOOD_URL
 from tests.support import at, rows_of, stated, tuples
 
@@ -98,6 +101,25 @@ def test_each_url_is_fetched_once_and_appended(spark, awkward_dir, out_dir):
     assert min(ids) > max(row["probe_id"] for row in stated(awkward_dir, "link_probes"))
 
 
+def test_probes_that_are_fetched_into_the_data_folder_count_for_the_rules(spark, make_tables):
+    data_dir = make_tables(**awkward.tables())
+
+    def failing_links() -> set[tuple]:
+        findings = metadata_findings(spark, data_dir).where("reason IN ('unprobed', 'bad_status')")
+        return set(tuples(findings, "found"))
+
+    assert failing_links() == {("ask",), (DEAD_URL,)}
+    link_probe_fetch(spark, data_dir, data_dir, lambda url: 200 if "://" in url else None)
+    assert failing_links() == {("ask",)}
+
+
+def test_a_busy_host_is_shared_by_a_few_tasks(spark):
+    urls = spark.range(500).selectExpr("'https://busy.example/' || id AS url")
+    probed = probe_urls(urls, lambda url: 200, tasks_per_host=3)
+    per_task = [n for (n,) in tuples(probed.groupBy(F.spark_partition_id()).count(), "count")]
+    assert 1 < len(per_task) <= 3 and sum(per_task) == 500
+
+
 def test_final_status():
     asked = []
 
@@ -120,6 +142,8 @@ def test_final_status():
         "http://",
         "http://[",
         "http://localhost/",
+        "http://10.0.0.1/",
+        "http://[::1]/",
         GOOD_URL,
     ):
         assert final_status(url, open_url) is None

@@ -6,13 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from demarca.operators import balance
-from demarca.operators.geometry.contacts import feature_contacts
+from demarca.operators.geometry import examination
+from demarca.operators.geometry.validity import with_verdict
 from demarca.plans.archives.inventory import release_inventory
 from demarca.plans.drive.folders import release_folder_lookup
 from demarca.plans.sheets.checks import metadata_report
 from demarca.plans.sheets.hints import license_suggestions, missing_boundary_files
 from demarca.sources.tables import Tables
-from tests.support import final_plan
+from demarca.workspace import scratch_table
+from tests.support import final_plan, tuples
 
 
 @pytest.fixture
@@ -42,6 +44,15 @@ def test_a_hot_key_is_split_where_a_plain_join_would_not_be(spark):
     assert "skew=true" in final_plan(balance.skew_join(rows, totals, "key", "left"))
 
 
+def test_a_key_with_many_rows_on_both_sides_is_joined_by_all_tasks(spark):
+    left = spark.range(300, numPartitions=1).selectExpr("IF(id < 200, 0, id) AS key", "id AS a")
+    right = spark.range(400, numPartitions=1).selectExpr("IF(id < 250, 0, id) AS key", "id AS b")
+    joined = balance.fan_out_join(left, right, ["key"], rows_per_block=10)
+    assert tuples(joined) == tuples(left.join(right, "key"))
+    per_task = tuples(joined.groupBy(F.spark_partition_id()).count(), "count")
+    assert max(per_task) < (200 * 250 / 4,)
+
+
 @pytest.mark.parametrize(
     ("limit", "join"), [(10**6, "BroadcastHashJoin"), (10**3, "SortMergeJoin")]
 )
@@ -69,6 +80,18 @@ def test_chosen_releases_are_filtered_at_the_scan(spark, awkward_dir):
     assert "PushedFilters: [In(release_id, [r1,r2])]" in final_plan(files)
 
 
-def test_ordinary_features_are_compared_without_a_shuffle(spark, awkward_dir):
-    contacts = feature_contacts(Tables(spark, awkward_dir)["boundary_features"])
-    assert "Exchange" not in final_plan(contacts.where(F.col("kind") == "cross"))
+def test_ordinary_features_are_compared_in_one_scan_without_a_shuffle(
+    spark, awkward_dir, monkeypatch
+):
+    plans = []
+
+    def recording(rows):
+        plans.append(final_plan(rows))
+        return scratch_table(rows)
+
+    monkeypatch.setattr(examination, "scratch_table", recording)
+    features = Tables(spark, awkward_dir)["boundary_features"]
+    judged = with_verdict(features)
+    (plan,) = plans
+    assert "Exchange" not in plan and plan.count("FileScan") == 1
+    assert not set(features.inputFiles()) & set(judged.inputFiles())

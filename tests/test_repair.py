@@ -3,11 +3,12 @@ from itertools import pairwise
 
 import pytest
 
-from demarca.operators.geometry.repair import trace_rings
+from demarca.operators.geometry.repair import trace_rings, zero_buffer
 from demarca.plans.geometry.mending import zero_buffer_repair
 from demarca.sources.store import StoredTable
+from demarca.sources.tables import Tables
 from tests import shapes
-from tests.support import rows_of, stated
+from tests.support import assert_same, rows_of, stated
 
 
 @pytest.fixture(scope="module")
@@ -96,3 +97,11 @@ def test_a_hole_that_touches_its_shell_becomes_a_ring_of_its_own():
     shell, hole = shapes.ring(0, 0, 9, 0, 9, 9, 0, 9), shapes.ring(0, 0, 2, 5, 5, 2)
     edges = [[*start, *end] for ring in (shell, hole) for start, end in pairwise(ring)]
     assert sorted(trace_rings(edges)) == [hole, shell]
+
+
+def test_cutting_into_tiny_tiles_changes_no_buffer(spark, awkward_dir):
+    known = Tables(spark, awkward_dir)["boundary_features"].where("feature_id < 100")
+    assert_same(
+        zero_buffer(known, capacity=12).selectExpr("feature_id", "string(coords)"),
+        rows_of(zero_buffer(known).selectExpr("feature_id", "string(coords)")),
+    )

@@ -18,6 +18,7 @@ from demarca.sources.csv_logs import write_logs
 from demarca.sources.store import AlreadyStoredError, StoredTable
 from demarca.sources.tables import Tables
 from demarca.workspace import fresh_folder, shared_folder
+from tests import awkward
 from tests.support import assert_same, at, csv_parts, stated, tuples
 
 
@@ -124,6 +125,14 @@ def test_merging_again_changes_nothing_and_rejects_are_kept(spark, awkward_dir,
     assert tuples(responses.groupBy("problem").count()) == [("no_id", 1), ("unreadable_body", 7)]
 
 
+def test_a_listing_that_is_merged_into_the_data_folder_is_walked(spark, make_tables):
+    data_dir = make_tables(**awkward.tables())
+    drive_entries_merge(spark, data_dir, data_dir)
+    assert tuples(drive_mirror(spark, data_dir, release_ids="r2"), "target_path") == [
+        ("r2/renamed",)
+    ]
+
+
 def test_refreshing_the_sheet_table_again_changes_nothing(spark, awkward_dir, out_dir):
     sheet_table_refresh(spark, awkward_dir, out_dir)
     refreshed = sheet_table_refresh(spark, awkward_dir, out_dir)
