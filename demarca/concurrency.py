@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -11,9 +12,10 @@ from pyspark.sql import SparkSession
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run each step in a thread, so that its tasks fill the cores that the others leave idle.
 
-    The steps keep the caller's job group and tags, so they are cancelled with it. Their results
-    come back in order; an error is raised only once all of them have ended.
+    The steps keep the caller's scratch scope, job group and tags, so they are cleaned up and
+    cancelled with it. Their results come back in order; an error is raised once all have ended.
     """
+    inheriting = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheriting(step)) for step in steps]
     return [step.result() for step in running]

@@ -41,3 +41,8 @@ def country_prefix(file_name: Column | str) -> Column:
 
 def verdict(passed: Column) -> Column:
     return F.when(passed, "PASSED").otherwise("FAILED")
+
+
+def sql_text(text: str) -> str:
+    """A text as an SQL literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -1,63 +1,58 @@
-"""Features of one file that have the same shape. Only fingerprints of shapes are shuffled."""
-
-from collections.abc import Sequence
+"""Features of one file that have the same outline. Only fingerprints of shapes are shuffled."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demarca.functions import points as P
 from demarca.operators.balance import join_in_place, skew_join
-from demarca.operators.geometry.rings import ENDS, borders, is_polygonal
+from demarca.operators.geometry.rings import ENDS, borders
 from demarca.workspace import scratch_table
 
+_N_HASHES = 3
+# Sums of hashes this short cannot overflow for a shape that fits into a row.
+_HASH_BITS = 36
 
-def without_copies(features: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Keep one of each set of polygon features with equal coordinates, to compare it only once.
 
-    Also returns each ``feature_id`` and ``file_path`` with the ``original_id`` that stands for it.
+def with_original(features: DataFrame) -> DataFrame:
+    """Each feature that has a sound ring, with the first one in its file that has its outline.
+
+    ``original_id`` and ``n_alike`` take the place of the shape. Two outlines are the same if they
+    are made of the same segments. The fingerprint adds up hashes of those, so starting points,
+    winding, repeated points and the order of rings make no difference.
     """
-    features = features.where(is_polygonal()).select(
-        "feature_id", "file_path", "geom_type", "coords"
-    )
     hashes = {
-        f"hash_{seed}": F.expr(
-            f"xxhash64(transform({P.all_rings()}, ring -> xxhash64({seed}, size(ring), ring)))"
-        )
-        for seed in (1, 2)
+        f"hash_{seed}": F.shiftright(F.xxhash64(F.lit(seed), *ENDS), 64 - _HASH_BITS)
+        for seed in range(_N_HASHES)
     }
-    hashed = features.withColumns(hashes).drop("geom_type", "coords")
-    originals = _with_original(hashed, hashes).select("feature_id", "file_path", "original_id")
-    copies = originals.where("feature_id != original_id").select("feature_id")
-    return join_in_place(features, copies, "feature_id", "anti"), originals
-
-
-def repeated_outlines(features: DataFrame) -> DataFrame:
-    """The features whose sound rings are made of the same segments as those of an earlier one.
-
-    Starting points, winding, repeated points and the order of rings make no difference, because
-    the fingerprint adds up hashes of the segments. It has three sums of 36 bits per segment, none
-    of which can overflow for a shape that fits into a row.
-    """
-    sums = {f"sum_{seed}": F.shiftright(F.xxhash64(F.lit(seed), *ENDS), 28) for seed in range(3)}
-    summed = (
+    fingerprints = scratch_table(
         borders(features)
         .groupBy(features.drop("geom_type", "coords").columns)
-        .agg(*(F.sum(hashed).alias(name) for name, hashed in sums.items()))
+        .agg(*(F.sum(value).alias(name) for name, value in hashes.items()))
     )
-    return _with_original(summed, sums).where("feature_id != original_id")
-
-
-def _with_original(features: DataFrame, fingerprint: Sequence[str]) -> DataFrame:
-    """Replace the fingerprint by the least id that has it in the file, and by ``n_alike``."""
-    features, shape = scratch_table(features), ["file_path", *fingerprint]
+    outline = ["file_path", *hashes]
     repeated = (
-        features.groupBy(*shape)
+        fingerprints.groupBy(*outline)
         .agg(F.min("feature_id").alias("original_id"), F.count("*").alias("n_alike"))
         .where("n_alike > 1")
     )
     return (
-        skew_join(features, repeated, shape, "left")
+        skew_join(fingerprints, repeated, outline, "left")
         .withColumn("original_id", F.coalesce("original_id", "feature_id"))
         .fillna(1, ["n_alike"])
-        .drop(*fingerprint)
+        .drop(*hashes)
     )
+
+
+def repeated_outlines(features: DataFrame) -> DataFrame:
+    """The rows of ``with_original`` for the features that are copies."""
+    return with_original(features).where("feature_id != original_id")
+
+
+def without_copies(features: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Keep one feature per file and outline, so that a pile of copies is compared only once.
+
+    Also returns the rows of ``with_original``, to hand the results on to the copies.
+    """
+    features = features.select("feature_id", "file_path", "geom_type", "coords")
+    originals = with_original(features)
+    copies = originals.where("feature_id != original_id").select("feature_id")
+    return join_in_place(features, copies, "feature_id", "anti"), originals

@@ -20,11 +20,15 @@ def ways_from_roots(links: DataFrame, roots: DataFrame) -> DataFrame:
     slashes.
 
     A way is grown upwards: it hangs below the node ``top`` until it has been joined to a root.
+    After each pass, all ways of up to ``reach`` nodes are known. If none from a root is that long
+    there is no longer one, so the walk ends however deep the rest of the hierarchy goes.
     """
     starts = roots.selectExpr("root", "node", "node AS top", "array(node) AS trail", "root AS path")
     steps = links.selectExpr("node", "parent AS top", "array(node) AS trail", "'/' || name AS path")
     ways = grown = scratch_table(starts.unionByName(steps, allowMissingColumns=True))
-    while not (growing := grown.where("root IS NULL")).isEmpty():
+    reach = 1
+    while not grown.where(f"root IS NOT NULL AND size(trail) = {reach}").isEmpty():
+        growing = grown.where("root IS NULL")
         above = ways.selectExpr("node AS top", "true AS hanging", "struct(*) AS above")
         for _ in range(HOPS):
             growing = growing.selectExpr("*", "root IS NULL AS hanging")
@@ -41,7 +45,9 @@ def ways_from_roots(links: DataFrame, roots: DataFrame) -> DataFrame:
             )
         grown = scratch_table(growing)
         ways = ways.where("root IS NOT NULL").unionByName(grown)
-    return ways.selectExpr("root", "node", "size(trail) - 1 AS depth", "path")
+        reach *= HOPS + 1
+    rooted = ways.where("root IS NOT NULL")
+    return rooted.selectExpr("root", "node", "size(trail) - 1 AS depth", "path")
 
 
 def ancestors(links: DataFrame) -> DataFrame:

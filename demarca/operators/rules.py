@@ -1,32 +1,38 @@
 """The rules that each row of a metadata sheet has to meet."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demarca.functions.cells import LINK_CELLS
-from demarca.functions.text import country_prefix, verdict
+from demarca.functions.text import sql_text, verdict
 from demarca.operators.balance import skew_join
+from demarca.operators.requirements import (
+    Requirement,
+    any_of_required,
+    exists_in_inventory,
+    in_reference,
+    length_equals,
+    link_ok,
+    required_when,
+)
 
 NAME_LENGTH = 12
 # The license that has to be spelled out in the detail cell.
 OTHER_LICENSE = "Other"
 
+# The lookup tables by name.
+Lookups = Mapping[str, DataFrame]
+
 
 @dataclass(frozen=True)
 class Rule:
-    """A rule fails as ``blank`` if its ``value`` is null, and for each ``faults`` test that holds.
-
-    ``value`` and the tests are SQL over a row with its lookups. ``group`` is the line of the report
-    that the rule counts towards, and ``demand`` is what an editor is told.
-    """
+    """``group`` is the line of the report that it counts towards; editors are told ``demand``."""
 
     name: str
     group: str
-    value: str
-    faults: dict[str, str]
+    requirement: Requirement
     demand: str
 
     @property
@@ -37,82 +43,59 @@ class Rule:
     def check(self) -> str:
         return f"{self.name}_check"
 
-    @property
-    def reason(self) -> str:
-        """SQL for why the row fails; null if it passes."""
-        tests = {"blank": f"{self.value} IS NULL", **self.faults}
-        return f"CASE {' '.join(f'WHEN {test} THEN {why!r}' for why, test in tests.items())} END"
-
-
-def _link_rule(cell: str, group: str, demand: str) -> Rule:
-    faults = {"unprobed": f"{cell}_works IS NULL", "bad_status": f"NOT {cell}_works"}
-    return Rule(cell, group, cell, faults, demand)
-
 
 RULES = (
     Rule(
         "name",
         "name",
-        "file_name",
-        {"length": f"length(file_name) != {NAME_LENGTH}"},
+        length_equals("file_name", NAME_LENGTH),
         f"Name the file with {NAME_LENGTH} characters, as in ABC_ADM1.zip",
     ),
     Rule(
         "code",
         "iso",
-        "prefix",
-        {"unknown_code": "code_known IS NULL"},
+        in_reference("left(file_name, 3)", "codes", "unknown_code"),
         "Start the file name with a code from the country list",
     ),
     Rule(
         "file",
         "exists",
-        "expected_path",
-        {"not_found": "path_known IS NULL"},
+        exists_in_inventory("expected_path"),
         "Put the archive into the folder of its level",
     ),
-    Rule("source", "source", "coalesce(source_1, source_2)", {}, "Name a source"),
+    Rule("source", "source", any_of_required("source_1", "source_2"), "Name a source"),
     Rule(
         "license",
         "license",
-        "license",
-        {"not_allowed": "license_known IS NULL"},
+        in_reference("license", "licenses", "not_allowed"),
         "Choose a license from the accepted list",
     ),
     Rule(
         "detail",
         "license",
-        f"IF(license = '{OTHER_LICENSE}', license_detail, '')",
-        {},
+        required_when(f"license = '{OTHER_LICENSE}'", "license_detail"),
         f"Describe the terms of a license given as {OTHER_LICENSE}",
     ),
-    _link_rule("license_source", "license", "Give a working URL for the license"),
-    _link_rule("data_link", "link", "Give a working URL for the source data"),
+    Rule(
+        "license_source", "license", link_ok("license_source"), "Give a working URL for the license"
+    ),
+    Rule("data_link", "link", link_ok("data_link"), "Give a working URL for the source data"),
 )
 GROUPS = tuple(dict.fromkeys(rule.group for rule in RULES))
 FLAGS = tuple(rule.flag for rule in RULES)
 CHECKS = tuple(rule.check for rule in RULES)
 
 
-@dataclass(frozen=True)
-class Lookups:
-    """What the rules compare cells with. Each table has one row per value of its first column."""
-
-    codes: DataFrame
-    licenses: DataFrame
-    paths: DataFrame
-    links: DataFrame
-
-    @classmethod
-    def build(
-        cls, country_codes: DataFrame, licenses: DataFrame, files: DataFrame, link_status: DataFrame
-    ) -> "Lookups":
-        return cls(
-            known_codes(country_codes),
-            licenses.select("license"),
-            files.select("file_path"),
-            link_status.select("url", "link_ok"),
-        )
+def build_lookups(
+    country_codes: DataFrame, licenses: DataFrame, files: DataFrame, link_status: DataFrame
+) -> Lookups:
+    """The lookup tables that ``RULES`` need."""
+    return {
+        "codes": known_codes(country_codes).selectExpr("alpha3 AS value", "true AS accepted"),
+        "licenses": licenses.selectExpr("license AS value", "true AS accepted"),
+        "paths": files.selectExpr("file_path AS value", "true AS accepted"),
+        "links": link_status.selectExpr("url AS value", "link_ok AS accepted"),
+    }
 
 
 def known_codes(country_codes: DataFrame) -> DataFrame:
@@ -126,42 +109,53 @@ def judge(rows: DataFrame, lookups: Lookups, rules: Sequence[Rule] = RULES) -> D
     Each rule adds its flag and its check, a message that is empty if it passes. ``failures`` lists
     the ``rule``, the ``reason`` and the value ``found`` for those that fail.
     """
-    looked_up = rows.withColumn("prefix", country_prefix("file_name"))
-    for cell, table, mark in (
-        ("prefix", lookups.codes, "code_known"),
-        ("license", lookups.licenses, "license_known"),
-        ("expected_path", lookups.paths, "path_known"),
-    ):
-        known = table.selectExpr(f"{table.columns[0]} AS {cell}", f"true AS {mark}")
-        looked_up = skew_join(looked_up, known, cell, "left")
-    for cell in LINK_CELLS:
-        looked_up = skew_join(looked_up, lookups.links.toDF(cell, f"{cell}_works"), cell, "left")
-
-    outcomes = ", ".join(
-        f"struct('{rule.name}' AS rule, {rule.reason} AS reason, {rule.value} AS found)"
-        for rule in rules
-    )
-    return looked_up.selectExpr(
-        *(f"`{name}`" for name in rows.columns),
-        *(f"{rule.reason} IS NULL AS {rule.flag}" for rule in rules),
-        *(f"{_message(rule)} AS {rule.check}" for rule in rules),
+    looked_up = rows
+    for rule in rules:
+        if lookup := rule.requirement.lookup:
+            known = lookups[lookup.table].selectExpr(
+                "value AS _value", f"accepted AS {rule.name}_accepted"
+            )
+            asking = looked_up.withColumn("_value", F.expr(rule.requirement.value))
+            looked_up = skew_join(asking, known, "_value", "left")
+
+    own_columns = [f"`{name}`" for name in rows.columns]
+    outcomes = ", ".join(f"{rule.name}_outcome" for rule in rules)
+    return looked_up.selectExpr(*own_columns, *map(_outcome, rules)).selectExpr(
+        *own_columns,
+        *(f"{rule.name}_outcome.reason IS NULL AS {rule.flag}" for rule in rules),
+        *map(_message, rules),
         f"filter(array({outcomes}), outcome -> outcome.reason IS NOT NULL) AS failures",
     )
 
 
+def _outcome(rule: Rule) -> str:
+    """SQL for the ``rule``, the first ``reason`` for which it fails, if any, and what was found."""
+    value, lookup = rule.requirement.value, rule.requirement.lookup
+    faults = {"blank": f"{value} IS NULL", **rule.requirement.faults}
+    if lookup:
+        faults[lookup.if_absent] = f"{rule.name}_accepted IS NULL"
+        faults[lookup.if_refused] = f"NOT {rule.name}_accepted"
+    cases = " ".join(f"WHEN {test} THEN {sql_text(reason)}" for reason, test in faults.items())
+    fields = f"'{rule.name}' AS rule, CASE {cases} END AS reason, string({value}) AS found"
+    return f"struct({fields}) AS {rule.name}_outcome"
+
+
 def _message(rule: Rule) -> str:
-    found = f"coalesce(': ' || {rule.value}, '')"
-    return f"coalesce('{rule.demand} (' || {rule.reason} || {found} || ').', '')"
+    """SQL for ``<demand> (<reason>: <found>).``, or for an empty text if the rule is met."""
+    outcome = f"{rule.name}_outcome"
+    detail = f"{outcome}.reason || coalesce(': ' || {outcome}.found, '')"
+    return f"coalesce({sql_text(rule.demand)} || ' (' || {detail} || ').', '') AS {rule.check}"
 
 
-def passes(group: str | None = None) -> Column:
+def passes(group: str | None = None, rules: Sequence[Rule] = RULES) -> Column:
     """Whether a judged row meets the rules of one group, or all rules."""
-    return F.expr(" AND ".join(rule.flag for rule in RULES if group in (None, rule.group)))
+    return F.expr(" AND ".join(rule.flag for rule in rules if group in (None, rule.group)))
 
 
-def report(sheets: DataFrame, judged: DataFrame) -> DataFrame:
+def report(sheets: DataFrame, judged: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Per release of ``sheets``, a line for each group and one ``overall``. Empty sheets pass."""
-    lines = {group: ~passes(group) for group in GROUPS} | {"overall": ~passes()}
+    lines = {rule.group: ~passes(rule.group, rules) for rule in rules}
+    lines["overall"] = ~passes(None, rules)
     measures = [F.count("*").alias("n_rows")]
     for name, fails in lines.items():
         measures.append(F.count_if(fails).alias(f"{name}_failed"))

@@ -12,7 +12,7 @@ from demarca.plans.inputs import archives, current_rows, spread_shapes
 from demarca.sources.archives import zip_files
 from demarca.sources.store import StoredTable
 from demarca.sources.tables import Tables
-from demarca.workspace import fresh_folder, scratch_table
+from demarca.workspace import fresh_folder, scratch_scope, scratch_table
 
 
 def archive_staging(
@@ -51,9 +51,10 @@ def boundary_file_check(
     out_dir = out_dir or fresh_folder(spark, "file-log")
     tables = Tables(spark, data_dir, release_ids)
     features = spread_shapes(tables, "file_path", "crs")
-    found = check_archives(archives(tables, "release_id"), features)
     log = StoredTable(spark, f"{out_dir}/file_log", ["release_id"])
-    log.load(found, covers=tables["releases"])
+    with scratch_scope(spark):
+        found = check_archives(archives(tables, "release_id"), features)
+        log.load(found, covers=tables["releases"])
     return tables.restrict(log.read())
 
 
@@ -71,7 +72,9 @@ def update_file_log(log: StoredTable, files: DataFrame, features: DataFrame) ->
     n_due = due.count()
     if n_due or run_no == 1:
         contents = files.select("file_path", "modified_at", "content")
-        log.load(check_listed_archives(due, contents, features).withColumn("run_no", F.lit(run_no)))
+        with scratch_scope(log.spark):
+            found = check_listed_archives(due, contents, features)
+            log.load(found.withColumn("run_no", F.lit(run_no)))
     return n_due
 
 

@@ -3,7 +3,7 @@ SELECT item ->> 'id' AS entry_id,
        item ->> 'mimeType' AS mime_type,
        try_cast(item -> 'parents' AS VARCHAR[]) AS parents,
        try_cast(item ->> 'trashed' AS BOOLEAN) AS trashed,
-       try_cast(item ->> 'size' AS BIGINT) AS byte_size,
+       try_cast(regexp_extract(item ->> 'size', '^[0-9]+$') AS BIGINT) AS byte_size,
        try_cast(item ->> 'modifiedTime' AS TIMESTAMPTZ) AS modified_at,
        count(*) OVER (PARTITION BY entry_id) AS n_sightings
 FROM listed_items

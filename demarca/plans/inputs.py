@@ -6,7 +6,7 @@ from demarca.operators.balance import spread
 from demarca.operators.drive import walk_releases
 from demarca.operators.intake import export_plan, with_outcome
 from demarca.operators.links import link_status
-from demarca.operators.rules import Lookups, judge
+from demarca.operators.rules import Lookups, build_lookups, judge
 from demarca.operators.sheets import pick_sheets, read_cells, rows_of
 from demarca.sources.archives import zip_files
 from demarca.sources.tables import Tables
@@ -24,7 +24,7 @@ def current_rows(tables: Tables, sheets: DataFrame | None = None) -> DataFrame:
 
 
 def rule_lookups(tables: Tables) -> Lookups:
-    return Lookups.build(
+    return build_lookups(
         tables["country_codes"],
         tables["license_list"],
         tables["release_files"],

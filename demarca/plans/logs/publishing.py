@@ -10,7 +10,7 @@ from demarca.functions.times import utc_text
 from demarca.operators.balance import fan_out_join, skew_join
 from demarca.operators.messages import LOG, SEPARATOR, distinct_messages
 from demarca.plans.inputs import current_rows
-from demarca.sources.csv_logs import BREAK_COLUMN, log_folder, read_logs, text_cells, write_logs
+from demarca.sources.csv_logs import BREAK_COLUMN, csv_cells, log_folder, read_logs, write_logs
 from demarca.sources.store import StoredTable
 from demarca.sources.tables import Tables
 from demarca.workspace import fresh_folder, scratch_table
@@ -49,7 +49,7 @@ class PublishedLogs:
         lines = pairs.select(
             "log",
             F.col("row_id").alias("position"),
-            text_cells(titles).alias("cells"),
+            csv_cells(titles).alias("cells"),
             distinct_messages("error_text", "warning_text").alias("messages"),
         )
         names = logs.select(*LOG, "log").distinct()

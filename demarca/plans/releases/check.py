@@ -15,7 +15,7 @@ from demarca.plans.releases import stages
 from demarca.sources.csv_logs import log_folder
 from demarca.sources.store import StoredTable
 from demarca.sources.tables import Tables
-from demarca.workspace import fresh_folder, scratch_table, write_table
+from demarca.workspace import fresh_folder, scratch_scope, scratch_table, write_table
 
 
 class CheckedReleases:
@@ -47,12 +47,15 @@ class CheckedReleases:
 
         With ``skip_download`` the mirror is taken as it is, and the drive's tables are not read.
         """
+        with scratch_scope(self.spark):
+            self._run(tables, scratch_table(_release_states(tables, releases, skip_download)))
+
+    def _run(self, tables: Tables, states: DataFrame) -> None:
         run = f"run-{uuid.uuid4().hex}"
 
         def path(dataset: str) -> str:
             return f"{self.folder}/{dataset}/run={run}"
 
-        states = scratch_table(_release_states(tables, releases, skip_download))
         sheets = states.where("state = 'checked'")
         cells = current_rows(tables, sheets)
 

@@ -12,7 +12,7 @@ from demarca.operators.messages import distinct_messages
 from demarca.operators.rules import CHECKS, judge
 from demarca.operators.staging import staged_archives, staging_plan
 from demarca.plans.inputs import intake_files, rule_lookups
-from demarca.sources.csv_logs import text_cells, write_logs
+from demarca.sources.csv_logs import csv_cells, write_logs
 from demarca.sources.tables import Tables
 from demarca.workspace import scratch_table
 
@@ -67,7 +67,7 @@ def publish_stage(logs: DataFrame, rows: DataFrame, path: str) -> None:
     lines = skew_join(rows, logs, "release_id").select(
         "log",
         F.col("row_id").alias("position"),
-        F.when(F.col("check_meta"), text_cells(full)).otherwise(text_cells(short)).alias("cells"),
+        F.when(F.col("check_meta"), csv_cells(full)).otherwise(csv_cells(short)).alias("cells"),
         distinct_messages("error", "warning", trivial_length=0).alias("messages"),
     )
     write_logs(logs.select("log", titles.alias("titles")), lines, path)

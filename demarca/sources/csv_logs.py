@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demarca.operators.balance import shuffle_partitions, skew_join
-from demarca.operators.messages import message_headers, with_message_cells
+from demarca.operators.messages import message_headers
 from demarca.sources.sheets import CSV_DIALECT
 from demarca.workspace import scratch_table
 
@@ -25,9 +25,14 @@ def log_folder(name: Column) -> Column:
     return F.concat(readable, F.lit("-"), F.substring(F.md5(name), 1, 16), F.lit(".csv"))
 
 
-def text_cells(columns: Sequence[str]) -> Column:
-    """The named columns as one array of texts."""
-    return F.expr(f"array({', '.join(f'string(`{name}`)' for name in columns)})")
+def csv_cells(columns: Sequence[str]) -> Column:
+    """The named columns as the quoted cells of one CSV line. A null is an empty cell."""
+    quoted = (_quoted(f"coalesce(string(`{name}`), '')") for name in columns)
+    return F.expr(f"concat_ws(',', {', '.join(quoted)})")
+
+
+def _quoted(text: str) -> str:
+    return f"""concat('"', replace({text}, '"', '""'), '"')"""
 
 
 def write_logs(
@@ -36,9 +41,9 @@ def write_logs(
     """Write each log to ``<path>/log=<log>``, and return each ``log`` with its ``n_columns``.
 
     ``logs`` has one row per ``log`` with the ``titles`` of its fixed columns. ``lines`` has
-    ``log``, a ``position`` to sort by, the fixed ``cells`` and the distinct ``messages`` of each
-    line. After the fixed columns come a break column and one column per message of the log, named
-    by its MD5. A log without lines is written with its header alone.
+    ``log``, a ``position`` to sort by, the fixed ``cells`` from ``csv_cells`` and the distinct
+    ``messages`` of each line. After the fixed columns come a break column and one column per
+    message of the log, named by its MD5. A log without lines is written with its header alone.
     """
     n_tasks = shuffle_partitions(logs.sparkSession)
     n_parts = f"least(zeroifnull(count) * n_columns DIV {cells_per_part} + 1, {n_tasks})"
@@ -49,25 +54,24 @@ def write_logs(
         .selectExpr("*", "size(titles) + 1 + size(header) AS n_columns")
         .withColumn("n_parts", F.expr(n_parts))
     )
+    all_titles = f"titles || array('{BREAK_COLUMN}') || header"
     heads = layouts.selectExpr(
         "log",
         "explode(sequence(0, n_parts - 1)) AS part",
-        f"titles || array('{BREAK_COLUMN}') || header AS fields",
+        f"array_join(transform({all_titles}, title -> {_quoted('title')}), ',') AS line",
     )
-    bodies = with_message_cells(skew_join(lines, layouts.drop("titles"), "log")).selectExpr(
+    bodies = skew_join(lines, layouts.drop("titles"), "log").selectExpr(
         "log",
-        "pmod(xxhash64(position), n_parts) AS part",
-        f"cells || array('{BREAK_MARK}') || message_cells AS fields",
+        "pmod(xxhash64(cells), n_parts) AS part",
+        f"""cells || ',"{BREAK_MARK}"' || {_message_cells()} AS line""",
         "position",
     )
-    quoted = """transform(fields, field -> '"' || replace(field, '"', '""') || '"')"""
     # The parts of a log go to consecutive tasks, so no file gets two headers.
     task = F.expr(f"int(pmod(hash(log) + part, {n_tasks}))")
     (
         bodies.unionByName(heads, allowMissingColumns=True)
-        .selectExpr("log", "part", "position", f"array_join({quoted}, ',', '') AS line")
         .repartitionById(n_tasks, task)
-        .sortWithinPartitions("log", "position")
+        .sortWithinPartitions("log", F.asc_nulls_first("position"))
         .select("log", "line")
         .write.partitionBy("log")
         .text(path)
@@ -75,6 +79,21 @@ def write_logs(
     return layouts.select("log", "n_columns")
 
 
+def _message_cells() -> str:
+    """SQL for the end of a line: a cell for each column of ``header``, filled by ``messages``.
+
+    A log may have thousands of columns of which a line fills a few. So this steps from one message
+    of the line to the next, and writes the empty cells between them as a run of commas.
+    """
+    placed = f"struct(array_position(header, md5(message)) AS column, {_quoted('message')} AS text)"
+    appended = "done.text || repeat(',', int(cell.column - done.column)) || cell.text"
+    return f"""aggregate(
+        sort_array(transform(messages, message -> {placed})),
+        struct(0L AS column, '' AS text),
+        (done, cell) -> struct(cell.column AS column, {appended} AS text),
+        done -> done.text || repeat(',', int(size(header) - done.column)))"""
+
+
 def read_logs(spark: SparkSession, path: str, columns: str, n_columns: int) -> DataFrame:
     """The leading ``columns`` of the logs below ``path``, none of which exceeds ``n_columns``."""
     return spark.read.schema(columns).options(**CSV_DIALECT, maxColumns=n_columns + 1).csv(path)

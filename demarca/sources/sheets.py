@@ -14,6 +14,8 @@ CSV_DIALECT = {
     "header": True,
     "multiLine": True,
     "escape": '"',
+    # Left at its default, this would swallow NUL characters.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

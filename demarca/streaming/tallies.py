@@ -83,7 +83,7 @@ def track_sheet_flags(sheet_rows: DataFrame, lookups: Lookups, out_dir: str) ->
         **{f"{group}_pass": (F.min, passes(group)) for group in GROUPS},
     }
     # The probe log is summed up once, not in every batch.
-    lookups = Lookups(lookups.codes, lookups.licenses, lookups.paths, scratch_table(lookups.links))
+    lookups = {**lookups, "links": scratch_table(lookups["links"])}
 
     def record(batch: DataFrame, tag: str) -> None:
         judged = judge(read_cells(batch), lookups).persist()

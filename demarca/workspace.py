@@ -2,9 +2,15 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+# The scratch tables that the innermost ``scratch_scope`` has to remove.
+_scoped_tables: ContextVar[list[str]] = ContextVar("scoped_tables")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
@@ -39,10 +45,31 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, by writing them to the shared folder.
 
     Unlike with a checkpoint, readers prune columns and the planner knows the true size. The table
-    gets a new folder of its own, which goes away when the application ends.
+    gets a new folder of its own, which goes away at the end of the ``scratch_scope`` or else of
+    the application.
     """
     path = fresh_folder(rows.sparkSession, "scratch")
     written = write_table(rows, path)
-    file_system, location = hadoop_path(rows.sparkSession, path)
-    file_system.deleteOnExit(location)
+    if (scoped := _scoped_tables.get(None)) is not None:
+        scoped.append(path)
+    else:
+        file_system, location = hadoop_path(rows.sparkSession, path)
+        file_system.deleteOnExit(location)
     return written
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that a block makes when it ends, so that they do not pile up.
+
+    The block has to store whatever it wants to keep; no DataFrame may be used after it.
+    """
+    made: list[str] = []
+    token = _scoped_tables.set(made)
+    try:
+        yield
+    finally:
+        _scoped_tables.reset(token)
+        for path in made:
+            file_system, location = hadoop_path(spark, path)
+            file_system.delete(location, True)

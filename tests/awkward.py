@@ -131,7 +131,7 @@ def _mirror() -> dict[str, list[tuple]]:
     ]
     rows = [sheet_row(100 + i, new, f"{code}_ADM1.zip") for i, code in enumerate(zips)]
     rows += [
-        sheet_row(200, new, "AAA_ADM1.zip", notes='say "hi",\r\nthen \\ go\r'),
+        sheet_row(200, new, "AAA_ADM1.zip", notes='say "hi",\r\nthen \\ go\0\r'),
         sheet_row(201, new, "AAA_ADM1.zip", "ADM2", source_1="N/A", source_2=" ", license="Other"),
         sheet_row(202, new, "BBB_ADM2.zip", "A D M 2", source_1="nan", license=" public domain"),
         sheet_row(203, new, "AAA_ADM3.zip", "ADM3", license="Other", license_detail="by letter"),
@@ -221,7 +221,7 @@ def _pages() -> list[tuple]:
             body("b", item("zip", 2, name="renamed", parents=None), item(None), item("doc")),
         ),
         (1, "b", 1, body("lost", item("new"))),
-        (1, "b", 2, body(None, item("new", name="first"), item("new", name="second", size="1e"))),
+        (1, "b", 2, body(None, item("new", name="first"), item("new", name="second", size="1.5"))),
         (1, "b", 3, body(None, item("cut"))[:-2]),
         (1, "off", 1, body(None, {"id": "bare"}, item("zip2", 1), item("t", modifiedTime="soon"))),
         (2, None, 1, body("a")),

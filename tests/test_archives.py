@@ -86,7 +86,8 @@ def test_geojson_features(spark, data_dir):
     def describe(coords: list | None) -> tuple:
         rings = [ring for polygon in coords or [] for ring in polygon or []]
         points = [point for ring in rings for point in ring]
-        good = [p for p in points if p and all(v is not None and abs(v) <= 1e9 for v in p)]
+        pairs = [(point.get("x"), point.get("y")) for point in points if point]
+        good = [p for p in pairs if all(v is not None and abs(v) <= 1e9 for v in p)]
         extent = [
             pick((p[axis] for p in good), default=None) for pick in (min, max) for axis in (0, 1)
         ]

@@ -114,9 +114,11 @@ def test_tiles_stay_small_where_units_lie_on_top_of_each_other(features):
 
 
 def test_a_pile_of_copies_is_never_paired_up(features):
+    """The parents are exact copies, and the children differ by less than the rounding."""
     n_copies = 30_000
     parents = polygons([[[shapes.SQUARE]]] * n_copies, "r/ADM0/AAA_ADM0.zip")
-    children = polygons([[[shapes.box(5, 5, 12, 8)]]] * n_copies, first_id=n_copies)
+    jittered = ([[shapes.box(5 + i / 1e12, 5, 12, 8)]] for i in range(n_copies))
+    children = polygons(jittered, first_id=n_copies)
     pile = features(parents + children)
     assert units.border_crossings(pile).isEmpty()
     matches = units.parent_units(pile).groupBy("parent_id", "n_outside").count()

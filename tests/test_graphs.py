@@ -55,6 +55,14 @@ def test_a_walk_has_no_depth_limit(spark):
     ]
 
 
+def test_a_walk_does_not_get_lost_in_what_no_root_leads_to(spark):
+    """Beside the root lies a ladder of 40 levels, with 2^40 ways through it."""
+    ladder = [(node, node // 2 * 2 - step, "d") for node in range(12, 92) for step in (1, 2)]
+    links = spark.createDataFrame([(1, 0, "a"), *ladder], "node INT, parent INT, name STRING")
+    roots = spark.createDataFrame([("top", 0)], "root STRING, node INT")
+    assert tuples(ways_from_roots(links, roots), "path") == [("top",), ("top/a",)]
+
+
 def test_ancestors_in_a_tangle(spark):
     rng = random.Random(5)
     links = {(rng.randrange(70), rng.randrange(70)) for _ in range(90)}

@@ -33,6 +33,7 @@ HARD_TEXTS = [
     "\\",
     '\\"',
     "#c",
+    "\x00",
     "\x01",
     "é😀",
     "_x0041_",
@@ -52,7 +53,8 @@ def test_csv_files_may_differ_in_layout_and_bad_lines_are_set_aside(spark, tmp_p
     exports.mkdir()
     # The second to fourth lines are broken on purpose.
     (exports / "a.csv").write_text(
-        f"\ufeff{HEADER}\r\n1,r,a,ADM1,x.zip,N/A,,,,,\r\nnine,r,a,,,,,,,,\r\n3,r,a\r\n,r,a,,,,,,,,\r\n"
+        f"\ufeff{HEADER}\r\n1,r,a,ADM1,x.zip,N/A,,,,,\r\n"
+        "nine,r,a,,,,,,,,\r\n3,r,a\r\n,r,a,,,,,,,,\r\n"
     )
     (exports / "b.csv").write_text(
         f'Notes,"Editor, if any",{HEADER}\nhello,Kim,2,r,b,,y.zip,none,,,,,\n'

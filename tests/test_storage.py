@@ -1,13 +1,16 @@
 """Stored tables, published logs, and what the jobs that keep them do when they run again."""
 
 import hashlib
+import json
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 
+from demarca.concurrency import side_by_side
 from demarca.functions.cells import CELLS
+from demarca.plans.archives.checks import boundary_file_check
 from demarca.plans.drive.listing import drive_entries_merge
 from demarca.plans.drive.mirror import drive_mirror
 from demarca.plans.inputs import current_sheets
@@ -17,7 +20,7 @@ from demarca.plans.sheets.loading import sheet_table_refresh, store_sheets
 from demarca.sources.csv_logs import write_logs
 from demarca.sources.store import AlreadyStoredError, StoredTable
 from demarca.sources.tables import Tables
-from demarca.workspace import fresh_folder, shared_folder
+from demarca.workspace import fresh_folder, scratch_scope, scratch_table, shared_folder
 from tests import awkward
 from tests.support import assert_same, at, csv_parts, stated, tuples
 
@@ -71,6 +74,24 @@ def test_work_goes_to_the_configured_folder(spark):
     assert fresh_folder(spark, "any").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    def scratch_file() -> Path:
+        (file,) = scratch_table(spark.range(1, numPartitions=1)).inputFiles()
+        return Path(file.removeprefix("file://"))
+
+    before = scratch_file()
+    with scratch_scope(spark):
+        inside = [scratch_file(), *side_by_side(spark, scratch_file)]
+        assert all(file.exists() for file in inside)
+    assert before.exists() and not any(file.parent.exists() for file in inside)
+
+
+def test_the_file_check_leaves_nothing_unpacked_behind(spark, awkward_dir, out_dir):
+    before = set(Path(shared_folder(spark)).iterdir())
+    assert not boundary_file_check(spark, awkward_dir, out_dir, "r1").isEmpty()
+    assert set(Path(shared_folder(spark)).iterdir()) == before
+
+
 def test_a_cluster_has_to_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -84,7 +105,7 @@ def test_a_long_log_is_written_in_parts_that_each_have_the_header(spark, out_dir
     lines = spark.range(300).selectExpr(
         "'long' AS log",
         "id AS position",
-        "array(string(id)) AS cells",
+        "string(id) AS cells",
         "IF(id = 7, array('odd'), array()) AS messages",
     )
     write_logs(logs, lines, out_dir, cells_per_part=250)
@@ -126,11 +147,13 @@ def test_merging_again_changes_nothing_and_rejects_are_kept(spark, awkward_dir,
 
 
 def test_a_listing_that_is_merged_into_the_data_folder_is_walked(spark, make_tables):
-    data_dir = make_tables(**awkward.tables())
+    item = {"id": "zip", "name": "renamed", "mimeType": "application/zip", "parents": ["f2"]}
+    item |= {"trashed": False, "modifiedTime": "2025-06-01T00:00:00.000Z"}
+    page = (1, 1, "f2", None, at(1), json.dumps({"files": [item]}))
+    data_dir = make_tables(**awkward.tables() | {"drive_pages": [page]})
     drive_entries_merge(spark, data_dir, data_dir)
-    assert tuples(drive_mirror(spark, data_dir, release_ids="r2"), "target_path") == [
-        ("r2/renamed",)
-    ]
+    mirrored = drive_mirror(spark, data_dir, release_ids="r2")
+    assert tuples(mirrored, "target_path") == [("r2/renamed",)]
 
 
 def test_refreshing_the_sheet_table_again_changes_nothing(spark, awkward_dir, out_dir):
