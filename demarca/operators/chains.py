@@ -41,7 +41,12 @@ def chain_ends(links: DataFrame) -> DataFrame:
 
 
 def reached_nodes(links: DataFrame) -> DataFrame:
-    """Each ``node`` that is met on the way from a node whose ``is_start`` is true, once."""
+    """Each ``node`` that is met on the way from a node whose ``is_start`` is true, once.
+
+    In a pass every pointer jumps ahead, and a node that is ``reached`` marks those that its pointer
+    has ``passed``. The reached stretch of a chain is always as long as one jump, so the marks leave
+    no gaps.
+    """
     state = scratch_table(links.selectExpr("node", "successor", "is_start AS reached"))
     n_reached = None
     while (now_reached := state.where("reached").count()) != n_reached:
@@ -56,6 +61,7 @@ def reached_nodes(links: DataFrame) -> DataFrame:
                 "IF(reached, array_append(passed, successor), passed) AS passed",
                 "further AS successor",
             )
+        # Step 0 is the node itself with its new pointer; the other steps only carry the mark.
         visits = moving.selectExpr("*", "posexplode(array_compact(passed)) AS (step, visited)")
         moved = visits.selectExpr(
             "visited AS node", "IF(step = 0, successor, NULL) AS successor", "reached"

@@ -68,6 +68,7 @@ def _local_roots(
 
 
 def _portions(batches: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
+    """The rows of a partition, at most ``size`` at a time."""
     waiting = []
     for batch in batches:
         waiting.append(batch)
@@ -80,7 +81,11 @@ def _portions(batches: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFra
 
 
 def _label_portion(edges: pd.DataFrame, scope: Sequence[str]) -> pd.DataFrame:
-    """The root of a component is its node with the lowest lot."""
+    """The root of a component is the node that drew the lowest lot, a seeded hash of its id.
+
+    Nodes are numbered in the order of their lots. Each turn hooks the greater root of every edge
+    onto the lesser, and then points all nodes straight at their root.
+    """
     names = [*scope, "lot", "node"]
     ends = pd.concat(edges[[*scope, f"lot_{end}", end]].set_axis(names, axis=1) for end in "ab")
     number = ends.groupby(names).ngroup().to_numpy()

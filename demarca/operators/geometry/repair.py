@@ -121,26 +121,38 @@ def _node(pieces: DataFrame, capacity: int) -> tuple[DataFrame, DataFrame]:
 
 
 def _cuts(contacts: DataFrame) -> DataFrame:
-    """Where each edge has to be cut: at crossings, and where another edge ends on it."""
-    places = []
-    for own, other in ("ab", "ba"):
-        x1, y1, x2, y2 = (f"{name}_{own}" for name in ENDS)
-        places.append(f"ring_no_{own}, floor(x + 0.5), floor(y + 0.5), true, kind = 'cross'")
-        for x, y in ((f"x{end}_{other}", f"y{end}_{other}") for end in "12"):
-            offset = P.cross_product(f"{x2} - {x1}", f"{y2} - {y1}", f"{x} - {x1}", f"{y} - {y1}")
-            between = (
-                f"sign({x} - {x1}) * sign({x2} - {x}) + sign({y} - {y1}) * sign({y2} - {y}) > 0"
-            )
-            places.append(f"ring_no_{own}, {x}, {y}, false, {between} AND {offset} = 0")
-    stacked = f"stack({len(places)}, {', '.join(places)}) AS (edge_no, x, y, moved, applies)"
-    joint = " OR ".join(f"(x{i}_a = x{j}_b AND y{i}_a = y{j}_b)" for i in "12" for j in "12")
+    """Where each edge has to be cut: at crossings, and where another edge ends on it.
+
+    A crossing is ``moved`` to the nearest point of the grid. Edges that merely have an end in
+    common need no cut.
+    """
+
+    def cut(side: str, x: str, y: str, applies: str, moved: bool = False) -> str:
+        place = f"ring_no_{side} AS edge_no, {x} AS x, {y} AS y"
+        return f"struct({place}, {moved} AS moved, {applies} AS applies)"
+
+    candidates = []
+    for side, other in ("ab", "ba"):
+        candidates.append(cut(side, "floor(x + 0.5)", "floor(y + 0.5)", "kind = 'cross'", True))
+        for end in "12":
+            x, y = f"x{end}_{other}", f"y{end}_{other}"
+            candidates.append(cut(side, x, y, _lies_within(side, x, y)))
+    common_end = " OR ".join(f"(x{i}_a = x{j}_b AND y{i}_a = y{j}_b)" for i in "12" for j in "12")
     return (
-        with_crossing_point(contacts.where(f"kind = 'overlap' OR NOT ({joint})"))
-        .selectExpr("feature_id_a AS feature_id", stacked)
+        with_crossing_point(contacts.where(f"kind = 'overlap' OR NOT ({common_end})"))
+        .selectExpr("feature_id_a AS feature_id", f"inline(array({', '.join(candidates)}))")
         .where("applies")
     )
 
 
+def _lies_within(side: str, x: str, y: str) -> str:
+    """SQL for whether a point lies on one side of a contact, and is not an end of it."""
+    x1, y1, x2, y2 = (f"{name}_{side}" for name in ENDS)
+    offset = P.cross_product(f"{x2} - {x1}", f"{y2} - {y1}", f"{x} - {x1}", f"{y} - {y1}")
+    between = f"sign({x} - {x1}) * sign({x2} - {x}) + sign({y} - {y1}) * sign({y2} - {y}) > 0"
+    return f"{between} AND {offset} = 0"
+
+
 def _cut_at(edges: DataFrame, cuts: DataFrame) -> DataFrame:
     """The pieces between the cuts. Those of an edge that was bent leave its feature unsettled."""
     edge = ["feature_id", "edge_no"]
@@ -164,6 +176,8 @@ def _outline(edges: DataFrame, capacity: int) -> DataFrame:
     """The edges between inside and outside, turned so that the inside is on their left.
 
     A ray from an edge gives the winding number on its right; its weight leads to that on its left.
+    An edge is laid down once for each unit of its weight, and every copy casts a ray from both of
+    its ends, so ``locate`` adds up that many equal winding numbers.
     """
     passes = edges.withColumn("pass", F.expr("explode(sequence(1, abs(weight)))"))
     tiles = _edge_tiles(passes, capacity, for_rays=True)

@@ -12,7 +12,8 @@ included, and the array of ``runs`` that matter inside it. A run is a stretch of
 ``points``
     Its points as stored.
 ``camp``
-    Two runs are compared if their camps add up to 0. It is 0 except in a pile; see ``tile``.
+    Two runs are compared if their camps add up to 0. Usually all are 0. In a tile that brings two
+    blocks of a pile together (see ``tile``), they are -1 and 1, so that no block meets itself.
 
 The windows of one scope do not overlap and a finding belongs to the window that it lies in, so a
 run can sit in several tiles without anything being found twice.
@@ -42,6 +43,7 @@ _OVERDIVISION = 16
 WINDOW = ["west", "south", "east", "north"]
 _FAR = 2**61
 _WHOLE_PLANE = [f"-{_FAR} AS west", f"-{_FAR} AS south", f"{_FAR} AS east", f"{_FAR} AS north"]
+_BOX = ["xmin", "xmax", "ymin", "ymax"]
 _AXES = (("x", "west", "east"), ("y", "south", "north"))
 
 
@@ -110,49 +112,56 @@ def tile(
     With ``for_rays``, a run also goes to the tiles west of it as far as its ring reaches, because
     rays that start there may hit it.
     """
-    box = {f"{a}{end}": P.fixed(f"array_{end}(points.{a})") for a in "xy" for end in ("min", "max")}
-    if for_rays:
-        box["xmin"] = "ring_west"
-    stored = scratch_table(
-        runs.selectExpr(
-            "*",
-            "monotonically_increasing_id() AS run_id",
-            "size(points) AS n_points",
-            f"{target_flag or 'false'} AS is_target",
-            *(f"{value} AS {name}" for name, value in box.items()),
-        )
-    )
-    keys = [scope, *WINDOW]
-    fields = [*runs.drop(scope).columns, "camp"]
+    stored = scratch_table(_with_boxes(runs, for_rays, target_flag))
+    window = [scope, *WINDOW]
     placed = stored.selectExpr("*", *_WHOLE_PLANE, "0 AS camp", "array(0, 0) AS blocks")
-    boxes = placed.select(*keys, "run_id", "feature_id", "n_points", "is_target", *box)
+    boxes = placed.select(*window, "run_id", "feature_id", "n_points", "is_target", *_BOX)
 
-    crowded = scratch_table(_crowded_windows(boxes, keys, capacity))
+    crowded = _crowded_windows(boxes, window, capacity)
     if not crowded.isEmpty():
         scopes = crowded.select(scope)
         boxes = skew_join(boxes, scopes, scope, "semi")
         while not (grids := crowded.where("x_cells > 1 OR y_cells > 1")).isEmpty():
-            divided = _divide(skew_join(boxes, grids, keys, "left"))
+            divided = _divide(skew_join(boxes, grids, window, "left"))
             boxes = scratch_table(divided.select(boxes.columns))
-            crowded = scratch_table(_crowded_windows(boxes, keys, capacity))
-        places = _in_blocks(skew_join(boxes, crowded, keys, "left"), two_kinds=bool(target_flag))
+            crowded = _crowded_windows(boxes, window, capacity)
+        # What is still crowded is a pile.
+        places = _in_blocks(skew_join(boxes, crowded, window, "left"), two_kinds=bool(target_flag))
         moved = skew_join(stored, scopes, scope, "semi").join(
             places.select("run_id", *WINDOW, "camp", "blocks"), "run_id"
         )
         placed = skew_join(placed, scopes, scope, "anti").unionByName(moved)
-    gathered = placed.groupBy(*keys, "blocks").agg(F.collect_list(F.struct(*fields)).alias("runs"))
+
+    run = F.struct(*runs.drop(scope).columns, "camp")
+    gathered = placed.groupBy(*window, "blocks").agg(F.collect_list(run).alias("runs"))
     return gathered.select(*WINDOW, "runs")
 
 
-def _crowded_windows(boxes: DataFrame, keys: Sequence[str], capacity: int) -> DataFrame:
+def _with_boxes(runs: DataFrame, for_rays: bool, target_flag: str | None) -> DataFrame:
+    """Add what decides where a run goes: an id, its size, its kind and the box where it matters."""
+    return runs.selectExpr(
+        "*",
+        "monotonically_increasing_id() AS run_id",
+        "size(points) AS n_points",
+        f"{target_flag or 'false'} AS is_target",
+        f"{'ring_west' if for_rays else P.fixed('array_min(points.x)')} AS xmin",
+        f"{P.fixed('array_max(points.x)')} AS xmax",
+        f"{P.fixed('array_min(points.y)')} AS ymin",
+        f"{P.fixed('array_max(points.y)')} AS ymax",
+    )
+
+
+def _crowded_windows(boxes: DataFrame, window: Sequence[str], capacity: int) -> DataFrame:
     """For each window over capacity, the grid to divide it by, and the blocks if there is none.
 
-    Cells stay twice as large as the average run, since finer ones would only multiply the runs.
+    Along each axis the grid spans the content from ``start`` to ``end`` in ``cells`` of one
+    ``step``. There is ``room`` for cells twice as large as the average run, since finer ones would
+    only multiply the runs. The ``wanted`` cells are shared out between the axes by their room.
     """
     measures = [
         "sum(n_points) AS load",
         "sum(IF(is_target, n_points, 0)) AS target_load",
-        "min(feature_id) < max(feature_id) AS several",
+        "min(feature_id) < max(feature_id) AS several_features",
     ]
     room, steps = [], []
     for axis, low, high in _AXES:
@@ -164,8 +173,8 @@ def _crowded_windows(boxes: DataFrame, keys: Sequence[str], capacity: int) -> Da
         extent = f"({axis}_end - {axis}_start)"
         room.append(f"greatest(floor({extent} / (2 * {axis}_run + 1)), 1) AS {axis}_room")
         steps.append(f"{extent} DIV {axis}_cells + 1 AS {axis}_step")
-    return (
-        boxes.groupBy(*keys)
+    return scratch_table(
+        boxes.groupBy(*window)
         .agg(*map(F.expr, measures))
         .where(f"load > {capacity}")
         .selectExpr("*", f"ceil({_OVERDIVISION} * load / {capacity}) AS wanted", *room)
@@ -174,7 +183,7 @@ def _crowded_windows(boxes: DataFrame, keys: Sequence[str], capacity: int) -> Da
         .selectExpr(
             "*",
             *steps,
-            f"IF(several, (load - target_load) DIV {capacity}, 0) + 1 AS n_blocks",
+            f"IF(several_features, (load - target_load) DIV {capacity}, 0) + 1 AS n_blocks",
             f"target_load DIV {capacity} + 1 AS n_target_blocks",
         )
     )

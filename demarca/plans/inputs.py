@@ -9,7 +9,7 @@ from demarca.operators.links import link_status
 from demarca.operators.rules import Lookups, build_lookups, judge
 from demarca.operators.sheets import pick_sheets, read_cells, rows_of
 from demarca.sources.archives import zip_files
-from demarca.sources.tables import Tables
+from demarca.sources.tables import Tables, status_table
 
 
 def current_sheets(tables: Tables) -> DataFrame:
@@ -24,12 +24,12 @@ def current_rows(tables: Tables, sheets: DataFrame | None = None) -> DataFrame:
 
 
 def rule_lookups(tables: Tables) -> Lookups:
-    return build_lookups(
-        tables["country_codes"],
-        tables["license_list"],
-        tables["release_files"],
-        link_status(tables["link_probes"]),
-    )
+    """What the rules compare cells with. A streamed probe counts if it is the latest of its URL."""
+    probes = tables["link_probes"]
+    if (streamed := status_table(tables.spark, tables.folder)).exists():
+        probes = probes.unionByName(streamed.read(), allowMissingColumns=True)
+    codes, licenses = tables["country_codes"], tables["license_list"]
+    return build_lookups(codes, licenses, tables["release_files"], link_status(probes))
 
 
 def judged_rows(tables: Tables, sheets: DataFrame | None = None) -> DataFrame:

@@ -69,6 +69,8 @@ def crs_of(prj: Column) -> Column:
 
 
 def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the files of each layer by its records; a layer without any keeps one row."""
+
     def rows(layers: pa.RecordBatch) -> Iterator[tuple]:
         for at, layer in enumerate(layers.select(["member_no", "shp", "dbf", "cpg"]).to_pylist()):
             problem, records = _records(**layer)
@@ -108,6 +110,7 @@ def _records(member_no, shp, dbf, cpg) -> tuple[str | None, list[tuple]]:
 
 
 def _shapes(shp: memoryview) -> Iterator[tuple]:
+    """The type of each record of a .shp file, and its polygons as lists of point arrays."""
     if struct.unpack_from(">i96x", shp)[0] != _FILE_CODE:
         raise ValueError("not a shapefile")
     at = _HEADER_BYTES
@@ -153,6 +156,7 @@ def _group_rings(rings: list[np.ndarray]) -> list[list[np.ndarray]]:
 
 
 def _holds(ring: np.ndarray, point: np.ndarray) -> bool:
+    """Whether a ray from the point crosses the ring an odd number of times."""
     (x1, y1), (x2, y2) = (ring[:-1] - point).T, (ring[1:] - point).T
     return np.sum(((y1 > 0) != (y2 > 0)) & ((x1 * y2 > x2 * y1) == (y2 > y1))) % 2 == 1
 

@@ -57,6 +57,11 @@ def fetched_probes(spark: SparkSession, folder: str) -> StoredTable:
     return StoredTable(spark, f"{folder}/link_probes")
 
 
+def status_table(spark: SparkSession, folder: str) -> StoredTable:
+    """The latest probe of each URL that has come in as a stream."""
+    return StoredTable(spark, f"{folder}/link_status", ["url"])
+
+
 def merged_entries(spark: SparkSession, folder: str) -> StoredTable:
     """The table ``drive_entries`` with later listings merged into it."""
     return StoredTable(spark, f"{folder}/drive_entries", ["entry_id"])

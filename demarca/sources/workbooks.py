@@ -5,7 +5,7 @@ import re
 from collections.abc import Iterator
 from xml.etree import ElementTree
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demarca.functions.cells import CELLS, REQUIRED_CELLS
@@ -14,6 +14,7 @@ from demarca.sources.archives import open_archives
 from demarca.sources.sheets import cell_name
 from demarca.workspace import scratch_table
 
+_LINE = "row_no INT, titles ARRAY<STRING>, cells ARRAY<STRING>"
 _RELATION_ID = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 
 
@@ -21,26 +22,26 @@ def read_workbooks(workbooks: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows of the first worksheet of each workbook, and the workbooks that were refused.
 
     ``workbooks`` has ``release_id``, ``sheet_path`` and ``content``. The first row holds the column
-    titles. Rows get ids that rise down each sheet, and their cells are as typed. The format holds
-    a worksheet to about a million rows, which bounds the window over it.
+    titles. Rows get ids that rise down each sheet, and their cells are as typed. Each workbook is
+    read where it lies, without a shuffle.
     """
     opened = open_archives(workbooks.select(*SHEET, "content"), keep=[".xml", ".rels"])
-    reader = F.udtf(_FirstWorksheet, returnType="row_no INT, cells MAP<STRING, STRING>")
-    lines = opened.lateralJoin(reader(F.col("members").outer())).drop("members")
-    columns = F.first("cells").over(Window.partitionBy(*SHEET).orderBy("row_no"))
-    names = F.transform_values(columns, lambda _, title: cell_name(title))
+    reader = F.udtf(_FirstWorksheet, returnType=_LINE)
     lines = scratch_table(
-        lines.withColumn("names", names).withColumn("row_id", F.monotonically_increasing_id())
+        opened.lateralJoin(reader(F.col("members").outer())).select(
+            F.monotonically_increasing_id().alias("row_id"),
+            *SHEET,
+            "row_no",
+            F.transform("titles", cell_name).alias("names"),
+            "cells",
+        )
     )
-    lacking = F.array_except(F.lit(list(REQUIRED_CELLS)), F.map_values("names"))
+    lacking = F.array_except(F.lit(list(REQUIRED_CELLS)), "names")
     reason = F.when(F.isnull("row_no"), "unreadable").when(
         F.size(lacking) > 0, F.concat(F.lit("lacks "), F.array_join(lacking, ", "))
     )
     lines = lines.withColumn("reason", reason)
-    cells = (
-        f"cells[get(map_keys(map_filter(names, (column, name) -> name = '{cell}')), 0)] AS {cell}"
-        for cell in CELLS
-    )
+    cells = (f"get(cells, int(array_position(names, '{cell}')) - 1) AS {cell}" for cell in CELLS)
     return (
         lines.where("reason IS NULL AND row_no > 0").selectExpr("row_id", *SHEET, *cells),
         lines.where("reason IS NOT NULL AND zeroifnull(row_no) = 0").select(*SHEET, "reason"),
@@ -48,7 +49,7 @@ def read_workbooks(workbooks: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 class _FirstWorksheet:
-    """Yields each row's number and its texts by column letter; nulls if there is no row."""
+    """Yields each row's number, the titles and its cells under them; nulls if there is no row."""
 
     def eval(self, members: list) -> Iterator[tuple]:
         parts = {member["member_name"]: member["data"] for member in members if member["data"]}
@@ -59,10 +60,15 @@ class _FirstWorksheet:
         # Editors often format more rows than they fill.
         while rows and not rows[-1]:
             rows.pop()
-        yield from enumerate(rows) if rows else [(None, None)]
+        if not rows:
+            yield None, None, None
+        for row_no, row in enumerate(rows):
+            yield row_no, list(rows[0].values()), [row.get(column) for column in rows[0]]
 
 
 def _rows(parts: dict[str, bytes]) -> Iterator[dict[str, str]]:
+    """The texts of each row of the first worksheet, by column letter."""
+
     def elements(part: str, path: str) -> list[ElementTree.Element]:
         return ElementTree.fromstring(parts[part]).findall(path)
 

@@ -4,17 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from demarca.operators.links import link_status
-from demarca.sources.store import StoredTable
+from demarca.sources.tables import status_table
 from demarca.streaming.feeds import drain, replay, upserting
 from demarca.workspace import fresh_folder
 
 
-def status_table(spark: SparkSession, out_dir: str) -> StoredTable:
-    return StoredTable(spark, f"{out_dir}/link_status", ["url"])
-
-
 def track_link_status(probes: DataFrame, out_dir: str) -> DataStreamWriter:
-    """Upsert each URL's latest probe. The state is one row per URL, whatever comes late."""
+    """Upsert each URL's latest probe. The state is one row per URL, whatever comes late.
+
+    If ``out_dir`` is the data folder, the link rules go by this table as well.
+    """
     return upserting(link_status(probes), out_dir, status_table(probes.sparkSession, out_dir))
 
 

@@ -7,8 +7,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from demarca.plans.inputs import rule_lookups
+from demarca.plans.sheets.checks import metadata_findings
 from demarca.sources.store import StoredTable
-from demarca.sources.tables import Tables
+from demarca.sources.tables import Tables, status_table
 from demarca.streaming import downloads, feeds, links, tallies
 from tests import awkward
 from tests.brute_force import unzip
@@ -52,9 +53,14 @@ def deliver_roughly(deliver, monkeypatch):
 
 def test_link_status(spark, awkward_dir, out_dir, deliver_roughly):
     deliver_roughly(links.track_link_status, "link_probes", "link_status")
-    assert_same(
-        links.status_table(spark, out_dir).read(), stated(awkward_dir, "stream_link_status")
-    )
+    assert_same(status_table(spark, out_dir).read(), stated(awkward_dir, "stream_link_status"))
+
+
+def test_the_rules_go_by_a_streamed_probe_if_it_is_the_latest(spark, make_tables, deliver):
+    data_dir = make_tables(**awkward.tables())
+    probes = [(100, awkward.DEAD_URL, at(99), 200), (101, awkward.GOOD_URL, at(-1), 404)]
+    deliver(lambda stream, _: links.track_link_status(stream, data_dir), "link_probes", probes)
+    assert metadata_findings(spark, data_dir).where("reason = 'bad_status'").isEmpty()
 
 
 def test_download_progress(spark, awkward_dir, out_dir, deliver_roughly, monkeypatch):
