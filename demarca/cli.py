@@ -9,14 +9,28 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from demarca import plans, streaming
+from demarca.plans.inputs import rule_lookups
 from demarca.plans.releases.check import CheckedReleases, check_backlog
 from demarca.plans.releases.importing import import_mirror
 from demarca.plans.releases.requests import find_log, request_check
 from demarca.session import build_session
 from demarca.sources.tables import Tables
+from demarca.streaming.downloads import track_download_progress, track_retry_queue
+from demarca.streaming.feeds import drain, read_feed
+from demarca.streaming.links import track_link_status
+from demarca.streaming.tallies import track_archives, track_sheet_flags
 
 SHOWN_ROWS = 50
 
+# What can be watched: the input table whose rows arrive, and the tracker that takes them.
+TRACKERS = {
+    "archives": ("release_files", track_archives),
+    "downloads": ("download_attempts", track_download_progress),
+    "links": ("link_probes", track_link_status),
+    "retries": ("download_attempts", track_retry_queue),
+    "sheets": ("sheet_rows", track_sheet_flags),
+}
+
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job that needs nothing but a session and the folder of input tables, by name."""
@@ -73,6 +87,17 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> bool:
     return True
 
 
+def _watch(spark: SparkSession, args: argparse.Namespace) -> bool:
+    table, track = TRACKERS[args.subject]
+    lookups = [rule_lookups(Tables(spark, args.data))] if track is track_sheet_flags else []
+    writer = track(read_feed(spark, args.feed, table), *lookups, args.out)
+    if args.every:
+        writer.trigger(processingTime=f"{args.every} seconds").start().awaitTermination()
+    else:
+        drain(writer)
+    return True
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="demarca", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -108,6 +133,14 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--out", help="folder for the tables that the job keeps")
     run.add_argument("--save", help="write the result to this new Parquet folder")
 
+    watch = command("watch", _watch, "Keep a table current from the files that land in a folder.")
+    watch.add_argument("subject", choices=TRACKERS)
+    watch.add_argument("--feed", required=True, help="folder in which Parquet files arrive")
+    watch.add_argument("--out", required=True, help="folder for the table and its checkpoint")
+    watch.add_argument(
+        "--every", type=int, metavar="SECONDS", help="keep looking, instead of catching up once"
+    )
+
     commands.add_parser("jobs", help="List the jobs and reports.").set_defaults(action=None)
     return parser
 

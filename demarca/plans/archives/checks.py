@@ -21,7 +21,7 @@ def archive_staging(
     out_dir: str | None = None,
     release_ids: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Copy the archive of every current row into ``staging``, and mark the rows where that fails.
+    """Copy the archive of every current row to ``staging_area``, and mark rows where that fails.
 
     Whatever was staged for these releases before is cleared. Size and MD5 are those of the bytes
     read back.
@@ -29,7 +29,7 @@ def archive_staging(
     out_dir = out_dir or fresh_folder(spark, "staging")
     tables = Tables(spark, data_dir, release_ids)
     plan = staging_plan(current_rows(tables), tables["release_files"])
-    area = StoredTable(spark, f"{out_dir}/staging", ["release_id"])
+    area = StoredTable(spark, f"{out_dir}/staging_area", ["release_id"])
     area.load(staged_archives(plan, tables["release_files"]), covers=tables["releases"])
     receipts = tables.restrict(area.read()).selectExpr(
         "release_id", "staged_path", "bigint(length(content)) AS n_bytes", "md5(content) AS md5"

@@ -28,8 +28,8 @@ class PublishedLogs:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.path = f"{folder}/logs"
-        self.catalog = StoredTable(spark, f"{folder}/catalog", LOG)
+        self.path = f"{folder}/merged_logs"
+        self.catalog = StoredTable(spark, f"{folder}/merged_log_catalog", LOG)
 
     def publish(self, logs: DataFrame, rows: DataFrame) -> None:
         """Pair log rows with the sheet rows of their file name and write each log as wide CSV.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from demarca.operators.balance import skew_join
-from demarca.workspace import hadoop_path
+from demarca.workspace import finished_folders, write_marked
 
 
 class AlreadyStoredError(RuntimeError):
@@ -101,15 +101,12 @@ class StoredTable:
     def _write(self, rows: DataFrame, kind: str, tag: str) -> None:
         version = max((load.version for load in self._loads()), default=0) + 1
         rows = rows.withColumn("_version", F.lit(version))
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{version:08d}-{kind}-{uuid.uuid4().hex[:8]}-{tag}")
+        write_marked(rows, f"{self.path}/{version:08d}-{kind}-{uuid.uuid4().hex[:8]}-{tag}")
         self._schema = rows.schema
 
     def _loads(self) -> list[_Load]:
-        file_system, pattern = hadoop_path(self.spark, f"{self.path}/*-*-*-*/_SUCCESS")
         loads = []
-        for marker in file_system.globStatus(pattern) or ():
-            path = marker.getPath().getParent().toString()
+        for path in finished_folders(self.spark, self.path):
             version, kind, _, tag = path.rpartition("/")[2].split("-", 3)
             loads.append(_Load(int(version), kind, tag, path))
         return sorted(loads)

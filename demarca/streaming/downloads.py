@@ -39,7 +39,7 @@ def track_download_progress(attempts: DataFrame, out_dir: str) -> DataStreamWrit
             F.count_if(~is_ok() & ~is_transient()).alias("n_failed"),
         )
     )
-    return upserting(hourly, out_dir, progress_table(attempts.sparkSession, out_dir))
+    return upserting(hourly, progress_table(attempts.sparkSession, out_dir))
 
 
 def _thin_out_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,7 +69,7 @@ def track_retry_queue(attempts: DataFrame, out_dir: str) -> DataStreamWriter:
         for table in (open_attempts, queue):
             table.compact(beyond=MAX_LOADS)
 
-    return each_batch(attempts, out_dir, update)
+    return each_batch(attempts, queue, update)
 
 
 def _since_last_success(attempts: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """The plumbing that the streaming jobs share."""
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from demarca.sources.store import StoredTable
 from demarca.sources.tables import SCHEMAS, Tables
-from demarca.workspace import hadoop_path
+from demarca.workspace import finished_folders, write_marked
 
 REPLAY_BATCHES = 3
 # A table is merged into one folder when reading it would take more folders than this.
@@ -32,32 +33,37 @@ def replay(spark: SparkSession, data_dir: str, table: str, out_dir: str) -> Data
     rows = Tables(spark, data_dir)[table]
     path, n_files = f"{data_dir}/{table}.parquet", len(rows.inputFiles())
     if n_files < REPLAY_BATCHES:
-        path, n_files = f"{out_dir}/feed", max(REPLAY_BATCHES, rows.rdd.getNumPartitions())
-        file_system, marker = hadoop_path(spark, f"{path}/_SUCCESS")
-        if not file_system.exists(marker):
-            rows.repartition(n_files).write.parquet(path)
+        n_files = max(REPLAY_BATCHES, rows.rdd.getNumPartitions())
+        # A restart has to read the files that its checkpoint knows, but never half-written ones.
+        copies = f"{out_dir}/feeds/{table}"
+        if not finished_folders(spark, copies):
+            write_marked(rows.repartition(n_files), f"{copies}/{uuid.uuid4().hex}")
+        path = finished_folders(spark, copies)[0]
     return read_feed(spark, path, table, n_files // REPLAY_BATCHES)
 
 
 def each_batch(
-    stream: DataFrame, out_dir: str, handle: Callable[[DataFrame, str], None]
+    stream: DataFrame, table: StoredTable, handle: Callable[[DataFrame, str], None]
 ) -> DataStreamWriter:
-    """Call ``handle`` with the changed rows of each batch and a tag that retries keep."""
+    """Call ``handle`` with the changed rows of each batch and a tag that retries keep.
+
+    The checkpoint lies with the ``table`` that the stream keeps, so streams can share a folder.
+    """
     return (
         stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{out_dir}/checkpoint")
+        .option("checkpointLocation", f"{table.path}/checkpoint")
         .foreachBatch(lambda rows, number: handle(rows, f"batch{number}"))
     )
 
 
-def upserting(stream: DataFrame, out_dir: str, table: StoredTable) -> DataStreamWriter:
+def upserting(stream: DataFrame, table: StoredTable) -> DataStreamWriter:
     """Keep the rows of a streaming aggregate in ``table``. A retry writes the same values again."""
 
     def upsert(changed: DataFrame, _tag: str) -> None:
         table.load(changed)
         table.compact(beyond=MAX_LOADS)
 
-    return each_batch(stream, out_dir, upsert)
+    return each_batch(stream, table, upsert)
 
 
 def drain(writer: DataStreamWriter) -> None:

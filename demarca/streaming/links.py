@@ -14,7 +14,7 @@ def track_link_status(probes: DataFrame, out_dir: str) -> DataStreamWriter:
 
     If ``out_dir`` is the data folder, the link rules go by this table as well.
     """
-    return upserting(link_status(probes), out_dir, status_table(probes.sparkSession, out_dir))
+    return upserting(link_status(probes), status_table(probes.sparkSession, out_dir))
 
 
 def stream_link_status(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -69,7 +69,7 @@ def track_archives(files: DataFrame, out_dir: str) -> DataStreamWriter:
         quarantine.load(tested.where("state != 'ok'"), tag=tag)
         add_to_tally(tally, tested, measures, tag)
 
-    return each_batch(files, out_dir, record)
+    return each_batch(files, tally, record)
 
 
 def track_sheet_flags(sheet_rows: DataFrame, lookups: Lookups, out_dir: str) -> DataStreamWriter:
@@ -93,7 +93,7 @@ def track_sheet_flags(sheet_rows: DataFrame, lookups: Lookups, out_dir: str) ->
         finally:
             judged.unpersist()
 
-    return each_batch(sheet_rows, out_dir, record)
+    return each_batch(sheet_rows, flags, record)
 
 
 def stream_archive_check(

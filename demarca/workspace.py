@@ -35,6 +35,18 @@ def hadoop_path(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def write_marked(rows: DataFrame, path: str) -> None:
+    """Write ``rows`` as Parquet to a new folder, which is marked once it is complete."""
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+
+
+def finished_folders(spark: SparkSession, parent: str) -> list[str]:
+    """The folders in ``parent`` that ``write_marked`` has completed, sorted by name."""
+    file_system, pattern = hadoop_path(spark, f"{parent}/*/_SUCCESS")
+    markers = file_system.globStatus(pattern) or ()
+    return sorted(marker.getPath().getParent().toString() for marker in markers)
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as Parquet to a path that must not exist yet, and return what was written."""
     rows.write.parquet(path)

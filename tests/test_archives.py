@@ -243,7 +243,7 @@ def test_an_archive_is_opened_again_only_when_its_time_changes(spark, make_table
 
 
 def test_staging_clears_the_release_and_no_other(spark, awkward_dir, make_tables, out_dir):
-    area = StoredTable(spark, f"{out_dir}/staging", ["release_id"])
+    area = StoredTable(spark, f"{out_dir}/staging_area", ["release_id"])
     checks.archive_staging(spark, awkward_dir, out_dir)
     before = tuples(area.read())
     assert ("r2", "r2/AAA_ADM1.zip", zip_bytes(awkward.STUBS, zipfile.ZIP_STORED)) in before

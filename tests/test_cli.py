@@ -1,8 +1,11 @@
+import shutil
 from pathlib import Path
 
 from demarca.cli import jobs, main
 from demarca.functions.cells import REQUIRED_CELLS
 from demarca.plans.releases.check import CheckedReleases
+from demarca.sources.tables import status_table
+from demarca.streaming.downloads import progress_table
 from tests.formats import shapefile_members, workbook_bytes, zip_bytes
 from tests.shapes import BOW_TIE, SQUARE
 from tests.support import assert_same, csv_parts, stated, tuples
@@ -63,3 +66,14 @@ def test_any_job_can_be_listed_and_run(spark, awkward_dir, out_dir, capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(jobs())
     assert main(["run", "sheet_pick", "--data", awkward_dir, "--save", out_dir]) == 0
     assert_same(spark.read.parquet(out_dir), stated(awkward_dir, "sheet_pick"))
+
+
+def test_several_feeds_can_be_watched_into_one_folder(spark, awkward_dir, tmp_path, out_dir):
+    for subject, table in {"downloads": "download_attempts", "links": "link_probes"}.items():
+        (tmp_path / table).mkdir()
+        shutil.copy(f"{awkward_dir}/{table}.parquet", tmp_path / table)
+        options = ["--feed", str(tmp_path / table), "--data", awkward_dir, "--out", out_dir]
+        assert main(["watch", subject, *options]) == 0
+    progress, statuses = progress_table(spark, out_dir), status_table(spark, out_dir)
+    assert_same(progress.read(), stated(awkward_dir, "stream_download_progress"))
+    assert_same(statuses.read(), stated(awkward_dir, "stream_link_status"))

@@ -1,16 +1,33 @@
 """Every job that has a SQL statement returns what that says."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from demarca.cli import jobs
 from demarca.statements import statement_of
-from tests.support import assert_same, stated
+from tests.support import assert_same, rows_of, stated
 
 STATED_JOBS = {name: job for name, job in jobs().items() if statement_of(job)}
+JOBS_AT_ONCE = 4
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The future rows of each selected job. One small job alone would leave cores idle."""
+
+    def run(name: str) -> list[dict]:
+        return rows_of(STATED_JOBS[name](spark, data_dir))
+
+    cases = (case for case in request.session.items if case.module is request.module)
+    selected = sorted({case.callspec.params["name"] for case in cases})
+    pool = ThreadPoolExecutor(JOBS_AT_ONCE)
+    yield {name: pool.submit(run, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_agrees_with_its_statement(spark, data_dir, name):
+def test_job_agrees_with_its_statement(results, data_dir, name):
     expected = stated(data_dir, name)
     assert expected, "the tables should give the job something to find"
-    assert_same(STATED_JOBS[name](spark, data_dir), expected)
+    assert_same(results[name].result(), expected)

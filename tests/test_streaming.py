@@ -11,6 +11,7 @@ from demarca.plans.sheets.checks import metadata_findings
 from demarca.sources.store import StoredTable
 from demarca.sources.tables import Tables, status_table
 from demarca.streaming import downloads, feeds, links, tallies
+from demarca.workspace import finished_folders
 from tests import awkward
 from tests.brute_force import unzip
 from tests.support import arrow_table, assert_same, at, stated, tuples
@@ -114,3 +115,14 @@ def test_each_sheet_row_is_found_and_counted_once(spark, awkward_dir, out_dir, d
     failing = {(row["row_id"],) for row in stated(awkward_dir, "metadata_findings")}
     findings = StoredTable(spark, f"{out_dir}/sheet_findings").read()
     assert tuples(findings, "row_id") == sorted(failing)
+
+
+def test_a_replay_ignores_a_half_written_feed_and_repeats_no_batch(spark, awkward_dir, out_dir):
+    abandoned = Path(out_dir, "feeds", "link_probes", "0")
+    abandoned.mkdir(parents=True)
+    (abandoned / "part-0.parquet").write_text("made up for the test, and cut sh")
+    for _ in range(2):
+        statuses = links.stream_link_status(spark, awkward_dir, out_dir)
+        assert_same(statuses, stated(awkward_dir, "stream_link_status"))
+        loads = finished_folders(spark, status_table(spark, out_dir).path)
+        assert len(loads) == feeds.REPLAY_BATCHES
