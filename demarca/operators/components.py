@@ -81,19 +81,24 @@ def _portions(batches: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFra
 
 
 def _label_portion(edges: pd.DataFrame, scope: Sequence[str]) -> pd.DataFrame:
-    """The root of a component is the node that drew the lowest lot, a seeded hash of its id.
-
-    Nodes are numbered in the order of their lots. Each turn hooks the greater root of every edge
-    onto the lesser, and then points all nodes straight at their root.
-    """
+    """The root of a component is the node that drew the lowest lot, a seeded hash of its id."""
     names = [*scope, "lot", "node"]
     ends = pd.concat(edges[[*scope, f"lot_{end}", end]].set_axis(names, axis=1) for end in "ab")
     number = ends.groupby(names).ngroup().to_numpy()
     nodes = ends.iloc[np.unique(number, return_index=True)[1]].drop(columns="lot")
-    a, b = np.split(number, 2)
-    root = np.arange(len(nodes))
+    root = least_connected(*np.split(number, 2), len(nodes))
+    return nodes.assign(root=nodes["node"].to_numpy()[root])
+
+
+def least_connected(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:
+    """For nodes numbered from 0, the least node that the edges from ``a`` to ``b`` connect each to.
+
+    Each turn hooks the greater root of every edge onto the lesser, and then points all nodes
+    straight at their root.
+    """
+    root = np.arange(n_nodes)
     while (root[a] != root[b]).any():
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
         while (root[root] != root).any():
             root = root[root]
-    return nodes.assign(root=nodes["node"].to_numpy()[root])
+    return root
