@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from demarca.llm.texts import slices
 from demarca.llm.tokens import ID_TYPE, Vocabulary
 
 MAX_OPEN_WINDOWS = 4096
@@ -136,11 +135,9 @@ def pack_documents(
     def documents(batches: Iterator[pa.RecordBatch], doc_no: int) -> Iterator[Piece]:
         encode = vocabulary.encoder()
         for batch in batches:
-            for rows in slices(batch["text"]):
-                encoded = encode(batch["text"][rows])
-                for doc_id, ids in zip(batch["doc_id"][rows].to_pylist(), encoded):
-                    yield Piece(doc_id, doc_no, len(ids) // ID_TYPE.itemsize, 0, ids)
-                    doc_no += 1
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"]), strict=True):
+                yield Piece(doc_id, doc_no, len(ids) // ID_TYPE.itemsize, 0, ids)
+                doc_no += 1
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_number = TaskContext.get().partitionId() << 33

@@ -1,23 +1,25 @@
 """Turning texts into token ids inside tasks."""
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import chain
+from functools import partial
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from demarca.llm.texts import bounds_of, split_words
+from demarca.llm.texts import bounds_of, slices, split_words
 
 # Token ids are stored as little-endian unsigned 32-bit integers, end to end.
 ID_TYPE = np.dtype("<u4")
 
-_MAX_REMEMBERED_WORDS = 700_000
+_MAX_REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 10_000
+_WORDS_PER_LINE = 50
+_MARKER = "\x01"
 
 
 @dataclass(frozen=True)
@@ -37,44 +39,66 @@ class Vocabulary:
         """The definition travels with the tasks, so only the submitting machine needs the file."""
         return cls(Path(path).read_text(encoding="utf-8"), end_id, by_word)
 
-    def encoder(self) -> Callable[[pa.Array], list[bytes]]:
+    def encoder(self) -> Callable[[pa.Array], Iterator[bytes]]:
         """A function from texts to the stored ids of each, to be made once per task."""
         # Spark already runs one task on each core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        encode = _WordEncoder(tokenizer).encode if self.by_word else partial(_encode, tokenizer)
         end = np.array(self.end_id, ID_TYPE).tobytes()
-        remembered: dict[str, bytes] = {}
-
-        def encode(texts: pa.Array) -> list[bytes]:
-            if self.by_word:
-                encoded = _encode_by_word(tokenizer, texts, remembered)
-            else:
-                encoded = _encode(tokenizer, texts.fill_null("").to_pylist())
-            return [ids + end for ids in encoded]
-
-        return encode
-
-
-def _encode(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
-    lists = [each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-    stored = np.fromiter(chain.from_iterable(lists), ID_TYPE).tobytes()
-    bounds = (bounds_of(list(map(len, lists))) * ID_TYPE.itemsize).tolist()
-    return [stored[start:end] for start, end in zip(bounds, bounds[1:])]
-
-
-def _encode_by_word(
-    tokenizer: Tokenizer, texts: pa.Array, remembered: dict[str, bytes]
-) -> list[bytes]:
-    if len(remembered) > _MAX_REMEMBERED_WORDS:
-        remembered.clear()
-    words = split_words(texts)
-    distinct = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-    new = [word for word in distinct if word not in remembered]
-    for start in range(0, len(new), _WORDS_PER_CALL):
-        portion = new[start : start + _WORDS_PER_CALL]
-        remembered.update(zip(portion, _encode(tokenizer, portion)))
-    ids = pa.array([remembered[word] for word in distinct], pa.large_binary()).take(words.codes)
-    by_text = pa.LargeListArray.from_arrays(words.bounds, ids)
-    return pc.binary_join(by_text, pa.scalar(b"", pa.large_binary())).to_pylist()
+        return lambda texts: (ids + end for ids in encode(texts))
+
+
+def _encode(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[bytes]:
+    for rows in slices(texts):
+        strings = texts[rows].fill_null("").to_pylist()
+        for encoding in tokenizer.encode_batch_fast(strings, add_special_tokens=False):
+            yield np.array(encoding.ids, ID_TYPE).tobytes()
+
+
+class _WordEncoder:
+    """Encodes texts word by word, and remembers the ``ids`` of the ``words`` that it has met."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer = tokenizer
+        self.marker_ids = tokenizer.encode(_MARKER, add_special_tokens=False).ids
+        self.words = pa.array([], pa.large_string())
+        self.ids = pa.array([], pa.large_list(pa.uint32()))
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        parts = [split_words(texts[rows]) for rows in slices(texts)]
+        places = self._learn([part.vocabulary.cast(pa.large_string()) for part in parts])
+        for part, start in zip(parts, bounds_of([len(part.vocabulary) for part in parts])):
+            by_word = self.ids.take(places[start : start + len(part.vocabulary)]).take(part.codes)
+            ids = by_word.values.to_numpy().astype(ID_TYPE, copy=False)
+            for first, end in pairwise(by_word.offsets.to_numpy()[part.bounds]):
+                yield ids[first:end].tobytes()
+
+    def _learn(self, vocabularies: list[pa.Array]) -> pa.Array:
+        """Encode the words that are new, and return the place of each given one among the known."""
+        known = self.words[:_MAX_REMEMBERED_WORDS]
+        merged = pa.concat_arrays([known, *vocabularies]).dictionary_encode()
+        self.words = merged.dictionary
+        starts = range(len(known), len(self.words), _WORDS_PER_CALL)
+        new = (self._ids_of(self.words[start : start + _WORDS_PER_CALL]) for start in starts)
+        self.ids = pa.concat_arrays([self.ids[: len(known)], *new])
+        return merged.indices[len(known) :]
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """A line of words costs the tokenizer far less than as many texts.
+
+        A marker follows each word, and the ids are cut at the marker's. That is right if it occurs
+        just once for each word; otherwise the words are encoded one by one.
+        """
+        portions = batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_LINE)
+        lines = pa.array([f" {_MARKER} ".join([*portion, ""]) for portion in portions], words.type)
+        ids = np.frombuffer(b"".join(_encode(self.tokenizer, lines)), ID_TYPE)
+        marks = np.flatnonzero(np.isin(ids, self.marker_ids))
+        if len(self.marker_ids) == 1 and len(marks) == len(words):
+            lengths, ids = np.diff(marks, prepend=-1) - 1, np.delete(ids, marks)
+        else:
+            singly = [np.frombuffer(each, ID_TYPE) for each in _encode(self.tokenizer, words)]
+            lengths, ids = list(map(len, singly)), np.concatenate(singly)
+        return pa.LargeListArray.from_arrays(bounds_of(lengths), ids)

@@ -5,9 +5,11 @@ from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from demarca.llm import tokens
 from demarca.llm.packing import OpenWindows, Piece, fill_windows, pack_documents, padded_sequences
 from demarca.llm.queries import read_table, training_pieces
 from demarca.llm.tokens import Vocabulary
@@ -66,6 +68,16 @@ def test_odd_rows(odd_docs):
     assert sequence_lengths(pieces)[-1] == 2048
 
 
+def test_encoding_by_word_changes_no_id(monkeypatch):
+    monkeypatch.setattr(tokens, "_MAX_REMEMBERED_WORDS", 50)
+    chance, path = random.Random(2), vocabulary_path("word_bpe_49k.json")
+    signs = [*"aAe's1.É\u0301Σİ \t\n\x0b\x1c\x85\xa0😀", "<|endoftext|>"]
+    whole, by_word = (Vocabulary.from_file(path, 1, each).encoder() for each in (False, True))
+    for alphabet in (signs, [*signs, "\x01"], signs, " "):
+        texts = pa.array([None, *("".join(chance.choices(alphabet, k=n % 40)) for n in range(500))])
+        assert list(by_word(texts)) == list(whole(texts))
+
+
 def test_a_tokenizer_that_keeps_white_space_and_padded_sequences(make_docs):
     rows = [(number, prose(number, number % 9) + "\n\n ") for number in range(80)]
     vocabulary = Vocabulary.from_file(vocabulary_path("byte_bpe_50k.json"), end_id=50256)
