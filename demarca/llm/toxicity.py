@@ -37,7 +37,9 @@ class Training:
     The weights are fitted on at most ``max_examples`` toxic and as many unlabelled texts, drawn by
     their hash. The model considers the ``max_candidates`` terms that most toxic texts contain, and
     keeps at most ``max_terms``: those whose excess in toxic texts has the highest log-likelihood
-    ratio, which must be at least ``min_evidence``. Weights and their squares cost ``penalty``.
+    ratio, which must be at least ``min_evidence``. A term also has to make a text less likely to be
+    clean, by the share ``min_gain``; this keeps out common words, which in a large corpus are
+    significant without being telling. Weights and their squares cost ``penalty``.
 
     A prior that is too low teaches the model that some unlabelled toxic texts are clean, while one
     that is a little too high does next to no harm. It is therefore raised by ``prior_margin``.
@@ -47,6 +49,7 @@ class Training:
     max_candidates: int = 200_000
     max_terms: int = 2048
     min_evidence: float = 2.5
+    min_gain: float = 0.1
     penalty: float = 0.01
     prior_margin: float = 0.08
     steps: int = 300
@@ -108,7 +111,7 @@ def fit_classifier(
     n_toxic, n_unlabelled = toxic.count(), unlabelled.count()
     terms = np.empty(0, np.int64)
     if n_toxic and n_unlabelled and prior > 0:
-        terms = _telling_terms(toxic, n_toxic, unlabelled, n_unlabelled, training)
+        terms = _telling_terms(toxic, n_toxic, unlabelled, n_unlabelled, prior, training)
     if not len(terms):
         return Classifier(terms, np.empty(0), -math.inf)
     parameters = minimise_risk(
@@ -175,7 +178,12 @@ def _examples_of(texts: pa.Array, terms: np.ndarray) -> Examples:
 
 
 def _telling_terms(
-    toxic: DataFrame, n_toxic: int, unlabelled: DataFrame, n_unlabelled: int, training: Training
+    toxic: DataFrame,
+    n_toxic: int,
+    unlabelled: DataFrame,
+    n_unlabelled: int,
+    prior: float,
+    training: Training,
 ) -> np.ndarray:
     """The terms that toxic texts contain more often than chance explains, sorted."""
     candidates = scratch_table(
@@ -189,7 +197,8 @@ def _telling_terms(
     seen = F.col("n_toxic") / (n_toxic + 0.5)
     usual = (F.coalesce("n_texts", F.lit(0)) + 0.5) / (n_unlabelled + 1)
     evidence = n_toxic * (seen * F.log(seen / usual) + (1 - seen) * F.log((1 - seen) / (1 - usual)))
-    telling = counts.where((seen > usual) & (evidence >= training.min_evidence))
+    gains = prior * seen / usual > prior + training.min_gain * (1 - prior)
+    telling = counts.where(gains & (evidence >= training.min_evidence))
     return _sorted_terms(telling.orderBy(evidence.desc(), "term").limit(training.max_terms))
 
 
