@@ -23,9 +23,22 @@ from demarca.workspace import fresh_folder, scratch_table
 
 IGNORING_WHITE_SPACE = Chunker(ignored=WHITE_SPACE)
 SEQUENCE_LENGTH = 2048
+ARROW_BATCH_BYTES = 8 * 2**20
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Pass texts to Python a few megabytes at a time, unless the session has its own setting.
+
+    The executor and its worker each hold several copies of a batch, all outside the JVM's heap.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, ARROW_BATCH_BYTES)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of the input tables, in a session that is set up for its wide rows."""
+    use_small_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

@@ -210,17 +210,16 @@ def _text_counts(texts: DataFrame, known: np.ndarray | None = None) -> DataFrame
     """In how many texts each term occurs, or each of the ``known`` terms."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts = []
-            for rows in slices(batch["text"]):
-                found = count_terms(batch["text"][rows], known)
-                counts = np.bincount(found.places, minlength=len(found.terms))
-                parts.append(pa.table({"term": found.terms[counts > 0], "n": counts[counts > 0]}))
-            totals = pa.concat_tables(parts).group_by("term").aggregate([("n", "sum")])
-            yield from totals.to_batches()
-
-    partial = texts.mapInArrow(count, "term BIGINT, n_sum BIGINT")
-    return partial.groupBy("term").agg(F.sum("n_sum").alias("n_texts"))
+        parts = (batch["text"][rows] for batch in batches for rows in slices(batch["text"]))
+        found = (count_terms(part, known) for part in parts)
+        counted = ((f.terms, np.bincount(f.places, minlength=len(f.terms))) for f in found)
+        if known is not None:
+            counted = [(known, sum((n for _, n in counted), np.zeros(len(known), np.int64)))]
+        for terms, n in counted:
+            yield pa.record_batch({"term": terms[n > 0], "n": n[n > 0]})
+
+    partial = texts.mapInArrow(count, "term BIGINT, n BIGINT")
+    return partial.groupBy("term").agg(F.sum("n").alias("n_texts"))
 
 
 def _sample(texts: DataFrame, n_texts: int, terms: np.ndarray, max_examples: int) -> Examples:
