@@ -33,8 +33,8 @@ class Blocking:
     list of more than ``long_list`` texts is first compared with one of its members only.
     """
 
-    block_texts: int = 1024
-    block_bytes: int = 2 * 2**20
+    block_texts: int = 128
+    block_bytes: int = 2**20
     long_list: int = 4096
 
 

@@ -28,7 +28,7 @@ from demarca.llm.shingles import Sets, hashed_sets
 from demarca.llm.texts import bounds_of, is_first, owners_of, scramble, slices
 from demarca.operators.balance import shuffle_partitions
 
-ENTRIES_AT_ONCE = 1_000_000
+ENTRIES_AT_ONCE = 400_000
 
 # The largest set size of each band.
 _BAND_TOPS = np.unique(np.ceil(1.5 ** np.arange(56)).astype(np.int64))

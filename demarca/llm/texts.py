@@ -1,7 +1,7 @@
 """Vectorised handling of the Arrow batches of text that a task receives."""
 
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -12,7 +12,7 @@ import xxhash
 # The characters that separate words.
 WHITE_SPACE = " \t\n\v\f\r"
 
-SLICE_BYTES = 2 * 2**20
+SLICE_BYTES = 2**20
 _BYTES_PER_ROW = 256
 
 
@@ -27,11 +27,21 @@ class Words(NamedTuple):
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Ranges of rows with about ``max_bytes`` of text, so that working memory stays bounded.
 
-    No text is cut: a range is longer by at most one text.
+    No text is cut: a range is longer by at most one text. The memory is released after the last.
     """
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + _BYTES_PER_ROW
     starts = np.flatnonzero(is_first(bounds_of(sizes)[:-1] // max_bytes))
-    return (slice(start, end) for start, end in pairwise([*starts.tolist(), len(texts)]))
+    yield from starmap(slice, pairwise([*starts.tolist(), len(texts)]))
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    Arrow and numpy have separate allocators, and in a reused worker each would keep its peak.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> Words:
