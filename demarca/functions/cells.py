@@ -15,6 +15,8 @@ REQUIRED_CELLS = (
 )
 CELLS = (*REQUIRED_CELLS, "boundary_year", "notes")
 LINK_CELLS = ("license_source", "data_link")
+# The column that holds all other cells of a row, as an array of ``title`` and ``value``.
+EXTRA_CELLS = "extra_cells"
 
 # What spreadsheets and their readers take for "no value".
 BLANK_TOKENS = (

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demarca.functions.cells import CELLS
+from demarca.functions.cells import CELLS, EXTRA_CELLS
 from demarca.operators.sheets import SHEET, pick_sheets, read_cells, rows_of
 from demarca.plans.inputs import current_sheets
 from demarca.sources.sheets import read_csv_sheets
@@ -40,27 +40,37 @@ def ingest_sheets(spark: SparkSession, csv_dir: str, out_dir: str | None = None)
     ``rejected_lines``, and a header that lacks a required column stops the load.
     """
     out_dir = out_dir or fresh_folder(spark, "sheets")
-    typed, rejected = read_csv_sheets(spark, csv_dir)
+    table = sheet_table(spark, out_dir)
+    typed, rejected = read_csv_sheets(spark, csv_dir, _next_row_id(table))
     StoredTable(spark, f"{out_dir}/rejected_lines", ["file"]).load(rejected)
-    return _store_rows(typed, out_dir)
+    return _store_rows(typed, table)
 
 
 def ingest_workbooks(workbooks: DataFrame, out_dir: str | None = None) -> DataFrame:
     """Load XLSX workbooks like ``ingest_sheets``. Unusable ones go to ``rejected_workbooks``."""
     spark = workbooks.sparkSession
     out_dir = out_dir or fresh_folder(spark, "sheets")
-    typed, rejected = read_workbooks(workbooks)
+    table = sheet_table(spark, out_dir)
+    typed, rejected = read_workbooks(workbooks, _next_row_id(table))
     StoredTable(spark, f"{out_dir}/rejected_workbooks", SHEET).load(
         rejected, covers=typed.select(*SHEET).distinct()
     )
-    return _store_rows(typed, out_dir)
+    return _store_rows(typed, table)
 
 
-def _store_rows(typed: DataFrame, out_dir: str) -> DataFrame:
+def sheet_table(spark: SparkSession, folder: str) -> StoredTable:
+    """The ingested rows. Only here do they have their ``extra_cells`` as well."""
+    return StoredTable(spark, f"{folder}/sheet_rows", SHEET)
+
+
+def _next_row_id(table: StoredTable) -> int:
+    return (table.read().agg(F.max("row_id")).first()[0] or 0) + 1 if table.exists() else 0
+
+
+def _store_rows(typed: DataFrame, table: StoredTable) -> DataFrame:
     n_blank = F.expr(" + ".join(f"int({cell} IS NULL)" for cell in CELLS))
-    table = StoredTable(typed.sparkSession, f"{out_dir}/sheet_rows", SHEET)
     table.load(read_cells(typed).drop("expected_path").withColumn("n_blank", n_blank))
-    return table.read()
+    return table.read().drop(EXTRA_CELLS)
 
 
 def store_sheets(

@@ -1,23 +1,29 @@
-"""Opening zip archives in memory, wherever their rows were read. Nothing is written to disk."""
+"""Opening zip archives wherever their rows were read. Nothing is written to disk.
+
+An archive that is too large for a row stays in its file, and its ``content`` is a link to that.
+"""
 
 import io
 import zipfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
+from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 from pyspark.sql.types import StructType
 
 from demarca.functions.text import has_extension
 
 STATES = ("ok", "no_content", "not_zip", "corrupt")
-# The unpacked members of an archive share one row, and a row has to stay well below 2 GiB.
-MAX_KEPT_BYTES = 2**30
+# A link is this prefix and a URI.
+LINK_PREFIX = b"\0linked archive\0"
+BATCH_BYTES = 16 * 2**20
 
 _CHUNK_BYTES = 2**20
-_BATCH_BYTES = 32 * 2**20
 # The end-of-central-directory record: its signature, its size and the longest comment after it.
 _END_SIGNATURE, _END_BYTES, _MAX_COMMENT_BYTES = b"PK\x05\x06", 22, 65535
 
@@ -30,45 +36,38 @@ _MEMBERS = pa.list_(
             "unpacked_bytes": pa.int64(),
             "crc32": pa.int64(),
             "intact": pa.bool_(),
-            "data": pa.binary(),
         }
     )
 )
 
 
+class _Inspection(NamedTuple):
+    state: str
+    members: list[dict]
+    archive: zipfile.ZipFile | None = None
+
+
 def zip_files(files: DataFrame) -> DataFrame:
     """The files that are named like archives."""
     return files.where(~F.col("is_dir") & has_extension("file_path", "zip"))
 
 
-def open_archives(
-    archives: DataFrame, keep: Sequence[str] = (), max_kept_bytes: int = MAX_KEPT_BYTES
-) -> DataFrame:
+def open_archives(archives: DataFrame) -> DataFrame:
     """Replace ``content`` by the archive's ``state`` and its ``members``.
 
     The state is ``no_content``, ``not_zip`` without an end record, ``corrupt`` if the directory
     cannot be read or a member is not intact, else ``ok``. A member is ``intact`` if it is not
-    encrypted, unpacks in full and matches its CRC-32. Members are tested as streams; only those
-    with one of the endings in ``keep`` hold their ``data``, as far as ``max_kept_bytes`` allows.
+    encrypted, unpacks in full and matches its CRC-32. Members are tested as streams.
     """
-    endings = tuple(keep)
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            states, members, n_bytes = [], [], 0
-            for done, content in enumerate(batch["content"], 1):
-                state, entries = _inspect(content.as_py(), endings, max_kept_bytes)
-                states.append(state)
-                members.append(entries)
-                n_bytes += sum(len(entry["data"] or b"") for entry in entries)
-                if n_bytes > _BATCH_BYTES or done == len(batch):
-                    yield (
-                        batch[done - len(states) : done]
-                        .drop_columns("content")
-                        .append_column("state", pa.array(states))
-                        .append_column("members", pa.array(members, _MEMBERS))
-                    )
-                    states, members, n_bytes = [], [], 0
+            states, members = zip(*(_inspect(content.as_py())[:2] for content in batch["content"]))
+            yield (
+                batch.drop_columns("content")
+                .append_column("state", pa.array(states))
+                .append_column("members", pa.array(members, _MEMBERS))
+            )
 
     schema = StructType(list(archives.drop("content").schema))
     return archives.mapInArrow(
@@ -76,6 +75,43 @@ def open_archives(
     )
 
 
+def read_archives(
+    archives: DataFrame,
+    read: Callable[[zipfile.ZipFile], Iterable[pa.RecordBatch]],
+    columns: pa.Schema,
+) -> DataFrame:
+    """Replace ``content`` by the ``state`` and the rows that ``read`` finds in an intact archive.
+
+    Members are read as streams and never become values of a row, so they may have any size. An
+    archive that is broken or yields nothing keeps one row, in which the ``columns`` are null.
+    """
+    nothing = pa.RecordBatch.from_pylist([{}], columns)
+
+    def beside_owners(batch: pa.RecordBatch, found: list[tuple]) -> list[pa.RecordBatch]:
+        owners, states = zip(*(row for *owner, part in found for row in [owner] * len(part)))
+        own = batch.drop_columns("content").take(list(owners)).append_column("state", list(states))
+        rows = pa.Table.from_batches([part for *_, part in found]).combine_chunks()
+        return pa.table(own.columns + rows.columns, own.schema.names + columns.names).to_batches()
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, n_bytes = [], 0
+            for number, content in enumerate(batch["content"]):
+                state, _, archive = _inspect(content.as_py())
+                parts = iter(read(archive) if state == "ok" else ())
+                for part in chain([next(parts, nothing)], parts):
+                    found.append((number, state, part))
+                    n_bytes += part.nbytes
+                    if n_bytes > BATCH_BYTES:
+                        yield from beside_owners(batch, found)
+                        found, n_bytes = [], 0
+            if found:
+                yield from beside_owners(batch, found)
+
+    own = StructType(list(archives.drop("content").schema)).add("state", "string")
+    return archives.mapInArrow(unpack, StructType([*own, *from_arrow_schema(columns)]))
+
+
 def integrity(archives: DataFrame) -> DataFrame:
     """Replace ``content`` by ``state`` and, if that is ok, ``n_members`` and ``unpacked_bytes``."""
     total = "aggregate(members, 0L, (total, member) -> total + member.unpacked_bytes)"
@@ -90,52 +126,53 @@ def integrity(archives: DataFrame) -> DataFrame:
     )
 
 
-def _inspect(content: bytes | None, endings: tuple[str, ...], room: int) -> tuple[str, list[dict]]:
+def _inspect(content: bytes | None) -> _Inspection:
     if content is None:
-        return "no_content", []
-    tail = content[-(_END_BYTES + _MAX_COMMENT_BYTES) : len(_END_SIGNATURE) - _END_BYTES]
-    if _END_SIGNATURE not in tail:
-        return "not_zip", []
+        return _Inspection("no_content", [])
+    file = _open(content)
+    file.seek(max(file.seek(0, io.SEEK_END) - _END_BYTES - _MAX_COMMENT_BYTES, 0))
+    if _END_SIGNATURE not in file.read()[: len(_END_SIGNATURE) - _END_BYTES]:
+        return _Inspection("not_zip", [])
     # Damaged bytes surface as nearly any type of error, depending on the field or codec they hit.
     try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
+        archive = zipfile.ZipFile(file)
     except MemoryError:
         raise
     except Exception:
-        return "corrupt", []
+        return _Inspection("corrupt", [])
     if any(max(info.file_size, info.compress_size) >= 2**63 for info in archive.infolist()):
-        return "corrupt", []
-
-    members = []
-    for number, info in enumerate(archive.infolist()):
-        wanted = info.orig_filename.lower().endswith(endings) and info.file_size <= room
-        data = _unpack(archive, info, wanted)
-        room -= len(data or b"")
-        members.append(
-            {
-                "member_no": number,
-                "member_name": info.orig_filename,
-                "packed_bytes": info.compress_size,
-                "unpacked_bytes": info.file_size,
-                "crc32": info.CRC,
-                "intact": data is not None,
-                "data": data if wanted else None,
-            }
-        )
-    return "ok" if all(member["intact"] for member in members) else "corrupt", members
+        return _Inspection("corrupt", [])
+
+    members = [
+        {
+            "member_no": number,
+            "member_name": info.orig_filename,
+            "packed_bytes": info.compress_size,
+            "unpacked_bytes": info.file_size,
+            "crc32": info.CRC,
+            "intact": _is_intact(archive, info),
+        }
+        for number, info in enumerate(archive.infolist())
+    ]
+    state = "ok" if all(member["intact"] for member in members) else "corrupt"
+    return _Inspection(state, members, archive)
+
+
+def _open(content: bytes) -> BinaryIO:
+    if not content.startswith(LINK_PREFIX):
+        return io.BytesIO(content)
+    file_system, path = fs.FileSystem.from_uri(content.removeprefix(LINK_PREFIX).decode())
+    return file_system.open_input_file(path)
 
 
-def _unpack(archive: zipfile.ZipFile, info: zipfile.ZipInfo, wanted: bool) -> bytes | None:
-    """The member's bytes, empty unless they are ``wanted``; None if it is not intact."""
-    chunks, n_bytes = [], 0
+def _is_intact(archive: zipfile.ZipFile, info: zipfile.ZipInfo) -> bool:
+    n_bytes = 0
     try:
         with archive.open(info) as stream:
             while chunk := stream.read(_CHUNK_BYTES):
                 n_bytes += len(chunk)
-                if wanted:
-                    chunks.append(chunk)
     except MemoryError:
         raise
     except Exception:
-        return None
-    return b"".join(chunks) if n_bytes == info.file_size else None
+        return False
+    return n_bytes == info.file_size

@@ -1,12 +1,23 @@
-"""The features of the GeoJSON members of archives. Python only unzips; Spark parses."""
+"""The features of the GeoJSON members of archives.
 
+While a member is unzipped it is cut into the texts of its features, and Spark parses those. So only
+a single feature, not a whole layer, has to fit into a row.
+"""
+
+import io
+from array import array
+from collections.abc import Iterator
+from itertools import batched
+from typing import TextIO
+from zipfile import ZipFile, ZipInfo
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from demarca.functions.documents import parse_object
-from demarca.functions.text import has_extension
 from demarca.operators.geometry.extent import REQUIRED_CRS
-from demarca.sources.archives import open_archives
+from demarca.operators.geometry.rings import with_computed
+from demarca.sources.archives import BATCH_BYTES, read_archives
+from demarca.sources.json_stream import JsonStream
 
 # For each geometry type, which of the levels polygon, ring and point its coordinates list.
 _LISTED_LEVELS = {
@@ -17,6 +28,19 @@ _LISTED_LEVELS = {
     "Polygon": ("ring", "point"),
     "MultiPolygon": ("polygon", "ring", "point"),
 }
+_FEATURE = "properties STRUCT<name: STRING>, geometry STRUCT<type: STRING, coordinates: STRING>"
+_NO_NUMBER = r'"(?:[^"\\]++|\\.)*+"|true|false'
+_TEXTS = pa.schema(
+    {
+        "member_no": pa.int32(),
+        "member_name": pa.string(),
+        "problem": pa.string(),
+        "crs": pa.string(),
+        "feature_no": pa.int32(),
+        "feature": pa.string(),
+    }
+)
+_BYTES_PER_ROW = 500
 
 
 def read_geojson(archives: DataFrame) -> DataFrame:
@@ -27,42 +51,79 @@ def read_geojson(archives: DataFrame) -> DataFrame:
     ``feature_no``, and names its ``problem`` if it is bad. An archive that is broken or has no
     such member keeps one row with a null ``member_no``.
     """
-    carried = [*(name for name in archives.columns if name != "content"), "state"]
-    layers = F.filter("members", lambda member: has_extension(member["member_name"], "geojson"))
-    layer = parse_object(F.try_validate_utf8("data"), "crs VARIANT, features ARRAY<VARIANT>")
-    members = (
-        open_archives(archives, keep=[".geojson"])
-        .select(*carried, F.inline_outer(F.when(F.col("state") == "ok", layers)))
-        .withColumn("layer", F.explode(F.array(layer)))
-        .selectExpr(
-            *carried,
-            "member_no",
-            "member_name",
-            """CASE
-                 WHEN member_no IS NULL OR layer.features IS NOT NULL THEN NULL
-                 WHEN data IS NULL THEN 'too_large'
-                 WHEN NOT is_valid_utf8(data) THEN 'not_utf8'
-                 WHEN layer IS NULL THEN 'not_a_json_object'
-                 ELSE 'no_features_array'
-               END AS problem""",
-            f"""IF(layer.crs IS NULL OR is_variant_null(layer.crs), '{REQUIRED_CRS}',
-                   try_variant_get(layer.crs, '$.properties.name', 'STRING')) AS crs""",
-            "layer.features",
-        )
-    )
     layouts = " ".join(
         f"WHEN '{geom_type}' THEN {_layout(levels)}" for geom_type, levels in _LISTED_LEVELS.items()
     )
-    return (
-        members.selectExpr("*", "posexplode_outer(features) AS (feature_no, feature)")
-        .selectExpr(
-            "*",
-            "try_variant_get(feature, '$.properties.name', 'STRING') AS unit_name",
-            "try_variant_get(feature, '$.geometry.type', 'STRING') AS geom_type",
-        )
-        .selectExpr("*", f"CASE geom_type {layouts} END AS coords")
-        .drop("features", "feature")
+    parsed = with_computed(
+        read_archives(archives, _feature_texts, _TEXTS),
+        crs=f"IF(crs = 'null', '{REQUIRED_CRS}', get_json_object(crs, '$.properties.name'))",
+        feature=f"from_json(feature, '{_FEATURE}')",
     )
+    return parsed.selectExpr(
+        "*",
+        "feature.properties.name AS unit_name",
+        "feature.geometry.type AS geom_type",
+        f"CASE feature.geometry.type {layouts} END AS coords",
+    ).drop("feature")
+
+
+def _feature_texts(archive: ZipFile) -> Iterator[pa.RecordBatch]:
+    rows, n_bytes = [], 0
+    for member_no, info in enumerate(archive.infolist()):
+        if not info.orig_filename.lower().endswith(".geojson"):
+            continue
+        for row in _member_rows(archive, info):
+            rows.append({"member_no": member_no, "member_name": info.orig_filename, **row})
+            n_bytes += len(row.get("feature", "")) + len(row.get("crs", "")) + _BYTES_PER_ROW
+            if n_bytes > BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, _TEXTS)
+                rows, n_bytes = [], 0
+    if rows:
+        yield pa.RecordBatch.from_pylist(rows, _TEXTS)
+
+
+def _member_rows(archive: ZipFile, info: ZipInfo) -> Iterator[dict]:
+    """A member is read twice, as only its end shows whether it is sound and what its crs is."""
+
+    def opened() -> TextIO:
+        return io.TextIOWrapper(archive.open(info), "utf-8", newline="")
+
+    try:
+        with opened() as file:
+            crs, steps = _outline(JsonStream(file))
+        problem = "no_features_array" if steps is None else None
+    except UnicodeDecodeError:
+        problem = "not_utf8"
+    except (ValueError, RecursionError):
+        problem = "not_a_json_object"
+    if problem or not steps:
+        yield {"problem": problem}
+        return
+    with opened() as file:
+        for feature_no, (gap, length) in enumerate(batched(steps, 2)):
+            while gap:
+                gap -= len(file.read(min(gap, BATCH_BYTES)))
+            yield {"crs": crs, "feature_no": feature_no, "feature": file.read(length)}
+
+
+def _outline(document: JsonStream) -> tuple[str, array | None]:
+    """The text of a layer's crs, and for each feature the characters before it and in it."""
+    crs, steps = "null", None
+    for _ in document.entries("{", "}"):
+        key = document.key()
+        if key == "features" and document.peek() == "[":
+            steps, end = array("q"), 0
+            for _ in document.entries("[", "]"):
+                length = len(document.value())
+                steps.extend([document.position - length - end, length])
+                end = document.position
+        elif key == "crs":
+            crs = document.value()
+        else:
+            document.value()
+            steps = None if key == "features" else steps
+    document.take("")
+    return crs, steps
 
 
 def _layout(listed: tuple[str, ...]) -> str:
@@ -77,7 +138,10 @@ def _layout(listed: tuple[str, ...]) -> str:
 
     depth = len(listed) + 1
     nested_numbers = "ARRAY<" * depth + "DOUBLE" + ">" * depth
-    given = f"try_variant_get(feature, '$.geometry.coordinates', '{nested_numbers}')"
+    # A coordinate that is no number spoils only its own point.
+    text = "feature.geometry.coordinates"
+    attempts = (text, f"regexp_replace({text}, r'{_NO_NUMBER}', 'null')")
+    given = ", ".join(f"from_json({attempt}, '{nested_numbers}')" for attempt in attempts)
     laid_out = nest("given", ("polygon", "ring", "point"))
     cases = f"CASE WHEN size(given) > 0 THEN {laid_out} WHEN size(given) = 0 THEN array() END"
-    return f"transform(array({given}), given -> {cases})[0]"
+    return f"transform(array(coalesce({given})), given -> {cases})[0]"

@@ -1,43 +1,50 @@
-"""A folder of mirrored releases, read as the table ``release_files``."""
+"""A folder of mirrored releases, read as the table ``release_files``.
 
+Tasks list and read the folder themselves, through ``pyarrow.fs``. Spark's own file sources would
+pass over empty files and names that start with a dot or an underscore.
+"""
+
+from collections.abc import Iterator
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from demarca.functions.text import has_extension
-from demarca.workspace import hadoop_path
+from demarca.operators.balance import shuffle_partitions
+from demarca.sources.archives import LINK_PREFIX
+from demarca.workspace import arrow_uri, scratch_table
 
-# A value has to fit into one row. Larger archives are listed without content.
-MAX_CONTENT_BYTES = 2**30
+# Larger archives are linked instead of copied into their row. Both are read in the same way.
+INLINE_BYTES = 256 * 2**20
 
+_ENTRIES = pa.schema(
+    {
+        "file_path": pa.string(),
+        "is_dir": pa.bool_(),
+        "byte_size": pa.int64(),
+        "modified_at": pa.timestamp("us", "UTC"),
+    }
+)
 
-def read_mirror(spark: SparkSession, path: str) -> DataFrame:
-    """Every file below ``path`` and every folder that holds one, the top folders being releases.
 
-    Only archives and workbooks are read for their ``content``. Like all of Spark's file sources,
-    this passes over empty files and names that start with a dot or an underscore.
+def read_mirror(spark: SparkSession, path: str, inline_bytes: int = INLINE_BYTES) -> DataFrame:
+    """Every file and folder below ``path``, the top folders being releases.
+
+    Only archives and workbooks are read for their ``content``.
     """
-    file_system, location = hadoop_path(spark, path)
-    root = file_system.makeQualified(location).toString().rstrip("/")
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    found = found.selectExpr(
-        f"substr(path, {len(root) + 2}) AS file_path",
-        "false AS is_dir",
-        "length AS byte_size",
-        "modificationTime AS modified_at",
-        "content",
-    )
-    wanted = has_extension("file_path", "(zip|xlsx)") & (F.col("byte_size") <= MAX_CONTENT_BYTES)
-    above = "transform(split(file_path, '/'), (name, i) -> substring_index(file_path, '/', i))"
-    folders = (
-        found.selectExpr(f"explode(array_remove({above}, '')) AS file_path", "modified_at")
-        .groupBy("file_path")
-        .agg(F.max("modified_at").alias("modified_at"))
-        .selectExpr("*", "true AS is_dir", "0L AS byte_size")
-    )
-    listed = found.where(~wanted).drop("content").unionByName(folders)
+    root = arrow_uri(spark, path)
+    # Releases and their subfolders are listed level by level, so that many tasks share the rest.
+    releases = _entries_in(spark.sql("SELECT '' AS file_path, true AS is_dir"), root, False)
+    levels = _entries_in(releases, root, False)
+    entries = releases.union(levels).union(_entries_in(levels, root, True))
+    wanted = ~F.col("is_dir") & has_extension("file_path", "(zip|xlsx)")
     return (
-        found.where(wanted)
-        .unionByName(listed, allowMissingColumns=True)
+        _with_content(entries.where(wanted), root, inline_bytes)
+        .unionByName(entries.where(~wanted), allowMissingColumns=True)
         .selectExpr(
             "file_path",
             "substring_index(file_path, '/', 1) AS release_id",
@@ -47,3 +54,41 @@ def read_mirror(spark: SparkSession, path: str) -> DataFrame:
             "content",
         )
     )
+
+
+def _dealt_out(entries: DataFrame) -> DataFrame:
+    return entries.repartition(shuffle_partitions(entries.sparkSession), "file_path")
+
+
+def _entries_in(parents: DataFrame, root: str, recursive: bool) -> DataFrame:
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, top = fs.FileSystem.from_uri(root)
+        for folder in (name for batch in batches for name in batch["file_path"].to_pylist()):
+            selector = fs.FileSelector(f"{top}/{folder}".rstrip("/"), recursive=recursive)
+            rows = [
+                (info.path[len(top) + 1 :], not info.is_file, info.size or 0, info.mtime)
+                for info in file_system.get_file_info(selector)
+            ]
+            if rows:
+                yield pa.record_batch(list(zip(*rows)), schema=_ENTRIES)
+
+    folders = _dealt_out(parents.where("is_dir"))
+    return scratch_table(folders.mapInArrow(list_folders, from_arrow_schema(_ENTRIES)))
+
+
+def _with_content(files: DataFrame, root: str, inline_bytes: int) -> DataFrame:
+    def content_of(file_system: fs.FileSystem, top: str, path: str) -> bytes:
+        with file_system.open_input_file(f"{top}/{path}") as file:
+            # A file that poses as a link is linked itself, so that it cannot lead anywhere else.
+            if file.size() > inline_bytes or file.read(len(LINK_PREFIX)) == LINK_PREFIX:
+                return LINK_PREFIX + f"{root}/{quote(path)}".encode()
+            file.seek(0)
+            return file.read()
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        location = fs.FileSystem.from_uri(root)
+        for batch in batches:
+            for row, path in enumerate(batch["file_path"].to_pylist()):
+                yield batch.slice(row, 1).append_column("content", [content_of(*location, path)])
+
+    return _dealt_out(files).mapInArrow(read, from_arrow_schema(_ENTRIES).add("content", "binary"))

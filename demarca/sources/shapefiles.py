@@ -1,18 +1,18 @@
 """The features of the shapefiles in archives, after the public ESRI Shapefile description."""
 
+import re
 import struct
 from collections.abc import Iterator
 from itertools import accumulate, batched
+from zipfile import ZipFile
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from demarca.operators.geometry.extent import REQUIRED_CRS
-from demarca.sources.archives import open_archives
-from demarca.sources.tables import COORDS
+from demarca.sources.archives import read_archives
 
 RECORDS_PER_BATCH = 1000
 
@@ -22,9 +22,18 @@ _NULL, _POINT, _LINE, _POLYGON, _MULTIPOINT = 0, 1, 3, 5, 8
 _TYPE_NAMES = {_POINT: "Point", _LINE: "LineString", _POLYGON: "Polygon", _MULTIPOINT: "Point"}
 _MULTIPATCH = 31
 
-_DECODED = (
-    "problem STRING, feature_no INT, attributes MAP<STRING, STRING>, geom_type STRING,"
-    f" coords {COORDS}"
+_POINTS = pa.list_(pa.struct({"x": pa.float64(), "y": pa.float64()}))
+_DECODED = pa.schema(
+    {
+        "member_no": pa.int32(),
+        "member_name": pa.string(),
+        "crs": pa.string(),
+        "problem": pa.string(),
+        "feature_no": pa.int32(),
+        "attributes": pa.map_(pa.string(), pa.string()),
+        "geom_type": pa.string(),
+        "coords": pa.list_(pa.list_(_POINTS)),
+    }
 )
 
 
@@ -33,28 +42,9 @@ def read_shapefiles(archives: DataFrame) -> DataFrame:
 
     The rows are laid out like those of ``read_geojson``, with all ``attributes`` as texts besides.
     """
-    carried = [*(name for name in archives.columns if name != "content"), "state"]
-    is_layer = "m.member_name ILIKE '%.shp' AND m.member_name NOT ILIKE '__MACOSX/%'"
-
-    def beside(ending: str) -> str:
-        name = f"lower(left(member_name, length(member_name) - 3)) || '{ending}'"
-        return f"get(filter(members, m -> lower(m.member_name) = {name}), 0).data"
-
-    layers = (
-        open_archives(archives, keep=[".shp", ".dbf", ".prj", ".cpg"])
-        .selectExpr("*", f"inline_outer(filter(members, m -> state = 'ok' AND {is_layer}))")
-        .select(
-            *carried,
-            "member_no",
-            "member_name",
-            crs_of(F.expr(f"string({beside('prj')})")).alias("crs"),
-            F.col("data").alias("shp"),
-            *(F.expr(beside(ending)).alias(ending) for ending in ("dbf", "cpg")),
-        )
-    )
-    schema = StructType([*layers.drop("shp", "dbf", "cpg").schema, *StructType.fromDDL(_DECODED)])
     name = "get(map_values(map_filter(attributes, (key, value) -> lower(key) = 'name')), 0)"
-    return layers.mapInArrow(_decode, schema).withColumn("unit_name", F.expr(name))
+    records = read_archives(archives, _decode, _DECODED)
+    return records.withColumns({"crs": crs_of(F.col("crs")), "unit_name": F.expr(name)})
 
 
 def crs_of(prj: Column) -> Column:
@@ -68,34 +58,25 @@ def crs_of(prj: Column) -> Column:
     )
 
 
-def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace the files of each layer by its records; a layer without any keeps one row."""
-
-    def rows(layers: pa.RecordBatch) -> Iterator[tuple]:
-        for at, layer in enumerate(layers.select(["member_no", "shp", "dbf", "cpg"]).to_pylist()):
-            problem, records = _records(**layer)
-            yield from ((at, problem, *record) for record in records or [(None,) * 4])
-
-    for batch in batches:
-        for part in batched(rows(batch), RECORDS_PER_BATCH):
-            layers, problems, numbers, attributes, types, shapes = zip(*part)
-            yield (
-                batch.drop_columns(["shp", "dbf", "cpg"])
-                .take(list(layers))
-                .append_column("problem", pa.array(problems, pa.string()))
-                .append_column("feature_no", pa.array(numbers, pa.int32()))
-                .append_column("attributes", pa.array(attributes, pa.map_("string", "string")))
-                .append_column("geom_type", pa.array(types, pa.string()))
-                .append_column("coords", _nested(shapes))
-            )
+def _decode(archive: ZipFile) -> Iterator[pa.RecordBatch]:
+    """The records of each layer, with its .prj text as ``crs``; a layer without any has one row."""
+    by_name = {info.orig_filename.lower(): info for info in reversed(archive.infolist())}
+    for member_no, info in enumerate(archive.infolist()):
+        name = info.orig_filename.lower()
+        if not name.endswith(".shp") or name.startswith("__macosx/"):
+            continue
+        beside = (by_name.get(name[:-3] + ending) for ending in ("dbf", "cpg", "prj"))
+        dbf, cpg, prj = (archive.read(member) if member else b"" for member in beside)
+        problem, records = _records(archive.read(info), dbf, cpg)
+        layer = member_no, info.orig_filename, prj.decode(errors="replace"), problem
+        for part in batched(records or [(None,) * 4], RECORDS_PER_BATCH):
+            *plain, shapes = zip(*((*layer, *record) for record in part))
+            columns = [*map(pa.array, plain, _DECODED.types), _nested(shapes)]
+            yield pa.record_batch(columns, schema=_DECODED)
 
 
-def _records(member_no, shp, dbf, cpg) -> tuple[str | None, list[tuple]]:
+def _records(shp: bytes, dbf: bytes, cpg: bytes) -> tuple[str | None, list[tuple]]:
     """A layer's problem, or else the number, attributes, type and shape of its live records."""
-    if member_no is None:
-        return None, []
-    if shp is None:
-        return "too_large", []
     try:
         with np.errstate(all="ignore"):
             shapes = list(_shapes(memoryview(shp)))
@@ -161,9 +142,17 @@ def _holds(ring: np.ndarray, point: np.ndarray) -> bool:
     return np.sum(((y1 > 0) != (y2 > 0)) & ((x1 * y2 > x2 * y1) == (y2 > y1))) % 2 == 1
 
 
-def _table(dbf: bytes, cpg: bytes | None) -> Iterator[dict | None]:
+def encoding_of(cpg: bytes) -> str:
+    """The codec for a .cpg file, which may give a code page as ``ANSI 1252`` or ``88591``."""
+    name = cpg.decode("utf-8-sig").strip() or "latin-1"
+    if page := re.fullmatch(r"(?:ANSI |OEM )?(8859)?[-_]?(\d+)", name, re.IGNORECASE):
+        return f"iso8859-{page[2]}" if page[1] else f"cp{page[2]}"
+    return name
+
+
+def _table(dbf: bytes, cpg: bytes) -> Iterator[dict | None]:
     """The rows of a dBASE table; None for those that are marked as deleted."""
-    encoding = (cpg or b"latin-1").decode().strip()
+    encoding = encoding_of(cpg)
     n_rows, first_row, row_bytes = struct.unpack_from("<4xIHH", dbf)
     fields, offset = {}, 1
     for at in range(32, first_row - 32, 32):

@@ -2,9 +2,8 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from demarca.functions.cells import CELLS, MissingColumnsError, require_cells
+from demarca.functions.cells import CELLS, EXTRA_CELLS, REQUIRED_CELLS, require_cells
 from demarca.operators.balance import skew_join
 from demarca.sources.tables import SCHEMAS
 from demarca.workspace import scratch_table
@@ -24,7 +23,11 @@ CSV_DIALECT = {
 CELL_TITLES = {"Processed File Name": "file_name", "Link to Source Data": "data_link"}
 
 ROW_IDENTITY = ("row_id", "release_id", "sheet_path")
-MAX_LAYOUTS = 64
+
+# Lines are read as this many columns, or again with more if a header turns out to be wider.
+_USUAL_WIDTH = 32
+_CSV_FIELD = '(?:"(?:[^"]++|"")*+")?+[^,]*+,'
+_SHEET_IN_RELEASE = r"([^/]+/metadata/[^/]+)\z"
 
 
 def cell_name(title: Column) -> Column:
@@ -33,73 +36,98 @@ def cell_name(title: Column) -> Column:
     return F.coalesce(special[title], F.lower(F.translate(title, " ", "_")))
 
 
+def cell_under(name: str) -> Column:
+    """The first of a line's ``cells`` that has this name among the header's ``names``."""
+    return F.expr(f"get(cells, int(array_position(names, '{name}')) - 1) AS {name}")
+
+
+def extra_cells() -> Column:
+    """A line's ``cells`` that no rule knows, each with its entry of the header's ``titles``."""
+    cell = "struct(title AS title, get(cells, i) AS value)"
+    others = f"(title, i) -> IF(names[i] IN {ROW_IDENTITY + CELLS}, NULL, {cell})"
+    return F.expr(f"array_compact(transform(titles, {others})) AS {EXTRA_CELLS}")
+
+
 def write_csv_sheets(sheet_rows: DataFrame, path: str) -> None:
     sheet_rows.write.options(**CSV_DIALECT, quoteAll=True).csv(path)
 
 
-def read_csv_sheets(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """The rows of the CSV files in a folder, as typed, and the lines that could not be parsed.
+def read_csv_sheets(
+    spark: SparkSession, path: str, first_row_id: int = 0
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of the CSV files below a folder, as typed, and the lines that could not be parsed.
 
     Files may order their columns freely and have extra ones. If a header lacks a required column,
-    ``MissingColumnsError`` names the file and nothing is loaded.
+    ``MissingColumnsError`` names the file and nothing is loaded. A file without the columns
+    ``release_id`` and ``sheet_path`` has to lie at ``<release>/metadata/<name>``. Without
+    ``row_id``, its rows get rising ids above ``first_row_id`` and above all that are given.
     """
-    headers = scratch_table(_headers(spark, path))
-    layouts = headers.groupBy("names").agg(F.min("file")).take(MAX_LAYOUTS + 1)
-    if len(layouts) > MAX_LAYOUTS:
-        raise ValueError(f"The files in {path} have over {MAX_LAYOUTS} different headers.")
-    for names, example in layouts:
-        require_cells(names, example)
-        if not set(ROW_IDENTITY) <= set(names):
-            raise MissingColumnsError(f"{example} lacks one of {', '.join(ROW_IDENTITY)}.")
-
-    lines = spark.createDataFrame([], f"{SCHEMAS['sheet_rows']}, line STRING, file STRING").limit(0)
-    for names, _ in layouts:
-        parsed = _read_layout(spark, path, names)
-        if len(layouts) > 1:
-            files = headers.where(F.col("names") == F.lit(names))
-            parsed = skew_join(parsed, files, "file", "semi")
-        lines = lines.unionByName(parsed, allowMissingColumns=True)
-    lines = scratch_table(lines)
+    lines, headers = _lines_and_headers(spark, path, _USUAL_WIDTH)
+    is_short = F.size(F.array_except(F.lit(list(REQUIRED_CELLS)), "names")) > 0
+    if short := headers.where(is_short).orderBy("file").first():
+        require_cells(short["names"], short["file"])
+    lines = skew_join(lines, headers, "file").where("number > header_number")
+
+    given_id = cell_under("row_id").try_cast("bigint")
+    if not headers.where(~F.array_contains("names", "row_id")).isEmpty():
+        first_row_id = max(first_row_id, lines.agg(F.max(given_id)).first()[0] or 0)
+    readable_path = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))
+    place = F.regexp_substr(readable_path, F.lit(_SHEET_IN_RELEASE))
+
+    def identity(name: str, given: Column, implied: Column) -> Column:
+        return F.when(F.array_contains("names", name), given).otherwise(implied).alias(name)
+
+    has_bad_id = given_id.isNull() & (cell_under("row_id") != "")
+    rows = lines.select(
+        identity("row_id", given_id, F.col("number") + first_row_id),
+        identity("release_id", cell_under("release_id"), F.substring_index(place, "/", 1)),
+        identity("sheet_path", cell_under("sheet_path"), place),
+        *map(cell_under, CELLS),
+        extra_cells(),
+        "file",
+        F.to_json("cells").alias("line"),
+        ((F.col("n_cells") != F.size("titles")) | has_bad_id).alias("is_malformed"),
+    )
     reason = F.expr(
-        "CASE WHEN line IS NOT NULL THEN 'malformed_line'"
+        "CASE WHEN is_malformed THEN 'malformed_line'"
         " WHEN row_id IS NULL OR release_id IS NULL OR sheet_path IS NULL THEN 'no_identity' END"
     )
-    as_found = F.coalesce("line", F.to_json(F.struct(*ROW_IDENTITY, *CELLS))).alias("line")
     return (
-        lines.where(reason.isNull()).select(*ROW_IDENTITY, *CELLS),
-        lines.where(reason.isNotNull()).select("file", as_found, reason.alias("reason")),
+        rows.where(reason.isNull()).select(*ROW_IDENTITY, *CELLS, EXTRA_CELLS),
+        rows.where(reason.isNotNull()).select("file", "line", reason.alias("reason")),
     )
 
 
-def _headers(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``file`` with the cell ``names`` in its first line."""
-    titles = F.split(F.regexp_replace("first_line", "^\ufeff", ""), ',(?=(?:[^"]*"[^"]*")*[^"]*$)')
-    return (
-        spark.read.text(path)
-        .where("_metadata.file_block_start = 0")
-        .selectExpr(
-            "_metadata.file_path AS file", "value", "monotonically_increasing_id() AS number"
-        )
-        .groupBy("file")
-        .agg(F.min_by("value", "number").alias("first_line"))
+def _lines_and_headers(spark: SparkSession, path: str, width: int) -> tuple[DataFrame, DataFrame]:
+    """Every line as ``cells``, and the first of each file. One scan serves all layouts."""
+    columns = [f"cell_{number}" for number in range(width)]
+    schema = ", ".join(f"{name} STRING" for name in [*columns, "text"])
+    # The reader pads a line that has fewer cells, and then also keeps its text.
+    text = F.concat(F.btrim("text", F.lit("\r\n\ufeff")), F.lit(","))
+    counted = F.regexp_count(text, F.lit(_CSV_FIELD))
+    lines = scratch_table(
+        spark.read.schema(schema)
+        .options(**CSV_DIALECT, columnNameOfCorruptRecord="text", columnPruning=False)
+        .csv(path, header=False, recursiveFileLookup=True)
+        .withColumn("n_cells", F.coalesce(counted, F.lit(width)))
         .select(
-            "file", F.transform(titles, lambda t: cell_name(F.btrim(t, F.lit('"')))).alias("names")
+            F.col("_metadata.file_path").alias("file"),
+            F.monotonically_increasing_id().alias("number"),
+            "n_cells",
+            F.slice(F.array(*columns), 1, F.col("n_cells")).alias("cells"),
         )
     )
-
-
-def _read_layout(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
-    known = {field.name: field for field in StructType.fromDDL(SCHEMAS["sheet_rows"])}
-    wanted = [name for name in known if name in names]
-    fields = [
-        known.pop(name, StructField(f"extra_{i}", StringType())) for i, name in enumerate(names)
-    ]
-    return (
-        spark.read.schema(StructType(fields).add("line", StringType()))
-        .options(**CSV_DIALECT, columnNameOfCorruptRecord="line", columnPruning=False)
-        .csv(path)
-        .select(*wanted, "line", F.col("_metadata.file_path").alias("file"))
+    headers = scratch_table(
+        lines.groupBy("file").agg(
+            F.min("number").alias("header_number"),
+            F.min_by("cells", "number").alias("titles"),
+            F.min_by("n_cells", "number").alias("width"),
+        )
     )
+    widest = headers.agg(F.max("width")).first()[0] or 0
+    if widest > width:
+        return _lines_and_headers(spark, path, widest)
+    return lines, headers.withColumn("names", F.transform("titles", cell_name))
 
 
 def read_code_list(spark: SparkSession, path: str) -> DataFrame:

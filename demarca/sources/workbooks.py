@@ -3,35 +3,39 @@
 import posixpath
 import re
 from collections.abc import Iterator
+from itertools import batched
 from xml.etree import ElementTree
+from zipfile import ZipFile
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demarca.functions.cells import CELLS, REQUIRED_CELLS
 from demarca.operators.sheets import SHEET
-from demarca.sources.archives import open_archives
-from demarca.sources.sheets import cell_name
+from demarca.sources.archives import read_archives
+from demarca.sources.sheets import cell_name, cell_under, extra_cells
 from demarca.workspace import scratch_table
 
-_LINE = "row_no INT, titles ARRAY<STRING>, cells ARRAY<STRING>"
+_TEXTS = pa.list_(pa.string())
+_LINES = pa.schema({"row_no": pa.int32(), "titles": _TEXTS, "cells": _TEXTS})
+_ROWS_PER_BATCH = 1000
 _RELATION_ID = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 
 
-def read_workbooks(workbooks: DataFrame) -> tuple[DataFrame, DataFrame]:
+def read_workbooks(workbooks: DataFrame, first_row_id: int = 0) -> tuple[DataFrame, DataFrame]:
     """The rows of the first worksheet of each workbook, and the workbooks that were refused.
 
     ``workbooks`` has ``release_id``, ``sheet_path`` and ``content``. The first row holds the column
-    titles. Rows get ids that rise down each sheet, and their cells are as typed. Each workbook is
-    read where it lies, without a shuffle.
+    titles. Rows get ids from ``first_row_id`` on that rise down each sheet, and their cells are as
+    typed. Each workbook is read where it lies, without a shuffle.
     """
-    opened = open_archives(workbooks.select(*SHEET, "content"), keep=[".xml", ".rels"])
-    reader = F.udtf(_FirstWorksheet, returnType=_LINE)
     lines = scratch_table(
-        opened.lateralJoin(reader(F.col("members").outer())).select(
-            F.monotonically_increasing_id().alias("row_id"),
+        read_archives(workbooks.select(*SHEET, "content"), _first_worksheet, _LINES).select(
+            (F.monotonically_increasing_id() + first_row_id).alias("row_id"),
             *SHEET,
             "row_no",
+            "titles",
             F.transform("titles", cell_name).alias("names"),
             "cells",
         )
@@ -41,41 +45,38 @@ def read_workbooks(workbooks: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.size(lacking) > 0, F.concat(F.lit("lacks "), F.array_join(lacking, ", "))
     )
     lines = lines.withColumn("reason", reason)
-    cells = (f"get(cells, int(array_position(names, '{cell}')) - 1) AS {cell}" for cell in CELLS)
+    rows = lines.where("reason IS NULL AND row_no > 0")
     return (
-        lines.where("reason IS NULL AND row_no > 0").selectExpr("row_id", *SHEET, *cells),
+        rows.select("row_id", *SHEET, *map(cell_under, CELLS), extra_cells()),
         lines.where("reason IS NOT NULL AND zeroifnull(row_no) = 0").select(*SHEET, "reason"),
     )
 
 
-class _FirstWorksheet:
-    """Yields each row's number, the titles and its cells under them; nulls if there is no row."""
+def _first_worksheet(workbook: ZipFile) -> Iterator[pa.RecordBatch]:
+    """Each row's number, the titles and its cells under them."""
+    try:
+        rows = list(_rows(workbook))
+    except (LookupError, ValueError, ElementTree.ParseError):
+        return
+    # Editors often format more rows than they fill.
+    while rows and not rows[-1]:
+        rows.pop()
+    for part in batched(enumerate(rows), _ROWS_PER_BATCH):
+        titles = list(rows[0].values())
+        lines = [(row_no, titles, list(map(row.get, rows[0]))) for row_no, row in part]
+        yield pa.record_batch(list(zip(*lines)), schema=_LINES)
 
-    def eval(self, members: list) -> Iterator[tuple]:
-        parts = {member["member_name"]: member["data"] for member in members if member["data"]}
-        try:
-            rows = list(_rows(parts))
-        except (LookupError, ValueError, ElementTree.ParseError):
-            rows = []
-        # Editors often format more rows than they fill.
-        while rows and not rows[-1]:
-            rows.pop()
-        if not rows:
-            yield None, None, None
-        for row_no, row in enumerate(rows):
-            yield row_no, list(rows[0].values()), [row.get(column) for column in rows[0]]
 
-
-def _rows(parts: dict[str, bytes]) -> Iterator[dict[str, str]]:
+def _rows(workbook: ZipFile) -> Iterator[dict[str, str]]:
     """The texts of each row of the first worksheet, by column letter."""
 
     def elements(part: str, path: str) -> list[ElementTree.Element]:
-        return ElementTree.fromstring(parts[part]).findall(path)
+        return ElementTree.fromstring(workbook.read(part)).findall(path)
 
     first = elements("xl/workbook.xml", "{*}sheets/{*}sheet")[0].attrib[_RELATION_ID]
     target = elements("xl/_rels/workbook.xml.rels", f"*[@Id='{first}']")[0].attrib["Target"]
     shared = []
-    if "xl/sharedStrings.xml" in parts:
+    if "xl/sharedStrings.xml" in workbook.namelist():
         shared = [_rich_text(item) for item in elements("xl/sharedStrings.xml", "{*}si")]
     for row in elements(posixpath.join("xl", target).lstrip("/"), "{*}sheetData/{*}row"):
         texts = {}

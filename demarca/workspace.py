@@ -35,6 +35,13 @@ def hadoop_path(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """The URI under which tasks reach ``path`` through ``pyarrow.fs``."""
+    file_system, location = hadoop_path(spark, path)
+    uri = file_system.makeQualified(location).toUri().toASCIIString()
+    return uri.replace("s3a://", "s3://", 1).rstrip("/")
+
+
 def write_marked(rows: DataFrame, path: str) -> None:
     """Write ``rows`` as Parquet to a new folder, which is marked once it is complete."""
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)

@@ -1,3 +1,4 @@
+import codecs
 import zipfile
 from collections import defaultdict
 
@@ -5,7 +6,8 @@ import pytest
 
 from demarca.operators import balance
 from demarca.plans.archives import checks, contents
-from demarca.sources.archives import STATES, open_archives
+from demarca.sources.archives import STATES
+from demarca.sources.shapefiles import encoding_of
 from demarca.sources.store import StoredTable
 from demarca.sources.tables import Tables
 from demarca.streaming.tallies import stream_archive_check
@@ -13,7 +15,7 @@ from tests import awkward
 from tests.brute_force import file_log, geojson_layers, unzip
 from tests.formats import shapefile_members, zip_bytes
 from tests.shapes import SQUARE, box
-from tests.support import assert_same, at, rows_of, stated, tuples
+from tests.support import assert_same, at, stated, tuples
 
 
 def opened(data_dir: str) -> list[tuple]:
@@ -115,12 +117,12 @@ def test_bad_geojson_members_are_set_aside_with_a_reason(spark, awkward_dir, out
     ]
 
 
-def test_members_beyond_the_room_of_a_row_are_tested_but_not_kept(spark):
-    content = zip_bytes({"a.txt": b"1" * 60, "b.txt": b"2" * 60, "c.txt": b"3", "d.bin": b"4"})
-    archives = spark.createDataFrame([(content,)], "content BINARY")
-    (archive,) = rows_of(open_archives(archives, keep=[".txt"], max_kept_bytes=100))
-    assert archive["state"] == "ok"
-    assert [member["data"] for member in archive["members"]] == [b"1" * 60, None, b"3", None]
+@pytest.mark.parametrize(
+    ("cpg", "codec"),
+    [(b"ANSI 1252", "cp1252"), (b"88591", "iso8859-1"), (b"65001", "utf-8"), (b"UTF-8", "utf-8")],
+)
+def test_code_page_names(cpg, codec):
+    assert codecs.lookup(encoding_of(cpg)).name == codec
 
 
 def test_shapefiles_survive_a_round_trip(spark, make_tables, out_dir):

@@ -3,7 +3,7 @@ import pytest
 
 from demarca.functions.cells import MissingColumnsError
 from demarca.plans.sheets.checks import metadata_check
-from demarca.plans.sheets.loading import ingest_sheets, ingest_workbooks
+from demarca.plans.sheets.loading import ingest_sheets, ingest_workbooks, sheet_table
 from demarca.sources.sheets import read_csv_sheets, write_csv_sheets
 from demarca.sources.store import StoredTable
 from demarca.sources.tables import Tables
@@ -44,7 +44,7 @@ def test_any_text_survives_a_round_trip_through_csv(spark, make_tables, out_dir)
     rows = [sheet_row(i, "r/metadata/s", text, notes=text) for i, text in enumerate(HARD_TEXTS)]
     write_csv_sheets(Tables(spark, make_tables(sheet_rows=rows))["sheet_rows"], out_dir)
     loaded, rejected = read_csv_sheets(spark, out_dir)
-    assert tuples(loaded) == rows
+    assert tuples(loaded.drop("extra_cells")) == rows
     assert rejected.isEmpty()
 
 
@@ -68,6 +68,36 @@ def test_csv_files_may_differ_in_layout_and_bad_lines_are_set_aside(spark, tmp_p
     assert tuples(rejected.groupBy("reason").count()) == [("malformed_line", 2), ("no_identity", 1)]
 
 
+def test_exports_in_any_layout_take_their_identity_from_their_folder(spark, tmp_path, out_dir):
+    def export(folder: str, release: str, n_extra: int) -> None:
+        path = tmp_path / folder / release / "metadata" / "a+b sheet.csv"
+        path.parent.mkdir(parents=True)
+        header = [*(f"Editor {n}" for n in range(n_extra)), *TITLES]
+        lines = [[*["Kim"] * n_extra, "ADM1", name, *[""] * 6] for name in ("z.zip", "a.zip")]
+        path.write_text("".join(",".join(line) + "\n" for line in [header, *lines]))
+
+    for number in range(100):
+        export("first", f"v {number}", number)
+    export("second", "late", 1)
+    ingest_sheets(spark, str(tmp_path / "first"), out_dir)
+    loaded = ingest_sheets(spark, str(tmp_path / "second"), out_dir)
+    assert len(set(tuples(loaded, "row_id"))) == 202
+    late = sheet_table(spark, out_dir).read().where("release_id = 'late'")
+    rows = tuples(late, "row_id", "sheet_path", "file_name", "extra_cells")
+    assert [row[1:] for row in rows] == [
+        ("late/metadata/a+b sheet.csv", name, [{"title": "Editor 0", "value": "Kim"}])
+        for name in ("z.zip", "a.zip")
+    ]
+
+
+def test_workbooks_that_are_loaded_apart_get_different_row_ids(spark, out_dir):
+    for release in ("r1", "r2"):
+        row = (release, f"{release}/metadata/s.xlsx", workbook_bytes([TITLES, ["ADM1"]]))
+        workbooks = spark.createDataFrame([row], ["release_id", "sheet_path", "content"])
+        loaded = ingest_workbooks(workbooks, out_dir)
+    assert len(set(tuples(loaded, "row_id"))) == 2
+
+
 def test_a_csv_without_a_required_column_is_refused(spark, tmp_path):
     (tmp_path / "short.csv").write_text(HEADER.replace(",Source 2", "") + "\n")
     with pytest.raises(MissingColumnsError, match="short.csv lacks the columns source_2"):
