@@ -1,27 +1,53 @@
-"""Strict reading of JSON documents."""
+"""Strict reading of JSON documents.
+
+``from_json`` reads any value into a string field, so ``1`` and ``"1"`` look alike afterwards. To
+keep them apart, a *mark* is first put at the start of every string of the document, keys included.
+"""
+
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_MARK = "_"
+_REST_OF_STRING = r'((?:[^"\\]++|\\.)*+")'
 
 
-def parse_object(text: Column | str, fields: str) -> Column:
-    """The declared ``fields`` of a text that is exactly one complete JSON object, else null.
+def parse_object(text: Column | str, fields: Mapping[str, str]) -> Column:
+    """The ``fields``, by name and type, of a text that is exactly one JSON object, else null.
 
-    ``from_json`` alone returns what it could read of a cut text and ignores whatever follows the
-    object. Here the text is placed before an end mark that is reached only if neither happens.
+    Strings come out marked, and of a repeated key the last value counts. ``from_json`` alone
+    returns what it could read of a cut text and ignores whatever follows the object. Here the text
+    is placed before a last key, which is reached only if neither happens and which no marked key
+    can imitate.
     """
-    framed = F.concat(F.lit('{"documents":['), text, F.lit('],"end_mark":true}'))
-    schema = f"documents ARRAY<STRUCT<{fields}>>, end_mark BOOLEAN"
+    marked = F.regexp_replace(text, f'"{_REST_OF_STRING}', f'"{_MARK}$1')
+    framed = F.concat(F.lit('{"documents":['), marked, F.lit('],"complete":true}'))
+    schema = f"documents ARRAY<{_struct(fields, _MARK)}>, complete BOOLEAN"
 
     def only_document(frame: Column) -> Column:
-        return F.when(frame["end_mark"] & (F.size(frame["documents"]) == 1), frame["documents"][0])
+        is_alone = (F.size(frame["documents"]) == 1) & (F.size(F.json_object_keys(framed)) == 2)
+        return F.when(frame["complete"] & is_alone, frame["documents"][0].cast(_struct(fields)))
 
     return F.transform(F.array(F.from_json(framed, schema, _STRICT)), only_document)[0]
 
 
-def typed_value(value: Column | str, kind: str, path: str = "$") -> Column:
-    """What a variant holds at ``path`` if it is of the SQL type ``kind``; nothing is coerced."""
-    found = F.try_variant_get(value, path, "VARIANT")
-    return F.when(F.schema_of_variant(found) == kind, F.try_variant_get(value, path, kind))
+def parse_part(part: Column | str, fields: Mapping[str, str]) -> Column:
+    """The ``fields`` of an object that ``parse_object`` has read into a string field."""
+    return F.from_json(part, _struct(fields, _MARK)).cast(_struct(fields))
+
+
+def string_value(field: Column) -> Column:
+    """What a string field holds if that was a string in the document; nothing is coerced."""
+    return F.when(field.startswith(_MARK), F.substr(field, F.lit(len(_MARK) + 1)))
+
+
+def text_value(field: Column) -> Column:
+    """What a string field holds: the string, or the JSON text of any other value."""
+    unmarked = F.regexp_replace(field, f'"{_MARK}{_REST_OF_STRING}', '"$1')
+    return F.coalesce(string_value(field), unmarked)
+
+
+def _struct(fields: Mapping[str, str], prefix: str = "") -> str:
+    return f"STRUCT<{', '.join(f'{prefix}{name}: {kind}' for name, kind in fields.items())}>"

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demarca.functions.documents import parse_object, typed_value
+from demarca.functions.documents import parse_object, parse_part, string_value
 from demarca.functions.statuses import is_ok, is_transient
 from demarca.operators import intake
 from demarca.operators.balance import fan_out_join, skew_join
@@ -77,8 +77,9 @@ def intake_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def download_error_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group failed downloads by status and stated reason, with how many files recovered later."""
     attempts = Tables(spark, data_dir)["download_attempts"]
-    error = parse_object("body", "error VARIANT")["error"]
-    reason = typed_value(F.col("error"), "STRING", "$.errors[0].reason")
+    error = parse_object("body", {"error": "STRING"})["error"]
+    first_error = F.get(parse_part("error", {"errors": "ARRAY<STRING>"})["errors"], 0)
+    reason = string_value(parse_part(first_error, {"reason": "STRING"})["reason"])
     per_entry = (
         attempts.where(~is_ok())
         .withColumn("error", error)

@@ -3,9 +3,18 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demarca.functions.documents import parse_object, typed_value
+from demarca.functions.documents import parse_object, parse_part, string_value, text_value
 
-PAGE_FIELDS = "nextPageToken STRING, files ARRAY<VARIANT>"
+PAGE_FIELDS = {"nextPageToken": "STRING", "files": "ARRAY<STRING>"}
+ITEM_FIELDS = {
+    "id": "STRING",
+    "name": "STRING",
+    "mimeType": "STRING",
+    "parents": "ARRAY<STRING>",
+    "trashed": "BOOLEAN",
+    "size": "STRING",
+    "modifiedTime": "STRING",
+}
 ENTRY_FIELDS = ("entry_name", "mime_type", "parents", "trashed", "byte_size", "modified_at")
 
 _ISO_TIME = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)\z"
@@ -14,9 +23,8 @@ _ISO_TIME = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)\z"
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Add ``next_token`` and ``files``. The latter is null if the body is unreadable."""
     page = F.explode(F.array(parse_object("body", PAGE_FIELDS)))
-    return pages.withColumn("page", page).selectExpr(
-        *pages.columns, "page.nextPageToken AS next_token", "page.files"
-    )
+    next_token = text_value(F.col("page.nextPageToken")).alias("next_token")
+    return pages.withColumn("page", page).select(*pages.columns, next_token, "page.files")
 
 
 def sightings(pages: DataFrame) -> DataFrame:
@@ -26,32 +34,31 @@ def sightings(pages: DataFrame) -> DataFrame:
     """
     item = F.col("item")
 
-    def text(path: str) -> Column:
-        return F.try_variant_get(item, path, "STRING")
-
-    def matching(path: str, pattern: str) -> Column:
-        return F.when(text(path).rlike(pattern), text(path))
+    def matching(field: str, pattern: str) -> Column:
+        return F.when(text_value(item[field]).rlike(pattern), text_value(item[field]))
 
     items = (
         parse_pages(pages.select("response_id", "fetched_at", "body").distinct())
         .selectExpr("*", "files IS NULL AS unreadable", "IF(files IS NULL, body, NULL) AS bad_body")
-        .selectExpr("*", "posexplode_outer(files) AS (item_no, item)")
+        .selectExpr("*", "posexplode_outer(files) AS (item_no, item_text)")
         .where("unreadable OR item_no IS NOT NULL")
+        .withColumn("item", F.explode(F.array(parse_part("item_text", ITEM_FIELDS))))
     )
-    no_id = text("$.id").isNull()
+    no_id = item["id"].isNull()
+    are_ids = F.forall(item["parents"], lambda each: each.isNull() | string_value(each).isNotNull())
     return items.select(
         "response_id",
         "fetched_at",
         "item_no",
-        text("$.id").alias("entry_id"),
-        typed_value(item, "STRING", "$.name").alias("entry_name"),
-        typed_value(item, "STRING", "$.mimeType").alias("mime_type"),
-        F.try_variant_get(item, "$.parents", "ARRAY<STRING>").alias("parents"),
-        typed_value(item, "BOOLEAN", "$.trashed").alias("trashed"),
-        matching("$.size", r"^\d+\z").try_cast("bigint").alias("byte_size"),
-        matching("$.modifiedTime", _ISO_TIME).try_cast("timestamp").alias("modified_at"),
+        text_value(item["id"]).alias("entry_id"),
+        string_value(item["name"]).alias("entry_name"),
+        string_value(item["mimeType"]).alias("mime_type"),
+        F.when(are_ids, F.transform(item["parents"], string_value)).alias("parents"),
+        item["trashed"].alias("trashed"),
+        matching("size", r"^\d+\z").try_cast("bigint").alias("byte_size"),
+        matching("modifiedTime", _ISO_TIME).try_cast("timestamp").alias("modified_at"),
         F.when(F.col("unreadable"), "unreadable_body").when(no_id, "no_id").alias("problem"),
-        F.when(no_id, F.coalesce("bad_body", F.to_json(item))).alias("found"),
+        F.when(no_id, F.coalesce("bad_body", text_value(F.col("item_text")))).alias("found"),
     )
 
 
