@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from demarca.operators.balance import skew_join
 from demarca.operators.hierarchy import ancestors, ways_from_roots
+from demarca.workspace import scratch_table
 
 FOLDER_TYPE = "application/vnd.google-apps.folder"
 
@@ -65,7 +66,7 @@ def walk_releases(releases: DataFrame, entries: DataFrame) -> DataFrame:
 
     Only folders take part in the walk; files are attached to the reached folders in one join.
     """
-    roots = (
+    roots = scratch_table(
         find_release_folders(releases, entries)
         .where("folder_id IS NOT NULL")
         .selectExpr("release_id AS root", "folder_id AS node")

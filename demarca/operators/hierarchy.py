@@ -1,7 +1,8 @@
 """Walking hierarchies of any depth in which a node may have several parents or lie on a cycle.
 
-Both walks multiply the depth that they cover with every pass, instead of taking one level at a
-time. Give them the inner nodes only; leaves are far more numerous and need a single join.
+Both walks multiply the depth that they cover with every pass where they can, instead of taking one
+level at a time. Give them the inner nodes only; leaves are far more numerous and need a single
+join.
 """
 
 from pyspark.sql import DataFrame
@@ -13,41 +14,91 @@ from demarca.workspace import scratch_table
 
 
 def ways_from_roots(links: DataFrame, roots: DataFrame) -> DataFrame:
-    """Every way down from a root that visits no node twice.
+    """Every distinct way down from a root that visits no node twice.
 
-    ``links`` has ``node``, ``parent`` and ``name``; ``roots`` has ``node`` and a label ``root``.
-    The result has ``root``, ``node``, ``depth`` and ``path``, the label and the names joined by
-    slashes.
+    ``links`` has distinct rows of ``node``, ``parent`` and ``name``; ``roots`` has ``node`` and a
+    label ``root``. The result has ``root``, ``node``, ``depth`` and ``path``, the label and the
+    names joined by slashes. A path may be listed with more than one depth.
 
-    A way is grown upwards: it hangs below the node ``top`` until it has been joined to a root.
-    After each pass, all ways of up to ``reach`` nodes are known. If none from a root is that long
-    there is no longer one, so the walk ends however deep the rest of the hierarchy goes.
+    Ways can meet or close a cycle only at a *junction*, a root or a node with several parents. So
+    the walk goes from junction to junction, starting at the roots, and ways that arrive at one with
+    the same path go on as one. Apart from one row per link, it stores only what the result holds.
     """
-    starts = roots.selectExpr("root", "node", "node AS top", "array(node) AS trail", "root AS path")
-    steps = links.selectExpr("node", "parent AS top", "array(node) AS trail", "'/' || name AS path")
-    ways = grown = scratch_table(starts.unionByName(steps, allowMissingColumns=True))
+    stretches = _stretches(links, roots)
+    steps = stretches.selectExpr("top AS node", "node AS below", "is_junction", "suffix", "length")
+    front = roots.selectExpr("root", "node", "0 AS depth", "root AS path", "array(node) AS trail")
+    ways, cycles = front.drop("trail"), None
+    while True:
+        reached = scratch_table(
+            skew_join(steps, front, "node")
+            .where("NOT array_contains(trail, below)")
+            .selectExpr(
+                "root",
+                "below AS node",
+                "depth + length AS depth",
+                "path || suffix AS path",
+                "IF(is_junction, array_append(trail, below), NULL) AS trail",
+            )
+        )
+        ways = ways.union(reached.drop("trail"))
+        front = reached.where("trail IS NOT NULL")
+        alike = front.groupBy("root", "node", "path").count()
+        if not (most_alike := alike.orderBy(F.desc("count")).first()):
+            return ways
+        if most_alike["count"] > 1:
+            cycles = _cycles(stretches) if cycles is None else cycles
+            front = _merged(front, cycles)
+
+
+def _stretches(links: DataFrame, roots: DataFrame) -> DataFrame:
+    """Each link, extended upwards to the nearest junction ``top``, if it has one above it.
+
+    ``suffix`` is the path from there and ``length`` the number of links. After each pass, all
+    stretches of up to ``reach`` links are complete. If none is that long, there is no longer one.
+    """
+    counts = links.selectExpr("node", "1 AS weight").union(roots.selectExpr("node", "2"))
+    junctions = counts.groupBy("node").agg(F.expr("sum(weight) > 1 AS is_junction"))
+    tops = junctions.toDF("top", "is_complete")
+    steps = links.selectExpr("node", "parent AS top", "'/' || name AS suffix", "1 AS length")
+    known = grown = scratch_table(skew_join(skew_join(steps, junctions, "node"), tops, "top"))
     reach = 1
-    while not grown.where(f"root IS NOT NULL AND size(trail) = {reach}").isEmpty():
-        growing = grown.where("root IS NULL")
-        above = ways.selectExpr("node AS top", "true AS hanging", "struct(*) AS above")
+    while not grown.where(f"is_complete AND length = {reach}").isEmpty():
+        growing = grown.where("NOT is_complete")
+        above = known.where("NOT is_junction").selectExpr("node AS top", "struct(*) AS above")
         for _ in range(HOPS):
-            growing = growing.selectExpr("*", "root IS NULL AS hanging")
             growing = (
-                skew_join(growing, above, ["top", "hanging"], "left")
-                .where("NOT hanging OR NOT arrays_overlap(above.trail, trail)")
+                skew_join(growing, above, "top", "left")
+                .where("is_complete OR above IS NOT NULL")
                 .selectExpr(
-                    "coalesce(root, above.root) AS root",
                     "node",
+                    "is_junction",
                     "coalesce(above.top, top) AS top",
-                    "coalesce(above.trail || trail, trail) AS trail",
-                    "coalesce(above.path || path, path) AS path",
+                    "coalesce(above.is_complete, true) AS is_complete",
+                    "coalesce(above.suffix || suffix, suffix) AS suffix",
+                    "zeroifnull(above.length) + length AS length",
                 )
             )
         grown = scratch_table(growing)
-        ways = ways.where("root IS NOT NULL").unionByName(grown)
+        known = known.where("is_complete").unionByName(grown)
         reach *= HOPS + 1
-    rooted = ways.where("root IS NOT NULL")
-    return rooted.selectExpr("root", "node", "size(trail) - 1 AS depth", "path")
+    return known.where("is_complete")
+
+
+def _cycles(stretches: DataFrame) -> DataFrame:
+    """Each junction ``node`` that lies on a cycle, with its ``mates`` on any of them."""
+    above = ancestors(stretches.where("is_junction").selectExpr("node", "top AS parent"))
+    mutual = above.intersect(above.select("ancestor", "node"))
+    return scratch_table(mutual.groupBy("node").agg(F.collect_set("ancestor").alias("mates")))
+
+
+def _merged(front: DataFrame, cycles: DataFrame) -> DataFrame:
+    """Forget the junctions that a way cannot meet again, and merge the ways that are then equal."""
+    trail = "sort_array(array_intersect(trail, coalesce(mates, array())))"
+    return (
+        skew_join(front, cycles, "node", "left")
+        .groupBy("root", "node", "path", F.expr(trail).alias("trail"))
+        .agg(F.min("depth").alias("depth"))
+    )
 
 
 def ancestors(links: DataFrame) -> DataFrame:

@@ -4,10 +4,12 @@ import random
 
 from pyspark.sql import functions as F
 
+from demarca.operators import hierarchy
 from demarca.operators.chains import chain_ends, reached_nodes
 from demarca.operators.components import connected_components
 from demarca.operators.hierarchy import ancestors, ways_from_roots
 from demarca.operators.timeline import with_history
+from demarca.workspace import scratch_table
 from tests.support import at, tuples
 
 
@@ -55,12 +57,42 @@ def test_a_walk_has_no_depth_limit(spark):
     ]
 
 
-def test_a_walk_does_not_get_lost_in_what_no_root_leads_to(spark):
-    """Beside the root lies a ladder of 40 levels, with 2^40 ways through it."""
-    ladder = [(node, node // 2 * 2 - step, "d") for node in range(12, 92) for step in (1, 2)]
-    links = spark.createDataFrame([(1, 0, "a"), *ladder], "node INT, parent INT, name STRING")
-    roots = spark.createDataFrame([("top", 0)], "root STRING, node INT")
-    assert tuples(ways_from_roots(links, roots), "path") == [("top",), ("top/a",)]
+def test_a_walk_does_not_get_lost_in_ladders(spark, monkeypatch):
+    """A release 40 deep has a ladder of equal names below it and one beside it, of 2^40 ways."""
+
+    def ladder(first: int) -> list[tuple]:
+        nodes = range(first + 2, first + 82)
+        return [(node, node // 2 * 2 - step, "d") for node in nodes for step in (1, 2)]
+
+    def counting(rows):
+        stored.append(scratch_table(rows))
+        return stored[-1]
+
+    rows = [(node, node - 1, "a") for node in range(1, 41)] + [(100, 0, "d"), (101, 0, "d")]
+    rows, stored = rows + ladder(100) + ladder(200), []
+    links = spark.createDataFrame(rows, "node INT, parent INT, name STRING").coalesce(1)
+    monkeypatch.setattr(hierarchy, "scratch_table", counting)
+    ways = set(tuples(ways_from_roots(links, spark.sql("SELECT 'top' AS root, 0 AS node"))))
+    assert len(ways) == 41 + 82 and ("top", 181, 41, "top" + "/d" * 41) in ways
+    files = [file for table in stored for file in table.inputFiles()]
+    assert spark.read.schema("node INT").parquet(*files).count() < 50_000
+
+
+def test_a_walk_through_cycles_and_equal_names(spark):
+    rng = random.Random(8)
+    pairs = {(rng.randrange(16), rng.randrange(16)) for _ in range(36)}
+    rows = [(node, parent, "ab"[node % 4 == 0]) for node, parent in pairs]
+
+    def walk(root: str, path: str, trail: list) -> set:
+        below = [(n, name) for n, parent, name in rows if parent == trail[-1] and n not in trail]
+        deeper = (walk(root, f"{path}/{name}", [*trail, node]) for node, name in below)
+        return {(root, trail[-1], len(trail) - 1, path)}.union(*deeper)
+
+    starts = [("x", 0), ("y", 5), ("z", 5)]
+    links = spark.createDataFrame(rows, "node INT, parent INT, name STRING").coalesce(1)
+    roots = spark.createDataFrame(starts, "root STRING, node INT").coalesce(1)
+    expected = set().union(*(walk(root, root, [node]) for root, node in starts))
+    assert len(expected) > 30 and set(tuples(ways_from_roots(links, roots))) == expected
 
 
 def test_ancestors_in_a_tangle(spark):
