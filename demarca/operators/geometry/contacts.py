@@ -25,7 +25,6 @@ from demarca.operators.geometry.sweep import (
     band_heights,
     expand,
     expand_in_portions,
-    portions,
     ranks,
 )
 
@@ -41,16 +40,6 @@ CONTACT_SCHEMA = ", ".join(
 )
 
 
-def find_contacts(tiles: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
-    """The contacts of the given ``kinds`` between any two segments that share a tile."""
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for segments in portions(batches):
-            yield from contacts_among(segments, kinds)
-
-    return tiles.mapInArrow(search, CONTACT_SCHEMA)
-
-
 def touch_points(contacts: DataFrame) -> DataFrame:
     """One row per contact and vertex ``x``, ``y`` of one side that lies on the other."""
     starts = ", ".join(f"struct(x1_{s} AS x, y1_{s} AS y, starts_on_other_{s} AS on)" for s in "ab")
@@ -58,7 +47,7 @@ def touch_points(contacts: DataFrame) -> DataFrame:
 
 
 def contacts_among(segments: Segments, kinds: Sequence[str] = KINDS) -> Iterator[pa.RecordBatch]:
-    """The rows of ``find_contacts`` for one portion of tiles."""
+    """The contacts of the given ``kinds`` between any two segments that share a tile."""
     ring, number, is_last = _places_in_rings(segments)
     position = ring << 32 | number
     camp = segments.of_runs("camp")[segments.run]
@@ -95,9 +84,8 @@ def _places_in_rings(segments: Segments) -> tuple[np.ndarray, np.ndarray, np.nda
     """Per segment: an id of its ring that rises with ``RING``, its number, and if it is last."""
     run = segments.run
     rank_of_run = np.argsort(np.lexsort([segments.of_runs(name) for name in reversed(RING)]))
-    number = segments.of_runs("first")[run] + np.arange(len(run)) - np.searchsorted(run, run)
     is_last = segments.of_runs("closes")[run] & np.append(np.diff(run) != 0, True)
-    return rank_of_run[segments.leaders(RING)][run], number, is_last
+    return rank_of_run[segments.leaders(RING)][run], segments.numbers(), is_last
 
 
 def _close_pairs(segments: Segments) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -112,11 +100,15 @@ def _close_pairs(segments: Segments) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     home = south // height
     segment, band = expand(home, north // height + 1)
     stride = len(segments.x)
-    order = np.argsort(band * stride + west[segment])
+    # The tasks that share a tile have to agree on the order.
+    order = np.argsort(band * stride + west[segment], stable=segments.n_shares > 1)
     segment, band = segment[order], band[order]
     reach = np.searchsorted(band * stride + west[segment], band * stride + east[segment], "right")
     south, north, at_home = south[segment], north[segment], band == home[segment]
-    for one, other in expand_in_portions(np.arange(1, len(segment) + 1), reach):
+    following = np.arange(1, len(segment) + 1)
+    segments.check_load(segment, reach - following)
+    reach = np.where(segments.is_own_share(len(segment)), reach, following)
+    for one, other in expand_in_portions(following, reach):
         overlap = (south[one] <= north[other]) & (south[other] <= north[one])
         keep = overlap & (at_home[one] | at_home[other])
         yield segment[one[keep]], segment[other[keep]]

@@ -1,20 +1,15 @@
 """Comparing the rings within each feature, in one scan of the shapes."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from demarca.operators.geometry.contacts import CONTACT_SCHEMA, KINDS, contacts_among
-from demarca.operators.geometry.location import Rays, location_schema, locations_among
-from demarca.operators.geometry.sweep import portions
+from demarca.operators.geometry.contacts import KINDS
+from demarca.operators.geometry.location import Rays
+from demarca.operators.geometry.search import contacts_in, locations_in, search
 from demarca.operators.geometry.tiles import TILE_POINTS, is_oversized, split_tiles, whole_tiles
-from demarca.workspace import scratch_table
 
 
 @dataclass(frozen=True)
@@ -31,14 +26,13 @@ class Findings:
     @property
     def contacts(self) -> DataFrame:
         """The rows of ``find_contacts``, with one ``feature_id`` for both sides."""
-        found = self.rows.where("contact.kind IS NOT NULL").select("contact.*")
+        found = contacts_in(self.rows)
         return found.withColumnRenamed("feature_id_a", "feature_id").drop("feature_id_b")
 
     @property
     def locations(self) -> DataFrame:
         """The rows of ``locate``. A feature that was cut up has partial counts from each tile."""
-        found = self.rows.where("location.n_inside IS NOT NULL").select("location.*")
-        return found.withColumnRenamed("feature_id_a", "feature_id")
+        return locations_in(self.rows).withColumnRenamed("feature_id_a", "feature_id")
 
 
 def examine(
@@ -55,39 +49,9 @@ def examine(
     """
     set_aside = F.when(is_oversized(capacity), F.col("coords")).alias("coords")
     feature = F.struct(*features.drop("coords").columns, set_aside).alias("feature")
-    rows = scratch_table(_search(whole_tiles(features, capacity, feature), kinds, rays))
+    rows = search(whole_tiles(features, capacity, feature), kinds, rays, capacity)
     oversized = rows.select("feature.*").where("coords IS NOT NULL")
     if not oversized.isEmpty():
         tiles = split_tiles(oversized, for_rays=rays is not None, capacity=capacity)
-        more = scratch_table(_search(tiles, kinds, rays))
-        rows = rows.unionByName(more, allowMissingColumns=True)
+        rows = rows.unionByName(search(tiles, kinds, rays, capacity), allowMissingColumns=True)
     return Findings(rows)
-
-
-def _search(tiles: DataFrame, kinds: Sequence[str], rays: Rays | None) -> DataFrame:
-    """One row per ``contact`` and ``location`` in the tiles, and per ``feature`` that they bear."""
-    schema = StructType([field for field in tiles.schema if field.name == "feature"]).toNullable()
-    if kinds:
-        schema.add("contact", StructType.fromDDL(CONTACT_SCHEMA))
-    if rays:
-        schema.add("location", location_schema(tiles, rays))
-    layout = to_arrow_schema(schema)
-
-    def only(name: str, values: pa.Array) -> pa.RecordBatch:
-        columns = [values if f.name == name else pa.nulls(len(values), f.type) for f in layout]
-        return pa.record_batch(columns, schema=layout)
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if "feature" in layout.names:
-                yield only("feature", batch["feature"])
-            if kinds:
-                for segments in portions([batch]):
-                    for contacts in contacts_among(segments, kinds):
-                        yield only("contact", contacts.to_struct_array())
-            if rays:
-                several_runs = pc.greater(batch["runs"].value_lengths(), 1)
-                for segments in portions([batch.filter(several_runs)]):
-                    yield only("location", locations_among(segments, rays).to_struct_array())
-
-    return tiles.mapInArrow(search, schema)

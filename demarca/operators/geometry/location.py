@@ -6,7 +6,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructType
 
 from demarca.operators.geometry.sweep import (
     Segments,
@@ -14,11 +15,10 @@ from demarca.operators.geometry.sweep import (
     expand,
     expand_in_portions,
     first_alike,
-    portions,
     ranks,
 )
 
-_COUNTS = ["n_inside", "n_on", "winding"]
+COUNTS = ["n_inside", "n_on", "winding"]
 
 
 @dataclass(frozen=True)
@@ -39,78 +39,106 @@ class Rays:
     target_flag: str | None = None
 
 
-def locate(tiles: DataFrame, rays: Rays) -> DataFrame:
-    """Count the distinct vertices of each probe that lie inside and on each target.
-
-    ``tiles`` must be made ``for_rays``. A vertex is *on* a target if it lies on one of its
-    segments, else *inside* if a ray from it crosses them an odd number of times.
-
-    The result has the probe's fields with the suffix ``_a``, the target's with ``_b``,
-    ``n_inside``, ``n_on`` and ``winding``, the sum of the target's winding numbers about the points
-    that are not on it. Pairs with nothing to count are left out.
-    """
-    schema = location_schema(tiles, rays)
-    keys = schema.names[: -len(_COUNTS)]
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for segments in portions(batches):
-            yield locations_among(segments, rays)
-
-    return tiles.mapInArrow(search, schema).groupBy(*keys).sum(*_COUNTS).toDF(*schema.names)
-
-
 def location_schema(tiles: DataFrame, rays: Rays) -> StructType:
     run = tiles.schema["runs"].dataType.elementType
     schema = StructType()
     for fields, suffix in ((rays.probe, "_a"), (rays.target, "_b")):
         for field in fields:
             schema.add(field + suffix, run[field].dataType)
-    for count in _COUNTS:
+    for count in COUNTS:
         schema.add(count, "long")
-    return schema
+    return schema.add("ray", ArrayType(LongType()))
+
+
+def locations_among(segments: Segments, rays: Rays) -> Iterator[pa.RecordBatch]:
+    """Count the distinct vertices of each probe that lie inside and on each target, tile by tile.
 
+    A vertex is *on* a target if it lies on one of its segments, else *inside* if a ray from it
+    crosses them an odd number of times. The rows have the probe's fields with the suffix ``_a``,
+    the target's with ``_b``, ``n_inside``, ``n_on`` and ``winding``, the sum of the target's
+    winding numbers about the points that are not on it. Pairs with nothing to count are left out.
 
-def locations_among(segments: Segments, rays: Rays) -> pa.RecordBatch:
-    """The counts of ``locate`` within each tile of one portion."""
+    A tile that is part of a pile sees only some segments of a target. It reports what each ``ray``
+    met, for ``whole_rays`` to add up.
+    """
     probe_of = segments.leaders(rays.probe)[segments.run]
     target_of = segments.leaders(rays.target)[segments.run]
+    camp = segments.of_runs("camp")[segments.run]
+    in_pile = segments.tiles["in_pile"].to_numpy(zero_copy_only=False)[segments.tile]
     sources = walls = np.arange(len(segments.start))
     if rays.target_flag:
         is_target = segments.of_runs(rays.target_flag)[segments.run]
         sources, walls = sources[~is_target], walls[is_target]
-    owner, origin, towards = _origins(segments, sources, probe_of[sources], rays.nudged)
+    source, origin, towards = _origins(segments, sources, probe_of, in_pile, rays.nudged)
 
     # Hits are summed per ray and target, then per probe and target; each pair makes one key.
     n_runs = len(segments.runs)
     hits = []
     for ray, wall in _in_reach(segments, origin, walls):
-        foreign = owner[ray] != probe_of[wall]
-        ray, wall = ray[foreign], wall[foreign]
+        meets = (probe_of[source[ray]] != probe_of[wall]) & (camp[source[ray]] == -camp[wall])
+        ray, wall = ray[meets], wall[meets]
         turn, on = _cast(segments, origin[ray], towards[ray], wall)
         hits.append(_sum_by(ray * n_runs + target_of[wall], turn, on))
     key, winding, on = _sum_by(*map(np.concatenate, zip(*hits)))
-    winding[on > 0] = 0
-    pair, *totals = _sum_by(
-        owner[key // n_runs] * n_runs + key % n_runs, winding % 2, on > 0, winding
+    ray = key // n_runs
+    pair = probe_of[source[ray]] * n_runs + key % n_runs
+
+    def rows(pairs: np.ndarray, counts: list[np.ndarray], names: pa.Array) -> pa.RecordBatch:
+        columns = {}
+        for fields, suffix, run in zip((rays.probe, rays.target), "ab", divmod(pairs, n_runs)):
+            columns |= {f"{name}_{suffix}": segments.runs.field(name).take(run) for name in fields}
+        found = pa.record_batch(columns | dict(zip(COUNTS, counts)) | {"ray": names})
+        return found.filter(np.any(counts, axis=0))
+
+    part = in_pile[source[ray]]
+    if part.any():
+        names = _ray_names(segments, source[ray[part]], origin[ray[part]])
+        yield rows(pair[part], [0 * on[part], on[part], winding[part]], names)
+    winding, is_on = np.where(on > 0, 0, winding)[~part], on[~part] > 0
+    pair, *totals = _sum_by(pair[~part], winding % 2, is_on, winding)
+    yield rows(pair, totals, pa.nulls(len(pair), pa.list_(pa.int64())))
+
+
+def whole_rays(locations: DataFrame, rays: Rays) -> DataFrame:
+    """Add up what each ray met in the tiles of a pile, and count it like any other."""
+    pair = locations.drop(*COUNTS, "ray").columns
+    return (
+        locations.where("ray IS NOT NULL")
+        .groupBy(*pair, "ray")
+        .agg(F.expr("sum(n_on) > 0 AS is_on"), F.expr("sum(winding) AS turns"))
+        .selectExpr(
+            *pair,
+            "IF(is_on, 0, pmod(turns, 2)) AS n_inside",
+            "bigint(is_on) AS n_on",
+            "IF(is_on, 0, turns) AS winding",
+            "ray" if rays.nudged else "slice(ray, 1, 2) AS ray",
+        )
+        .distinct()
     )
-    columns = {}
-    for fields, suffix, run in zip((rays.probe, rays.target), ("_a", "_b"), divmod(pair, n_runs)):
-        columns |= {field + suffix: segments.runs.field(field).take(run) for field in fields}
-    return pa.record_batch(columns | dict(zip(_COUNTS, totals))).filter(np.any(totals, axis=0))
 
 
 def _origins(
-    segments: Segments, sources: np.ndarray, owner: np.ndarray, nudged: bool
+    segments: Segments, source: np.ndarray, probe_of: np.ndarray, in_pile: np.ndarray, nudged: bool
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The rays that start in their tile's window: their probe, their vertex and its nudge."""
-    start, end = segments.start[sources], segments.end[sources]
+    """The rays that start in their tile's window: their segment, their vertex and its nudge."""
+    start, end = segments.start[source], segments.end[source]
     if nudged:
-        owner, origin, towards = np.tile(owner, 2), np.append(start, end), np.append(end, start)
+        source, origin, towards = np.tile(source, 2), np.append(start, end), np.append(end, start)
     else:
-        distinct = first_alike(owner, *segments.points(start)) == np.arange(len(start))
-        owner, origin, towards = owner[distinct], start[distinct], start[distinct]
+        is_new = first_alike(probe_of[source], *segments.points(start)) == np.arange(len(start))
+        # The tiles of a pile could not agree on which of two equal vertices is the first.
+        source = source[is_new | in_pile[source]]
+        origin = towards = segments.start[source]
     keep = segments.in_window(segments.tile_of_point[origin], *segments.points(origin))
-    return owner[keep], origin[keep], towards[keep]
+    keep &= segments.is_own_share(len(keep))
+    return source[keep], origin[keep], towards[keep]
+
+
+def _ray_names(segments: Segments, source: np.ndarray, origin: np.ndarray) -> pa.Array:
+    """What names a ray in any tile: its vertex, and the ring and number of its segment."""
+    ring = (segments.of_runs(name)[segments.run[source]] for name in ("poly_no", "ring_no"))
+    names = np.column_stack([*segments.points(origin), *ring, segments.numbers()[source]])
+    return pa.ListArray.from_arrays(np.arange(0, names.size + 1, names.shape[1]), names.ravel())
 
 
 def _in_reach(
@@ -136,6 +164,7 @@ def _in_reach(
     walls = walls[piece]
     first = np.searchsorted(place[rays], band * stride + west[walls], "left")
     stop = np.searchsorted(place[rays], band * stride + east[walls], "right")
+    segments.check_load(walls, stop - first)
     for piece, found in expand_in_portions(first, stop):
         ray, wall = rays[found], walls[piece]
         level = y_rank[origin[ray]]

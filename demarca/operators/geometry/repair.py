@@ -5,20 +5,22 @@ merge, spikes and holes outside their shell vanish, and of a ring that twists ov
 remain that wind like the ring as a whole.
 
 The work is done on a table of *edges*. An edge runs from ``x1, y1`` to ``x2, y2``, north or else
-due west, and its ``weight`` is how many more times rings pass along it that way than the other.
+due west, and its ``weight`` is how many more times rings pass along it that way than the other. The
+edges of a feature are spread over the cluster until its finished rings are put together.
 """
 
-import math
-from collections import defaultdict
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demarca.functions import points as P
+from demarca.operators.balance import skew_join
+from demarca.operators.chains import chain_ends
+from demarca.operators.components import connected_components
 from demarca.operators.geometry.cleanup import clean
-from demarca.operators.geometry.contacts import find_contacts
 from demarca.operators.geometry.examination import examine
-from demarca.operators.geometry.location import Rays, locate
+from demarca.operators.geometry.location import Rays
 from demarca.operators.geometry.rings import (
     ENDS,
     POLYGON,
@@ -28,30 +30,29 @@ from demarca.operators.geometry.rings import (
     turned_unless,
     with_computed,
 )
-from demarca.operators.geometry.tiles import TILE_POINTS, one_tile_each, tile
+from demarca.operators.geometry.search import find_contacts, locate
+from demarca.operators.geometry.tiles import TILE_POINTS, tile
 from demarca.operators.geometry.topology import with_crossing_point
 from demarca.workspace import scratch_table
 
-# Moving a crossing onto the grid bends two edges a little, which can make them cross a third.
-MAX_NODING_PASSES = 12
-
 _EDGE = ["feature_id", *ENDS]
+# A bound on the rounding error of a crossing, relative to the size of its coordinates.
+_CROSSING_ERROR = 1e-15
 
 
 def zero_buffer(features: DataFrame, capacity: int = TILE_POINTS) -> DataFrame:
     """``feature_id``, ``geom_type`` and ``coords`` of the buffer of each polygon feature.
 
     A feature that encloses nothing gets empty coordinates. One with a bad point has no buffer and
-    no row, and neither has one whose crossings do not settle on the grid.
+    no row.
     """
     usable = features.where(f"coords IS NOT NULL AND {P.all_good(P.all_points())}")
     cleaned = scratch_table(clean(usable.select("feature_id", "geom_type", "coords")))
-    pieces = segments(ring_rows(cleaned)).selectExpr(*_EDGE, "1 AS weight", "true AS unsettled")
-    edges, unsettled = _node(pieces, capacity)
-    shapes = _polygons(_rings(_outline(edges, capacity)), capacity)
+    edges = _merge(segments(ring_rows(cleaned)).selectExpr(*_EDGE, "1 AS weight"))
+    snapped = _merge(_cut_at(edges, _cuts(edges, _hot_cells(edges, capacity), capacity)))
+    shapes = _polygons(trace_rings(_outline(snapped, capacity)), capacity)
     return (
         cleaned.select("feature_id")
-        .join(unsettled, "feature_id", "anti")
         .join(shapes, "feature_id", "left")
         .selectExpr(
             "feature_id",
@@ -61,114 +62,101 @@ def zero_buffer(features: DataFrame, capacity: int = TILE_POINTS) -> DataFrame:
     )
 
 
-def _merge(pieces: DataFrame) -> DataFrame:
-    """Add up the pieces with the same ends into edges, and number those within their feature.
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Store rows with a ``poly_no`` and ``ring_no`` that together tell them apart."""
+    serial = rows.withColumn("serial", F.monotonically_increasing_id())
+    halves = ["int(serial DIV 2147483648) AS poly_no", "int(serial % 2147483648) AS ring_no"]
+    return scratch_table(serial.selectExpr(*rows.columns, *halves))
 
-    A feature is ``unsettled`` if one of its remaining pieces is. The window spans one feature,
-    which came as one row and leaves as one.
-    """
+
+def _merge(pieces: DataFrame) -> DataFrame:
+    """Add up the pieces with the same ends into edges, each numbered like a ring of its own."""
     forward = "y1 < y2 OR (y1 = y2 AND x1 > x2)"
-    feature = Window.partitionBy("feature_id")
-    return scratch_table(
+    return _numbered(
         pieces.withColumn("weight", F.expr(f"IF({forward}, weight, -weight)"))
         .withColumns(turned_unless(forward))
-        .repartition("feature_id")
         .groupBy(*_EDGE)
-        .agg(F.sum("weight").alias("weight"), F.max("unsettled").alias("unsettled"))
+        .agg(F.sum("weight").alias("weight"))
         .where("weight != 0")
-        .withColumns(
-            {
-                "edge_no": F.row_number().over(feature.orderBy(*ENDS)),
-                "ring_west": F.min(F.least("x1", "x2")).over(feature),
-                "n_points": F.sum(2 * F.abs("weight")).over(feature),
-                "unsettled": F.max("unsettled").over(feature),
-            }
-        )
     )
 
 
-def _edge_tiles(edges: DataFrame, capacity: int, for_rays: bool = False) -> DataFrame:
-    """Tiles in which each edge is a run of its own, in the direction of its weight."""
-    start, end = (f"struct(x{i} / {P.SCALE}D AS x, y{i} / {P.SCALE}D AS y)" for i in "12")
-    run = [
+def _tiles(paths: DataFrame, capacity: int, for_rays: bool = False) -> DataFrame:
+    """Tiles in which each row, a ``path`` of grid points, is a run of its own."""
+    runs = paths.selectExpr(
         "feature_id AS scope",
-        "feature_id",
-        "0 AS poly_no",
-        "edge_no AS ring_no",
+        *RING,
         "0 AS first",
         "false AS closes",
-        "ring_west",
-        f"IF(weight > 0, array({start}, {end}), array({end}, {start})) AS points",
-    ]
-    tiles = one_tile_each(edges.where(f"n_points <= {capacity}").selectExpr(*run), "scope")
-    oversized = edges.where(f"n_points > {capacity}").selectExpr(*run)
-    if oversized.isEmpty():
-        return tiles
-    return tiles.union(tile(oversized, "scope", for_rays, capacity))
-
-
-def _node(pieces: DataFrame, capacity: int) -> tuple[DataFrame, DataFrame]:
-    """Cut edges until they meet at their ends only. Also returns the ids of unsettled features."""
-    edges = _merge(pieces)
-    settled = edges.limit(0)
-    for _ in range(MAX_NODING_PASSES):
-        if edges.isEmpty():
-            break
-        cut = _merge(_cut_at(edges, _cuts(find_contacts(_edge_tiles(edges, capacity)))))
-        settled = settled.union(cut.where("NOT unsettled"))
-        edges = cut.where("unsettled")
-    return settled, edges.select("feature_id").distinct()
-
-
-def _cuts(contacts: DataFrame) -> DataFrame:
-    """Where each edge has to be cut: at crossings, and where another edge ends on it.
-
-    A crossing is ``moved`` to the nearest point of the grid. Edges that merely have an end in
-    common need no cut.
+        "ring_west" if for_rays else "0L AS ring_west",
+        f"transform(path, p -> {_stored('p[0]', 'p[1]')}) AS points",
+    )
+    return tile(runs, "scope", for_rays, capacity)
+
+
+def _stored(x: str, y: str) -> str:
+    return f"struct({x} / {P.SCALE}D AS x, {y} / {P.SCALE}D AS y)"
+
+
+def _as_paths(edges: DataFrame) -> DataFrame:
+    """Add each edge's ``path``, in the direction of its weight."""
+    path = "array(array(x1, y1), array(x2, y2))"
+    return edges.withColumn("path", F.expr(f"IF(weight > 0, {path}, reverse({path}))"))
+
+
+def _hot_cells(edges: DataFrame, capacity: int) -> DataFrame:
+    """The grid points ``x``, ``y`` whose cell holds an end of an edge or a crossing.
+
+    Once every edge is led through the centre of each hot cell that it passes, edges meet only at
+    their ends (snap rounding; Hobby, "Practical segment intersection with finite precision output",
+    1999). Further hot cells do no harm, so a crossing heats all that it may lie in.
     """
+    crossings = with_crossing_point(find_contacts(_tiles(_as_paths(edges), capacity), ["cross"]))
+    for axis in "xy":
+        error = f"{_CROSSING_ERROR}D * (abs({axis}1_a) + abs({axis}2_a))"
+        cells = f"sequence(floor({axis} + 0.5D - {error}), floor({axis} + 0.5D + {error}))"
+        crossings = crossings.withColumn(axis, F.expr(f"explode({cells})"))
+    ends = edges.selectExpr("feature_id", "stack(2, x1, y1, x2, y2) AS (x, y)")
+    return _numbered(ends.union(crossings.select("feature_id_a", "x", "y")).distinct())
 
-    def cut(side: str, x: str, y: str, applies: str, moved: bool = False) -> str:
-        place = f"ring_no_{side} AS edge_no, {x} AS x, {y} AS y"
-        return f"struct({place}, {moved} AS moved, {applies} AS applies)"
-
-    candidates = []
-    for side, other in ("ab", "ba"):
-        candidates.append(cut(side, "floor(x + 0.5)", "floor(y + 0.5)", "kind = 'cross'", True))
-        for end in "12":
-            x, y = f"x{end}_{other}", f"y{end}_{other}"
-            candidates.append(cut(side, x, y, _lies_within(side, x, y)))
-    common_end = " OR ".join(f"(x{i}_a = x{j}_b AND y{i}_a = y{j}_b)" for i in "12" for j in "12")
-    return (
-        with_crossing_point(contacts.where(f"kind = 'overlap' OR NOT ({common_end})"))
-        .selectExpr("feature_id_a AS feature_id", f"inline(array({', '.join(candidates)}))")
-        .where("applies")
-    )
 
+def _cuts(edges: DataFrame, cells: DataFrame, capacity: int) -> DataFrame:
+    """The centres ``x``, ``y`` of the hot cells that each edge passes, other than its own ends.
 
-def _lies_within(side: str, x: str, y: str) -> str:
-    """SQL for whether a point lies on one side of a contact, and is not an end of it."""
-    x1, y1, x2, y2 = (f"{name}_{side}" for name in ENDS)
-    offset = P.cross_product(f"{x2} - {x1}", f"{y2} - {y1}", f"{x} - {x1}", f"{y} - {y1}")
-    between = f"sign({x} - {x1}) * sign({x2} - {x}) + sign({y} - {y1}) * sign({y2} - {y}) > 0"
-    return f"{between} AND {offset} = 0"
+    An edge that passes a cell touches the diamond of the four grid points around it. Diamonds get
+    negative numbers, so they are side a of such a contact. Of its border a cell owns the south and
+    the west.
+    """
+    corners = "array(x - 1, y), array(x, y + 1), array(x + 1, y), array(x, y - 1), array(x - 1, y)"
+    diamonds = cells.selectExpr("feature_id", "~poly_no", "ring_no", f"array({corners})")
+    paths = _as_paths(edges).select(*RING, "path").union(diamonds)
+    offset = "2 * " + P.cross_product("x2 - x1", "y2 - y1", "x - x1", "y - y1")
+    return (
+        find_contacts(_tiles(paths, capacity))
+        .where("poly_no_a < 0 AND poly_no_b >= 0")
+        .selectExpr(
+            *(f"{name}_b AS {name}" for name in [*RING, *ENDS]),
+            "IF(segment_a % 2 = 0, x2_a, x1_a) AS x",
+            "IF(segment_a % 2 = 0, y1_a, y2_a) AS y",
+        )
+        .where("x BETWEEN least(x1, x2) AND greatest(x1, x2)")
+        .where("y BETWEEN least(y1, y2) AND greatest(y1, y2)")
+        .where("NOT (x = x1 AND y = y1) AND NOT (x = x2 AND y = y2)")
+        .where(f"abs({offset}) < abs(x2 - x1) + abs(y2 - y1) OR {offset} = (x2 - x1) - (y2 - y1)")
+    )
 
 
 def _cut_at(edges: DataFrame, cuts: DataFrame) -> DataFrame:
-    """The pieces between the cuts. Those of an edge that was bent leave its feature unsettled."""
-    edge = ["feature_id", "edge_no"]
-    on_edge = cuts.groupBy(*edge).agg(
-        F.collect_set(F.struct("x", "y")).alias("cuts"), F.max("moved").alias("bent")
-    )
-    along = "struct(sign(x2 - x1) * (c.x - x1) + sign(y2 - y1) * (c.y - y1) AS along, c AS place)"
+    """The pieces of the edges between their cuts."""
+    on_edge = cuts.groupBy(*RING).agg(F.collect_set(F.struct("x", "y")).alias("cuts"))
+    along = "struct(abs(c.x - x1) + abs(c.y - y1) AS along, c AS place)"
     inner = f"sort_array(transform(coalesce(cuts, array()), c -> {along})).place"
     stops = f"array(struct(x1 AS x, y1 AS y)) || {inner} || array(struct(x2 AS x, y2 AS y))"
     steps = "arrays_zip(slice(stops, 1, size(stops) - 1), slice(stops, 2, size(stops)))"
     return (
-        with_computed(edges.join(on_edge, edge, "left"), stops=stops)
-        .selectExpr("feature_id", "weight", "bent", f"inline({steps}) AS (a, b)")
-        .where("a != b")
-        .selectExpr("*", "a.x AS x1", "a.y AS y1", "b.x AS x2", "b.y AS y2")
-        .selectExpr(*_EDGE, "weight", "bent IS TRUE AS unsettled")
+        with_computed(edges.join(on_edge, RING, "left"), stops=stops)
+        .selectExpr("feature_id", "weight", f"inline({steps}) AS (a, b)")
+        .selectExpr("feature_id", "a.x AS x1", "a.y AS y1", "b.x AS x2", "b.y AS y2", "weight")
     )
 
 
@@ -179,69 +167,66 @@ def _outline(edges: DataFrame, capacity: int) -> DataFrame:
     An edge is laid down once for each unit of its weight, and every copy casts a ray from both of
     its ends, so ``locate`` adds up that many equal winding numbers.
     """
-    passes = edges.withColumn("pass", F.expr("explode(sequence(1, abs(weight)))"))
-    tiles = _edge_tiles(passes, capacity, for_rays=True)
+    wests = edges.groupBy("feature_id").agg(F.expr("min(least(x1, x2)) AS ring_west"))
+    passes = skew_join(_as_paths(edges), wests, "feature_id")
+    passes = passes.withColumn("pass", F.expr("explode(sequence(1, abs(weight)))"))
+    tiles = _tiles(passes, capacity, for_rays=True)
     windings = locate(tiles, Rays(probe=RING, target=["feature_id"], nudged=True))
-    windings = windings.selectExpr("feature_id_a AS feature_id", "ring_no_a AS edge_no", "winding")
+    windings = windings.selectExpr(*(f"{name}_a AS {name}" for name in RING), "winding")
     return (
-        edges.join(windings, ["feature_id", "edge_no"], "left")
+        edges.join(windings, RING, "left")
         .selectExpr("*", "zeroifnull(winding) DIV (2 * abs(weight)) AS on_right")
         .where("(on_right > 0) != (on_right + weight > 0)")
-        .selectExpr(
-            "feature_id", "IF(weight > 0, array(x1, y1, x2, y2), array(x2, y2, x1, y1)) AS ends"
-        )
+        .withColumns(turned_unless("weight > 0"))
+        .select(*_EDGE)
     )
 
 
-def trace_rings(edges: list[list[int]]) -> list[list[tuple[int, int]]]:
-    """Link directed edges into closed rings that do not touch themselves.
+def trace_rings(outline: DataFrame) -> DataFrame:
+    """Link the directed edges of each feature into rings, each a polygon of its ``coords``.
 
     Where several edges leave a point, the sharpest turn to the left stays on the same piece of the
-    inside. Whenever that walk comes back to one of its points, the loop is a ring.
+    inside. If such a walk passes a point more than once, the sharpest turn to the right among its
+    own edges parts it into rings that do not touch themselves. A ring starts with its least edge.
     """
-    exits = defaultdict(list)
-    for x1, y1, x2, y2 in sorted(edges):
-        exits[x1, y1].append((x2, y2))
-
-    def turn(before, here, after) -> float:
-        ux, uy = here[0] - before[0], here[1] - before[1]
-        vx, vy = after[0] - here[0], after[1] - here[1]
-        return math.atan2(ux * vy - uy * vx, ux * vx + uy * vy)
-
-    rings, walked = [], set()
-    for edge in [(start, end) for start, ends in exits.items() for end in ends]:
-        path = {edge[0]: None}
-        while edge not in walked:
-            walked.add(edge)
-            before, here = edge
-            if here in path:
-                ring = [here]
-                while here in path:
-                    ring.append(path.popitem()[0])
-                rings.append(ring[::-1])
-            path[here] = None
-            edge = here, max(exits[here], key=lambda after: turn(before, here, after))
-    return rings
-
-
-def _rings(outline: DataFrame) -> DataFrame:
-    """Each feature's outline as a shape in which every ring is a polygon of its own.
-
-    This gathers the edges of one feature, which are about to become one row anyway.
-    """
-    trace = F.udf(trace_rings, "ARRAY<ARRAY<STRUCT<x: BIGINT, y: BIGINT>>>", useArrow=True)
-    point = f"struct(p.x / {P.SCALE}D AS x, p.y / {P.SCALE}D AS y)"
+    edges = scratch_table(outline.withColumn("node", F.monotonically_increasing_id()))
+    walks = _with_loop(_with_successor(edges, [], "max_by")).drop("successor")
+    rings = _with_loop(_with_successor(walks, ["loop"], "min_by").drop("loop"))
+    least = F.min(F.struct(*ENDS, "node")).alias("least")
+    rings = skew_join(rings, rings.groupBy("loop").agg(least), "loop")
+    remaining = chain_ends(rings.selectExpr("node", "nullif(successor, least.node) AS successor"))
+    place = f"struct(-distance AS place, {_stored('x2', 'y2')} AS point)"
+    points = f"array({_stored('least.x1', 'least.y1')}) || sort_array(places).point"
     return scratch_table(
-        outline.groupBy("feature_id")
-        .agg(trace(F.collect_list("ends")).alias("rings"))
-        .selectExpr(
-            "feature_id",
-            "'MultiPolygon' AS geom_type",
-            f"transform(rings, ring -> array(transform(ring, p -> {point}))) AS coords",
-        )
+        rings.join(remaining, "node")
+        .groupBy("feature_id", "least")
+        .agg(F.expr(f"collect_list({place}) AS places"))
+        .selectExpr("feature_id", f"struct(least, array({points}) AS polygon) AS ring")
+        .groupBy("feature_id")
+        .agg(F.expr("sort_array(collect_list(ring)).polygon AS coords"))
+        .withColumn("geom_type", F.lit("MultiPolygon"))
     )
 
 
+def _with_successor(edges: DataFrame, within: Sequence[str], choose: str) -> DataFrame:
+    """Add the edge that follows each, chosen by its angle to the left among those ``within``."""
+    start = ["feature_id", *within, "x1 AS x2", "y1 AS y2"]
+    exits = edges.selectExpr(*start, "node AS exit", "x2 - x1 AS dx", "y2 - y1 AS dy")
+    across = P.cross_product("x2 - x1", "y2 - y1", "dx", "dy")
+    along = P.cross_product("x2 - x1", "y2 - y1", "-dy", "dx")
+    return scratch_table(
+        edges.join(exits, ["feature_id", *within, "x2", "y2"])
+        .groupBy(edges.columns)
+        .agg(F.expr(f"{choose}(exit, atan2(double({across}), double({along}))) AS successor"))
+    )
+
+
+def _with_loop(edges: DataFrame) -> DataFrame:
+    """Add ``loop``, which the edges share that follow each other."""
+    loops = connected_components(edges.selectExpr("node AS a", "successor AS b"))
+    return scratch_table(edges.join(loops.toDF("node", "loop"), "node"))
+
+
 def _polygons(loose: DataFrame, capacity: int) -> DataFrame:
     """Give each clockwise ring, as a hole, to the smallest anticlockwise ring around it."""
     rings = with_computed(ring_rows(loose), area2=P.double_area("points"))

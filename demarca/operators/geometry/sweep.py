@@ -5,7 +5,8 @@ lie next to each other are ever paired. Bands are laid over the ranks of the coo
 makes them as fine in a cluster as they are wide in empty space.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+import math
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +20,24 @@ PAIRS_AT_ONCE = 500_000
 TILES_AT_ONCE = 2_000
 
 
+class OverloadError(Exception):
+    """A tile holds more pairs than one task should test. ``n_pairs`` counts them for every tile."""
+
+    def __init__(self, n_pairs: np.ndarray):
+        self.n_pairs = n_pairs
+
+
 class Segments:
-    """The segments of a batch of tiles. ``start`` and ``end`` index the point arrays."""
+    """The segments of a batch of tiles. ``start`` and ``end`` index the point arrays.
+
+    A search refuses a tile with more than ``max_pairs``. Several tasks can then take that one tile
+    each, and do ``share`` number k of its ``n_shares``.
+    """
 
-    def __init__(self, tiles: pa.RecordBatch):
-        self.tiles = tiles
+    def __init__(
+        self, tiles: pa.RecordBatch, max_pairs: float = math.inf, share: int = 0, n_shares: int = 1
+    ):
+        self.tiles, self.max_pairs, self.share, self.n_shares = tiles, max_pairs, share, n_shares
         self.runs = tiles["runs"].flatten()
         self.tile_of_run = tiles["runs"].value_parent_indices().to_numpy()
         points = self.runs.field("points")
@@ -39,6 +53,20 @@ class Segments:
         self.tile_of_point = self.tile_of_run[run]
         self.tile = self.tile_of_point[self.start]
 
+    def check_load(self, segment: np.ndarray, n_pairs: np.ndarray) -> None:
+        """Raise ``OverloadError`` if the pairs of these segments are too many for their tile."""
+        per_tile = np.bincount(self.tile[segment], n_pairs, len(self.tiles))
+        if per_tile.max() > self.max_pairs:
+            raise OverloadError(per_tile)
+
+    def is_own_share(self, n_items: int) -> np.ndarray:
+        return np.arange(n_items) % self.n_shares == self.share
+
+    def numbers(self) -> np.ndarray:
+        """The number of each segment in its ring."""
+        in_run = np.arange(len(self.run)) - np.searchsorted(self.run, self.run)
+        return self.of_runs("first")[self.run] + in_run
+
     def of_runs(self, field: str) -> np.ndarray:
         return self.runs.field(field).to_numpy(zero_copy_only=False)
 
@@ -88,14 +116,17 @@ class Segments:
         return on
 
 
-def portions(batches: Iterable[pa.RecordBatch]) -> Iterator[Segments]:
-    """The tiles of a partition, in portions that are small enough to work on at once."""
-    for batch in batches:
-        sizes = batch["runs"].flatten().field("points").value_lengths().to_numpy()
-        loads = np.bincount(batch["runs"].value_parent_indices().to_numpy(), sizes, len(batch))
-        for part in _slices(np.maximum(loads, POINTS_AT_ONCE / TILES_AT_ONCE), POINTS_AT_ONCE):
-            if loads[part].any():
-                yield Segments(batch[part])
+def portions(tiles: pa.RecordBatch, max_pairs: float) -> Iterator[Segments]:
+    """Tiles in portions that are small enough to work on at once. A shared one comes alone."""
+    if "share" in tiles.schema.names:
+        for row, part in enumerate(tiles.select(["share", "n_shares"]).to_pylist()):
+            yield Segments(tiles.slice(row, 1), **part)
+        return
+    sizes = tiles["runs"].flatten().field("points").value_lengths().to_numpy()
+    loads = np.bincount(tiles["runs"].value_parent_indices().to_numpy(), sizes, len(tiles))
+    for part in _slices(np.maximum(loads, POINTS_AT_ONCE / TILES_AT_ONCE), POINTS_AT_ONCE):
+        if loads[part].any():
+            yield Segments(tiles[part], max_pairs)
 
 
 def first_alike(*keys: np.ndarray) -> np.ndarray:

@@ -41,6 +41,7 @@ RUN_SEGMENTS = 128
 _OVERDIVISION = 16
 
 WINDOW = ["west", "south", "east", "north"]
+TILE = [*WINDOW, "in_pile", "runs"]
 _FAR = 2**61
 _WHOLE_PLANE = [f"-{_FAR} AS west", f"-{_FAR} AS south", f"{_FAR} AS east", f"{_FAR} AS north"]
 _BOX = ["xmin", "xmax", "ymin", "ymax"]
@@ -59,7 +60,8 @@ def whole_tiles(features: DataFrame, capacity: int, *carried: Column) -> DataFra
     )
     sound = F.expr(P.per_ring(run, where=P.is_sound("ring")))
     runs = F.when(is_polygonal() & ~is_oversized(capacity), sound).otherwise(F.array())
-    return features.select(*carried, *map(F.expr, _WHOLE_PLANE), runs.alias("runs"))
+    alone = map(F.expr, [*_WHOLE_PLANE, "false AS in_pile"])
+    return features.select(*carried, *alone, runs.alias("runs"))
 
 
 def split_tiles(features: DataFrame, for_rays: bool, capacity: int) -> DataFrame:
@@ -89,7 +91,7 @@ def one_tile_each(runs: DataFrame, scope: str) -> DataFrame:
     """One tile per ``scope``, for scopes that the caller has measured to be within capacity."""
     run = F.struct(*runs.drop(scope).columns, F.lit(0).alias("camp"))
     gathered = runs.groupBy(scope).agg(F.collect_list(run).alias("runs"))
-    return gathered.selectExpr(*_WHOLE_PLANE, "runs")
+    return gathered.selectExpr(*_WHOLE_PLANE, "false AS in_pile", "runs")
 
 
 def tile(
@@ -105,17 +107,19 @@ def tile(
     its content, again and again, so dense places end up with small windows. These passes move only
     the boxes of the runs, and only in crowded scopes.
 
-    No grid can divide a *pile* of features that lie on top of each other. Its features are dealt
-    into blocks, and each pair of blocks gets a tile. If only the runs with a ``target_flag`` need
-    to meet those without, the two kinds have blocks of their own.
+    No grid can divide a *pile* of runs that lie on top of each other. They are dealt into blocks of
+    half the capacity, and each pair of blocks gets a tile, which is marked as ``in_pile``. If only
+    the runs with a ``target_flag`` need to meet those without, the two kinds have blocks of their
+    own.
 
     With ``for_rays``, a run also goes to the tiles west of it as far as its ring reaches, because
     rays that start there may hit it.
     """
     stored = scratch_table(_with_boxes(runs, for_rays, target_flag))
     window = [scope, *WINDOW]
-    placed = stored.selectExpr("*", *_WHOLE_PLANE, "0 AS camp", "array(0, 0) AS blocks")
-    boxes = placed.select(*window, "run_id", "feature_id", "n_points", "is_target", *_BOX)
+    alone = ["0 AS camp", "array(0, 0) AS blocks", "false AS in_pile"]
+    placed = stored.selectExpr("*", *_WHOLE_PLANE, *alone)
+    boxes = placed.select(*window, "run_id", "n_points", "is_target", *_BOX)
 
     crowded = _crowded_windows(boxes, window, capacity)
     if not crowded.isEmpty():
@@ -128,13 +132,13 @@ def tile(
         # What is still crowded is a pile.
         places = _in_blocks(skew_join(boxes, crowded, window, "left"), two_kinds=bool(target_flag))
         moved = skew_join(stored, scopes, scope, "semi").join(
-            places.select("run_id", *WINDOW, "camp", "blocks"), "run_id"
+            places.select("run_id", *WINDOW, "camp", "blocks", "in_pile"), "run_id"
         )
         placed = skew_join(placed, scopes, scope, "anti").unionByName(moved)
 
     run = F.struct(*runs.drop(scope).columns, "camp")
-    gathered = placed.groupBy(*window, "blocks").agg(F.collect_list(run).alias("runs"))
-    return gathered.select(*WINDOW, "runs")
+    gathered = placed.groupBy(*window, "blocks", "in_pile").agg(F.collect_list(run).alias("runs"))
+    return gathered.select(*TILE)
 
 
 def _with_boxes(runs: DataFrame, for_rays: bool, target_flag: str | None) -> DataFrame:
@@ -161,7 +165,6 @@ def _crowded_windows(boxes: DataFrame, window: Sequence[str], capacity: int) ->
     measures = [
         "sum(n_points) AS load",
         "sum(IF(is_target, n_points, 0)) AS target_load",
-        "min(feature_id) < max(feature_id) AS several_features",
     ]
     room, steps = [], []
     for axis, low, high in _AXES:
@@ -183,8 +186,8 @@ def _crowded_windows(boxes: DataFrame, window: Sequence[str], capacity: int) ->
         .selectExpr(
             "*",
             *steps,
-            f"IF(several_features, (load - target_load) DIV {capacity}, 0) + 1 AS n_blocks",
-            f"target_load DIV {capacity} + 1 AS n_target_blocks",
+            f"2 * (load - target_load) DIV {capacity} + 1 AS n_blocks",
+            f"2 * target_load DIV {capacity} + 1 AS n_target_blocks",
         )
     )
 
@@ -212,10 +215,11 @@ def _in_blocks(boxes: DataFrame, two_kinds: bool) -> DataFrame:
     comes_second = "is_target" if two_kinds else "block > partner"
     return boxes.selectExpr(
         "*",
-        f"int(pmod(hash(feature_id), {own})) AS block",
+        f"int(pmod(hash(run_id), {own})) AS block",
         f"explode(sequence(0, int({other}) - 1)) AS partner",
     ).selectExpr(
         "*",
         "int(sign(block - partner)) AS camp",
+        "n_blocks IS NOT NULL AS in_pile",
         f"IF({comes_second}, array(partner, block), array(block, partner)) AS blocks",
     )

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from demarca.functions import points as P
 from demarca.operators.balance import fan_out_join, join_in_place, skew_join
-from demarca.operators.geometry.contacts import find_contacts
 from demarca.operators.geometry.copies import without_copies
-from demarca.operators.geometry.location import Rays, locate
+from demarca.operators.geometry.location import Rays
 from demarca.operators.geometry.rings import sound_rings, with_computed
+from demarca.operators.geometry.search import find_contacts, locate
 from demarca.operators.geometry.tiles import cut_into_runs, tile
 from demarca.workspace import scratch_table
 

@@ -40,8 +40,9 @@ def zero_buffer_repair(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Replace each invalid polygon by its zero-width buffer, and report those that stay invalid.
 
     There is one row per feature that is not valid. Its ``outcome`` is ``repaired``, ``emptied`` if
-    it enclosed nothing, or ``still_invalid``. The areas before and after show how much the repair
-    changed. Every buffer is validated again before it goes to ``repaired_features``.
+    it enclosed nothing, or ``still_invalid`` if it has a bad point or is no polygon. The areas
+    before and after show how much the repair changed. Every buffer is validated again before it
+    goes to ``repaired_features``.
     """
     out_dir = out_dir or fresh_folder(spark, "repair")
     tables = Tables(spark, data_dir)

@@ -6,15 +6,16 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from demarca.operators.geometry import topology, units
+from demarca.operators.geometry import search, topology, units
 from demarca.operators.geometry.adjacency import territories
 from demarca.operators.geometry.cleanup import clean, dropped_rings
 from demarca.operators.geometry.copies import repeated_outlines
 from demarca.operators.geometry.rings import sound_rings
-from demarca.operators.geometry.tiles import cut_into_runs, tile
+from demarca.operators.geometry.tiles import TILE_POINTS, cut_into_runs, split_tiles, tile
 from demarca.operators.geometry.validity import with_verdict
 from demarca.plans.geometry import profiles
 from demarca.sources.tables import Tables
+from demarca.workspace import scratch_table
 from tests import shapes
 from tests.support import assert_same, rows_of, stated, tuples
 
@@ -91,6 +92,33 @@ def test_a_long_ring_is_spread_over_tiles(features):
     assert tuples(counted, "n_segments", "n_pairs") == [(n_points, 0), (n_points + 3, 1)]
 
 
+def comb(n_points: int) -> list[tuple]:
+    """A valid ring of long diagonal teeth, whose segments all have overlapping boxes."""
+    teeth = [(i / 1e5 + 50 * (i % 2), 50 * (i % 2)) for i in range(n_points - 3)]
+    return [*teeth, (teeth[-1][0], -1), (0, -1), teeth[0]]
+
+
+@pytest.mark.parametrize("for_rays", [False, True])
+def test_tiles_stay_small_where_one_ring_piles_up(features, for_rays):
+    tiles = split_tiles(features(polygons([[[comb(400_000)]]])), for_rays, TILE_POINTS)
+    sizes = tuples(tiles, F.expr("aggregate(runs, 0, (n, run) -> n + size(run.points))"))
+    assert max(sizes) <= (TILE_POINTS,)
+
+
+def test_the_pairs_of_a_small_but_hard_feature_are_shared_among_tasks(features, monkeypatch):
+    def counting(rows):
+        stored = scratch_table(rows)
+        n_tasks.append(rows.rdd.getNumPartitions())
+        return stored
+
+    n_tasks, hole = [], shapes.box(0.001, -0.6, 0.002, -0.4)
+    rows = polygons([[[comb(3000), hole]], [[comb(3000), shapes.box(20, 20, 21, 20.1)]]])
+    monkeypatch.setattr(search, "scratch_table", counting)
+    judged = with_verdict(features(rows), capacity=4000)
+    assert tuples(judged, "feature_id", "fault") == [(0, None), (1, "rings_cross")]
+    assert n_tasks[:2] == [1, 8]
+
+
 def test_tiles_stay_small_where_units_cluster(features):
     town = [
         shapes.box(x / 1e4, y / 1e4, (x + 1) / 1e4, (y + 1) / 1e4)

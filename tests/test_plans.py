@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from demarca.operators import balance
-from demarca.operators.geometry import examination
+from demarca.operators.geometry import search
 from demarca.operators.geometry.validity import with_verdict
 from demarca.plans.archives.inventory import release_inventory
 from demarca.plans.drive.folders import release_folder_lookup
@@ -89,7 +89,7 @@ def test_ordinary_features_are_compared_in_one_scan_without_a_shuffle(
         plans.append(final_plan(rows))
         return scratch_table(rows)
 
-    monkeypatch.setattr(examination, "scratch_table", recording)
+    monkeypatch.setattr(search, "scratch_table", recording)
     features = Tables(spark, awkward_dir)["boundary_features"]
     judged = with_verdict(features)
     (plan,) = plans

@@ -93,10 +93,33 @@ def test_a_buffer_covers_the_points_with_positive_winding(repair):
             assert winding(repair[1][number], *point) == (winding(originals[number], *point) > 0)
 
 
-def test_a_hole_that_touches_its_shell_becomes_a_ring_of_its_own():
+def test_a_hole_that_touches_its_shell_becomes_a_ring_of_its_own(spark):
     shell, hole = shapes.ring(0, 0, 9, 0, 9, 9, 0, 9), shapes.ring(0, 0, 2, 5, 5, 2)
-    edges = [[*start, *end] for ring in (shell, hole) for start, end in pairwise(ring)]
-    assert sorted(trace_rings(edges)) == [hole, shell]
+    ends = [(*start, *end) for ring in (shell, hole) for start, end in pairwise(ring)]
+    edges = spark.createDataFrame(
+        [(7, *(int(value * 10**6) for value in edge)) for edge in ends],
+        "feature_id BIGINT, x1 BIGINT, y1 BIGINT, x2 BIGINT, y2 BIGINT",
+    )
+    assert trace_rings(edges).first().coords == [[hole], [shell]]
+
+
+def test_thin_and_tiny_tangles_are_all_repaired(spark, make_tables):
+    """Nearly every crossing of these rings, once rounded, lies on the wrong side of some edge."""
+    rng = random.Random(5)
+
+    def thin(n_points: int) -> list[tuple]:
+        xs = [rng.randrange(10**6) for _ in range(n_points)]
+        return [(x / 1e6, (int(0.37 * x) + rng.randint(0, 4)) / 1e6) for x in xs]
+
+    def tiny(offset: float) -> list[tuple]:
+        return [(offset + rng.randrange(9) / 1e6, rng.randrange(-4, 5) / 1e6) for _ in range(12)]
+
+    rings = [*map(thin, (30, 35, 40, 50, 60)), *map(tiny, [0, -170, 2e7] * 50)]
+    rows = [(n, "r", "r/a.zip", None, None, "Polygon", [[r + r[:1]]]) for n, r in enumerate(rings)]
+    report = rows_of(zero_buffer_repair(spark, make_tables(boundary_features=rows)))
+    assert len(report) == len(rings)
+    assert {row["outcome"] for row in report if row["feature_id"] < 5} == {"repaired"}
+    assert "still_invalid" not in {row["outcome"] for row in report}
 
 
 def test_cutting_into_tiny_tiles_changes_no_buffer(spark, awkward_dir):
