@@ -19,8 +19,8 @@ def feature_vertices(spark: SparkSession, data_dir: str, out_dir: str | None = N
     out_dir = out_dir or fresh_folder(spark, "vertices")
     features = spread_shapes(Tables(spark, data_dir), "file_path")
     rows = vertices(features.sortWithinPartitions("file_path", "feature_id"))
-    table = StoredTable(spark, f"{out_dir}/vertices", ["file_path"])
-    table.load(rows.select(*RING, "point_no", "file_path", "x", "y", "xi", "yi"))
+    table = StoredTable(spark, f"{out_dir}/vertices")
+    table.replace_all(rows.select(*RING, "point_no", "file_path", "x", "y", "xi", "yi"))
     return table.read()
 
 

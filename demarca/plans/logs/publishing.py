@@ -59,12 +59,17 @@ class PublishedLogs:
         self.catalog.load(names.join(widths, "log").withColumns(place))
 
     def read(self) -> DataFrame:
-        """The lines of the current version of every log, up to the break column."""
+        """The lines of the current version of every log, up to the break column.
+
+        Only the folders in the catalog are opened. Their names pass through this process, like
+        those of all files that a scan reads.
+        """
         catalog = self.catalog.read()
         texts = (*_TEXT_COLUMNS, BREAK_COLUMN, "run", "log")
         columns = "row_id BIGINT, " + ", ".join(f"{name} STRING" for name in texts)
-        widest = catalog.agg(F.max("n_columns")).first()[0] or 0
-        lines = read_logs(self.spark, self.path, columns, widest)
+        current = catalog.select("path", "n_columns").toArrow().to_pydict()
+        widest = max(current["n_columns"], default=0)
+        lines = read_logs(self.spark, self.path, current["path"], columns, widest)
         version = ["run", "log"]
         return skew_join(lines, catalog.select(*LOG, *version), version).drop(*version)
 

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demarca.functions.cells import EXTRA_CELLS
 from demarca.operators.balance import shuffle_partitions, skew_join
 from demarca.operators.messages import message_headers
 from demarca.sources.sheets import CSV_DIALECT
@@ -31,6 +32,19 @@ def csv_cells(columns: Sequence[str]) -> Column:
     return F.expr(f"concat_ws(',', {', '.join(quoted)})")
 
 
+def extra_csv_cells() -> Column:
+    """The values of a row's extra cells, as the end of a CSV line."""
+    cell = _quoted("coalesce(cell.value, '')")
+    return F.expr(f"concat_ws('', transform({EXTRA_CELLS}, cell -> ',' || {cell}))")
+
+
+def with_extra_titles(logs: DataFrame, rows: DataFrame) -> DataFrame:
+    """Extend each log's ``titles`` by those of the extra cells in its release's sheet."""
+    extra = rows.groupBy("release_id").agg(F.max(f"{EXTRA_CELLS}.title").alias("extra"))
+    titles = "titles || transform(coalesce(extra, array()), title -> coalesce(title, ''))"
+    return logs.join(extra, "release_id", "left").withColumn("titles", F.expr(titles)).drop("extra")
+
+
 def _quoted(text: str) -> str:
     return f"""concat('"', replace({text}, '"', '""'), '"')"""
 
@@ -94,6 +108,14 @@ def _message_cells() -> str:
         done -> done.text || repeat(',', int(size(header) - done.column)))"""
 
 
-def read_logs(spark: SparkSession, path: str, columns: str, n_columns: int) -> DataFrame:
-    """The leading ``columns`` of the logs below ``path``, none of which exceeds ``n_columns``."""
-    return spark.read.schema(columns).options(**CSV_DIALECT, maxColumns=n_columns + 1).csv(path)
+def read_logs(
+    spark: SparkSession, path: str, folders: Sequence[str], columns: str, n_columns: int
+) -> DataFrame:
+    """The leading ``columns`` of the logs in some ``folders`` below ``path``.
+
+    None of them may have more than ``n_columns``.
+    """
+    if not folders:
+        return spark.createDataFrame([], columns)
+    reader = spark.read.schema(columns).options(**CSV_DIALECT, basePath=path)
+    return reader.csv(list(folders), maxColumns=n_columns + 1)

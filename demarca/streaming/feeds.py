@@ -2,12 +2,13 @@
 
 import uuid
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from demarca.sources.store import StoredTable
-from demarca.sources.tables import SCHEMAS, Tables
+from demarca.sources.tables import SCHEMAS, fetched_probes
 from demarca.workspace import finished_folders, write_marked
 
 REPLAY_BATCHES = 3
@@ -28,18 +29,31 @@ def read_feed(
 def replay(spark: SparkSession, data_dir: str, table: str, out_dir: str) -> DataFrame:
     """An input table as a stream of about ``REPLAY_BATCHES`` batches.
 
-    A batch is made of whole files, so a table with too few of them is first dealt out into more.
+    Probes that were fetched into the data folder are part of ``link_probes``. A later run with the
+    same ``out_dir`` gets just the files that are new.
     """
-    rows = Tables(spark, data_dir)[table]
-    path, n_files = f"{data_dir}/{table}.parquet", len(rows.inputFiles())
-    if n_files < REPLAY_BATCHES:
-        n_files = max(REPLAY_BATCHES, rows.rdd.getNumPartitions())
-        # A restart has to read the files that its checkpoint knows, but never half-written ones.
-        copies = f"{out_dir}/feeds/{table}"
-        if not finished_folders(spark, copies):
-            write_marked(rows.repartition(n_files), f"{copies}/{uuid.uuid4().hex}")
-        path = finished_folders(spark, copies)[0]
-    return read_feed(spark, path, table, n_files // REPLAY_BATCHES)
+    feed = _in_batches(spark, f"{data_dir}/{table}.parquet", table, f"{out_dir}/feeds/{table}")
+    if table == "link_probes":
+        return feed.union(read_feed(spark, f"{fetched_probes(spark, data_dir).path}/*", table))
+    return feed
+
+
+def _in_batches(spark: SparkSession, path: str, table: str, copies: str) -> DataFrame:
+    """A batch is made of whole files, so a table with too few is dealt out into more, once."""
+    reader = spark.read.schema(SCHEMAS[table])
+    files, made = set(reader.parquet(path).inputFiles()), finished_folders(spark, copies)
+    if len(files) >= REPLAY_BATCHES and not made:
+        return read_feed(spark, path, table, len(files) // REPLAY_BATCHES)
+    n_parts = REPLAY_BATCHES
+    for file in sorted(files):
+        name = uuid.uuid5(uuid.NAMESPACE_URL, file).hex
+        if not any(name in folder for folder in made):
+            rows = reader.parquet(unquote(file))
+            n_parts = max(n_parts, rows.rdd.getNumPartitions())
+            write_marked(rows.repartition(n_parts), f"{copies}/{name}-{uuid.uuid4().hex[:8]}")
+    # A restart has to read the files that its checkpoint knows, but never half-written ones.
+    names = ",".join(folder.rpartition("/")[2] for folder in finished_folders(spark, copies))
+    return read_feed(spark, f"{copies}/{{{names}}}", table, n_parts // REPLAY_BATCHES)
 
 
 def each_batch(
