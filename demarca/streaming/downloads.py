@@ -1,8 +1,5 @@
 """Watching a mirror while it runs."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -27,9 +24,8 @@ def retry_queue(spark: SparkSession, out_dir: str) -> StoredTable:
 
 def track_download_progress(attempts: DataFrame, out_dir: str) -> DataStreamWriter:
     """Upsert the counts of each hour that a batch touches. Every attempt id is remembered."""
-    attempts = attempts.select("attempt_id", "attempted_at", "http_status")
     hourly = (
-        attempts.mapInArrow(_thin_out_copies, attempts.schema)
+        attempts.select("attempt_id", "attempted_at", "http_status")
         .dropDuplicates(["attempt_id"])
         .groupBy(utc_hour_start("attempted_at").alias("hour_start"))
         .agg(
@@ -42,42 +38,50 @@ def track_download_progress(attempts: DataFrame, out_dir: str) -> DataStreamWrit
     return upserting(hourly, progress_table(attempts.sparkSession, out_dir))
 
 
-def _thin_out_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drop copies before the shuffle, which on a stream ``dropDuplicates`` does not do."""
-    for batch in batches:
-        yield from pa.table(batch).group_by(batch.schema.names).aggregate([]).to_batches()
-
-
 def track_retry_queue(attempts: DataFrame, out_dir: str) -> DataStreamWriter:
     """Insert, update and remove the queue's rows for the entries that a batch touches.
 
-    A late success can fall anywhere among an entry's failures, so its last success and all attempts
-    since are kept. They are rows of ``open_attempts`` rather than one state value, which an entry
-    that keeps failing would outgrow.
+    A late success can fall anywhere among an entry's failures, so all failures since its last
+    success are kept. They are rows of ``open_attempts`` rather than one state value, which an entry
+    that keeps failing would outgrow. Entries that are doing well are only in the log ``successes``,
+    of which a batch reads no more than what is newer than its own oldest failure.
     """
     spark = attempts.sparkSession
     queue = retry_queue(spark, out_dir)
     open_attempts = StoredTable(spark, f"{out_dir}/open_attempts", ["entry_id"])
+    successes = StoredTable(spark, f"{out_dir}/successes")
 
     def update(batch: DataFrame, tag: str) -> None:
-        known = batch.select("entry_id", "attempted_at", "attempt_id", "http_status")
+        batch = batch.select("entry_id", "attempted_at", "attempt_id", "http_status")
         touched = batch.select("entry_id").distinct()
-        if open_attempts.exists():
-            known = known.unionByName(skew_join(open_attempts.read(), touched, "entry_id", "semi"))
-        open_attempts.load(_since_last_success(known), tag=tag)
-        queue.load(_worth_retrying(open_attempts.read_tagged(tag)), covers=touched, tag=tag)
-        for table in (open_attempts, queue):
+
+        def stored_in(table: StoredTable) -> DataFrame | None:
+            return skew_join(table.read(), touched, "entry_id", "semi") if table.exists() else None
+
+        failures, passed = batch.where(~is_ok()), batch.where(is_ok())
+        if successes.exists():
+            oldest = failures.agg(F.unix_micros(F.min("attempted_at"))).first()[0]
+            passed = passed.union(successes.read().where(F.col("micros") >= oldest).drop("micros"))
+        if (earlier := stored_in(open_attempts)) is not None:
+            failures = failures.unionByName(earlier)
+        open_attempts.load(_not_made_good(failures, passed), covers=earlier, tag=tag)
+        queue.load(_worth_retrying(open_attempts.read_tagged(tag)), stored_in(queue), tag=tag)
+        # Parquet keeps ranges of integers, by which a reader skips files, but not of timestamps.
+        timed = batch.where(is_ok()).withColumn("micros", F.unix_micros("attempted_at"))
+        successes.load(timed, tag=tag)
+        for table in (open_attempts, queue, successes):
             table.compact(beyond=MAX_LOADS)
 
     return each_batch(attempts, queue, update)
 
 
-def _since_last_success(attempts: DataFrame) -> DataFrame:
+def _not_made_good(failures: DataFrame, successes: DataFrame) -> DataFrame:
+    """The distinct failures that no success of their entry has followed."""
     moment = F.struct("attempted_at", "attempt_id")
-    successes = attempts.where(is_ok()).groupBy("entry_id").agg(F.max(moment).alias("success"))
+    last = successes.groupBy("entry_id").agg(F.max(moment).alias("success"))
     return (
-        skew_join(attempts, successes, "entry_id", "left")
-        .where(F.isnull("success") | (moment >= F.col("success")))
+        skew_join(failures, last, "entry_id", "left")
+        .where(F.isnull("success") | (moment > F.col("success")))
         .drop("success")
         .distinct()
     )
@@ -85,8 +89,7 @@ def _since_last_success(attempts: DataFrame) -> DataFrame:
 
 def _worth_retrying(open_attempts: DataFrame) -> DataFrame:
     return (
-        open_attempts.where(~is_ok())
-        .groupBy("entry_id")
+        open_attempts.groupBy("entry_id")
         .agg(
             F.expr("max(struct(attempted_at, attempt_id, http_status)) AS last"),
             F.count("*").alias("n_failures"),
