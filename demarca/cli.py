@@ -12,7 +12,7 @@ from demarca import plans, streaming
 from demarca.plans.inputs import rule_lookups
 from demarca.plans.releases.check import CheckedReleases, check_backlog
 from demarca.plans.releases.importing import import_mirror
-from demarca.plans.releases.requests import find_log, request_check
+from demarca.plans.releases.requests import find_log, request_check, request_reports
 from demarca.session import build_session
 from demarca.sources.tables import Tables
 from demarca.streaming.downloads import track_download_progress, track_retry_queue
@@ -66,6 +66,10 @@ def _request(spark: SparkSession, args: argparse.Namespace) -> bool:
     options = args.check_meta, args.check_boundary, args.skip_download
     answer = request_check(spark, args.data, args.out, args.release, *options).first()
     print(", ".join(f"{name}={value}" for name, value in answer.asDict().items()))
+    if answer["n_meta_failed"] is not None:
+        tables = Tables(spark, args.data, args.release)
+        for line in tables.restrict(request_reports(spark, args.out).read()).collect():
+            print(f"{line['check_name']:10} {line['verdict']}")
     if answer["log_name"]:
         print(find_log(spark, args.out, answer["log_name"]))
     return answer["n_rows"] is not None and not (answer["n_meta_failed"] or answer["n_file_errors"])

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from demarca.functions import points as P
 from demarca.operators.balance import fits_broadcast, spread
 from demarca.operators.geometry.extent import REQUIRED_CRS, is_in_range
 from demarca.operators.geometry.validity import with_verdict
@@ -41,7 +42,8 @@ def check_archives(archives: DataFrame, shapefile_features: DataFrame) -> DataFr
 
     The error is the state of a broken zip, or ``unreadable``, or those of ``crs``, ``bounds`` and
     ``geometry`` that apply. The first two go by the first feature. The warning is ``repairable``.
-    Features after the first fatal or unreadable one do not count.
+    Features after the first fatal or unreadable one do not count. ``details`` tells an editor what
+    was found: the coordinate system, the box, and the first faulty feature of either kind.
     """
     carried = [name for name in archives.columns if name != "content"]
     numbered = read_geojson(archives).withColumn("number", F.monotonically_increasing_id())
@@ -49,6 +51,7 @@ def check_archives(archives: DataFrame, shapefile_features: DataFrame) -> DataFr
     files = unpacked.groupBy(*carried, "state").agg(
         F.expr("count(member_no) > 0 AS has_geojson"),
         F.expr("count(problem) > 0 AS has_bad_member"),
+        F.expr("min(member_name || ': ' || problem) AS bad_member"),
     )
     # Odd and even ids keep the two sources apart.
     features = (
@@ -75,6 +78,11 @@ def check_archives(archives: DataFrame, shapefile_features: DataFrame) -> DataFr
                     IF(stop IS NOT NULL, 'geometry', NULL))
                 END AS error""",
             "IF(loads AND repairable = least(repairable, stop), 'repairable', '') AS warning",
+            f"""concat_ws('; ', bad_member, IF(loads, array(
+                  IF(wrong_crs = first, wrong_crs_text, NULL),
+                  IF(out_of_range = first, out_of_range_text, NULL),
+                  IF(repairable = least(repairable, stop), repairable_text, NULL),
+                  stop_text), NULL)) AS details""",
         )
     )
 
@@ -90,10 +98,24 @@ def _first_findings(features: DataFrame) -> DataFrame:
         "unreadable": "verdict = 'unreadable'",
         "stop": "verdict IN ('fatal', 'unreadable')",
     }
+    is_geojson = "getbit(feature_id, 0) = 1"
+    in_member = "format_string('%d of member %d', position & 4294967295, shiftright(position, 32))"
+    fault = f"concat('feature ', IF({is_geojson}, {in_member}, string(position)), ': ', fault)"
+    texts = {
+        "wrong_crs": "'crs is ' || crs",
+        "out_of_range": "'first feature ' || box",
+        "repairable": fault,
+        "stop": fault,
+    }
+    ends = (f"array_{end}({P.all_points()}.{axis})" for axis in "xy" for end in ("min", "max"))
+    box = f"format_string('spans x %s to %s, y %s to %s', {', '.join(ends)})"
+    measures = [f"min(IF({test}, position, NULL)) AS {name}" for name, test in firsts.items()]
+    for name, text in texts.items():
+        described = f"IF({firsts[name]}, struct(position, {text} AS text), NULL)"
+        measures.append(f"min({described}).text AS {name}_text")
+    placed = features.withColumn("in_range", is_in_range())
     return (
-        with_verdict(features.withColumn("in_range", is_in_range()))
-        .groupBy("file_path", F.expr("getbit(feature_id, 0) = 1 AS has_geojson"))
-        .agg(
-            *(F.expr(f"min(IF({test}, position, NULL)) AS {name}") for name, test in firsts.items())
-        )
+        with_verdict(placed.withColumn("box", F.expr(f"IF(in_range, NULL, {box})")))
+        .groupBy("file_path", F.expr(f"{is_geojson} AS has_geojson"))
+        .agg(*map(F.expr, measures))
     )

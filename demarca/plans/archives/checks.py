@@ -46,7 +46,8 @@ def boundary_file_check(
 ) -> DataFrame:
     """Check the zip, coordinate system, range and shapes of every archive, into ``file_log``.
 
-    Each file gets one error and one warning text; ``check_archives`` explains them.
+    Each file gets one error and one warning text; ``check_archives`` explains them. The stored log
+    has their ``details`` as well.
     """
     out_dir = out_dir or fresh_folder(spark, "file-log")
     tables = Tables(spark, data_dir, release_ids)
@@ -55,7 +56,7 @@ def boundary_file_check(
     with scratch_scope(spark):
         found = check_archives(archives(tables, "release_id"), features)
         log.load(found, covers=tables["releases"])
-    return tables.restrict(log.read())
+    return tables.restrict(log.read()).drop("details")
 
 
 def update_file_log(log: StoredTable, files: DataFrame, features: DataFrame) -> int:
@@ -95,4 +96,4 @@ def file_log_incremental(
         both_ends = files.agg(F.min(moment) + F.max(moment)).first()[0]
         update_file_log(log, files.where(2 * moment < both_ends), features)
     update_file_log(log, files, features)
-    return log.read()
+    return log.read().drop("details")

@@ -18,9 +18,12 @@ def current_sheets(tables: Tables) -> DataFrame:
 
 
 def current_rows(tables: Tables, sheets: DataFrame | None = None) -> DataFrame:
-    """The rows of the current sheets, or of the given ones, with blank cells as nulls."""
+    """The rows of the current sheets, or of the given ones, with blank cells as nulls.
+
+    If the sheets have columns beyond the known cells, the rows have ``extra_cells``.
+    """
     sheets = current_sheets(tables) if sheets is None else sheets
-    return read_cells(rows_of(sheets, tables["sheet_rows"]))
+    return read_cells(rows_of(sheets, tables.whole_sheet_rows()))
 
 
 def rule_lookups(tables: Tables) -> Lookups:

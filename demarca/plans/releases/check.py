@@ -34,8 +34,11 @@ class CheckedReleases:
 
     def read(self, dataset: str) -> DataFrame:
         """The current ``rows``, ``reports`` or ``staging`` of all finished releases."""
-        written = self.spark.read.parquet(f"{self.folder}/{dataset}")
-        return skew_join(written, self.ledger.read(), ["release_id", "run"], "semi").drop("run")
+        ledger, folder = self.ledger.read(), f"{self.folder}/{dataset}"
+        runs = [f"{folder}/run={run}" for (run,) in ledger.select("run").distinct().collect()]
+        reader = self.spark.read.options(basePath=folder, mergeSchema=len(runs) > 1)
+        written = reader.parquet(*runs or [folder])
+        return skew_join(written, ledger, ["release_id", "run"], "semi").drop("run")
 
     def unfinished(self, releases: DataFrame) -> DataFrame:
         if not self.ledger.exists():
@@ -57,7 +60,7 @@ class CheckedReleases:
             return f"{self.folder}/{dataset}/run={run}"
 
         sheets = states.where("state = 'checked'")
-        cells = current_rows(tables, sheets)
+        cells = scratch_table(current_rows(tables, sheets))
 
         def check_metadata() -> DataFrame:
             judged = scratch_table(stages.metadata_stage(tables, cells))

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from demarca.concurrency import side_by_side
 from demarca.operators.balance import skew_join
 from demarca.operators.requests import log_name, with_defaults
-from demarca.operators.sheets import SHEET
+from demarca.operators.rules import report
+from demarca.operators.sheets import SHEET, rows_of
 from demarca.plans.inputs import current_rows, current_sheets
 from demarca.plans.releases import stages
 from demarca.sources.csv_logs import log_folder
 from demarca.sources.store import StoredTable
 from demarca.sources.tables import Tables
-from demarca.workspace import fresh_folder, scratch_table
+from demarca.workspace import fresh_folder, scratch_scope, scratch_table, write_table
 
 
 def release_check_requests(
@@ -54,6 +55,11 @@ def find_log(spark: SparkSession, out_dir: str, name: str) -> str | None:
     return entry["path"] if entry else None
 
 
+def request_reports(spark: SparkSession, out_dir: str) -> StoredTable:
+    """PASSED or FAILED for each group of rules, from the last metadata check of each release."""
+    return StoredTable(spark, f"{out_dir}/request_reports", ["release_id"])
+
+
 def serve(tables: Tables, requests: DataFrame, out_dir: str) -> DataFrame:
     """Give each request its ``outcome`` and counts, and publish the logs.
 
@@ -61,9 +67,15 @@ def serve(tables: Tables, requests: DataFrame, out_dir: str) -> DataFrame:
     that cannot go on gets the reason as its outcome and holds up no other. Without the boundary
     check there is no log to publish.
     """
-    requests = scratch_table(_with_outcome(tables, with_defaults(requests)))
     run_dir = f"{out_dir}/requests/run-{uuid.uuid4().hex}"
-    rows = _checked_rows(tables, requests.where("goes_on"), f"{run_dir}/staging")
+    with scratch_scope(tables.spark):
+        return write_table(_answers(tables, requests, out_dir, run_dir), f"{run_dir}/answers")
+
+
+def _answers(tables: Tables, requests: DataFrame, out_dir: str, run_dir: str) -> DataFrame:
+    requests = scratch_table(_with_outcome(tables, with_defaults(requests)))
+    reports = request_reports(tables.spark, out_dir)
+    rows = _checked_rows(tables, requests.where("goes_on"), reports, f"{run_dir}/staging")
     published = requests.where("outcome = 'published'")
     if not published.isEmpty():
         _catalog(tables.spark, out_dir).load(_publish(published, rows, f"{run_dir}/logs"))
@@ -79,20 +91,25 @@ def serve(tables: Tables, requests: DataFrame, out_dir: str) -> DataFrame:
     )
 
 
-def _checked_rows(tables: Tables, requests: DataFrame, staging_path: str) -> DataFrame:
+def _checked_rows(
+    tables: Tables, requests: DataFrame, reports: StoredTable, staging_path: str
+) -> DataFrame:
     """The rows of the requested sheets. The columns of a stage that was not asked for are null."""
+    cells = scratch_table(current_rows(tables, requests.select(*SHEET).distinct()))
 
-    def rows_for(option: str) -> DataFrame:
-        return current_rows(tables, requests.where(option).select(*SHEET).distinct())
+    def sheets_for(option: str) -> DataFrame:
+        return requests.where(option).select(*SHEET).distinct()
 
     def run_if(option: str, stage: Callable, columns: list[str]) -> DataFrame:
         if requests.where(option).isEmpty():
             blanks = (f"'' AS {column}" for column in columns)
             return tables.spark.range(0).selectExpr("id AS row_id", *blanks)
-        return scratch_table(stage(rows_for(option)).select("row_id", *columns))
+        return scratch_table(stage(rows_of(sheets_for(option), cells)).select("row_id", *columns))
 
     def check_metadata(rows: DataFrame) -> DataFrame:
-        return stages.metadata_stage(tables, rows)
+        judged = scratch_table(stages.metadata_stage(tables, rows))
+        reports.load(report(sheets_for("check_meta"), judged))
+        return judged
 
     def check_boundaries(rows: DataFrame) -> DataFrame:
         return stages.boundary_stage(tables, rows, staging_path)
@@ -102,8 +119,7 @@ def _checked_rows(tables: Tables, requests: DataFrame, staging_path: str) -> Dat
         lambda: run_if("check_meta", check_metadata, stages.METADATA_COLUMNS),
         lambda: run_if("check_boundary", check_boundaries, stages.BOUNDARY_COLUMNS),
     )
-    rows = rows_for("goes_on").join(metadata, "row_id", "left").join(boundaries, "row_id", "left")
-    return scratch_table(rows)
+    return scratch_table(cells.join(metadata, "row_id", "left").join(boundaries, "row_id", "left"))
 
 
 def _with_outcome(tables: Tables, requests: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demarca.concurrency import side_by_side
-from demarca.functions.cells import CELLS
+from demarca.functions.cells import CELLS, EXTRA_CELLS
 from demarca.operators.balance import skew_join
 from demarca.operators.file_check import check_listed_archives
 from demarca.operators.intake import intake_counts
@@ -12,13 +12,13 @@ from demarca.operators.messages import distinct_messages
 from demarca.operators.rules import CHECKS, judge
 from demarca.operators.staging import staged_archives, staging_plan
 from demarca.plans.inputs import intake_files, rule_lookups
-from demarca.sources.csv_logs import csv_cells, write_logs
+from demarca.sources.csv_logs import csv_cells, extra_csv_cells, with_extra_titles, write_logs
 from demarca.sources.tables import Tables
 from demarca.workspace import scratch_table
 
 SHEET_COLUMNS = ["release_id", "row_id", *CELLS]
 METADATA_COLUMNS = [*CHECKS, "failed_rules"]
-BOUNDARY_COLUMNS = ["staging", "error", "warning"]
+BOUNDARY_COLUMNS = ["staging", "error", "warning", "details"]
 
 
 def intake_stage(tables: Tables, releases: DataFrame) -> DataFrame:
@@ -56,6 +56,7 @@ def boundary_stage(tables: Tables, rows: DataFrame, staging_path: str) -> DataFr
         "state AS staging",
         "coalesce(error, 'missing') AS error",
         "coalesce(warning, '') AS warning",
+        "coalesce(details, '') AS details",
     )
 
 
@@ -64,13 +65,17 @@ def publish_stage(logs: DataFrame, rows: DataFrame, path: str) -> None:
     full = SHEET_COLUMNS + METADATA_COLUMNS + BOUNDARY_COLUMNS
     short = SHEET_COLUMNS + BOUNDARY_COLUMNS
     titles = F.when(F.col("check_meta"), F.lit(full)).otherwise(F.lit(short))
+    cells = F.when(F.col("check_meta"), csv_cells(full)).otherwise(csv_cells(short))
+    headers = logs.withColumn("titles", titles)
+    if EXTRA_CELLS in rows.columns:
+        headers, cells = with_extra_titles(headers, rows), F.concat(cells, extra_csv_cells())
     lines = skew_join(rows, logs, "release_id").select(
         "log",
         F.col("row_id").alias("position"),
-        F.when(F.col("check_meta"), csv_cells(full)).otherwise(csv_cells(short)).alias("cells"),
+        cells.alias("cells"),
         distinct_messages("error", "warning", trivial_length=0).alias("messages"),
     )
-    write_logs(logs.select("log", titles.alias("titles")), lines, path)
+    write_logs(headers.select("log", "titles"), lines, path)
 
 
 def row_counts(rows: DataFrame) -> DataFrame:

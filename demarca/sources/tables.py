@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from demarca.functions.cells import CELLS, require_cells
+from demarca.functions.cells import CELLS, EXTRA_CELLS, require_cells
 from demarca.sources.store import StoredTable
 
 COORDS = "ARRAY<ARRAY<ARRAY<STRUCT<x: DOUBLE, y: DOUBLE>>>>"
@@ -67,6 +69,11 @@ def merged_entries(spark: SparkSession, folder: str) -> StoredTable:
     return StoredTable(spark, f"{folder}/drive_entries", ["entry_id"])
 
 
+def _extra_cell(title: str) -> Column:
+    value = F.col(f"`{title.replace('`', '``')}`").cast("string")
+    return F.struct(F.lit(title).alias("title"), value.alias("value"))
+
+
 @dataclass(frozen=True)
 class Tables:
     """The tables kept as ``<folder>/<name>.parquet``; ``tables["releases"]`` reads one.
@@ -84,7 +91,7 @@ class Tables:
         path = f"{self.folder}/{name}.parquet"
         if name == "sheet_rows":
             # The declared schema would turn a missing column into blank cells.
-            require_cells(self.spark.read.parquet(path).columns, path)
+            require_cells(self._stored_sheet_schema.names, path)
         rows = self.spark.read.schema(SCHEMAS[name]).parquet(path)
         if name == "link_probes" and (added := fetched_probes(self.spark, self.folder)).exists():
             return rows.unionByName(added.read())
@@ -92,6 +99,24 @@ class Tables:
             return merged.read().select(rows.columns)
         return self.restrict(rows)
 
+    @cached_property
+    def _stored_sheet_schema(self) -> StructType:
+        return self.spark.read.parquet(f"{self.folder}/sheet_rows.parquet").schema
+
+    def whole_sheet_rows(self) -> DataFrame:
+        """``sheet_rows``, with any further columns that it has gathered in ``extra_cells``."""
+        rows = self["sheet_rows"]
+        others = [field for field in self._stored_sheet_schema if field.name not in rows.columns]
+        if not others:
+            return rows
+        cells = [
+            F.col(EXTRA_CELLS) if field.name == EXTRA_CELLS else F.array(_extra_cell(field.name))
+            for field in others
+        ]
+        reader = self.spark.read.schema(StructType([*rows.schema, *others]))
+        whole = self.restrict(reader.parquet(f"{self.folder}/sheet_rows.parquet"))
+        return whole.select(*rows.columns, F.concat(*cells).alias(EXTRA_CELLS))
+
     def restrict(self, rows: DataFrame) -> DataFrame:
         """Keep the rows of the chosen releases."""
         if self.release_ids is None or "release_id" not in rows.columns:

@@ -1,5 +1,6 @@
 import hashlib
 
+import pyarrow.parquet as pq
 import pytest
 
 from demarca.functions.cells import CELLS
@@ -11,11 +12,18 @@ from demarca.plans.releases.check import (
     release_check,
     release_check_resume,
 )
-from demarca.plans.releases.requests import find_log, release_check_requests, request_check
+from demarca.plans.releases.requests import (
+    find_log,
+    release_check_requests,
+    request_check,
+    request_reports,
+)
 from demarca.sources.tables import Tables
 from tests import awkward
 from tests.brute_force import checked_rows, n_filled
-from tests.support import assert_same, csv_parts, rows_of, stated, tuples
+from tests.formats import zip_bytes
+from tests.shapes import BOW_TIE, box
+from tests.support import arrow_table, assert_same, at, csv_parts, rows_of, stated, tuples
 
 
 def intakes(data_dir: str) -> dict[str, dict]:
@@ -155,3 +163,34 @@ def test_a_request_runs_only_the_stages_that_it_selects(spark, awkward_dir, out_
         monkeypatch.delattr(stages, stage)
     answer = request_check(spark, awkward_dir, out_dir, "r2", False, False, skip_download=True)
     assert tuples(answer) == [(0, "r2", "not_published", 2, None, None, None)]
+
+
+def test_the_log_has_the_editors_own_columns_and_says_what_was_found(spark, make_tables, out_dir):
+    path = "r/ADM1/AAA_ADM1.zip"
+    data_dir = make_tables(
+        releases=[("r", None, at(0))],
+        release_files=[
+            ("r/metadata/s", "r", False, 1, at(0)),
+            (path, "r", False, 1, at(0), zip_bytes(awkward.STUBS)),
+        ],
+        boundary_features=[
+            (number, "r", path, "epsg:3857", None, "Polygon", [[ring]])
+            for number, ring in enumerate([box(0, -5, 200.5, 9), BOW_TIE, BOW_TIE[:2]], 7)
+        ],
+    )
+    rows = arrow_table("sheet_rows", [awkward.sheet_row(1, "r/metadata/s", "AAA_ADM1.zip")])
+    rows = rows.append_column("Editor", [['Kim "K."']]).append_column("error", [[3]])
+    pq.write_table(rows, f"{data_dir}/sheet_rows.parquet")
+
+    answer = request_check(spark, data_dir, out_dir, "r", skip_download=True).first()
+    ((header, line),) = csv_parts(find_log(spark, out_dir, answer["log_name"]))
+    own = slice(header.index("details"), header.index("break_column"))
+    assert header[own] == ["details", "Editor", "error"]
+    assert line[own] == [
+        "crs is epsg:3857; first feature spans x 0.0 to 200.5, y -5.0 to 9.0;"
+        " feature 8: ring_meets_itself; feature 9: unsound_ring",
+        'Kim "K."',
+        "3",
+    ]
+    verdicts = dict(tuples(request_reports(spark, out_dir).read(), "check_name", "verdict"))
+    assert len(verdicts) == 7 and (verdicts["name"], verdicts["overall"]) == ("PASSED", "FAILED")
