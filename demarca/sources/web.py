@@ -29,11 +29,24 @@ _PROBE = pa.schema(
 )
 
 
-def final_status(url: str, open_url: Callable = urllib.request.urlopen) -> int | None:
+class PublicRedirects(urllib.request.HTTPRedirectHandler):
+    """Follows a redirect only to a public web address. Any other is itself the final response."""
+
+    def redirect_request(self, request, response, code, message, headers, url):
+        if not _is_public(urllib.parse.urlsplit(url)):
+            return None
+        return super().redirect_request(request, response, code, message, headers, url)
+
+
+def _open(url: str, timeout: float) -> http.client.HTTPResponse:
+    return urllib.request.build_opener(PublicRedirects).open(url, timeout=timeout)
+
+
+def final_status(url: str, open_url: Callable = _open) -> int | None:
     """The status of a GET after all redirects, or None without a response. No body is read."""
     try:
         parts = urllib.parse.urlsplit(url)
-        if parts.scheme not in ("http", "https") or not _is_public(parts.hostname or ""):
+        if not _is_public(parts):
             return None
         target = parts._replace(
             path=urllib.parse.quote(parts.path, safe="%/:@!$&'()*+,;="),
@@ -47,8 +60,11 @@ def final_status(url: str, open_url: Callable = urllib.request.urlopen) -> int |
         return None
 
 
-def _is_public(hostname: str) -> bool:
+def _is_public(url: urllib.parse.SplitResult) -> bool:
     """A link that only works inside the cluster's own network is of no use to a reader."""
+    if url.scheme not in ("http", "https"):
+        return False
+    hostname = url.hostname or ""
     try:
         return ipaddress.ip_address(hostname).is_global
     except ValueError:

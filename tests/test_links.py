@@ -1,7 +1,10 @@
 import contextlib
+import io
 import random
 import urllib.error
+import urllib.request
 from types import SimpleNamespace
+from urllib.response import addinfourl
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +15,7 @@ from demarca.plans.links.probing import link_failure_model, link_probe_fetch
 from demarca.plans.sheets.checks import metadata_findings
 from demarca.sources.store import StoredTable
 from demarca.sources.tables import Tables
-from demarca.sources.web import final_status, probe_urls
+from demarca.sources.web import PublicRedirects, final_status, probe_urls
 from tests import awkward
 from tests.awkward import DEAD_URL, FLAKY_URL, GOOD_URL
 from tests.support import at, rows_of, stated, tuples
@@ -148,3 +151,21 @@ def test_final_status():
     ):
         assert final_status(url, open_url) is None
     assert len(asked) == 3
+
+
+def test_redirects_are_followed_to_public_addresses_only():
+    class Pretend(urllib.request.HTTPHandler):
+        """Stands in for the network; the addresses are made up and never contacted."""
+
+        def http_open(self, request):
+            asked.append(request.host)
+            target = request.full_url.partition("?to=")[2]
+            status = 302 if target else 200
+            response = addinfourl(io.BytesIO(), {"location": target}, request.full_url, status)
+            response.msg = ""
+            return response
+
+    asked, opener = [], urllib.request.build_opener(PublicRedirects, Pretend)
+    assert final_status("http://example.org/?to=http://example.com/", opener.open) == 200
+    assert final_status("http://example.org/?to=http://10.0.0.1/", opener.open) == 302
+    assert asked == ["example.org", "example.com", "example.org"]
