@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demarca.llm.texts import bounds_of, slices
-from demarca.workspace import hadoop_path
+from demarca.workspace import arrow_uri
 
 FRAME_BYTES = 2**20
 BUNDLE_BYTES = 256 * 2**20
@@ -54,7 +54,7 @@ def write_bundles(
     and length. Executors reach the folder through ``pyarrow.fs``.
     """
     spark = records.sparkSession
-    location = _bundle_folder(spark, folder)
+    location = arrow_uri(spark, f"{folder}/bundles")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frames = (batch[rows] for batch in batches for rows in slices(batch["record"], frame_bytes))
@@ -71,7 +71,7 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_records(index: DataFrame, folder: str) -> DataFrame:
     """The ``record_id`` and ``record`` for some rows of the index. Only their frames are read."""
-    location = _bundle_folder(index.sparkSession, folder)
+    location = arrow_uri(index.sparkSession, f"{folder}/bundles")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         entries = (entry for batch in batches for entry in batch.to_pylist())
@@ -97,12 +97,6 @@ def frame_bounds(file: pa.NativeFile) -> list[int]:
     return bounds_of([packed for packed, _ in struct.iter_unpack(_TABLE_ENTRY, table)]).tolist()
 
 
-def _bundle_folder(spark: SparkSession, folder: str) -> str:
-    """The URI of the bundles, on the file system where Spark puts the index."""
-    file_system, path = hadoop_path(spark, f"{folder}/bundles")
-    return file_system.makeQualified(path).toUri().toASCIIString().replace("s3a://", "s3://", 1)
-
-
 def _write_bundle(frames: Iterator[pa.RecordBatch], location: str, bundle_bytes: int) -> pa.Table:
     """Take frames until the bundle is full, and return its part of the index."""
     file_system, folder = fs.FileSystem.from_uri(location)
