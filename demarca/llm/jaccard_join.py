@@ -23,6 +23,7 @@ from demarca.operators.components import connected_components, least_connected
 from demarca.workspace import scratch_table
 
 _LINKS = "a BIGINT, b BIGINT"
+_STEPS_TO_FAMILY = 2
 
 
 @dataclass(frozen=True)
@@ -33,7 +34,7 @@ class Blocking:
     list of more than ``long_list`` texts is first compared with one of its members only.
     """
 
-    block_texts: int = 128
+    block_texts: int = 256
     block_bytes: int = 2**20
     long_list: int = 4096
 
@@ -163,13 +164,23 @@ class _Join:
         return tiles.applyInArrow(compare, f"{_LINKS}, jaccard DOUBLE" if all_links else _LINKS)
 
     def _blocks(self, lists: DataFrame) -> DataFrame:
-        """Give each listed text a ``block``. Texts with the same least pivot are a family.
+        """Give each listed text a ``block`` within its family.
 
-        The few that probe long lists are a family apart, as their blocks go to many tiles.
+        A text follows the least pivot of its lists, and that one does the same. Texts that arrive
+        at the same pivot are a family. The few that probe long lists are a family apart, as their
+        blocks go to many tiles.
         """
-        families = lists.groupBy("text_hash").agg(
-            F.expr("xxhash64(min(pivot), bool_or(probes AND is_long)) AS family")
+        followers = scratch_table(
+            lists.groupBy("text_hash").agg(
+                F.min("pivot").alias("pivot"), F.expr("bool_or(probes AND is_long) AS is_apart")
+            )
         )
+        steps = followers.selectExpr("text_hash AS pivot", "pivot AS further")
+        for _ in range(_STEPS_TO_FAMILY):
+            followers = skew_join(followers, steps, "pivot", "left").selectExpr(
+                "text_hash", "is_apart", "coalesce(further, pivot) AS pivot"
+            )
+        families = followers.selectExpr("text_hash", "xxhash64(pivot, is_apart) AS family")
         members = self.texts.join(families, "text_hash")
         share = F.greatest(
             F.col("n_bytes") / self.blocking.block_bytes, F.lit(1 / self.blocking.block_texts)
