@@ -11,19 +11,21 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from demarca.llm.pigeonhole import Similarity, candidate_lists
 from demarca.llm.rows import id_order, keep_rows, row_key
 from demarca.llm.shingles import hashed_sets, numbered_sets, overlaps
 from demarca.llm.texts import slices
-from demarca.operators.balance import join_in_place, skew_join
+from demarca.operators.balance import join_in_place, shuffle_partitions, skew_join
 from demarca.operators.components import connected_components, least_connected
 from demarca.workspace import scratch_table
 
 _LINKS = "a BIGINT, b BIGINT"
 _STEPS_TO_FAMILY = 2
+# The low bits of a block's id number it within its family.
+_PART_BITS = 24
 
 
 @dataclass(frozen=True)
@@ -160,7 +162,7 @@ class _Join:
         sides = _tiles(lists, members).selectExpr(
             "*", "posexplode(array_distinct(array(low, high))) AS (side, block)"
         )
-        tiles = skew_join(texts, sides, "block").drop("block").groupBy("low", "high")
+        tiles = _dealt_in_turn(skew_join(texts, sides, "block").drop("block"))
         return tiles.applyInArrow(compare, f"{_LINKS}, jaccard DOUBLE" if all_links else _LINKS)
 
     def _blocks(self, lists: DataFrame) -> DataFrame:
@@ -190,7 +192,7 @@ class _Join:
             "text_hash",
             "first.row_key",
             "vertex",
-            "xxhash64(family, pmod(text_hash, n_blocks)) AS block",
+            f"shiftleft(family, {_PART_BITS}) + pmod(text_hash, n_blocks) AS block",
         )
 
 
@@ -222,6 +224,16 @@ def _tiles(lists: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
+def _dealt_in_turn(rows: DataFrame) -> GroupedData:
+    """Group rows by tile. The many full tiles of a large family go to consecutive tasks."""
+    n_tasks = shuffle_partitions(rows.sparkSession)
+    families = ", ".join(f"shiftright({side}, {_PART_BITS})" for side in ("low", "high"))
+    low, high = (f"pmod({side}, {2**_PART_BITS})" for side in ("low", "high"))
+    task = F.expr(f"int(pmod(hash({families}) + {high} * ({high} + 1) DIV 2 + {low}, {n_tasks}))")
+    dealt = rows.withColumn("task", task).repartitionById(n_tasks, "task")
+    return dealt.groupBy("task", "low", "high")
+
+
 def _tile_links(tile: pa.Table, similarity: Similarity, all_links: bool) -> pa.Table:
     """Compare the texts of side 0 with those of side 1, or with each other if there is one side."""
     vertices, is_right = tile["vertex"].to_numpy(), tile["side"].to_numpy() == 1
