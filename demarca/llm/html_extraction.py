@@ -105,16 +105,18 @@ class _ScoredPage:
     def _furniture(self) -> list[bool]:
         """Whether each element is furniture or lies in some.
 
-        A wrapper around the content is none, whatever it is called. Nor is the heading in an
-        article's own header.
+        A wrapper around the content is none, whatever it is called, and neither is a form around
+        the whole page or the heading in an article's own header.
         """
         in_content, wraps_content = [False], [False] * len(self.elements)
+        holds_title = [False] * len(self.elements)
         for element in self.elements[1:]:
             in_content.append(element.tag in CONTENT_TAGS or in_content[element.parent])
         for position in range(len(self.elements) - 1, 0, -1):
             element = self.elements[position]
             is_core = element.tag == "main" or element.tag == "h1" and in_content[position]
-            wraps_content[position] |= is_core
+            wraps_content[position] |= is_core or element.tag == "form" and holds_title[position]
+            holds_title[element.parent] |= holds_title[position] or element.tag in ("h1", "article")
             wraps_content[element.parent] |= wraps_content[position]
 
         is_furniture, in_title_area = [False], [False]
@@ -171,8 +173,8 @@ class _ScoredPage:
         return best
 
     def with_siblings(self, best: int) -> set[int]:
-        """The container and those siblings that score well, are of its kind, or are loose prose."""
-        container = self.elements[best]
+        """The container and the siblings that score well or are of its kind, prose or titles."""
+        container, titles = self.elements[best], self._titles()
         best_score = max(self.scores.values())
         chosen = {best}
         for position, sibling in enumerate(self.elements[1:], 1):
@@ -186,11 +188,23 @@ class _ScoredPage:
             if container.tag in CONTENT_TAGS:
                 continues = scores_well and is_alike
             else:
-                continues = scores_well or is_prose and (is_series or sibling.tag in _TEXT_PARTS)
+                is_loose_text = sibling.tag in _TEXT_PARTS or position in titles
+                continues = scores_well or is_prose and (is_series or is_loose_text)
             if continues:
                 chosen.add(position)
         return chosen
 
+    def _titles(self) -> set[int]:
+        """The headings, and the wrappers that hold nothing but one."""
+        titles = set()
+        for position in range(len(self.elements) - 1, 0, -1):
+            element = self.elements[position]
+            if element.tag in HEADINGS:
+                titles.add(position)
+            if position in titles and self.chars[element.parent] == self.chars[position]:
+                titles.add(element.parent)
+        return titles
+
 
 def _names(attributes: str) -> set[str]:
     """The words in an element's class, id and role."""

@@ -48,6 +48,11 @@ def test_headings_lists_quotes_and_links_of_the_article_stay():
     assert main_text(page) == f"Flood\nAt night\nOne\nTwo\nWet.\nThe map\n{TEXT}"
 
 
+def test_a_title_beside_the_text_stays_in_a_page_that_is_one_form():
+    page = f"<form><ul>{LINKS}</ul><div><div><h1>Flood</h1></div><div>{BODY}</div></div></form>"
+    assert main_text(page) == f"Flood\n{TEXT}"
+
+
 def test_references_are_decoded_once_and_white_space_is_joined():
     page = "<p> a &amp;amp; b\n\t&lt;i&gt; &#233;&#xE9;&copy; 1 < 2 <i>x</i><b>y</b> <u>z</u></p>"
     assert main_text(page) == "a &amp; b <i> éé© 1 < 2 xy z"
