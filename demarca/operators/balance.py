@@ -70,9 +70,13 @@ def fan_out_join(
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure rows of plain columns against ``MAX_BROADCAST_BYTES``."""
+    """Measure stored rows of plain columns against ``MAX_BROADCAST_BYTES``.
+
+    One task reads them, and stops once there are more than could possibly fit.
+    """
+    enough = rows.coalesce(1).limit(MAX_BROADCAST_BYTES // _BYTES_PER_HASHED_ROW + 1)
     row_bytes = F.octet_length(F.concat_ws("", *rows.columns)) + _BYTES_PER_HASHED_ROW
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+    return (enough.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
 
 
 def join_in_place(
@@ -83,7 +87,13 @@ def join_in_place(
     If the list is measured as small it is broadcast, and the heavy rows stay where they were read.
     A longer list is joined by a shuffle.
     """
-    wanted = scratch_table(wanted)
+    return join_stored_list(heavy, scratch_table(wanted), on, how)
+
+
+def join_stored_list(
+    heavy: DataFrame, wanted: DataFrame, on: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """``join_in_place`` for a list that is merely selected from a stored table."""
     if fits_broadcast(wanted):
         return heavy.join(F.broadcast(wanted), on, how)
     return skew_join(heavy, wanted.hint("merge"), on, how)

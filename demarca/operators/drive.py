@@ -25,7 +25,19 @@ def by_parent(entries: DataFrame) -> DataFrame:
 
 
 def find_release_folders(releases: DataFrame, entries: DataFrame) -> DataFrame:
-    """Per release, the folders whose name contains its id, and the closest match among them.
+    """Per release, the folders whose name contains its id, and the closest match among them."""
+    found = _candidate_folders(releases, entries)
+    return releases.join(found, "release_id", "left").selectExpr(
+        "release_id",
+        "zeroifnull(n_candidates) AS n_candidates",
+        "closest.entry_id AS folder_id",
+        "closest.entry_name AS folder_name",
+        "closest.entry_name <=> release_id AS exact_name",
+    )
+
+
+def _candidate_folders(releases: DataFrame, entries: DataFrame) -> DataFrame:
+    """``n_candidates`` and the ``closest`` of them, for each release that has any.
 
     "Contains" would compare every release with every folder. Instead, each name is cut into its
     substrings of the few lengths that release ids have, which makes it an equi-join.
@@ -47,18 +59,11 @@ def find_release_folders(releases: DataFrame, entries: DataFrame) -> DataFrame:
     )
     ids = releases.select("release_id")
     closest = F.expr("min(struct(length(entry_name), entry_name, entry_id)) AS closest")
-    found = (
+    return (
         skew_join(mentions, ids, "release_id", "semi")
         .groupBy("release_id")
         .agg(F.count("*").alias("n_candidates"), closest)
     )
-    return ids.join(found, "release_id", "left").selectExpr(
-        "release_id",
-        "zeroifnull(n_candidates) AS n_candidates",
-        "closest.entry_id AS folder_id",
-        "closest.entry_name AS folder_name",
-        "closest.entry_name <=> release_id AS exact_name",
-    )
 
 
 def walk_releases(releases: DataFrame, entries: DataFrame) -> DataFrame:
@@ -66,11 +71,8 @@ def walk_releases(releases: DataFrame, entries: DataFrame) -> DataFrame:
 
     Only folders take part in the walk; files are attached to the reached folders in one join.
     """
-    roots = scratch_table(
-        find_release_folders(releases, entries)
-        .where("folder_id IS NOT NULL")
-        .selectExpr("release_id AS root", "folder_id AS node")
-    )
+    found = _candidate_folders(releases, entries)
+    roots = scratch_table(found.selectExpr("release_id AS root", "closest.entry_id AS node"))
     children = by_parent(entries.where("NOT trashed"))
     links = children.where(is_folder()).selectExpr(
         "entry_id AS node", "parent", "entry_name AS name"

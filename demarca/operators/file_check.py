@@ -25,7 +25,7 @@ def check_listed_archives(
     archives = spread(archives, "file_path")
     shapefile_features = spread(shapefile_features, "feature_id")
     if not fits_broadcast(paths):
-        listed = archives.join(paths.hint("merge"), "file_path", "semi")
+        listed = archives.join(paths.distinct().hint("merge"), "file_path", "semi")
         return check_archives(listed, shapefile_features)
     return check_archives(
         archives.join(F.broadcast(paths), "file_path", "semi"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demarca.operators.balance import join_in_place, skew_join
+from demarca.operators.balance import join_stored_list, skew_join
 from demarca.operators.geometry.rings import ENDS, borders
 from demarca.workspace import scratch_table
 
@@ -53,6 +53,6 @@ def without_copies(features: DataFrame) -> tuple[DataFrame, DataFrame]:
     Also returns the rows of ``with_original``, to hand the results on to the copies.
     """
     features = features.select("feature_id", "file_path", "geom_type", "coords")
-    originals = with_original(features)
+    originals = scratch_table(with_original(features))
     copies = originals.where("feature_id != original_id").select("feature_id")
-    return join_in_place(features, copies, "feature_id", "anti"), originals
+    return join_stored_list(features, copies, "feature_id", "anti"), originals

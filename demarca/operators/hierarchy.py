@@ -62,7 +62,7 @@ def _stretches(links: DataFrame, roots: DataFrame) -> DataFrame:
     steps = links.selectExpr("node", "parent AS top", "'/' || name AS suffix", "1 AS length")
     known = grown = scratch_table(skew_join(skew_join(steps, junctions, "node"), tops, "top"))
     reach = 1
-    while not grown.where(f"is_complete AND length = {reach}").isEmpty():
+    while reach == 1 or not grown.where(f"is_complete AND length = {reach}").isEmpty():
         growing = grown.where("NOT is_complete")
         above = known.where("NOT is_junction").selectExpr("node AS top", "struct(*) AS above")
         for _ in range(HOPS):

@@ -34,15 +34,18 @@ def message_rows(logs: DataFrame) -> DataFrame:
 
 
 def message_headers(rows: DataFrame, log: Sequence[str]) -> DataFrame:
-    """Per log, the ``header`` of its wide table: the sorted fingerprints of its ``messages``.
+    """Per log its ``n_rows`` and its ``header``: the sorted fingerprints of its ``messages``.
 
     Each log has columns of its own, so they are kept in an array; a pivot would give every log
     the columns of all. The set holds one value per column of the result, however many rows feed it.
     """
     return (
-        rows.select(*log, F.explode_outer("messages").alias("message"))
+        rows.select(*log, F.posexplode_outer("messages").alias("place", "message"))
         .groupBy(*log)
-        .agg(F.sort_array(F.collect_set(F.md5("message"))).alias("header"))
+        .agg(
+            F.sort_array(F.collect_set(F.md5("message"))).alias("header"),
+            F.count_if(F.zeroifnull("place") == 0).alias("n_rows"),
+        )
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demarca.operators.balance import join_in_place, skew_join
+from demarca.operators.balance import join_stored_list, skew_join
 from demarca.workspace import scratch_table
 
 
@@ -21,7 +21,7 @@ def staging_plan(rows: DataFrame, files: DataFrame) -> DataFrame:
     wishes = scratch_table(skew_join(wishes, sources, "source_path", "left"))
     name = ["release_id", "file_name"]
     takers = wishes.where("readable").groupBy(*name).agg(F.min("row_id").alias("taken_by"))
-    return skew_join(wishes, takers, name, "left").selectExpr(
+    plan = skew_join(wishes, takers, name, "left").selectExpr(
         "release_id",
         "row_id",
         "source_path",
@@ -34,6 +34,7 @@ def staging_plan(rows: DataFrame, files: DataFrame) -> DataFrame:
            END AS state""",
         "IF(row_id = taken_by, release_id || '/' || file_name, NULL) AS staged_path",
     )
+    return scratch_table(plan)
 
 
 def staged_archives(plan: DataFrame, files: DataFrame) -> DataFrame:
@@ -41,5 +42,5 @@ def staged_archives(plan: DataFrame, files: DataFrame) -> DataFrame:
     wanted = plan.where("state = 'staged'").selectExpr(
         "source_path AS file_path", "release_id", "staged_path"
     )
-    copied = join_in_place(files.select("file_path", "content"), wanted, "file_path")
+    copied = join_stored_list(files.select("file_path", "content"), wanted, "file_path")
     return copied.select("release_id", "staged_path", "content")

@@ -15,7 +15,13 @@ from demarca.plans.releases import stages
 from demarca.sources.csv_logs import log_folder
 from demarca.sources.store import StoredTable
 from demarca.sources.tables import Tables
-from demarca.workspace import fresh_folder, scratch_scope, scratch_table, write_table
+from demarca.workspace import (
+    finished_folders,
+    fresh_folder,
+    scratch_scope,
+    scratch_table,
+    write_table,
+)
 
 
 class CheckedReleases:
@@ -33,9 +39,14 @@ class CheckedReleases:
         self.ledger = StoredTable(spark, f"{folder}/ledger", ["release_id"])
 
     def read(self, dataset: str) -> DataFrame:
-        """The current ``rows``, ``reports`` or ``staging`` of all finished releases."""
+        """The current ``rows``, ``reports`` or ``staging`` of all finished releases.
+
+        Runs that the ledger no longer names are not opened.
+        """
         ledger, folder = self.ledger.read(), f"{self.folder}/{dataset}"
-        runs = [f"{folder}/run={run}" for (run,) in ledger.select("run").distinct().collect()]
+        runs = []
+        if len(finished_folders(self.spark, folder)) != 1:
+            runs = [f"{folder}/run={run}" for (run,) in ledger.select("run").distinct().collect()]
         reader = self.spark.read.options(basePath=folder, mergeSchema=len(runs) > 1)
         written = reader.parquet(*runs or [folder])
         return skew_join(written, ledger, ["release_id", "run"], "semi").drop("run")
@@ -73,16 +84,16 @@ class CheckedReleases:
         metadata, boundaries = side_by_side(self.spark, check_metadata, check_boundaries)
         rows = write_table(metadata.join(boundaries, "row_id"), path("rows"))
 
-        logs = sheets.select("release_id", log_folder(F.col("release_id")).alias("log"))
-        stages.publish_stage(logs.withColumn("check_meta", F.lit(True)), rows, path("logs"))
+        log = log_folder(F.col("release_id"))
+        logs = sheets.select("release_id", log.alias("log"), F.lit(True).alias("check_meta"))
+        stages.publish_stage(logs, rows, path("logs"))
+        log_path = F.concat(F.lit(f"{path('logs')}/log="), log)
         self.ledger.load(
             states.join(stages.row_counts(rows), "release_id", "left")
-            .join(logs, "release_id", "left")
             .fillna(0)
             .withColumn("passed", F.expr("state = 'checked' AND n_meta_failed + n_errors = 0"))
-            .withColumn("log_path", F.concat(F.lit(f"{path('logs')}/log="), "log"))
+            .withColumn("log_path", F.when(F.col("state") == "checked", log_path))
             .withColumn("run", F.lit(run))
-            .drop("log")
         )
 
 

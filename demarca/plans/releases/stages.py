@@ -14,7 +14,6 @@ from demarca.operators.staging import staged_archives, staging_plan
 from demarca.plans.inputs import intake_files, rule_lookups
 from demarca.sources.csv_logs import csv_cells, extra_csv_cells, with_extra_titles, write_logs
 from demarca.sources.tables import Tables
-from demarca.workspace import scratch_table
 
 SHEET_COLUMNS = ["release_id", "row_id", *CELLS]
 METADATA_COLUMNS = [*CHECKS, "failed_rules"]
@@ -34,7 +33,7 @@ def metadata_stage(tables: Tables, rows: DataFrame) -> DataFrame:
 
 
 def boundary_stage(tables: Tables, rows: DataFrame, staging_path: str) -> DataFrame:
-    """Stage the rows' archives, and give each ``row_id`` its ``BOUNDARY_COLUMNS``.
+    """Stage the archives of stored rows, and give each ``row_id`` its ``BOUNDARY_COLUMNS``.
 
     A file is checked once, however many rows list it. A row without one has the error ``missing``.
     """
@@ -46,7 +45,7 @@ def boundary_stage(tables: Tables, rows: DataFrame, staging_path: str) -> DataFr
         return plan.withColumnRenamed("source_path", "file_path")
 
     def check() -> DataFrame:
-        paths = scratch_table(rows.selectExpr("expected_path AS file_path").distinct())
+        paths = rows.selectExpr("expected_path AS file_path")
         contents = files.select("file_path", "content")
         return check_listed_archives(paths, contents, tables["boundary_features"])
 

@@ -60,11 +60,10 @@ def write_logs(
     message of the log, named by its MD5. A log without lines is written with its header alone.
     """
     n_tasks = shuffle_partitions(logs.sparkSession)
-    n_parts = f"least(zeroifnull(count) * n_columns DIV {cells_per_part} + 1, {n_tasks})"
+    n_parts = f"least(zeroifnull(n_rows) * n_columns DIV {cells_per_part} + 1, {n_tasks})"
     layouts = scratch_table(
         logs.join(message_headers(lines, ["log"]), "log", "left")
-        .join(lines.groupBy("log").count(), "log", "left")
-        .selectExpr("log", "titles", "coalesce(header, array()) AS header", "count")
+        .selectExpr("log", "titles", "coalesce(header, array()) AS header", "n_rows")
         .selectExpr("*", "size(titles) + 1 + size(header) AS n_columns")
         .withColumn("n_parts", F.expr(n_parts))
     )
