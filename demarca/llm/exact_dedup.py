@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from demarca.llm.rows import id_order, keep_rows, row_key
+from demarca.llm.rows import for_storing, id_order, keep_rows, row_key
 from demarca.llm.texts import utf8_bytes
 from demarca.operators.balance import join_in_place, skew_join
 from demarca.workspace import scratch_table
@@ -105,7 +105,7 @@ def _hashed_recipes(docs: DataFrame, chunker: Chunker) -> DataFrame:
     n_chars = F.coalesce(F.length("text"), F.lit(0)).alias("n_chars")
     described = docs.select("doc_id", row_key(), n_chars, describe("text").alias("recipe"))
     serial = F.monotonically_increasing_id().alias("serial")
-    return described.select("doc_id", "row_key", "n_chars", "recipe.*", serial)
+    return for_storing(described).select("doc_id", "row_key", "n_chars", "recipe.*", serial)
 
 
 def _chunks_in_doubt(docs: DataFrame, recipes: DataFrame, chunker: Chunker) -> DataFrame:

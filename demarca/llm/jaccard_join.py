@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from demarca.llm.pigeonhole import Similarity, candidate_lists
-from demarca.llm.rows import id_order, keep_rows, row_key
+from demarca.llm.rows import for_storing, id_order, keep_rows, row_key
 from demarca.llm.shingles import hashed_sets, numbered_sets, overlaps
 from demarca.llm.texts import slices
 from demarca.operators.balance import join_in_place, shuffle_partitions, skew_join
@@ -100,7 +100,7 @@ class _Join:
 
     def __init__(self, docs: DataFrame, similarity: Similarity, blocking: Blocking):
         self.docs, self.similarity, self.blocking = docs, similarity, blocking
-        self.rows = scratch_table(_described(docs, similarity.width))
+        self.rows = scratch_table(for_storing(_described(docs, similarity.width)))
         self.texts = scratch_table(
             self.rows.where("n_shingles > 0")
             .groupBy("digest", "text_hash", "n_bytes")

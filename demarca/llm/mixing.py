@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demarca.llm.prefix_sums import with_prefix_sums
+from demarca.llm.rows import for_storing
 from demarca.llm.texts import WHITE_SPACE
 from demarca.operators.balance import join_in_place
 from demarca.workspace import scratch_table
@@ -76,7 +77,8 @@ def plan_mix(
     columns play no part, and no documents give an empty mix.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long").alias("size")
-    sizes = scratch_table(docs.select("doc_id", "source", _source_key(), _lot(seed), size))
+    measured = docs.select("doc_id", "source", _source_key(), _lot(seed), size)
+    sizes = scratch_table(for_storing(measured))
     sources = sizes.groupBy("source_key", "source").agg(F.sum("size").alias("source_size"))
     targets = _with_targets(scratch_table(_with_weights(sources, weights)), total_share, max_epochs)
     budgets = scratch_table(

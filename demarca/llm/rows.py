@@ -17,6 +17,14 @@ def id_order() -> list[Column]:
     return [F.isnull("doc_id").alias("lacks_id"), F.col("doc_id"), F.col("row_key")]
 
 
+def for_storing(narrow: DataFrame) -> DataFrame:
+    """Deal out rows that describe documents, so that they fill a few files.
+
+    Left as they are, they would make a tiny file for each split of the texts.
+    """
+    return narrow.hint("rebalance")
+
+
 def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, that ``verdicts`` marks as ``kept``.
 
