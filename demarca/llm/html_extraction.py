@@ -9,6 +9,7 @@ it.
 
 import re
 from collections import defaultdict
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,6 +29,13 @@ FURNITURE_WORDS = frozenset(
     " pager pagination popup promo related replies reply share sharing sidebar social sponsor"
     " sponsored subscribe toolbar widget".split()
 )
+# Furniture words after which a wrapper around the article may be named too, as in sidebar-left.
+LAYOUT_WORDS = frozenset("ad ads menu nav share sharing sidebar social".split())
+# Headings that open a section of reader comments or teasers.
+FURNITURE_HEADINGS = frozenset(
+    "comment, comments, reader comments, replies, leave a comment, leave a reply, comentarios,"
+    " commentaires, kommentare, related articles, related posts, related stories".split(", ")
+)
 # Tags and words that mark an element as the content.
 CONTENT_TAGS = frozenset({"article", "main"})
 CONTENT_WORDS = frozenset("article content entry main post story".split())
@@ -39,10 +47,14 @@ SIBLING_SHARE = 0.2
 MIN_SIBLING_SCORE = 10
 MAX_PROSE_LINK_DENSITY = 0.25
 MIN_MENU_LINK_DENSITY = 0.75
+MIN_LAYOUT_CHARS = 200
 
-_NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
-# Names such as has-sidebar and tag-social describe an element's surroundings or topic.
-_DESCRIPTIVE_NAME = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_][\w-]+", re.IGNORECASE)
+_NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
+# Names such as has-sidebar, tag-social and comments-open describe surroundings, topic or state.
+_DESCRIPTIVE_NAME = re.compile(
+    r"(?<![a-z])(?:(?:has|with|no|tag|category)[-_][\w-]+|comments[-_](?:open|closed))",
+    re.IGNORECASE,
+)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _QUOTED = re.compile(r""""[^"]*"|'[^']*'""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -83,12 +95,12 @@ class _ScoredPage:
     """The paragraphs of a page outside its furniture, and the scores of their containers."""
 
     def __init__(self, html: str):
-        self.elements, blocks = read_page(html)
-        self.names = [_names(element.attributes) for element in self.elements]
+        self.elements, self.blocks = read_page(html)
+        self.names = [_names(element, self.elements[element.block]) for element in self.elements]
         self.chars, self.link_chars = [0] * len(self.elements), [0] * len(self.elements)
         self.paragraphs: list[tuple[int, str]] = []
         is_furniture = self._furniture()
-        for block in blocks:
+        for block in self.blocks:
             runs = [(self.elements[at], run) for at, run in block if not is_furniture[at]]
             if text := " ".join("".join(run for _, run in runs).split()):
                 position = runs[0][0].block
@@ -96,12 +108,16 @@ class _ScoredPage:
                 self.chars[position] += len(text)
                 linked = sum(len(run.strip()) for element, run in runs if element.in_link)
                 self.link_chars[position] += min(linked, len(text))
-        for position in range(len(self.elements) - 1, 0, -1):
-            parent = self.elements[position].parent
-            self.chars[parent] += self.chars[position]
-            self.link_chars[parent] += self.link_chars[position]
+        self.chars, self.link_chars = self._totals(self.chars), self._totals(self.link_chars)
         self.scores = self._scores()
 
+    def _totals(self, amounts: list[int]) -> list[int]:
+        """Each element's amount together with those of all elements in it."""
+        totals = amounts.copy()
+        for position in range(len(totals) - 1, 0, -1):
+            totals[self.elements[position].parent] += totals[position]
+        return totals
+
     def _furniture(self) -> list[bool]:
         """Whether each element is furniture or lies in some.
 
@@ -119,9 +135,10 @@ class _ScoredPage:
             holds_title[element.parent] |= holds_title[position] or element.tag in ("h1", "article")
             wraps_content[element.parent] |= wraps_content[position]
 
+        announced = {at for at in self._opened_by_furniture_heading() if not in_content[at]}
         is_furniture, in_title_area = [False], [False]
         for position, element in enumerate(self.elements[1:], 1):
-            is_marked = _looks_like_furniture(element, self.names[position])
+            is_marked = self._is_marked(position, position in announced)
             is_header = element.tag == "header" or "header" in self.names[position]
             is_title_area = is_header and in_content[element.parent]
             is_set_aside = is_marked and not is_title_area and not wraps_content[position]
@@ -130,6 +147,47 @@ class _ScoredPage:
             in_title_area.append(is_around_title and element.tag not in HEADINGS)
         return [any(reasons) for reasons in zip(is_furniture, in_title_area)]
 
+    def _opened_by_furniture_heading(self) -> set[int]:
+        """The elements whose first child is one of the ``FURNITURE_HEADINGS``, counts aside."""
+        opened = set()
+        for block in self.blocks:
+            position = self.elements[block[0][0]].block
+            heading = self.elements[position]
+            if heading.tag in HEADINGS and position == heading.parent + 1:
+                words = _WORD.findall("".join(run for _, run in block).lower())
+                if " ".join(words) in FURNITURE_HEADINGS:
+                    opened.add(heading.parent)
+        return opened
+
+    def _is_marked(self, position: int, is_announced: bool) -> bool:
+        """Whether an element is furniture by its tag, its heading or its names, or is hidden.
+
+        ``LAYOUT_WORDS`` do not count for one that holds a main title and most of the page's prose.
+        """
+        element = self.elements[position]
+        if element.tag in ("html", "body"):
+            return False
+        if element.tag in FURNITURE_TAGS or element.attributes and _is_hidden(element.attributes):
+            return True
+        if not (marks := self.names[position] & FURNITURE_WORDS):
+            return is_announced and not self._n_main_titles[position]
+        if marks <= LAYOUT_WORDS and self._n_main_titles[position]:
+            return self._prose_chars[position] < max(MIN_LAYOUT_CHARS, self._prose_chars[0] / 2)
+        return True
+
+    @cached_property
+    def _n_main_titles(self) -> list[int]:
+        return self._totals([int(element.tag == "h1") for element in self.elements])
+
+    @cached_property
+    def _prose_chars(self) -> list[int]:
+        """The length of each element's text outside links, its furniture included."""
+        chars = [0] * len(self.elements)
+        for block in self.blocks:
+            for position, run in block:
+                chars[position] += 0 if self.elements[position].in_link else len(run.strip())
+        return self._totals(chars)
+
     def _scores(self) -> dict[int, float]:
         points: dict[int, float] = defaultdict(float)
         for position, text in self.paragraphs:
@@ -206,17 +264,18 @@ class _ScoredPage:
         return titles
 
 
-def _names(attributes: str) -> set[str]:
-    """The words in an element's class, id and role."""
-    values = attributes and " ".join(_NAMES.findall(attributes))
-    words = _WORD.findall(_DESCRIPTIVE_NAME.sub("", values)) if values else ()
-    return {word.lower() for word in words}
+def _names(element: Element, block: Element) -> set[str]:
+    """The words in an element's class, id and role.
 
+    The id of a heading repeats its text, and names within code stand for colours. Neither counts.
+    """
+    if not element.attributes or block.tag == "pre":
+        return set()
+    ignored = "id" if block.tag in HEADINGS else None
+    values = (value for key, value in _NAMES.findall(element.attributes) if key.lower() != ignored)
+    return {word.lower() for word in _WORD.findall(_DESCRIPTIVE_NAME.sub("", " ".join(values)))}
 
-def _looks_like_furniture(element: Element, names: set[str]) -> bool:
-    if element.tag in FURNITURE_TAGS:
-        return True
-    if not element.attributes or element.tag in ("html", "body"):
-        return False
-    is_hidden = "hidden" in _QUOTED.sub("", element.attributes).replace("=", " ").lower().split()
-    return is_hidden or bool(names & FURNITURE_WORDS or _HIDING_STYLE.search(element.attributes))
+
+def _is_hidden(attributes: str) -> bool:
+    keys = _QUOTED.sub("", attributes).replace("=", " ").lower().split()
+    return "hidden" in keys or bool(_HIDING_STYLE.search(attributes))

@@ -53,6 +53,37 @@ def test_a_title_beside_the_text_stays_in_a_page_that_is_one_form():
     assert main_text(page) == f"Flood\n{TEXT}"
 
 
+@pytest.mark.parametrize("name", ["layout sidebar-left", "ad-margins", "post comments-open"])
+def test_a_wrapper_that_is_named_after_the_layout_stays(name):
+    article = f"<div><h1>Flood</h1>{BODY}</div><div class=sidebar>{CHATTER}</div>"
+    assert main_text(f"<div class='{name}'>{article}</div>") == f"Flood\n{TEXT}"
+
+
+@pytest.mark.parametrize(
+    "furniture",
+    [
+        "<div class=sidebar><h1>Site</h1><p>News, views, and more.</p></div>",
+        f"<div class=consent><h1>Privacy</h1>{CHATTER}</div>",
+        f"<div class=sidebar hidden><h1>Site</h1>{CHATTER}</div>",
+    ],
+)
+def test_a_title_alone_does_not_make_furniture_a_wrapper(furniture):
+    assert main_text(f"{furniture}<div>{BODY}</div>") == TEXT
+
+
+@pytest.mark.parametrize("title", ["9 Comments", "Kommentare (9)", "<b>Related</b> stories:"])
+def test_an_unnamed_section_is_known_by_its_heading(title):
+    assert main_text(f"<div>{BODY}</div><div><h3>{title}</h3>{CHATTER}</div>") == TEXT
+
+
+def test_topics_and_code_of_the_article_are_not_taken_for_furniture():
+    page = (
+        f"<article>{BODY}<section><h2 id='comments'>Comments</h2>"
+        "<pre><code>x = 1 <span class='token comment'># one</span></code></pre></section></article>"
+    )
+    assert main_text(page) == f"{TEXT}\nComments\nx = 1 # one"
+
+
 def test_references_are_decoded_once_and_white_space_is_joined():
     page = "<p> a &amp;amp; b\n\t&lt;i&gt; &#233;&#xE9;&copy; 1 < 2 <i>x</i><b>y</b> <u>z</u></p>"
     assert main_text(page) == "a &amp; b <i> éé© 1 < 2 xy z"
