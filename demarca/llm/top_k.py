@@ -140,6 +140,7 @@ def _tiles(queries: DataFrame, candidates: DataFrame, components_per_block: int)
 
 
 def _search_tile(tile: pa.Table, k: int, metric: str, skip_own_id: bool) -> pa.Table:
+    tile = tile.sort_by("vec_id")
     lists = tile["embedding"].combine_chunks()
     lengths, values = pc.list_value_length(lists).to_numpy(), lists.flatten().to_numpy()
     vectors = np.zeros((len(tile), max(lengths.max(), 1)), values.dtype)
@@ -157,8 +158,13 @@ def _search_tile(tile: pa.Table, k: int, metric: str, skip_own_id: bool) -> pa.T
 def _best(
     queries: Block, strips: list[Block], k: int, metric: str, skip_own_id: bool
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query ids, candidate ids and scores. Each strip has to beat the best of the earlier ones."""
+    """Query ids, candidate ids and scores. Each strip has to beat the best of the earlier ones.
+
+    The strips come in the order of their ids, so a later one loses every tie. Integer scores thus
+    have to exceed the k-th, which lets the bounds rule out the further copies of a common vector.
+    """
     owners, ids, scores = np.empty(0, int), queries.ids[:0], queries.vectors[:0, 0]
+    above_a_tie = 0.5 if np.issubdtype(scores.dtype, np.integer) else 0
     to_beat = np.full(len(queries.ids), -np.inf)
     for strip in strips:
         rows, columns = survivors(queries, strip, to_beat, metric)
@@ -174,7 +180,7 @@ def _best(
         places = np.arange(len(order))
         ranks = places - np.maximum.accumulate(places * is_first(owners[order])) + 1
         last, kept = order[ranks == k], order[ranks <= k]
-        to_beat[owners[last]] = scores[last]
+        to_beat[owners[last]] = scores[last] + above_a_tie
         owners, ids, scores = owners[kept], ids[kept], scores[kept]
     return queries.ids[owners], ids, scores
 
