@@ -13,7 +13,12 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from demarca.llm.prefix_sums import with_prefix_sums
+
+PART_BYTES = 4 * 2**20
+
 _ESCAPE = "&"
+_TURN_ORDER = ["lacks_turn", "turn", "role", "body"]
 
 
 def _default_marks() -> dict[str, tuple[str, str]]:
@@ -120,7 +125,7 @@ class Template:
 def render_turns(turns: DataFrame, template: Template = Template()) -> DataFrame:
     """Each row's ``opening``, ``body`` and ``closing``, with the mildest escape that parses back.
 
-    Nothing is shuffled, so this also serves conversations that are too long for one row.
+    Nothing is shuffled, so the turns of a huge conversation are handled by many tasks.
     """
     source = turns.selectExpr(
         "conv_id", "turn", "coalesce(role, '') AS role", "coalesce(text, '') AS text"
@@ -143,22 +148,51 @@ def format_conversations(turns: DataFrame, template: Template = Template()) -> D
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text`` as one text per conversation.
 
     Returns ``conv_id``, ``formatted`` and ``loss_mask``: the ``start`` (from 0) and ``length`` of
-    each text of a loss role, in bytes of UTF-8. A conversation has to fit into one row.
+    each text of a loss role, in bytes of UTF-8. A conversation has to fit into one row; for longer
+    ones there is ``format_in_parts``.
 
     A null text or role is empty. Turns are ordered by ``turn``, nulls last, then by role and by the
     text as rendered; repeated rows are repeated turns. Rows with a null ``conv_id`` form one
     conversation. Other columns are ignored, and no rows give no conversations.
     """
-    rendered = render_turns(turns, template).drop("text")
-    earlier = (
-        Window.partitionBy("conv_id")
-        .orderBy(F.asc_nulls_last("turn"), "role", "body")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    piece = F.concat("opening", "body", "closing")
+    return _joined(_sortable_turns(turns, template), ["conv_id"], template)
+
+
+def format_in_parts(
+    turns: DataFrame, template: Template = Template(), part_bytes: int = PART_BYTES
+) -> DataFrame:
+    """``format_conversations`` with a row for each ``part``, so that no task holds a huge one.
+
+    Distributed prefix sums give each turn its place in its conversation, and part n has the turns
+    that start in the n-th stretch of ``part_bytes``. No turn is cut, so a part is longer by at most
+    one turn, and after a very long turn some numbers are skipped. Each part parses on its own and
+    has its own mask. Odd rows are treated as in ``format_conversations``.
+    """
+    if part_bytes < 1:
+        raise ValueError("A part has to hold at least one byte.")
+    # Unlike the id itself, a struct around it is never null.
+    keyed = _sortable_turns(turns, template).withColumn("conversation", F.struct("conv_id"))
+    sizes = {"before": F.octet_length(_piece())}
+    placed = with_prefix_sums(keyed, _TURN_ORDER, sizes, ["conversation"])
+    in_parts = placed.withColumn("part", F.expr(f"before DIV {part_bytes}"))
+    return _joined(in_parts, ["conv_id", "part"], template)
+
+
+def _sortable_turns(turns: DataFrame, template: Template) -> DataFrame:
+    return render_turns(turns, template).drop("text").withColumn("lacks_turn", F.isnull("turn"))
+
+
+def _piece() -> Column:
+    return F.concat("opening", "body", "closing")
+
+
+def _joined(rendered: DataFrame, keys: list[str], template: Template) -> DataFrame:
+    """The ``formatted`` text and ``loss_mask`` of the rendered turns that share the ``keys``."""
+    in_order = Window.partitionBy(*keys).orderBy(*_TURN_ORDER)
+    earlier, piece = in_order.rowsBetween(Window.unboundedPreceding, -1), _piece()
     before = F.coalesce(F.sum(F.octet_length(piece)).over(earlier), F.lit(0))
     placed = rendered.select(
-        "conv_id",
+        *keys,
         (before + len(template.begin.encode()) + F.octet_length("opening")).alias("start"),
         F.octet_length("body").alias("length"),
         piece.alias("piece"),
@@ -166,7 +200,7 @@ def format_conversations(turns: DataFrame, template: Template = Template()) -> D
     )
     pieces = F.sort_array(F.collect_list(F.struct("start", "piece")))["piece"]
     spans = F.collect_list(F.when(F.col("has_loss"), F.struct("start", "length")))
-    return placed.groupBy("conv_id").agg(
+    return placed.groupBy(*keys).agg(
         F.concat(F.lit(template.begin), F.array_join(pieces, "")).alias("formatted"),
         F.sort_array(spans).alias("loss_mask"),
     )

@@ -15,8 +15,8 @@ def with_prefix_sums(
 
     The rows are range-sorted, so a large group covers many ranges. Each range adds up its own rows
     and starts from the totals of the ranges before it. The ranges are stored, because their borders
-    come from a sample and would move if they were computed again. ``order`` must not tie within a
-    group, and ``groups`` must not be null.
+    come from a sample and would move if they were computed again. Rows that tie in ``order`` follow
+    each other in any order, and ``groups`` must not be null.
     """
     ranged = rows.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id())
     ranged = scratch_table(ranged)

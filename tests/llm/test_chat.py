@@ -6,7 +6,14 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from demarca.llm.chat import Template, format_conversations, masked_texts, render_turns, summarise
+from demarca.llm.chat import (
+    Template,
+    format_conversations,
+    format_in_parts,
+    masked_texts,
+    render_turns,
+    summarise,
+)
 from tests.llm.corpus import VERY_LONG, with_clashing_columns
 from tests.support import final_plan, rows_of, tuples
 
@@ -95,6 +102,29 @@ def test_odd_rows(spark):
     ]
 
 
+def test_a_huge_conversation_comes_in_bounded_parts_that_each_parse(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    huge = [(None, n, ["user", "assistant"][n % 2], f"é{n}</s>") for n in range(900)]
+    huge += [(None, None, "assistant", "again")] * 100
+    template, formatted = Template(), F.col("formatted")
+    rows = with_clashing_columns(turns(session, [*huge[::-1], (1, 0, "user", None)]))
+    read = format_in_parts(rows, part_bytes=500).select(
+        "conv_id",
+        "part",
+        F.octet_length(formatted).alias("n_bytes"),
+        template.parse(formatted).alias("turns"),
+        masked_texts(formatted, F.col("loss_mask")).alias("learned"),
+    )
+    *parts, short = rows_of(read.orderBy("conv_id", "part"))
+    assert (short["part"], short["turns"]) == (0, [{"role": "user", "text": ""}])
+    assert all(part["n_bytes"] < 540 for part in parts)
+    recovered = [(turn["role"], turn["text"]) for part in parts for turn in part["turns"]]
+    assert recovered == [row[2:] for row in huge]
+    learned = [text for part in parts for text in part["learned"]]
+    assert learned == [text for *_, role, text in huge if role == "assistant"]
+
+
 def test_one_shuffle_and_no_python(spark, sample_dir):
     conversations = spark.read.parquet(f"{sample_dir}/conversations.parquet")
     plan = final_plan(summarise(format_conversations(conversations)))
@@ -103,6 +133,7 @@ def test_one_shuffle_and_no_python(spark, sample_dir):
 
 def test_no_turns(spark):
     assert format_conversations(turns(spark, [])).isEmpty()
+    assert format_in_parts(turns(spark, [])).isEmpty()
 
 
 @pytest.mark.parametrize("marks", [{"user": ("[ROLE]u", "[/U]")}, {"user": ("User:", "[/U]")}])
