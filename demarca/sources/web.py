@@ -2,6 +2,7 @@
 
 import http.client
 import ipaddress
+import socket
 import time
 import urllib.error
 import urllib.parse
@@ -61,15 +62,22 @@ def final_status(url: str, open_url: Callable = _open) -> int | None:
 
 
 def _is_public(url: urllib.parse.SplitResult) -> bool:
-    """A link that only works inside the cluster's own network is of no use to a reader."""
+    """A link that only works inside the cluster's own network is of no use to a reader.
+
+    A name is judged by the addresses that it resolves to, as are short forms such as ``127.1``. One
+    that does not resolve raises ``OSError``, as a request to it would.
+    """
     if url.scheme not in ("http", "https"):
         return False
-    hostname = url.hostname or ""
+    hostname = urllib.parse.unquote(url.hostname or "")
     try:
         return ipaddress.ip_address(hostname).is_global
     except ValueError:
         name, _, domain = hostname.rstrip(".").rpartition(".")
-        return bool(name) and domain not in RESERVED_DOMAINS
+    if not name or domain in RESERVED_DOMAINS:
+        return False
+    found = socket.getaddrinfo(hostname, None, type=socket.SOCK_STREAM)
+    return all(ipaddress.ip_address(address[0]).is_global for *_, address in found)
 
 
 def probe_urls(

@@ -1,6 +1,7 @@
 import contextlib
 import io
 import random
+import socket
 import urllib.error
 import urllib.request
 from types import SimpleNamespace
@@ -123,7 +124,26 @@ def test_a_busy_host_is_shared_by_a_few_tasks(spark):
     assert 1 < len(per_task) <= 3 and sum(per_task) == 500
 
 
-def test_final_status():
+@pytest.fixture
+def name_service(monkeypatch):
+    """Stands in for the name service; the records are made up and no server is asked."""
+    records = {
+        "example.org": ["93.184.215.14"],
+        "example.com": ["93.184.215.14"],
+        "inside.example.org": ["93.184.215.14", "169.254.0.9"],
+    }
+    resolve = socket.getaddrinfo
+
+    def look_up(host: str, port: int | None, *args, **options):
+        if port is not None:
+            return resolve(host, port, *args, **options)
+        numbers = records.get(host, [host])
+        return [resolve(number, None, flags=socket.AI_NUMERICHOST)[0] for number in numbers]
+
+    monkeypatch.setattr(socket, "getaddrinfo", look_up)
+
+
+def test_final_status(name_service):
     asked = []
 
     def open_url(url: str, timeout: float):
@@ -147,13 +167,18 @@ def test_final_status():
         "http://localhost/",
         "http://10.0.0.1/",
         "http://[::1]/",
+        "http://127.1/",
+        "http://0x7f.0.0.1/",
+        "http://%31%30.0.0.1/",
+        "http://inside.example.org/",
+        "http://unknown.example.org/",
         GOOD_URL,
     ):
         assert final_status(url, open_url) is None
     assert len(asked) == 3
 
 
-def test_redirects_are_followed_to_public_addresses_only():
+def test_redirects_are_followed_to_public_addresses_only(name_service):
     class Pretend(urllib.request.HTTPHandler):
         """Stands in for the network; the addresses are made up and never contacted."""
 
@@ -168,4 +193,5 @@ def test_redirects_are_followed_to_public_addresses_only():
     asked, opener = [], urllib.request.build_opener(PublicRedirects, Pretend)
     assert final_status("http://example.org/?to=http://example.com/", opener.open) == 200
     assert final_status("http://example.org/?to=http://10.0.0.1/", opener.open) == 302
-    assert asked == ["example.org", "example.com", "example.org"]
+    assert final_status("http://example.org/?to=http://inside.example.org/", opener.open) == 302
+    assert asked == ["example.org", "example.com", "example.org", "example.org"]
