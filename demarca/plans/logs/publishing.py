@@ -5,12 +5,20 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demarca.functions.cells import CELLS
+from demarca.functions.cells import CELLS, EXTRA_CELLS
 from demarca.functions.times import utc_text
 from demarca.operators.balance import fan_out_join, skew_join
 from demarca.operators.messages import LOG, SEPARATOR, distinct_messages
 from demarca.plans.inputs import current_rows
-from demarca.sources.csv_logs import BREAK_COLUMN, csv_cells, log_folder, read_logs, write_logs
+from demarca.sources.csv_logs import (
+    BREAK_COLUMN,
+    csv_cells,
+    extra_csv_cells,
+    log_folder,
+    read_logs,
+    with_extra_titles,
+    write_logs,
+)
 from demarca.sources.store import StoredTable
 from demarca.sources.tables import Tables
 from demarca.workspace import fresh_folder, scratch_table
@@ -34,7 +42,8 @@ class PublishedLogs:
     def publish(self, logs: DataFrame, rows: DataFrame) -> None:
         """Pair log rows with the sheet rows of their file name and write each log as wide CSV.
 
-        A log takes the place of its earlier version when the catalog is updated, at the very end.
+        The editors' own columns stand just before the break column. A log takes the place of its
+        earlier version when the catalog is updated, at the very end.
         """
         run = f"run-{uuid.uuid4().hex}"
         micros = F.pmod(F.unix_micros("logged_at"), 1_000_000)
@@ -46,32 +55,39 @@ class PublishedLogs:
             ["release_id", "name"],
         )
         titles = ["row_id", *_TEXT_COLUMNS]
+        headers = logs.select(*LOG, "log").distinct().withColumn("titles", F.lit(titles))
+        cells = csv_cells(titles)
+        if EXTRA_CELLS in rows.columns:
+            headers, cells = with_extra_titles(headers, rows), F.concat(cells, extra_csv_cells())
         lines = pairs.select(
             "log",
             F.col("row_id").alias("position"),
-            csv_cells(titles).alias("cells"),
+            cells.alias("cells"),
             distinct_messages("error_text", "warning_text").alias("messages"),
         )
-        names = logs.select(*LOG, "log").distinct()
         target = f"{self.path}/run={run}"
-        widths = write_logs(names.withColumn("titles", F.lit(titles)), scratch_table(lines), target)
+        widths = write_logs(headers, scratch_table(lines), target)
+        names = headers.select(*LOG, "log", (F.size("titles") - len(titles)).alias("n_extra"))
         place = {"run": F.lit(run), "path": F.concat(F.lit(f"{target}/log="), "log")}
         self.catalog.load(names.join(widths, "log").withColumns(place))
 
     def read(self) -> DataFrame:
-        """The lines of the current version of every log, up to the break column.
+        """The lines of the current version of every log, with the columns that all logs have.
 
         Only the folders in the catalog are opened. Their names pass through this process, like
         those of all files that a scan reads.
         """
         catalog = self.catalog.read()
-        texts = (*_TEXT_COLUMNS, BREAK_COLUMN, "run", "log")
+        current = catalog.select("path", "n_columns", "n_extra").toArrow().to_pydict()
+        further = [f"further_{n}" for n in range(max(current["n_extra"], default=0) + 1)]
+        version = ["run", "log"]
+        texts = (*_TEXT_COLUMNS, *further, *version)
         columns = "row_id BIGINT, " + ", ".join(f"{name} STRING" for name in texts)
-        current = catalog.select("path", "n_columns").toArrow().to_pydict()
         widest = max(current["n_columns"], default=0)
         lines = read_logs(self.spark, self.path, current["path"], columns, widest)
-        version = ["run", "log"]
-        return skew_join(lines, catalog.select(*LOG, *version), version).drop(*version)
+        break_cell = F.array(*further)[F.col("n_extra")].alias(BREAK_COLUMN)
+        known = skew_join(lines, catalog.select(*LOG, *version, "n_extra"), version)
+        return known.select("row_id", *_TEXT_COLUMNS, break_cell, *LOG)
 
 
 def check_log_publish(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from demarca.plans.logs.publishing import PublishedLogs, check_log_publish
 from demarca.streaming.links import stream_link_status
 from tests.awkward import GOOD_URL, sheet_row
 from tests.shapes import SQUARE
-from tests.support import arrow_table, at, tuples
+from tests.support import arrow_table, at, csv_parts, tuples
 
 SHEETS = {
     "releases": [(name, None, at(0)) for name in "rs"],
@@ -34,6 +34,21 @@ def test_a_log_that_has_shrunk_replaces_its_wider_version(spark, make_tables, ou
     assert sum("/merged_logs/" in file for file in scanned) == 2
 
 
+def test_a_column_that_the_editors_have_added_reaches_the_merged_log(spark, make_tables, out_dir):
+    logs = [(release, at(1), "a.zip", "long message", "") for release in "rs"]
+    check_log_publish(spark, make_tables(**SHEETS, past_logs=logs), out_dir)
+    data_dir = make_tables(**SHEETS, past_logs=logs[:1])
+    rows = arrow_table("sheet_rows", SHEETS["sheet_rows"])
+    pq.write_table(rows.append_column("Editor", [['"K."', None]]), f"{data_dir}/sheet_rows.parquet")
+
+    published = check_log_publish(spark, data_dir, out_dir)
+    assert tuples(published, "release_id", "break_column") == [("r", "|"), ("s", "|")]
+    paths = dict(tuples(PublishedLogs(spark, out_dir).catalog.read(), "release_id", "path"))
+    ((header, line),) = csv_parts(paths["r"])
+    assert header[-3:-1] == ["Editor", "break_column"]
+    assert line[-3:] == ['"K."', "|", "long message"]
+
+
 def test_a_file_that_has_lost_its_shapes_loses_its_vertices(spark, make_tables, out_dir):
     for coords, n_vertices in (([[SQUARE]], 5), (None, 0)):
         rows = [(1, "r", "r/a.zip", None, None, "Polygon", coords)]
