@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from demarca.functions import points as P
 from demarca.operators.balance import join_stored_list, skew_join
 from demarca.operators.geometry.rings import ENDS, borders
 from demarca.workspace import scratch_table
@@ -50,9 +51,11 @@ def repeated_outlines(features: DataFrame) -> DataFrame:
 def without_copies(features: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Keep one feature per file and outline, so that a pile of copies is compared only once.
 
-    Also returns the rows of ``with_original``, to hand the results on to the copies.
+    Also returns the rows of ``with_original``, to hand the results on to the copies. They have the
+    ``n_points`` of each feature.
     """
     features = features.select("feature_id", "file_path", "geom_type", "coords")
-    originals = scratch_table(with_original(features))
+    measured = features.withColumn("n_points", F.expr(P.count_points()))
+    originals = scratch_table(with_original(measured))
     copies = originals.where("feature_id != original_id").select("feature_id")
     return join_stored_list(features, copies, "feature_id", "anti"), originals

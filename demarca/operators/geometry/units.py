@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from demarca.functions import points as P
-from demarca.operators.balance import fan_out_join, join_in_place, skew_join
+from demarca.operators.balance import fan_out_join, join_stored_list, skew_join
 from demarca.operators.geometry.copies import without_copies
 from demarca.operators.geometry.location import Rays
 from demarca.operators.geometry.rings import sound_rings, with_computed
 from demarca.operators.geometry.search import find_contacts, locate
-from demarca.operators.geometry.tiles import cut_into_runs, tile
+from demarca.operators.geometry.tiles import cut_into_runs, one_tile_each, tile
 from demarca.workspace import scratch_table
 
 # Files are shuffled in any case, so their tiles can be small, which evens out the tasks.
@@ -24,12 +24,8 @@ _LAYER_PATH = r"^([^/]*)/ADM([0-9])/([A-Z]{3})_ADM\2\.zip\z"
 def border_crossings(features: DataFrame, capacity: int = FILE_TILE_POINTS) -> DataFrame:
     """Each pair of features of one file whose segments cross, and how many pairs of them do."""
     distinct, originals = without_copies(features)
-    runs = cut_into_runs(sound_rings(distinct).drop("geom_type"), capacity)
-    crossings = (
-        find_contacts(tile(runs, "file_path", capacity=capacity), ["cross"])
-        .groupBy("feature_id_a", "feature_id_b")
-        .count()
-    )
+    tiles = _tiles(distinct, originals.where("feature_id = original_id"), "file_path", capacity)
+    crossings = find_contacts(tiles, ["cross"]).groupBy("feature_id_a", "feature_id_b").count()
     one = originals.selectExpr("original_id AS feature_id_a", "feature_id AS one", "file_path")
     other = originals.selectExpr("original_id AS feature_id_b", "feature_id AS other")
     crossings = scratch_table(skew_join(one, crossings, "feature_id_a"))
@@ -45,6 +41,27 @@ def border_crossings(features: DataFrame, capacity: int = FILE_TILE_POINTS) -> D
     )
 
 
+def _tiles(
+    features: DataFrame, sizes: DataFrame, scope: str, capacity: int, **options
+) -> DataFrame:
+    """The tiles of each ``scope``, given the ``n_points`` of its features in ``sizes``.
+
+    Most scopes fit into one tile and go straight into the shuffle. Only the points of the others
+    are stored and divided, by ``tile`` with its further ``options``.
+    """
+    loads = sizes.groupBy(scope).agg(F.sum("n_points").alias("load"))
+    crowded = scratch_table(loads.where(F.col("load") > capacity).select(scope))
+
+    def runs_of(rows: DataFrame) -> DataFrame:
+        return cut_into_runs(sound_rings(rows).drop("geom_type"), capacity)
+
+    if crowded.isEmpty():
+        return one_tile_each(runs_of(features), scope)
+    small, large = (join_stored_list(features, crowded, scope, how) for how in ("anti", "semi"))
+    divided = tile(runs_of(large), scope, capacity=capacity, **options)
+    return one_tile_each(runs_of(small), scope).unionByName(divided)
+
+
 def parent_files(features: DataFrame) -> DataFrame:
     """Each ``child`` file with its ``parent``: the next coarser level of the same country."""
     release, level, country = (F.regexp_extract("child", _LAYER_PATH, part) for part in (1, 2, 3))
@@ -65,9 +82,9 @@ def parent_units(features: DataFrame, capacity: int = FILE_TILE_POINTS) -> DataF
         "child AS pair", "stack(2, child, false, parent, true) AS (file_path, is_parent)"
     )
     distinct, originals = without_copies(features)
-    in_roles = join_in_place(distinct, roles, "file_path").drop("file_path")
-    runs = cut_into_runs(sound_rings(in_roles).drop("geom_type"), capacity)
-    tiles = tile(runs, "pair", for_rays=True, capacity=capacity, target_flag="is_parent")
+    in_roles = join_stored_list(distinct, roles, "file_path").drop("file_path")
+    sizes = skew_join(originals.where("feature_id = original_id"), roles, "file_path")
+    tiles = _tiles(in_roles, sizes, "pair", capacity, for_rays=True, target_flag="is_parent")
     best = (
         locate(tiles, Rays(["feature_id"], ["feature_id"], target_flag="is_parent"))
         .where("n_inside + n_on > 0")
