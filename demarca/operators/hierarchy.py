@@ -105,19 +105,21 @@ def ancestors(links: DataFrame) -> DataFrame:
     """Each ``node`` of ``links`` with each ``ancestor`` that its ``parent`` links lead to, once.
 
     A pass extends only the pairs at the greatest distance known so far, so that in a tree every
-    pair is produced exactly once.
+    pair is produced exactly once. It stores only the pairs that are new.
     """
-    pairs = scratch_table(
+    pairs = newest = scratch_table(
         links.selectExpr("node", "parent AS ancestor", "1L AS distance").distinct()
     )
     reach = 1
-    while not (frontier := pairs.where(f"distance = {reach}")).isEmpty():
+    while not (frontier := newest.where(f"distance = {reach}")).isEmpty():
         beyond = skew_join(
             frontier.selectExpr("node", "ancestor AS via"),
             pairs.withColumnRenamed("node", "via"),
             "via",
         ).selectExpr("node", "ancestor", f"distance + {reach} AS distance")
         nearest = F.min("distance").alias("distance")
-        pairs = scratch_table(pairs.union(beyond).groupBy("node", "ancestor").agg(nearest))
+        reached = pairs.union(beyond).groupBy("node", "ancestor").agg(nearest)
+        newest = scratch_table(reached.where(f"distance > {reach}"))
+        pairs = pairs.union(newest)
         reach *= 2
     return pairs.drop("distance")
