@@ -99,10 +99,17 @@ def join_stored_list(
     return skew_join(heavy, wanted.hint("merge"), on, how)
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Deal a scan out to all cores if it has fewer splits than that; a large one is left alone."""
+def spread(scan: DataFrame, key: str, order: Sequence[str] = ()) -> DataFrame:
+    """Deal a scan out to all cores if it has fewer splits than that; a large one is left alone.
+
+    Dealt rows are sorted by ``order``, so that a second attempt of a task gets them as the first
+    one did.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
+    if scan.rdd.getNumPartitions() >= cores:
+        return scan
+    dealt = scan.repartition(cores, key)
+    return dealt.sortWithinPartitions(*order) if order else dealt
 
 
 def with_even_slices(
