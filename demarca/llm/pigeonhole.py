@@ -78,6 +78,9 @@ def candidate_lists(docs: DataFrame, similarity: Similarity, n_shingles: int) ->
     ``text_hash`` is the ``xxhash64`` of the text, and ``n_shingles`` the sum of the set sizes.
     Index entries far outnumber the documents, so they cross the shuffle as arrays, in buckets of
     bounded size. Only those with a match become rows.
+
+    Where an entry goes depends on its batch. So a task that is run again has to get its rows in the
+    same order, as it does from a stored table or after a sort.
     """
     entries_per_shingle = 2 * (1 / similarity.threshold - 1 + 1 / similarity.deletions_every)
     n_batches = int(n_shingles * entries_per_shingle) // ENTRIES_AT_ONCE + 1
@@ -175,7 +178,8 @@ def _parcels(entries: pa.Table, n_buckets: int) -> pa.RecordBatch:
     """Deal entries into buckets by key, as one row of arrays for each bucket.
 
     Of a crowded key only the first holder goes to the key's bucket, to tell it of the ``crowd``.
-    The others are known to have a match and are dealt out evenly.
+    The others are known to have a match and are dealt out by text. Each batch does that with a salt
+    of its own, so that the copies of a common text do not pile up in one bucket.
     """
     keys = entries["key"].to_numpy()
     order, starts, counts = _runs(keys)
@@ -183,7 +187,8 @@ def _parcels(entries: pa.Table, n_buckets: int) -> pa.RecordBatch:
     crowd[order] = np.repeat(np.where(counts >= _CROWD, counts, 0), counts)
     is_moved = crowd > 0
     is_moved[order[starts]] = False
-    buckets = np.where(is_moved, entries["text_hash"].to_numpy(), keys) % n_buckets
+    salted = entries["text_hash"].to_numpy() ^ keys.sum()
+    buckets = np.where(is_moved, salted, keys) % n_buckets
 
     by_bucket = np.argsort(buckets.astype(np.min_scalar_type(n_buckets)), kind="stable")
     firsts = np.flatnonzero(is_first(buckets[by_bucket]))
@@ -216,7 +221,14 @@ def _matches(parcels: pa.Table, n_batches: int) -> pa.Table:
     matched = entries.drop_columns(["key", "crowd"]).take(order[np.repeat(is_shared, counts)])
     for name, values in (("list_id", list_ids), ("cost", costs)):
         matched = matched.append_column(name, [np.repeat(values[is_shared], counts[is_shared])])
-    return matched
+    return _without_repeats(matched)
+
+
+def _without_repeats(matched: pa.Table) -> pa.Table:
+    """One row for each unit of a text and each of its lists, however many copies the text has."""
+    columns = [matched[name].to_numpy() for name in ("list_id", "unit", "bands_below", "text_hash")]
+    order = np.lexsort(columns)
+    return matched.take(order[np.any([is_first(column[order]) for column in columns], axis=0)])
 
 
 def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

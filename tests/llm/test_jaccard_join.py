@@ -9,9 +9,10 @@ import pyarrow as pa
 import pytest
 
 from demarca.llm.jaccard_join import Blocking, drop_near_duplicates, similar_groups, similar_pairs
-from demarca.llm.pigeonhole import Similarity, candidate_lists, index_entries
+from demarca.llm.pigeonhole import Similarity, _matches, _parcels, candidate_lists, index_entries
 from demarca.llm.queries import near_duplicate_groups
 from demarca.llm.shingles import hashed_sets
+from demarca.llm.texts import hash_strings
 from tests.llm.corpus import ODD_DOCUMENTS, altered, nulls_last, prose, table_rows, words
 from tests.support import assert_same, tuples
 
@@ -120,6 +121,27 @@ def test_a_common_passage_makes_no_candidates(make_docs):
     assert candidate_lists(make_docs(rows), Similarity(3, 0.9), 120_000).isEmpty()
 
 
+def entries_of(texts: list[str]) -> pa.Table:
+    texts = pa.array(texts)
+    hashes = hash_strings(texts).view(np.int64)
+    return pa.concat_tables(index_entries(hashed_sets(texts, 3), hashes, Similarity(3, 0.9)))
+
+
+def test_copies_in_many_batches_give_no_more_matches_than_one():
+    parcel = _parcels(entries_of([prose(1, 200), prose(1, 201)]), n_buckets=1)
+    once, often = (_matches(pa.Table.from_batches([parcel] * n), n) for n in (1, 50))
+    assert len(often) == len(once) > 0
+
+
+def test_copies_with_crowded_keys_do_not_pile_up_in_their_buckets():
+    family = [prose(1, 200) + f" end{number}" for number in range(20)]
+    batches = [_parcels(entries_of([*family, prose(n, 30)]), 1009) for n in range(2, 102)]
+    holder = hash_strings(pa.array(family)).view(np.int64)[7]
+    parcels = pa.Table.from_batches(batches).to_pydict()
+    loads = np.bincount(parcels["bucket"], [held.count(holder) for held in parcels["text_hash"]])
+    assert loads.max() < loads.sum() / 10
+
+
 def test_sets_exactly_on_the_threshold_link(make_docs):
     rows = [(1, prose(1, 9)), (2, prose(1, 10)), (3, prose(2, 8)), (4, prose(2, 9))]
     found = similar_groups(make_docs(rows), Similarity(1, 0.9))
