@@ -73,7 +73,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connect the documents whose sets of three-word shingles are at least 90% alike."""
-    docs = spread(read_table(spark, data_dir, "documents"), "doc_id")
+    docs = spread(read_table(spark, data_dir, "documents"), "doc_id", order=["doc_id", "text"])
     groups = similar_groups(docs, Similarity(width=3, threshold=0.9))
     return groups.select("doc_id", "n_shingles", "component_id")
 
