@@ -51,16 +51,20 @@ def toxicity_classifier(docs: DataFrame, labels: DataFrame) -> Classifier:
     """Learn from the documents outside the first of five folds.
 
     Those marked ``toxic`` are the confirmed examples, and all of them are the unlabelled text. The
-    other labels serve only to estimate the share of toxic documents. Null labels are ignored, and a
-    document with several labels is toxic if one says so.
+    other labels serve only to estimate the share of toxic texts, in which copies count once. Null
+    labels are ignored, and a text with several labels is toxic if one says so.
     """
     training = docs.select("doc_id", "text").where(~in_fold(0, 5))
     known = labels.where(~in_fold(0, 5) & F.isnotnull("doc_id") & F.isnotnull("toxic"))
     verdicts = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
-    prior = verdicts.agg(F.avg("toxic")).first()[0] or 0.0
-    confirmed = verdicts.where("toxic = 1").select("doc_id")
-    toxic = join_in_place(training, confirmed, "doc_id", "left_semi")
-    return fit_classifier(toxic, training, prior)
+    labelled = scratch_table(
+        join_in_place(training, verdicts, "doc_id")
+        .selectExpr("xxhash64(text) AS text_hash", "toxic", "IF(toxic = 1, text, NULL) AS text")
+        .distinct()
+    )
+    by_text = labelled.groupBy("text_hash").agg(F.max("toxic").alias("toxic"))
+    prior = by_text.agg(F.avg("toxic")).first()[0] or 0.0
+    return fit_classifier(labelled.where("toxic = 1"), training, prior)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

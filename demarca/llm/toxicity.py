@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from demarca.llm.terms import count_terms
 from demarca.llm.texts import bounds_of, slices
+from demarca.operators.balance import join_stored_list
 from demarca.workspace import scratch_table
 
 THRESHOLD = 0.5
@@ -101,14 +102,15 @@ class Examples(NamedTuple):
 def fit_classifier(
     toxic: DataFrame, unlabelled: DataFrame, prior: float, training: Training = Training()
 ) -> Classifier:
-    """Learn from the ``text`` of confirmed toxic rows, and of rows of which ``prior`` are toxic.
+    """Learn from the ``text`` of confirmed toxic rows and of unlabelled ones.
 
-    Copies of a toxic text count once. Null and empty texts have no terms. Without toxic or without
-    unlabelled rows, or with a prior of 0, the classifier calls nothing toxic.
+    Copies of a text count once on either side, so ``prior`` is the toxic share of the distinct
+    unlabelled texts. Null and empty texts have no terms. Without toxic or without unlabelled rows,
+    or with a prior of 0, the classifier calls nothing toxic.
     """
     toxic = scratch_table(toxic.select("text").distinct())
-    unlabelled = unlabelled.select("text")
-    n_toxic, n_unlabelled = toxic.count(), unlabelled.count()
+    n_toxic = toxic.count()
+    unlabelled, n_unlabelled = _distinct_texts(unlabelled)
     terms = np.empty(0, np.int64)
     if n_toxic and n_unlabelled and prior > 0:
         terms = _telling_terms(toxic, n_toxic, unlabelled, n_unlabelled, prior, training)
@@ -177,6 +179,17 @@ def _examples_of(texts: pa.Array, terms: np.ndarray) -> Examples:
     return Examples(found.owners.repeat(2), features.ravel(), values.ravel(), len(texts))
 
 
+def _distinct_texts(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Each ``text`` once, and their number. Only those whose hash is repeated are compared."""
+    hashed = rows.select("text", F.xxhash64("text").alias("text_hash"))
+    sizes = scratch_table(hashed.groupBy("text_hash").agg(F.count("*").alias("n_rows")))
+    repeated = sizes.where("n_rows > 1").select("text_hash")
+    single = join_stored_list(hashed, repeated, "text_hash", "left_anti").select("text")
+    copies = join_stored_list(hashed, repeated, "text_hash", "left_semi").select("text")
+    copied = scratch_table(copies.distinct())
+    return single.union(copied), sizes.where("n_rows = 1").count() + copied.count()
+
+
 def _telling_terms(
     toxic: DataFrame,
     n_toxic: int,

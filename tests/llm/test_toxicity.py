@@ -61,6 +61,22 @@ def test_unlabelled_toxic_texts_are_not_taken_for_clean(make_docs, classifier):
     assert tuples(kept, "doc_id") == [(n,) for n in range(1900, 2100) if n % 5]
 
 
+@pytest.mark.parametrize("copies_are_labelled", [False, True])
+def test_a_much_copied_toxic_text_does_not_change_the_model(spark, make_docs, copies_are_labelled):
+    def fit(rows, labels):
+        table = spark.createDataFrame(labels, "doc_id BIGINT, toxic INT").coalesce(2)
+        return toxicity_classifier(make_docs(rows), table)
+
+    rows = [(n, rude(n) if n % 5 == 0 else prose(n, 40, 300)) for n in range(1000)]
+    labels = [(n, int(n % 5 == 0)) for n in range(400)]
+    copies = [(n, rude(5)) for n in range(1000, 1500)]
+    plain = fit(rows, labels)
+    flooded = fit(rows + copies, labels + [(n, 1) for n, _ in copies if copies_are_labelled])
+    kept = drop_toxic(make_docs(rows + copies), flooded)
+    assert tuples(kept, "doc_id") == [(n,) for n in range(1000) if n % 5]
+    assert np.array_equal(plain.terms, flooded.terms) and plain.bias == flooded.bias
+
+
 def test_the_estimated_risk_on_clean_texts_stays_above_zero():
     """Each text has a feature of its own, so without the correction it would fall to -prior."""
     toxic = Examples(np.arange(50), np.arange(50), np.ones(50), 50)
