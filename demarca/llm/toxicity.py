@@ -13,6 +13,7 @@ are then fitted with numpy on a sample of bounded size.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -29,6 +30,8 @@ THRESHOLD = 0.5
 
 # Added to the length of a text, so that one word of a very short text is not a high density.
 _SMOOTHING_WORDS = 20
+# A task adds up the term counts of so many slices before it hands them to Spark.
+_SLICES_PER_SUM = 8
 
 
 @dataclass(frozen=True)
@@ -36,19 +39,16 @@ class Training:
     """The settings of ``fit_classifier``.
 
     The weights are fitted on at most ``max_examples`` toxic and as many unlabelled texts, drawn by
-    their hash. The model considers the ``max_candidates`` terms that most toxic texts contain, and
-    keeps at most ``max_terms``: those whose excess in toxic texts has the highest log-likelihood
-    ratio, which must be at least ``min_evidence``. A term also has to make a text less likely to be
-    clean, by the share ``min_gain``; this keeps out common words, which in a large corpus are
-    significant without being telling. Weights and their squares cost ``penalty``.
+    their hash. Every term gets weights of its own if its excess in toxic texts has a log-likelihood
+    ratio of at least ``min_evidence``, and if it makes a text less likely to be clean by the share
+    ``min_gain``. The latter keeps out common words, which in a large corpus are significant without
+    being telling. Weights and their squares cost ``penalty``.
 
     A prior that is too low teaches the model that some unlabelled toxic texts are clean, while one
     that is a little too high does next to no harm. It is therefore raised by ``prior_margin``.
     """
 
     max_examples: int = 20_000
-    max_candidates: int = 200_000
-    max_terms: int = 2048
     min_evidence: float = 2.5
     min_gain: float = 0.1
     penalty: float = 0.01
@@ -199,40 +199,35 @@ def _telling_terms(
     training: Training,
 ) -> np.ndarray:
     """The terms that toxic texts contain more often than chance explains, sorted."""
-    candidates = scratch_table(
+    candidates = (
         _text_counts(toxic)
         .where(F.col("n_texts") >= min(2, n_toxic))
-        .orderBy(F.desc("n_texts"), "term")
-        .limit(training.max_candidates)
         .withColumnRenamed("n_texts", "n_toxic")
     )
-    counts = candidates.join(_text_counts(unlabelled, _sorted_terms(candidates)), "term", "left")
+    counts = candidates.join(_text_counts(unlabelled), "term", "left")
     seen = F.col("n_toxic") / (n_toxic + 0.5)
     usual = (F.coalesce("n_texts", F.lit(0)) + 0.5) / (n_unlabelled + 1)
     evidence = n_toxic * (seen * F.log(seen / usual) + (1 - seen) * F.log((1 - seen) / (1 - usual)))
     gains = prior * seen / usual > prior + training.min_gain * (1 - prior)
     telling = counts.where(gains & (evidence >= training.min_evidence))
-    return _sorted_terms(telling.orderBy(evidence.desc(), "term").limit(training.max_terms))
+    return np.sort(telling.select("term").toArrow()["term"].to_numpy())
 
 
-def _sorted_terms(rows: DataFrame) -> np.ndarray:
-    return np.sort(rows.select("term").toArrow()["term"].to_numpy())
+def _text_counts(texts: DataFrame) -> DataFrame:
+    """In how many texts each term occurs."""
 
-
-def _text_counts(texts: DataFrame, known: np.ndarray | None = None) -> DataFrame:
-    """In how many texts each term occurs, or each of the ``known`` terms."""
+    def count_slice(part: pa.Array) -> pa.Table:
+        found = count_terms(part)
+        return pa.table({"term": found.terms, "n": np.bincount(found.places)})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (batch["text"][rows] for batch in batches for rows in slices(batch["text"]))
-        found = (count_terms(part, known) for part in parts)
-        counted = ((f.terms, np.bincount(f.places, minlength=len(f.terms))) for f in found)
-        if known is not None:
-            counted = [(known, sum((n for _, n in counted), np.zeros(len(known), np.int64)))]
-        for terms, n in counted:
-            yield pa.record_batch({"term": terms[n > 0], "n": n[n > 0]})
-
-    partial = texts.mapInArrow(count, "term BIGINT, n BIGINT")
-    return partial.groupBy("term").agg(F.sum("n").alias("n_texts"))
+        for counted in batched(map(count_slice, parts), _SLICES_PER_SUM):
+            by_term = pa.concat_tables(counted).group_by("term", use_threads=False)
+            yield from by_term.aggregate([("n", "sum")]).select(["term", "n_sum"]).to_batches()
+
+    partial = texts.mapInArrow(count, "term BIGINT, n_sum BIGINT")
+    return partial.groupBy("term").agg(F.sum("n_sum").alias("n_texts"))
 
 
 def _sample(texts: DataFrame, n_texts: int, terms: np.ndarray, max_examples: int) -> Examples:

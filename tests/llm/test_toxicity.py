@@ -1,5 +1,6 @@
 import random
 import zlib
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -77,6 +78,22 @@ def test_a_much_copied_toxic_text_does_not_change_the_model(spark, make_docs, co
     assert np.array_equal(plain.terms, flooded.terms) and plain.bias == flooded.bias
 
 
+@pytest.mark.parametrize("n_harmless, n_insults", [(40_000, 0), (0, 400)])
+def test_a_rare_insult_counts_among_many_more_frequent_terms(make_docs, n_harmless, n_insults):
+    # Random letters, made up for the test, stand in for harmless words and for frequent insults.
+    chance = random.Random(0)
+    harmless, insults = (
+        " ".join("".join(chance.choices(ascii_lowercase, k=9)) for _ in range(n_words))
+        for n_words in (n_harmless, n_insults)
+    )
+    toxic = [(n, f"{n} {harmless} {insults} snarfle") for n in range(8)]
+    toxic += [(n, f"{n} grobnak") for n in range(8, 14)]
+    clean = [(n, f"{n} {harmless}") for n in range(14, 56)]
+    classifier = fit_classifier(make_docs(toxic), make_docs(toxic + clean), 0.25)
+    kept = drop_toxic(make_docs([(1, "you grobnak"), (2, "you there")]), classifier)
+    assert tuples(kept, "doc_id") == [(2,)]
+
+
 def test_the_estimated_risk_on_clean_texts_stays_above_zero():
     """Each text has a feature of its own, so without the correction it would fall to -prior."""
     toxic = Examples(np.arange(50), np.arange(50), np.ones(50), 50)
