@@ -129,10 +129,10 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth vector, the 20 others with the highest inner product, in whole 64ths."""
-    # Components that are not finite, or too large for an integer, become null.
-    steps = "transform(embedding, x -> if(abs(double(x)) < 1e15, floor(64 * double(x)), NULL))"
+    # ``floor`` gives a 64-bit integer. Larger components are whole as they are, or not finite.
+    steps = "transform(embedding, x -> if(abs(double(x)) < 1e15, floor(64D * x), 64D * x))"
     vectors = read_table(spark, data_dir, "embeddings").withColumn("embedding", F.expr(steps))
-    return top_k(vectors.where("vec_id % 20 = 0"), vectors, k=20)
+    return top_k(vectors.where("vec_id % 20 = 0"), vectors, k=20, whole_numbers=True)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,9 @@ the pairs that the bounds rule out, from coarse to fine, and scores the survivor
 """
 
 import math
+import sys
+from collections.abc import Iterator
+from fractions import Fraction
 from typing import NamedTuple
 
 import numpy as np
@@ -28,8 +31,16 @@ from demarca.workspace import scratch_table
 METRICS = ("inner_product", "euclidean")
 COMPONENTS_PER_BLOCK = 2**20
 
-# Scores of longer vectors could overflow 64-bit integers, or doubles.
-_MAX_SQUARED_LENGTH = {"bigint": 2.0**60, "double": 1e300}
+# Pairs with a longer vector could overflow 64-bit integers, or doubles, and need wider arithmetic.
+_SAFE_SQUARED_LENGTH = {"bigint": 2.0**60, "double": 1e300}
+_SCORE_RANGE = {
+    "bigint": (-(2**63), 2**63 - 1),
+    "double": (-sys.float_info.max, sys.float_info.max),
+}
+# A score outside its range is ranked by ``excess``: its bytes, offset so that they sort as it does.
+# They hold any sum of products of doubles. ``_IN_RANGE`` sorts between negative and positive ones.
+_EXCESS_BYTES = 264
+_IN_RANGE = b"\x80"
 _QUERIES_AT_ONCE = 256
 _CANDIDATES_AT_ONCE = 512
 _COMPONENTS_AT_ONCE = 2**16
@@ -75,41 +86,44 @@ def top_k(
     metric: str = "inner_product",
     skip_own_id: bool = True,
     components_per_block: int = COMPONENTS_PER_BLOCK,
+    whole_numbers: bool = False,
 ) -> DataFrame:
     """The ``k`` best candidates for each query: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Both inputs have a ``vec_id`` and an ``embedding``. The score is the inner product, or minus the
-    squared distance. It is an exact integer if both sides hold integers. Ties go to the smaller id,
-    and with fewer than ``k`` candidates all are returned.
+    squared distance. It is an exact integer if both sides hold integers, or doubles that are stated
+    to be ``whole_numbers``. Ties go to the smaller id, and with fewer than ``k`` candidates all are
+    returned. A pair whose score does not fit the column has its true rank and a null score.
 
-    A row takes no part if its id or vector is null, or the vector holds a null or non-finite value
-    or is so long that a score could overflow. Shorter vectors are padded with zeros. Rows that
-    share an id count once, with the greatest vector. Other columns are ignored, and an empty side
+    A row takes no part if its id or vector is null, or the vector holds a null or non-finite value.
+    Shorter vectors are padded with zeros. Repeated rows count once. Different vectors with one id
+    all take part, and as queries they share a list. Other columns are ignored, and an empty side
     gives no rows.
     """
     if metric not in METRICS or k < 1:
         raise ValueError(f"Need a positive k and one of the metrics {METRICS}.")
     elements = [side.schema["embedding"].dataType.elementType for side in (queries, candidates)]
-    number = "bigint" if all(isinstance(each, IntegralType) for each in elements) else "double"
-    queries, candidates = (scratch_table(_usable(side, number)) for side in (queries, candidates))
+    element = "bigint" if all(isinstance(each, IntegralType) for each in elements) else "double"
+    number = "bigint" if whole_numbers else element
+    queries, candidates = (scratch_table(_usable(side, element)) for side in (queries, candidates))
 
     def search(tile: pa.Table) -> pa.Table:
-        return _search_tile(tile, k, metric, skip_own_id)
+        return _search_tile(tile, k, metric, skip_own_id, number)
 
-    tiles = _tiles(queries, candidates, components_per_block)
-    found = tiles.applyInArrow(search, f"query_id BIGINT, vec_id BIGINT, score {number}")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    schema = f"query_id BIGINT, vec_id BIGINT, score {number}, excess BINARY"
+    found = _tiles(queries, candidates, components_per_block).applyInArrow(search, schema)
+    best_first = Window.partitionBy("query_id").orderBy(F.desc("excess"), F.desc("score"), "vec_id")
+    rank = F.row_number().over(best_first)
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _usable(rows: DataFrame, number: str) -> DataFrame:
-    # A null component makes the sum null, and NaN is greater than any limit.
-    squared_length = F.expr("aggregate(embedding, 0D, (total, x) -> total + pow(x, 2))")
+def _usable(rows: DataFrame, element: str) -> DataFrame:
+    # A null component makes the test null, and NaN is greater than infinity.
+    is_finite = F.forall("embedding", lambda x: F.abs(x.cast("double")) < math.inf)
     return (
-        rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast(f"array<{number}>"))
-        .where(F.isnotnull("vec_id") & (squared_length <= _MAX_SQUARED_LENGTH[number]))
-        .groupBy("vec_id")
-        .agg(F.max("embedding").alias("embedding"))
+        rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast(f"array<{element}>"))
+        .where(F.isnotnull("vec_id") & is_finite)
+        .distinct()
     )
 
 
@@ -139,7 +153,7 @@ def _tiles(queries: DataFrame, candidates: DataFrame, components_per_block: int)
     return both.repartition(shuffle_partitions(spark), *blocks).groupBy(*blocks)
 
 
-def _search_tile(tile: pa.Table, k: int, metric: str, skip_own_id: bool) -> pa.Table:
+def _search_tile(tile: pa.Table, k: int, metric: str, skip_own_id: bool, number: str) -> pa.Table:
     tile = tile.sort_by("vec_id")
     lists = tile["embedding"].combine_chunks()
     lengths, values = pc.list_value_length(lists).to_numpy(), lists.flatten().to_numpy()
@@ -147,12 +161,83 @@ def _search_tile(tile: pa.Table, k: int, metric: str, skip_own_id: bool) -> pa.T
     vectors[np.arange(vectors.shape[1]) < lengths[:, None]] = values
     ids, is_query = tile["vec_id"].to_numpy(), tile["is_query"].to_numpy()
 
-    found = [(ids[:0], ids[:0], values[:0])]
-    if is_query.any() and not is_query.all():
-        strips = Block.of(ids[~is_query], vectors[~is_query]).parts(_CANDIDATES_AT_ONCE)
-        for queries in Block.of(ids[is_query], vectors[is_query]).parts(_QUERIES_AT_ONCE):
+    dtype = np.int64 if number == "bigint" else np.float64
+    with np.errstate(over="ignore"):
+        is_long = np.square(vectors, dtype=float).sum(axis=1) > _SAFE_SQUARED_LENGTH[number]
+    safe_query, safe_candidate = is_query & ~is_long, ~is_query & ~is_long
+
+    def block(rows: np.ndarray) -> Block:
+        return Block.of(ids[rows], vectors[rows].astype(dtype, copy=False))
+
+    found = [(ids[:0], ids[:0], np.empty(0, dtype))]
+    if safe_query.any() and safe_candidate.any():
+        strips = block(safe_candidate).parts(_CANDIDATES_AT_ONCE)
+        for queries in block(safe_query).parts(_QUERIES_AT_ONCE):
             found.append(_best(queries, strips, k, metric, skip_own_id))
-    return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
+    safe = pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
+    tables = [safe.append_column("excess", pa.repeat(_IN_RANGE, len(safe)))]
+
+    for left, right in ((is_query & is_long, ~is_query), (safe_query, ~is_query & is_long)):
+        if left.any() and right.any():
+            sides = ids[left], vectors[left], ids[right], vectors[right]
+            for columns in _best_of_long(*sides, k, metric, skip_own_id, number):
+                tables.append(pa.table(columns, schema=tables[0].schema))
+    return pa.concat_tables(tables).combine_chunks()
+
+
+def _best_of_long(
+    query_ids: np.ndarray,
+    queries: np.ndarray,
+    ids: np.ndarray,
+    candidates: np.ndarray,
+    k: int,
+    metric: str,
+    skip_own_id: bool,
+    number: str,
+) -> Iterator[list[tuple]]:
+    """The columns of each query's best pairs, among pairs that could overflow.
+
+    Estimates in doubles rule out most of them, and the rest are scored without a limit of size.
+    """
+    distinct, places = np.unique(candidates, axis=0, return_inverse=True)
+    rounded, places = distinct.astype(float), places.ravel()
+    for query_id, query in zip(query_ids, queries):
+        others = np.flatnonzero((ids != query_id) | (not skip_own_id))
+        if len(others) > k:
+            low, high = _score_bounds(query.astype(float), rounded, metric)[:, places[others]]
+            others = others[high >= np.partition(low, -k)[-k]]
+        scores = {p: _wide_score(query, distinct[p], metric, number) for p in set(places[others])}
+        best = sorted(others, key=lambda other: (-scores[places[other]], ids[other]))[:k]
+        rows = [(query_id, ids[at], *_with_excess(scores[places[at]], number)) for at in best]
+        if rows:
+            yield list(zip(*rows))
+
+
+def _score_bounds(query: np.ndarray, candidates: np.ndarray, metric: str) -> np.ndarray:
+    """A row of lower and a row of upper bounds, which are infinite where doubles overflow."""
+    with np.errstate(over="ignore", invalid="ignore"):
+        if metric == "euclidean":
+            estimates = -np.square(candidates - query).sum(axis=1)
+            sizes = np.square(np.abs(candidates) + np.abs(query)).sum(axis=1)
+        else:
+            estimates, sizes = candidates @ query, np.abs(candidates) @ np.abs(query)
+        bounds = estimates + [[-_ROUNDING], [_ROUNDING]] * sizes
+    return np.where(np.isfinite(bounds), bounds, [[-np.inf], [np.inf]])
+
+
+def _wide_score(left: np.ndarray, right: np.ndarray, metric: str, number: str) -> int | float:
+    """The exact score of one pair. That of doubles is rounded once, if a double can hold it."""
+    exact = int if number == "bigint" else Fraction
+    pairs = zip(map(exact, left.tolist()), map(exact, right.tolist()))
+    score = sum(-((a - b) ** 2) if metric == "euclidean" else a * b for a, b in pairs)
+    return float(score) if number == "double" and abs(score) <= sys.float_info.max else int(score)
+
+
+def _with_excess(score: int | float, number: str) -> tuple[int | float | None, bytes]:
+    lowest, highest = _SCORE_RANGE[number]
+    if lowest <= score <= highest:
+        return score, _IN_RANGE
+    return None, (score + 2 ** (8 * _EXCESS_BYTES - 1)).to_bytes(_EXCESS_BYTES)
 
 
 def _best(

@@ -20,7 +20,7 @@ def plain_search(matrix: np.ndarray, k: int, metric: str) -> list[dict]:
         scores = matrix @ matrix[query] if metric == "inner_product" else -distances
         order = [int(other) for other in np.argsort(-scores, kind="stable") if other != query]
         found += [
-            {"query_id": query, "rank": rank, "vec_id": other, "score": scores[other].item()}
+            {"query_id": query, "rank": rank, "vec_id": other, "score": scores.item(other)}
             for rank, other in enumerate(order[:k], 1)
         ]
     return found
@@ -48,6 +48,28 @@ def test_scores_beyond_the_precision_of_doubles_are_exact(spark):
     assert tuples(top_k(rows.where("vec_id = 0"), rows, 1)) == [(0, 1, 2, big * big + 1)]
 
 
+def test_long_vectors_and_shared_ids_match_the_statement(spark, tmp_path):
+    rows = [(0, [1.0, 2.0]), (1, [1e12, 0.0]), (20, [0.0, 2e7]), (2, [3.0, 0.0]), (2, [0.0, 5.0])]
+    vectors(spark, rows, "FLOAT").write.parquet(str(tmp_path / "embeddings.parquet"))
+    expected = stated_rows(nearest_embeddings, str(tmp_path), "embeddings")
+    assert len(expected) == 8
+    assert_same(nearest_embeddings(spark, str(tmp_path)), expected)
+
+
+@pytest.mark.parametrize("metric", METRICS)
+@pytest.mark.parametrize("element, power, end", [("BIGINT", 60, 63), ("DOUBLE", 600, 1024)])
+def test_scores_that_overflow_keep_their_true_rank(spark, metric, element, power, end):
+    matrix = np.random.default_rng(4).integers(-4, 5, (120, 5)).astype(object)
+    matrix[::3] *= 2**power
+    expected = plain_search(matrix, 7, metric)
+    for row in expected:
+        row["score"] = row["score"] if -(2**end) <= row["score"] < 2**end else None
+    stored = matrix.astype(float) if element == "DOUBLE" else matrix
+    rows = vectors(spark, list(enumerate(stored.tolist())), element)
+    found = top_k(rows.where("vec_id % 20 = 0"), rows, 7, metric, components_per_block=400)
+    assert tuples(found) == [tuple(row.values()) for row in expected]
+
+
 def test_sketches_never_overstate_a_distance_and_get_tighter():
     a, b = np.random.default_rng(2).normal(size=(2, 500, 50))
     bounds = [np.square(sketch(a, w) - sketch(b, w)).sum(axis=1) for w in (32, 8, 2, 1)]
@@ -79,7 +101,8 @@ def test_odd_rows(spark, tmp_path):
     table = with_clashing_columns(vectors(spark, rows, "FLOAT"))
     table.write.parquet(str(tmp_path / "embeddings.parquet"))
     found = tuples(nearest_embeddings(spark, str(tmp_path)))
-    assert found == [(0, 1, 1, 2048), (0, 2, 3, 2048), (0, 3, 2, 0)]
+    assert found[:4] == [(0, 1, 100, None), (0, 2, 1, 2048), (0, 3, 3, 2048), (0, 4, 2, 0)]
+    assert found[4:] == [(100, 1, 0, None), (100, 2, 1, None), (100, 3, 3, None), (100, 4, 2, 0)]
 
 
 def test_an_empty_side(spark):
