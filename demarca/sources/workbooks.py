@@ -12,14 +12,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demarca.functions.cells import CELLS, REQUIRED_CELLS
+from demarca.operators.balance import skew_join
 from demarca.operators.sheets import SHEET
 from demarca.sources.archives import read_archives
 from demarca.sources.sheets import cell_name, cell_under, extra_cells
 from demarca.workspace import scratch_table
 
-_TEXTS = pa.list_(pa.string())
-_LINES = pa.schema({"row_no": pa.int32(), "titles": _TEXTS, "cells": _TEXTS})
-_ROWS_PER_BATCH = 1000
+# A cell has a ``letter``, a shared string has no ``row_no``, and an empty row has only that.
+# An item in which all is null marks its workbook as unreadable.
+_ITEMS = pa.schema(
+    {
+        "row_no": pa.int32(),
+        "place": pa.int32(),
+        "letter": pa.string(),
+        "text": pa.string(),
+        "shared_no": pa.int64(),
+    }
+)
+_ITEMS_PER_BATCH = 1000
 _RELATION_ID = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 
 
@@ -28,10 +38,10 @@ def read_workbooks(workbooks: DataFrame, first_row_id: int = 0) -> tuple[DataFra
 
     ``workbooks`` has ``release_id``, ``sheet_path`` and ``content``. The first row holds the column
     titles. Rows get ids from ``first_row_id`` on that rise down each sheet, and their cells are as
-    typed. Each workbook is read where it lies, without a shuffle.
+    typed. Cells and shared strings are read as streams, so no task holds a whole sheet.
     """
     lines = scratch_table(
-        read_archives(workbooks.select(*SHEET, "content"), _first_worksheet, _LINES).select(
+        _lines(workbooks).select(
             (F.monotonically_increasing_id() + first_row_id).alias("row_id"),
             *SHEET,
             "row_no",
@@ -52,43 +62,94 @@ def read_workbooks(workbooks: DataFrame, first_row_id: int = 0) -> tuple[DataFra
     )
 
 
+def _lines(workbooks: DataFrame) -> DataFrame:
+    """Each row's number, the titles and its cells under them, in order; nulls if unreadable."""
+    numbered = workbooks.select(F.monotonically_increasing_id().alias("book_no"), *SHEET, "content")
+    items = scratch_table(read_archives(numbered, _first_worksheet, _ITEMS))
+    unreadable = items.where("row_no IS NULL AND shared_no IS NULL").select("book_no", *SHEET)
+    strings = items.where("row_no IS NULL").selectExpr("book_no", "shared_no", "text AS shared")
+    cells = items.where("row_no IS NOT NULL").join(unreadable, "book_no", "left_anti")
+    cell = "IF(letter IS NULL, NULL, struct(place, letter, coalesce(text, shared) AS text))"
+    rows = scratch_table(
+        skew_join(cells, strings, ["shared_no", "book_no"], "left")
+        .groupBy("book_no", *SHEET, "row_no")
+        .agg(F.expr(f"sort_array(collect_list({cell})) AS filled"))
+    )
+    heads = rows.where("row_no = 0").selectExpr("book_no", "filled AS head")
+    under = "transform(head, title -> get(filter(filled, c -> c.letter = title.letter), 0).text)"
+    return (
+        skew_join(rows, heads, "book_no")
+        .selectExpr("book_no", *SHEET, "row_no", "head.text AS titles", f"{under} AS cells")
+        .unionByName(unreadable, allowMissingColumns=True)
+        .orderBy("book_no", "row_no")
+    )
+
+
 def _first_worksheet(workbook: ZipFile) -> Iterator[pa.RecordBatch]:
-    """Each row's number, the titles and its cells under them."""
     try:
-        rows = list(_rows(workbook))
+        for part in batched(_items(workbook), _ITEMS_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(part, _ITEMS)
     except (LookupError, ValueError, ElementTree.ParseError):
-        return
-    # Editors often format more rows than they fill.
-    while rows and not rows[-1]:
-        rows.pop()
-    for part in batched(enumerate(rows), _ROWS_PER_BATCH):
-        titles = list(rows[0].values())
-        lines = [(row_no, titles, list(map(row.get, rows[0]))) for row_no, row in part]
-        yield pa.record_batch(list(zip(*lines)), schema=_LINES)
+        yield pa.RecordBatch.from_pylist([{}], _ITEMS)
 
 
-def _rows(workbook: ZipFile) -> Iterator[dict[str, str]]:
-    """The texts of each row of the first worksheet, by column letter."""
+def _items(workbook: ZipFile) -> Iterator[dict]:
+    """The shared strings, then the cells and empty rows of the first worksheet."""
 
     def elements(part: str, path: str) -> list[ElementTree.Element]:
         return ElementTree.fromstring(workbook.read(part)).findall(path)
 
     first = elements("xl/workbook.xml", "{*}sheets/{*}sheet")[0].attrib[_RELATION_ID]
     target = elements("xl/_rels/workbook.xml.rels", f"*[@Id='{first}']")[0].attrib["Target"]
-    shared = []
+    n_shared = n_rows = 0
     if "xl/sharedStrings.xml" in workbook.namelist():
-        shared = [_rich_text(item) for item in elements("xl/sharedStrings.xml", "{*}si")]
-    for row in elements(posixpath.join("xl", target).lstrip("/"), "{*}sheetData/{*}row"):
-        texts = {}
-        for cell in row.findall("{*}c"):
-            text = cell.findtext("{*}v")
-            if (inline := cell.find("{*}is")) is not None:
-                text = _rich_text(inline)
-            elif text and cell.get("t") == "s":
-                text = shared[int(text)]
-            if text is not None:
-                texts[cell.attrib["r"].rstrip("0123456789")] = text
-        yield texts
+        for item in _stream(workbook, "xl/sharedStrings.xml", ["si"]):
+            yield {"shared_no": n_shared, "text": _rich_text(item)}
+            n_shared += 1
+    rows = _stream(workbook, posixpath.join("xl", target).lstrip("/"), ["sheetData", "row"])
+    for row_no, row in enumerate(rows):
+        if cells := _cells(row, n_shared):
+            # Editors often format more rows than they fill, so empty ones wait for a filled one.
+            yield from ({"row_no": empty} for empty in range(n_rows, row_no))
+            for place, (letter, value) in enumerate(cells.items()):
+                yield {"row_no": row_no, "place": place, "letter": letter} | value
+            n_rows = row_no + 1
+    if not n_rows:
+        raise ValueError("empty worksheet")
+
+
+def _stream(workbook: ZipFile, part: str, path: list[str]) -> Iterator[ElementTree.Element]:
+    """The elements at ``path`` below the root of a part. Each is forgotten once it was read."""
+    parents = []
+    with workbook.open(part) as file:
+        for event, element in ElementTree.iterparse(file, ("start", "end")):
+            if event == "start":
+                parents.append(element)
+                continue
+            parents.pop()
+            if 0 < len(parents) <= len(path):
+                if [each.tag.rpartition("}")[2] for each in (*parents[1:], element)] == path:
+                    yield element
+                parents[-1].remove(element)
+
+
+def _cells(row: ElementTree.Element, n_shared: int) -> dict[str, dict]:
+    """The ``text`` or ``shared_no`` of each filled cell, by column letter."""
+    cells = {}
+    for cell in row.findall("{*}c"):
+        text = cell.findtext("{*}v")
+        if (inline := cell.find("{*}is")) is not None:
+            value = {"text": _rich_text(inline)}
+        elif text and cell.get("t") == "s":
+            value = {"shared_no": int(text)}
+            if not 0 <= value["shared_no"] < n_shared:
+                raise IndexError("unknown shared string")
+        elif text is not None:
+            value = {"text": text}
+        else:
+            continue
+        cells[cell.attrib["r"].rstrip("0123456789")] = value
+    return cells
 
 
 def _rich_text(item: ElementTree.Element) -> str:

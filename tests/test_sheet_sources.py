@@ -1,3 +1,7 @@
+import io
+import tracemalloc
+from zipfile import ZipFile
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -7,6 +11,7 @@ from demarca.plans.sheets.loading import ingest_sheets, ingest_workbooks, sheet_
 from demarca.sources.sheets import read_csv_sheets, write_csv_sheets
 from demarca.sources.store import StoredTable
 from demarca.sources.tables import Tables
+from demarca.sources.workbooks import _first_worksheet, read_workbooks
 from tests.awkward import sheet_row
 from tests.formats import workbook_bytes, zip_bytes
 from tests.support import arrow_table, tuples
@@ -136,3 +141,29 @@ def test_workbooks(spark, out_dir):
         ("other zip", "unreadable"),
         ("short", "lacks file_name, boundary_level"),
     ]
+
+
+def test_a_long_worksheet_is_read_in_little_memory():
+    workbook = ZipFile(io.BytesIO(workbook_bytes([[f"text {n}", n] for n in range(10_000)])))
+    next(_first_worksheet(workbook))
+    tracemalloc.start()
+    try:
+        last_row = max(n or 0 for b in _first_worksheet(workbook) for n in b["row_no"].to_pylist())
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert last_row == 9999 and peak < 3 * 2**20
+
+
+def test_a_workbook_that_breaks_off_late_gives_no_rows(spark):
+    whole = workbook_bytes([TITLES, *([f"{n}.zip"] * 2 for n in range(1500))])
+    workbook = ZipFile(io.BytesIO(whole))
+    members = {name: workbook.read(name) for name in workbook.namelist()}
+    # The damage is made up for the test.
+    members["xl/worksheets/sheet3.xml"] = members["xl/worksheets/sheet3.xml"][:-9]
+    books = [("r", "cut", zip_bytes(members)), ("r", "whole", whole)]
+    columns = ["release_id", "sheet_path", "content"]
+    rows, refused = read_workbooks(spark.createDataFrame(books, columns))
+    found = tuples(rows, "row_id", "sheet_path", "file_name")
+    assert [row[1:] for row in found] == [("whole", f"{n}.zip") for n in range(1500)]
+    assert tuples(refused, "sheet_path", "reason") == [("cut", "unreadable")]
