@@ -12,6 +12,7 @@ from demarca.workspace import scratch_table
 MAX_BROADCAST_BYTES = 128 * 2**20
 _BYTES_PER_HASHED_ROW = 64
 ROWS_PER_BLOCK = 500
+_SIEVE_WORDS = 2**20
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -99,6 +100,20 @@ def join_stored_list(
     return skew_join(heavy, wanted.hint("merge"), on, how)
 
 
+def sifted(heavy: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The heavy rows whose ``key`` is in a stored list of any length, and some of the others.
+
+    No heavy row moves. Each listed key sets three bits in one word of a Bloom filter of bounded
+    size, which is broadcast. The longer the list, the more unlisted rows slip through.
+    """
+    lot = f"xxhash64(string({key}))"
+    word = f"pmod(shiftright({lot}, 18), {_SIEVE_WORDS})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({lot}, {at}) & 63))" for at in (0, 6, 12))
+    sieve = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    passes = F.expr(f"{word} = _word AND ({bits} | _bits) = _bits")
+    return heavy.join(F.broadcast(sieve), passes, "semi")
+
+
 def spread(scan: DataFrame, key: str, order: Sequence[str] = ()) -> DataFrame:
     """Deal a scan out to all cores if it has fewer splits than that; a large one is left alone.
 

@@ -6,9 +6,10 @@ first in that order. Its findings are:
 
 ``kind``
     ``cross`` if they share one point that is an end of neither, ``overlap`` if they share a
-    stretch, else ``touch``.
+    stretch, else ``touch``. On request, other pairs are listed as ``near`` if their boxes overlap
+    and an end of one, which they do not share, is within ``NEAR_DISTANCE`` of the other's line.
 ``same_ring``, ``neighbours``
-    Neighbours follow each other in one ring. They are listed only if they overlap.
+    Neighbours follow each other in one ring. They are listed only if they overlap or are near.
 ``starts_on_other_a``, ``starts_on_other_b``
     Whether that side's first point lies on the other segment.
 """
@@ -29,7 +30,10 @@ from demarca.operators.geometry.sweep import (
 )
 
 KINDS = ("touch", "cross", "overlap")
-_TOUCH, _CROSS, _OVERLAP = range(len(KINDS))
+KINDS_OR_NEAR = (*KINDS, "near")
+_TOUCH, _CROSS, _OVERLAP, _NEAR = range(len(KINDS_OR_NEAR))
+# In fixed point.
+NEAR_DISTANCE = 5
 
 _SIDE_COLUMNS = (
     "feature_id_{0} BIGINT, poly_no_{0} INT, ring_no_{0} INT, segment_{0} INT, x1_{0} BIGINT,"
@@ -60,14 +64,15 @@ def contacts_among(segments: Segments, kinds: Sequence[str] = KINDS) -> Iterator
         apart = position[b] - position[a]
         neighbours = (apart == 1) | (is_last[b] & (apart == number[b]))
         # Most close pairs are neighbours, and those can only overlap if they head opposite ways.
-        suspect = (~neighbours | (heading[a] == -heading[b])) & (camp[a] == -camp[b])
+        suspect = ~neighbours | (heading[a] == -heading[b]) | ("near" in kinds)
+        suspect &= camp[a] == -camp[b]
         a, b, neighbours = a[suspect], b[suspect], neighbours[suspect]
 
-        kind = _kind_of_contact(segments, a, b)
-        found = np.isin(kind, list(map(KINDS.index, kinds))) & (~neighbours | (kind == _OVERLAP))
+        kind = _kind_of_contact(segments, a, b, neighbours, "near" in kinds)
+        found = np.isin(kind, list(map(KINDS_OR_NEAR.index, kinds)))
         a, b = a[found], b[found]
         columns = {
-            "kind": pa.array(KINDS).take(kind[found]),
+            "kind": pa.array(KINDS_OR_NEAR).take(kind[found]),
             "same_ring": ring[a] == ring[b],
             "neighbours": neighbours[found],
         }
@@ -114,8 +119,10 @@ def _close_pairs(segments: Segments) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield segment[one[keep]], segment[other[keep]]
 
 
-def _kind_of_contact(segments: Segments, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For close pairs the index into ``KINDS``; -1 if they do not meet or are another tile's."""
+def _kind_of_contact(
+    segments: Segments, a: np.ndarray, b: np.ndarray, neighbours: np.ndarray, or_near: bool
+) -> np.ndarray:
+    """For close pairs the index into ``KINDS_OR_NEAR``; -1 if none fits or in another tile."""
     a1, a2 = segments.side(b, segments.start[a]), segments.side(b, segments.end[a])
     b1, b2 = segments.side(a, segments.start[b]), segments.side(a, segments.end[b])
     corner, has_extent = [], False
@@ -123,12 +130,27 @@ def _kind_of_contact(segments: Segments, a: np.ndarray, b: np.ndarray) -> np.nda
         (low_a, high_a), (low_b, high_b) = segments.span(values, a), segments.span(values, b)
         corner.append(np.maximum(low_a, low_b))
         has_extent |= corner[-1] < np.minimum(high_a, high_b)
+    is_near = False
+    if or_near:
+        n_ends = _ends_near(segments, a, b) + _ends_near(segments, b, a)
+        is_near = np.where(neighbours, has_extent & (n_ends > 2), n_ends > 0)
     return np.select(
         [
-            (a1 * a2 > 0) | (b1 * b2 > 0) | ~segments.in_window(segments.tile[a], *corner),
+            ~segments.in_window(segments.tile[a], *corner),
             (a1 * a2 < 0) & (b1 * b2 < 0),
             (a1 == 0) & (a2 == 0) & has_extent,
+            (a1 * a2 <= 0) & (b1 * b2 <= 0) & ~neighbours,
+            is_near,
         ],
-        [-1, _CROSS, _OVERLAP],
-        default=_TOUCH,
+        [-1, _CROSS, _OVERLAP, _TOUCH, _NEAR],
+        default=-1,
     )
+
+
+def _ends_near(segments: Segments, own: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """How many ends of the ``other`` segment are within ``NEAR_DISTANCE`` of the ``own`` line."""
+    x, y = segments.points(segments.start[own])
+    end_x, end_y = segments.points(segments.end[own])
+    ux, uy = (end_x - x).astype(float), (end_y - y).astype(float)
+    px, py = segments.points(np.stack([segments.start[other], segments.end[other]]))
+    return np.sum(abs(ux * (py - y) - uy * (px - x)) <= NEAR_DISTANCE * np.hypot(ux, uy), axis=0)

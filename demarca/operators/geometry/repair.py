@@ -7,6 +7,10 @@ remain that wind like the ring as a whole.
 The work is done on a table of *edges*. An edge runs from ``x1, y1`` to ``x2, y2``, north or else
 due west, and its ``weight`` is how many more times rings pass along it that way than the other. The
 edges of a feature are spread over the cluster until its finished rings are put together.
+
+Most segments of a faulty shape are nowhere near a fault. Nothing can cut or bend those, and a
+*stretch* of them has the same winding numbers beside it all along. So a stretch stays one row of
+``points``, which is kept or dropped as a whole and takes the place of an edge in the outline.
 """
 
 from collections.abc import Sequence
@@ -19,6 +23,7 @@ from demarca.operators.balance import skew_join
 from demarca.operators.chains import chain_ends
 from demarca.operators.components import connected_components
 from demarca.operators.geometry.cleanup import clean
+from demarca.operators.geometry.contacts import KINDS_OR_NEAR
 from demarca.operators.geometry.examination import examine
 from demarca.operators.geometry.location import Rays
 from demarca.operators.geometry.rings import (
@@ -31,13 +36,15 @@ from demarca.operators.geometry.rings import (
     with_computed,
 )
 from demarca.operators.geometry.search import find_contacts, locate
-from demarca.operators.geometry.tiles import TILE_POINTS, tile
+from demarca.operators.geometry.tiles import TILE_POINTS, cut_into_runs, segments_per_run, tile
 from demarca.operators.geometry.topology import with_crossing_point
 from demarca.workspace import scratch_table
 
 _EDGE = ["feature_id", *ENDS]
 # A bound on the rounding error of a crossing, relative to the size of its coordinates.
 _CROSSING_ERROR = 1e-15
+# Up to this coordinate, a crossing is within half of ``NEAR_DISTANCE`` of every edge that it cuts.
+_PRECISE_LIMIT = 1e8
 
 
 def zero_buffer(features: DataFrame, capacity: int = TILE_POINTS) -> DataFrame:
@@ -48,9 +55,10 @@ def zero_buffer(features: DataFrame, capacity: int = TILE_POINTS) -> DataFrame:
     """
     usable = features.where(f"coords IS NOT NULL AND {P.all_good(P.all_points())}")
     cleaned = scratch_table(clean(usable.select("feature_id", "geom_type", "coords")))
-    edges = _merge(segments(ring_rows(cleaned)).selectExpr(*_EDGE, "1 AS weight"))
+    tangled, stretches = _take_apart(cleaned, capacity)
+    edges = _merge(tangled.selectExpr(*_EDGE, "1 AS weight"))
     snapped = _merge(_cut_at(edges, _cuts(edges, _hot_cells(edges, capacity), capacity)))
-    shapes = _polygons(trace_rings(_outline(snapped, capacity)), capacity)
+    shapes = _polygons(trace_rings(_outline(snapped, stretches, capacity)), capacity)
     return (
         cleaned.select("feature_id")
         .join(shapes, "feature_id", "left")
@@ -62,6 +70,46 @@ def zero_buffer(features: DataFrame, capacity: int = TILE_POINTS) -> DataFrame:
     )
 
 
+def _take_apart(cleaned: DataFrame, capacity: int) -> tuple[DataFrame, DataFrame]:
+    """The segments that meet or come near another one, and the stretches between them.
+
+    Stretches get negative numbers, unlike edges. A feature has none if it lies beyond
+    ``_PRECISE_LIMIT``, or if it comes in several rows, which ``examine`` does not compare.
+    """
+    step = segments_per_run(capacity)
+    sides = ", ".join(f"poly_no_{side}, ring_no_{side}, segment_{side}" for side in "ab")
+    tangles = (
+        examine(cleaned.select("feature_id", "geom_type", "coords"), KINDS_OR_NEAR, None, capacity)
+        .contacts.selectExpr("feature_id", f"stack(2, {sides}) AS (poly_no, ring_no, segment)")
+        .groupBy(*RING, F.expr(f"segment - segment % {step} AS first"))
+        .agg(F.expr(f"collect_set(segment % {step}) AS tangled"))
+    )
+    is_far = f"exists({P.all_points()}, p -> greatest(abs(p.x), abs(p.y)) > {_PRECISE_LIMIT}D)"
+    unsure = (
+        cleaned.groupBy("feature_id")
+        .agg(F.expr(f"count(*) > 1 OR bool_or({is_far}) AS unsure"))
+        .where("unsure")
+    )
+    runs = cut_into_runs(ring_rows(cleaned).select(*RING, "points"), capacity)
+    runs = skew_join(runs, scratch_table(unsure), "feature_id", "left")
+    runs = with_computed(
+        runs.join(tangles, [*RING, "first"], "left"),
+        tangled="IF(unsure, sequence(0, size(points) - 2), coalesce(tangled, array()))",
+    )
+    stops = "array(0, size(points) - 1) || tangled || transform(tangled, i -> i + 1)"
+    part = (
+        "struct(array_contains(tangled, stops[i]) AS is_tangled,"
+        " slice(points, stops[i] + 1, stop - stops[i] + 1) AS points)"
+    )
+    parts = _numbered(
+        with_computed(runs, stops=f"sort_array(array_distinct({stops}))").selectExpr(
+            "feature_id", f"inline(transform(slice(stops, 2, size(stops)), (stop, i) -> {part}))"
+        )
+    )
+    stretches = parts.where("NOT is_tangled").withColumn("poly_no", F.expr("~poly_no"))
+    return segments(parts.where("is_tangled")), stretches.select(*RING, "points")
+
+
 def _numbered(rows: DataFrame) -> DataFrame:
     """Store rows with a ``poly_no`` and ``ring_no`` that together tell them apart."""
     serial = rows.withColumn("serial", F.monotonically_increasing_id())
@@ -82,26 +130,36 @@ def _merge(pieces: DataFrame) -> DataFrame:
 
 
 def _tiles(paths: DataFrame, capacity: int, for_rays: bool = False) -> DataFrame:
-    """Tiles in which each row, a ``path`` of grid points, is a run of its own."""
+    """Tiles in which each row, a path of ``points``, is a run of its own."""
     runs = paths.selectExpr(
         "feature_id AS scope",
         *RING,
         "0 AS first",
         "false AS closes",
         "ring_west" if for_rays else "0L AS ring_west",
-        f"transform(path, p -> {_stored('p[0]', 'p[1]')}) AS points",
+        "points",
     )
     return tile(runs, "scope", for_rays, capacity)
 
 
 def _stored(x: str, y: str) -> str:
-    return f"struct({x} / {P.SCALE}D AS x, {y} / {P.SCALE}D AS y)"
+    return f"struct(({x}) / {P.SCALE}D AS x, ({y}) / {P.SCALE}D AS y)"
+
+
+def _path(*places: tuple[str, str]) -> str:
+    """SQL for an array of grid points as they are stored."""
+    return f"array({', '.join(_stored(x, y) for x, y in places)})"
+
+
+def _grid_point(position: int, suffix: str) -> list[str]:
+    """SQL for ``x`` and ``y`` of one of the ``points``, counted from 1 or back from -1."""
+    return [f"{P.fixed(f'element_at(points, {position}).{a}')} AS {a}{suffix}" for a in "xy"]
 
 
 def _as_paths(edges: DataFrame) -> DataFrame:
-    """Add each edge's ``path``, in the direction of its weight."""
-    path = "array(array(x1, y1), array(x2, y2))"
-    return edges.withColumn("path", F.expr(f"IF(weight > 0, {path}, reverse({path}))"))
+    """Add each edge's ``points``, in the direction of its weight."""
+    path = _path(("x1", "y1"), ("x2", "y2"))
+    return edges.withColumn("points", F.expr(f"IF(weight > 0, {path}, reverse({path}))"))
 
 
 def _hot_cells(edges: DataFrame, capacity: int) -> DataFrame:
@@ -127,9 +185,9 @@ def _cuts(edges: DataFrame, cells: DataFrame, capacity: int) -> DataFrame:
     negative numbers, so they are side a of such a contact. Of its border a cell owns the south and
     the west.
     """
-    corners = "array(x - 1, y), array(x, y + 1), array(x + 1, y), array(x, y - 1), array(x - 1, y)"
-    diamonds = cells.selectExpr("feature_id", "~poly_no", "ring_no", f"array({corners})")
-    paths = _as_paths(edges).select(*RING, "path").union(diamonds)
+    corners = [("x - 1", "y"), ("x", "y + 1"), ("x + 1", "y"), ("x", "y - 1"), ("x - 1", "y")]
+    diamonds = cells.selectExpr("feature_id", "~poly_no", "ring_no", _path(*corners))
+    paths = _as_paths(edges).select(*RING, "points").union(diamonds)
     offset = "2 * " + P.cross_product("x2 - x1", "y2 - y1", "x - x1", "y - y1")
     return (
         find_contacts(_tiles(paths, capacity))
@@ -160,69 +218,86 @@ def _cut_at(edges: DataFrame, cuts: DataFrame) -> DataFrame:
     )
 
 
-def _outline(edges: DataFrame, capacity: int) -> DataFrame:
-    """The edges between inside and outside, turned so that the inside is on their left.
+def _outline(edges: DataFrame, stretches: DataFrame, capacity: int) -> DataFrame:
+    """The ``points`` of the edges and stretches that part inside, on their left, from outside.
 
     A ray from an edge gives the winding number on its right; its weight leads to that on its left.
     An edge is laid down once for each unit of its weight, and every copy casts a ray from both of
-    its ends, so ``locate`` adds up that many equal winding numbers.
+    its ends, so ``locate`` adds up that many equal winding numbers. A stretch goes by its first
+    segment, as the rays of one run do not meet that run itself. The rest only stands in their way.
     """
-    wests = edges.groupBy("feature_id").agg(F.expr("min(least(x1, x2)) AS ring_west"))
-    passes = skew_join(_as_paths(edges), wests, "feature_id")
-    passes = passes.withColumn("pass", F.expr("explode(sequence(1, abs(weight)))"))
-    tiles = _tiles(passes, capacity, for_rays=True)
+    forward = "IF(points[0].y = points[1].y, points[0].x > points[1].x, points[0].y < points[1].y)"
+    paths = _as_paths(edges).select(*RING, "points", "weight")
+    paths = paths.union(stretches.selectExpr("*", f"IF({forward}, 1L, -1L)"))
+    west = F.expr(f"{P.fixed('min(array_min(points.x))')} AS ring_west")
+    wests = scratch_table(paths.groupBy("feature_id").agg(west))
+    head = "struct(poly_no, ring_no, slice(points, 1, 2) AS points)"
+    rest = "struct(-1 AS poly_no, -1 AS ring_no, slice(points, 2, size(points)) AS points)"
+    laid = f"inline(array_repeat({head}, int(abs(weight))) || array({rest}))"
+    passes = skew_join(paths, wests, "feature_id").selectExpr("feature_id", "ring_west", laid)
+    tiles = _tiles(passes.where("size(points) > 1"), capacity, for_rays=True)
     windings = locate(tiles, Rays(probe=RING, target=["feature_id"], nudged=True))
     windings = windings.selectExpr(*(f"{name}_a AS {name}" for name in RING), "winding")
     return (
-        edges.join(windings, RING, "left")
+        paths.join(windings, RING, "left")
         .selectExpr("*", "zeroifnull(winding) DIV (2 * abs(weight)) AS on_right")
         .where("(on_right > 0) != (on_right + weight > 0)")
-        .withColumns(turned_unless("weight > 0"))
-        .select(*_EDGE)
+        .select("feature_id", "points")
     )
 
 
 def trace_rings(outline: DataFrame) -> DataFrame:
     """Link the directed edges of each feature into rings, each a polygon of its ``coords``.
 
+    The edges are given by their ends, or as paths of ``points`` that meet only at their ends.
+
     Where several edges leave a point, the sharpest turn to the left stays on the same piece of the
     inside. If such a walk passes a point more than once, the sharpest turn to the right among its
     own edges parts it into rings that do not touch themselves. A ring starts with its least edge.
     """
-    edges = scratch_table(outline.withColumn("node", F.monotonically_increasing_id()))
-    walks = _with_loop(_with_successor(edges, [], "max_by")).drop("successor")
-    rings = _with_loop(_with_successor(walks, ["loop"], "min_by").drop("loop"))
-    least = F.min(F.struct(*ENDS, "node")).alias("least")
-    rings = skew_join(rings, rings.groupBy("loop").agg(least), "loop")
-    remaining = chain_ends(rings.selectExpr("node", "nullif(successor, least.node) AS successor"))
-    place = f"struct(-distance AS place, {_stored('x2', 'y2')} AS point)"
-    points = f"array({_stored('least.x1', 'least.y1')}) || sort_array(places).point"
-    return scratch_table(
-        rings.join(remaining, "node")
-        .groupBy("feature_id", "least")
+    if "points" not in outline.columns:
+        outline = outline.withColumn("points", F.expr(_path(("x1", "y1"), ("x2", "y2"))))
+    # With the nodes of a feature numbered in a row, most loops are found in a single pass.
+    paths = outline.select("feature_id", "points").hint("rebalance", "feature_id")
+    paths = paths.sortWithinPartitions("feature_id")
+    paths = scratch_table(paths.withColumn("node", F.monotonically_increasing_id()))
+    ends = [*_grid_point(1, "1"), *_grid_point(-1, "2")]
+    next_to_ends = [*_grid_point(2, "_after"), *_grid_point(-2, "_before")]
+    edges = paths.selectExpr("feature_id", "node", *ends, *next_to_ends)
+    walks = _with_loop(_successors(edges, ["feature_id"], "max_by")).drop("successor")
+    rings = _with_loop(_successors(edges.join(walks, "node"), ["loop"], "min_by"))
+    rings = rings.selectExpr("node", "nullif(successor, loop) AS successor")
+    place = "struct(-distance AS place, slice(points, 2, size(points)) AS points)"
+    loops = (
+        paths.join(chain_ends(rings), "node")
+        .groupBy("feature_id", "end")
         .agg(F.expr(f"collect_list({place}) AS places"))
-        .selectExpr("feature_id", f"struct(least, array({points}) AS polygon) AS ring")
-        .groupBy("feature_id")
-        .agg(F.expr("sort_array(collect_list(ring)).polygon AS coords"))
+    )
+    loops = with_computed(loops, points="flatten(sort_array(places).points)")
+    loops = with_computed(loops, least="int(array_position(points, array_min(points)))")
+    closed = "slice(points, least, size(points)) || slice(points, 1, least)"
+    return scratch_table(
+        loops.groupBy("feature_id")
+        .agg(F.expr(f"sort_array(collect_list(array({closed}))) AS coords"))
         .withColumn("geom_type", F.lit("MultiPolygon"))
     )
 
 
-def _with_successor(edges: DataFrame, within: Sequence[str], choose: str) -> DataFrame:
-    """Add the edge that follows each, chosen by its angle to the left among those ``within``."""
-    start = ["feature_id", *within, "x1 AS x2", "y1 AS y2"]
-    exits = edges.selectExpr(*start, "node AS exit", "x2 - x1 AS dx", "y2 - y1 AS dy")
-    across = P.cross_product("x2 - x1", "y2 - y1", "dx", "dy")
-    along = P.cross_product("x2 - x1", "y2 - y1", "-dy", "dx")
+def _successors(edges: DataFrame, within: Sequence[str], choose: str) -> DataFrame:
+    """Each ``node`` with its ``successor``, chosen by the angle to the left ``within`` a group."""
+    start = [*within, "x1 AS x2", "y1 AS y2"]
+    exits = edges.selectExpr(*start, "node AS exit", "x_after - x1 AS dx", "y_after - y1 AS dy")
+    across = P.cross_product("x2 - x_before", "y2 - y_before", "dx", "dy")
+    along = P.cross_product("x2 - x_before", "y2 - y_before", "-dy", "dx")
     return scratch_table(
-        edges.join(exits, ["feature_id", *within, "x2", "y2"])
-        .groupBy(edges.columns)
+        edges.join(exits, [*within, "x2", "y2"])
+        .groupBy("node")
         .agg(F.expr(f"{choose}(exit, atan2(double({across}), double({along}))) AS successor"))
     )
 
 
 def _with_loop(edges: DataFrame) -> DataFrame:
-    """Add ``loop``, which the edges share that follow each other."""
+    """Add ``loop``, one of the nodes that follow each other, which all of them share."""
     loops = connected_components(edges.selectExpr("node AS a", "successor AS b"))
     return scratch_table(edges.join(loops.toDF("node", "loop"), "node"))
 

@@ -71,9 +71,13 @@ def split_tiles(features: DataFrame, for_rays: bool, capacity: int) -> DataFrame
     return tile(runs, "scope", for_rays, capacity)
 
 
+def segments_per_run(capacity: int) -> int:
+    return max(1, min(RUN_SEGMENTS, capacity // 8))
+
+
 def cut_into_runs(rings: DataFrame, capacity: int = TILE_POINTS) -> DataFrame:
     """Cut sound rings into short runs, each ending on the point that starts the next."""
-    step = max(1, min(RUN_SEGMENTS, capacity // 8))
+    step = segments_per_run(capacity)
     # Repeats make no segment, so they would throw off the numbering from one run to the next.
     points = f"IF(size(points) > {step + 1}, {P.without_repeats('points')}, points)"
     rings = with_computed(rings, ring_west=P.fixed("array_min(points.x)"), points=points)

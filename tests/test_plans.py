@@ -95,3 +95,11 @@ def test_ordinary_features_are_compared_in_one_scan_without_a_shuffle(
     (plan,) = plans
     assert "Exchange" not in plan and plan.count("FileScan") == 1
     assert not set(features.inputFiles()) & set(judged.inputFiles())
+
+
+def test_sifting_keeps_every_listed_row_and_few_others_in_place(spark):
+    heavy = spark.range(50_000).selectExpr("id", "spark_partition_id() AS home")
+    kept = balance.sifted(heavy, spark.range(0, 50_000, 10), "id")
+    rows = kept.selectExpr("id", "home = spark_partition_id() AS stayed").collect()
+    assert {row.id for row in rows} >= set(range(0, 50_000, 10))
+    assert len(rows) < 5_050 and all(row.stayed for row in rows)

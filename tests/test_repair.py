@@ -3,6 +3,7 @@ from itertools import pairwise
 
 import pytest
 
+from demarca import workspace
 from demarca.operators.geometry.repair import trace_rings, zero_buffer
 from demarca.plans.geometry.mending import zero_buffer_repair
 from demarca.sources.store import StoredTable
@@ -128,3 +129,43 @@ def test_cutting_into_tiny_tiles_changes_no_buffer(spark, awkward_dir):
         zero_buffer(known, capacity=12).selectExpr("feature_id", "string(coords)"),
         rows_of(zero_buffer(known).selectExpr("feature_id", "string(coords)")),
     )
+
+
+def test_a_long_ring_with_one_fault_is_not_stored_edge_by_edge(spark, make_tables, monkeypatch):
+    n_points = 6_000
+    zigzag = [(float(x), float(x % 2)) for x in range(n_points)]
+    sound = [*zigzag, (float(n_points), 9.0), (0.0, 9.0), zigzag[0]]
+    spiked = [*sound[:-1], (0.0, 20.0), *sound[-2:]]
+    data_dir = make_tables(boundary_features=[(1, "r", "a", None, None, "Polygon", [[spiked]])])
+    write_table, stored = workspace.write_table, []
+
+    def record(rows, path):
+        stored.append(write_table(rows, path))
+        return stored[-1]
+
+    monkeypatch.setattr(workspace, "write_table", record)
+    assert zero_buffer(Tables(spark, data_dir)["boundary_features"]).first().coords == [[sound]]
+    assert max(table.count() for table in stored) < n_points / 10
+
+
+def test_stretches_give_the_buffer_that_single_edges_give(spark, make_tables):
+    """A feature that comes twice encloses the same area, and is wholly taken apart into edges."""
+    rng = random.Random(8)
+
+    def wander(reach: int, squeeze: int) -> list[tuple]:
+        places = [(0, 0)]
+        for _ in range(rng.randint(3, 25)):
+            places.append(tuple(at + rng.randint(-reach, reach) for at in places[-1]))
+        return [(x / 1e6, (x // 3 + y // squeeze) / 1e6) for x, y in [*places, places[0]]]
+
+    kinds = [(3, 1), (12, 1), (60, 1), (500, 50), (10**5, 10**4), (10**5, 1)] * 50
+    polygons = [[wander(*kind) for _ in range(rng.randint(1, 2))] for kind in kinds]
+    rows = [
+        (sign * number, "r", "a", None, None, "Polygon", [polygon])
+        for number, polygon in enumerate(polygons, 1)
+        for sign in (1, -1, -1)
+    ]
+    features = Tables(spark, make_tables(boundary_features=rows))["boundary_features"]
+    buffers = dict(zero_buffer(features).select("feature_id", "coords").collect())
+    assert len(buffers) == 2 * len(polygons)
+    assert [number for number in buffers if buffers[number] != buffers[-number]] == []
