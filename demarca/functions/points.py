@@ -77,8 +77,10 @@ def is_closed(points: str) -> str:
     return f"((size({points}) > 1 AND {ends_agree}) IS TRUE)"
 
 
-def is_sound(points: str) -> str:
-    return f"({is_closed(points)} AND {all_good(points)} AND {has_three_places(points)})"
+def is_sound(points: str, known_good: str = "false") -> str:
+    """The points are not tested one by one where the condition ``known_good`` holds."""
+    good = f"({known_good} OR {all_good(points)})"
+    return f"({is_closed(points)} AND {good} AND {has_three_places(points)})"
 
 
 def all_rings(coords: str = "coords") -> str:

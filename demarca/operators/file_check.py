@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demarca.functions import points as P
-from demarca.operators.balance import fits_broadcast, spread
+from demarca.operators.balance import fits_broadcast, sifted, spread
 from demarca.operators.geometry.extent import REQUIRED_CRS, is_in_range
 from demarca.operators.geometry.validity import with_verdict
 from demarca.operators.messages import SEPARATOR
@@ -19,14 +19,15 @@ def check_listed_archives(
 ) -> DataFrame:
     """``check_archives`` for the archives whose ``file_path`` is in ``paths``; no other is opened.
 
-    A list that is measured as small is broadcast to both scans. With a longer one all shapefile
-    features are judged, since that costs less than shuffling them to leave some out.
+    A list that is measured as small is broadcast to both scans. A longer one is used to sift them,
+    so that few shapefile features are judged in vain and none is shuffled.
     """
     archives = spread(archives, "file_path")
     shapefile_features = spread(shapefile_features, "feature_id")
     if not fits_broadcast(paths):
-        listed = archives.join(paths.distinct().hint("merge"), "file_path", "semi")
-        return check_archives(listed, shapefile_features)
+        likely = sifted(archives, paths, "file_path")
+        listed = likely.join(paths.distinct().hint("merge"), "file_path", "semi")
+        return check_archives(listed, sifted(shapefile_features, paths, "file_path"))
     return check_archives(
         archives.join(F.broadcast(paths), "file_path", "semi"),
         shapefile_features.join(F.broadcast(paths), "file_path", "semi"),
@@ -114,8 +115,9 @@ def _first_findings(features: DataFrame) -> DataFrame:
         described = f"IF({firsts[name]}, struct(position, {text} AS text), NULL)"
         measures.append(f"min({described}).text AS {name}_text")
     placed = features.withColumn("in_range", is_in_range())
+    placed = placed.withColumn("box", F.expr(f"IF(in_range, NULL, {box})"))
     return (
-        with_verdict(placed.withColumn("box", F.expr(f"IF(in_range, NULL, {box})")))
+        with_verdict(placed, known_good="in_range")
         .groupBy("file_path", F.expr(f"{is_geojson} AS has_geojson"))
         .agg(*map(F.expr, measures))
     )

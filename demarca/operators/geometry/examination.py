@@ -40,16 +40,19 @@ def examine(
     kinds: Sequence[str] = KINDS,
     rays: Rays | None = None,
     capacity: int = TILE_POINTS,
+    known_sound: str = "false",
 ) -> Findings:
     """Find the contacts of some ``kinds`` among each feature's sound rings, and cast ``rays``.
 
     A feature of up to ``capacity`` points is compared where it is read, without a shuffle. A larger
     one is set aside by the same scan, and then cut up and spread over the cluster. Whatever else is
     needed of the shapes should be added to ``features`` as columns, so that they are read once.
+    Where an SQL condition says that all rings are ``known_sound``, they are not tested again.
     """
     set_aside = F.when(is_oversized(capacity), F.col("coords")).alias("coords")
     feature = F.struct(*features.drop("coords").columns, set_aside).alias("feature")
-    rows = search(whole_tiles(features, capacity, feature), kinds, rays, capacity)
+    whole = whole_tiles(features, capacity, feature, known_sound=known_sound)
+    rows = search(whole, kinds, rays, capacity)
     oversized = rows.select("feature.*").where("coords IS NOT NULL")
     if not oversized.isEmpty():
         tiles = split_tiles(oversized, for_rays=rays is not None, capacity=capacity)

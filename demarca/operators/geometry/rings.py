@@ -62,9 +62,10 @@ def sound_rings(features: DataFrame) -> DataFrame:
     return ring_rows(features).where(P.is_sound("points"))
 
 
-def is_sound_polygon(polygon: str) -> str:
+def is_sound_polygon(polygon: str, known_good: str = "false") -> str:
     """SQL for whether a polygon has rings, all of them sound."""
-    return f"((size({polygon}) > 0 AND forall({polygon}, ring -> {P.is_sound('ring')})) IS TRUE)"
+    sound = P.is_sound("ring", known_good)
+    return f"((size({polygon}) > 0 AND forall({polygon}, ring -> {sound})) IS TRUE)"
 
 
 def only_polygons(features: DataFrame, condition: str) -> DataFrame:

@@ -52,13 +52,15 @@ def is_oversized(capacity: int) -> Column:
     return is_polygonal() & F.expr(f"{P.count_points()} > {capacity}")
 
 
-def whole_tiles(features: DataFrame, capacity: int, *carried: Column) -> DataFrame:
+def whole_tiles(
+    features: DataFrame, capacity: int, *carried: Column, known_sound: str = "false"
+) -> DataFrame:
     """One tile per feature, beside the ``carried`` columns. An oversized feature's is empty."""
     run = (
         f"struct(feature_id, {RING_FIELDS}, 0 AS first, true AS closes,"
         f" {P.fixed('array_min(ring.x)')} AS ring_west, ring AS points, 0 AS camp)"
     )
-    sound = F.expr(P.per_ring(run, where=P.is_sound("ring")))
+    sound = F.expr(P.per_ring(run, where=f"{known_sound} OR {P.is_sound('ring')}"))
     runs = F.when(is_polygonal() & ~is_oversized(capacity), sound).otherwise(F.array())
     alone = map(F.expr, [*_WHOLE_PLANE, "false AS in_pile"])
     return features.select(*carried, *alone, runs.alias("runs"))

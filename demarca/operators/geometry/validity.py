@@ -28,33 +28,40 @@ FAULTS = {
 
 _HAS_LENGTH = f"exists(line, p -> NOT {P.same_place('p', 'get(line, 0)')}) IS TRUE"
 
-# The faults that show without comparing segments.
-_DEFECT = f"""CASE
-    WHEN coords IS NULL THEN 'no_shape'
-    WHEN geom_type IN {P.POLYGON_TYPES} AND forall(coords, part -> {is_sound_polygon("part")})
-      THEN NULL
-    WHEN (geom_type IN {P.POLYGON_TYPES + P.LINE_TYPES + P.POINT_TYPES}) IS NOT TRUE
-      THEN 'unknown_type'
-    WHEN NOT {P.all_good(P.all_points())} THEN 'bad_point'
-    WHEN geom_type IN {P.POLYGON_TYPES} THEN 'unsound_ring'
-    WHEN geom_type IN {P.LINE_TYPES} AND NOT forall({P.all_rings()}, line -> {_HAS_LENGTH})
-      THEN 'collapsed_line'
-END"""
 
+def _defect(known_good: str) -> str:
+    """SQL for the faults that show without comparing segments."""
+    all_sound = f"forall(coords, part -> {is_sound_polygon('part', known_good)})"
+    return f"""CASE
+        WHEN coords IS NULL THEN 'no_shape'
+        WHEN geom_type IN {P.POLYGON_TYPES} AND {all_sound} THEN NULL
+        WHEN (geom_type IN {P.POLYGON_TYPES + P.LINE_TYPES + P.POINT_TYPES}) IS NOT TRUE
+          THEN 'unknown_type'
+        WHEN NOT {P.all_good(P.all_points())} THEN 'bad_point'
+        WHEN geom_type IN {P.POLYGON_TYPES} THEN 'unsound_ring'
+        WHEN geom_type IN {P.LINE_TYPES} AND NOT forall({P.all_rings()}, line -> {_HAS_LENGTH})
+          THEN 'collapsed_line'
+    END"""
 
-def with_verdict(features: DataFrame, capacity: int = TILE_POINTS) -> DataFrame:
+
+def with_verdict(
+    features: DataFrame, capacity: int = TILE_POINTS, known_good: str = "false"
+) -> DataFrame:
     """Replace ``coords`` by the first ``fault`` in ``FAULTS`` that applies, and the ``verdict``.
 
     Rings may touch in single points, unless the touches close a loop and so cut the interior.
     ``rings_cross`` includes rings that share a stretch. A ring may run through the area that the
     other rings of a polygon enclose only if it is a hole of that polygon, and a hole has to.
+
+    ``known_good`` is an SQL condition under which the caller has found all points to be good.
     """
     carried = features.drop("coords").columns
     n_holes = f"IF(geom_type IN {P.POLYGON_TYPES}, size({P.all_rings()}) - size(coords), 0)"
     found = examine(
-        features.selectExpr("*", f"{_DEFECT} AS defect", f"{n_holes} AS n_holes"),
+        features.selectExpr("*", f"{_defect(known_good)} AS defect", f"{n_holes} AS n_holes"),
         rays=Rays(probe=RING, target=["poly_no"], nudged=True),
         capacity=capacity,
+        known_sound="defect IS NULL",
     )
     misplaced = "IF(zeroifnull(n_holes_in_place) < n_holes, 'hole_misplaced', NULL)"
     all_faults = F.expr(f"array(defect, {misplaced}) || coalesce(faults, array())")

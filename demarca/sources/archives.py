@@ -101,7 +101,7 @@ def read_archives(
                 parts = iter(read(archive) if state == "ok" else ())
                 for part in chain([next(parts, nothing)], parts):
                     found.append((number, state, part))
-                    n_bytes += part.nbytes
+                    n_bytes += part.get_total_buffer_size()
                     if n_bytes > BATCH_BYTES:
                         yield from beside_owners(batch, found)
                         found, n_bytes = [], 0

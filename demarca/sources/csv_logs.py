@@ -4,8 +4,16 @@ Spark's CSV writer gives all files of a write the same header, so the lines are
 log is a folder of part files that each start with the header. Small logs have one part.
 """
 
-from collections.abc import Sequence
-
+import re
+import uuid
+from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,12 +21,16 @@ from demarca.functions.cells import EXTRA_CELLS
 from demarca.operators.balance import shuffle_partitions, skew_join
 from demarca.operators.messages import message_headers
 from demarca.sources.sheets import CSV_DIALECT
-from demarca.workspace import scratch_table
+from demarca.workspace import arrow_uri, scratch_table
 
 BREAK_COLUMN = "break_column"
 BREAK_MARK = "|"
 CELLS_PER_PART = 5_000_000
 
+# How Spark spells a value in the name of a partition folder.
+_ESCAPED = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
 
 def log_folder(name: Column) -> Column:
     """A readable folder name that is safe on any file system and differs for different names."""
@@ -81,17 +93,45 @@ def write_logs(
     )
     # The parts of a log go to consecutive tasks, so no file gets two headers.
     task = F.expr(f"int(pmod(hash(log) + part, {n_tasks}))")
-    (
+    ordered = (
         bodies.unionByName(heads, allowMissingColumns=True)
         .repartitionById(n_tasks, task)
         .sortWithinPartitions("log", F.asc_nulls_first("position"))
         .select("log", "line")
-        .write.partitionBy("log")
-        .text(path)
     )
+    if (location := arrow_uri(logs.sparkSession, path)).startswith("file:"):
+        # No line is left for Spark's writer, which still refuses a used path and marks success.
+        ordered = ordered.mapInArrow(partial(_write_parts, location), ordered.schema)
+    ordered.write.partitionBy("log").text(path)
     return layouts.select("log", "n_columns")
 
 
+def _write_parts(location: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write a task's part of each log to a mounted file system.
+
+    There, Hadoop without its native library starts a process for every folder, file and checksum,
+    which takes far longer than writing a log. A part gets its name once it is complete, and
+    another attempt of the task replaces it.
+    """
+    file_system, root = fs.FileSystem.from_uri(location)
+    name = f"part-{TaskContext.get().partitionId():05d}.txt"
+    draft = f".{name}.{uuid.uuid4().hex}"
+    rows = (
+        row
+        for batch in batches
+        for row in zip(batch["log"].to_pylist(), batch["line"].cast(pa.large_binary()).to_pylist())
+    )
+    for log, lines in groupby(rows, itemgetter(0)):
+        value = _ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", log or _NO_VALUE)
+        folder = f"{root}/log={value}"
+        file_system.create_dir(folder)
+        with file_system.open_output_stream(f"{folder}/{draft}", buffer_size=2**16) as file:
+            for _, line in lines:
+                file.write((line or b"") + b"\n")
+        file_system.move(f"{folder}/{draft}", f"{folder}/{name}")
+    return iter(())
+
+
 def _message_cells() -> str:
     """SQL for the end of a line: a cell for each column of ``header``, filled by ``messages``.
 

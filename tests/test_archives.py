@@ -4,7 +4,7 @@ from collections import defaultdict
 
 import pytest
 
-from demarca.operators import balance
+from demarca.operators import balance, file_check
 from demarca.plans.archives import checks, contents
 from demarca.sources.archives import STATES
 from demarca.sources.shapefiles import encoding_of
@@ -196,6 +196,25 @@ def test_file_check_without_any_broadcast_list(spark, awkward_dir, monkeypatch):
     ]
 
 
+def test_a_long_list_spares_the_shapes_of_other_archives(spark, make_tables, monkeypatch):
+    paths = [f"r/{number}.zip" for number in range(40)]
+    data_dir = make_tables(
+        release_files=[mirrored(path, zip_bytes(awkward.STUBS)) for path in paths],
+        boundary_features=[
+            (number, "r", path, "epsg:4326", None, "Polygon", [[SQUARE]])
+            for number, path in enumerate(paths)
+        ],
+    )
+    tables = Tables(spark, data_dir)
+    listed = spark.createDataFrame([(paths[3],), (paths[3],), (None,)], "file_path STRING")
+    monkeypatch.setattr(balance, "MAX_BROADCAST_BYTES", -1)
+    monkeypatch.setattr(file_check, "check_archives", lambda *inputs: inputs)
+    _, judged = file_check.check_listed_archives(
+        listed, tables["release_files"], tables["boundary_features"]
+    )
+    assert tuples(judged, "file_path") == [(paths[3],)]
+
+
 @pytest.mark.parametrize(
     ("code", "error", "warning"),
     [

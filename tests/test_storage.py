@@ -119,6 +119,21 @@ def test_a_long_log_is_written_in_parts_that_each_have_the_header(spark, out_dir
     )
 
 
+def test_a_short_log_costs_one_file_and_spark_finds_it_by_its_name(spark, tmp_path):
+    names = ["plain", "a/../b", "50% = é: [x]"]
+    logs = spark.createDataFrame([(name, ["n"]) for name in names], ["log", "titles"])
+    lines = logs.selectExpr("log", "0 AS position", "log AS cells", "array('ü') AS messages")
+    folder = tmp_path / "the logs"
+    write_logs(logs, lines, str(folder))
+    assert [len(list(log.iterdir())) for log in folder.glob("log=*")] == [1] * len(names)
+    assert (folder / "_SUCCESS").exists()
+    with pytest.raises(PySparkException, match="PATH_ALREADY_EXISTS"):
+        write_logs(logs, lines.limit(0), str(folder))
+    assert tuples(spark.read.csv(str(folder), header=True)) == [
+        (name, "|", "ü", name) for name in sorted(names)
+    ]
+
+
 def test_publishing_again_replaces_a_log(spark, awkward_dir, out_dir):
     check_log_publish(spark, awkward_dir, out_dir)
     assert_same(
