@@ -26,7 +26,7 @@ def by_parent(entries: DataFrame) -> DataFrame:
 
 def find_release_folders(releases: DataFrame, entries: DataFrame) -> DataFrame:
     """Per release, the folders whose name contains its id, and the closest match among them."""
-    found = _candidate_folders(releases, entries)
+    found = _candidate_folders(releases, entries.where(is_folder()))
     return releases.join(found, "release_id", "left").selectExpr(
         "release_id",
         "zeroifnull(n_candidates) AS n_candidates",
@@ -36,7 +36,7 @@ def find_release_folders(releases: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
-def _candidate_folders(releases: DataFrame, entries: DataFrame) -> DataFrame:
+def _candidate_folders(releases: DataFrame, folders: DataFrame) -> DataFrame:
     """``n_candidates`` and the ``closest`` of them, for each release that has any.
 
     "Contains" would compare every release with every folder. Instead, each name is cut into its
@@ -47,8 +47,7 @@ def _candidate_folders(releases: DataFrame, entries: DataFrame) -> DataFrame:
         "transform(sequence(1, length(entry_name) - width + 1), i -> substr(entry_name, i, width))"
     )
     mentions = (
-        entries.where(is_folder())
-        .select("entry_id", "entry_name")
+        folders.select("entry_id", "entry_name")
         .distinct()
         .withColumn("widths", lengths)
         .withColumn("width", F.explode("widths"))
@@ -71,13 +70,16 @@ def walk_releases(releases: DataFrame, entries: DataFrame) -> DataFrame:
 
     Only folders take part in the walk; files are attached to the reached folders in one join.
     """
-    found = _candidate_folders(releases, entries)
+    all_folders = scratch_table(
+        entries.where(is_folder()).select("entry_id", "parents", "entry_name", "trashed")
+    )
+    found = _candidate_folders(releases, all_folders)
     roots = scratch_table(found.selectExpr("release_id AS root", "closest.entry_id AS node"))
-    children = by_parent(entries.where("NOT trashed"))
-    links = children.where(is_folder()).selectExpr(
+    links = by_parent(all_folders.where("NOT trashed")).selectExpr(
         "entry_id AS node", "parent", "entry_name AS name"
     )
     folders = ways_from_roots(links.distinct(), roots).withColumnRenamed("root", "release_id")
+    children = by_parent(entries.where("NOT trashed"))
     files = skew_join(
         children.where(~is_folder()), folders.withColumnRenamed("node", "parent"), "parent"
     ).selectExpr(

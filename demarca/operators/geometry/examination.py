@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from demarca.operators.geometry.contacts import KINDS
@@ -52,9 +52,11 @@ def examine(
     set_aside = F.when(is_oversized(capacity), F.col("coords")).alias("coords")
     feature = F.struct(*features.drop("coords").columns, set_aside).alias("feature")
     whole = whole_tiles(features, capacity, feature, known_sound=known_sound)
+    too_large = Observation()
+    whole = whole.observe(too_large, F.count("feature.coords").alias("count"))
     rows = search(whole, kinds, rays, capacity)
-    oversized = rows.select("feature.*").where("coords IS NOT NULL")
-    if not oversized.isEmpty():
+    if too_large.get["count"]:
+        oversized = rows.select("feature.*").where("coords IS NOT NULL")
         tiles = split_tiles(oversized, for_rays=rays is not None, capacity=capacity)
         rows = rows.unionByName(search(tiles, kinds, rays, capacity), allowMissingColumns=True)
     return Findings(rows)

@@ -11,7 +11,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -57,10 +57,13 @@ def locations_in(rows: DataFrame) -> DataFrame:
 def search(tiles: DataFrame, kinds: Sequence[str], rays: Rays | None, capacity: int) -> DataFrame:
     """One row per ``contact`` and ``location`` in the tiles, and per ``feature`` that they bear."""
     max_pairs = PAIRS_PER_POINT * capacity
-    rows = scratch_table(_search_once(tiles, kinds, rays, max_pairs))
     is_part = F.expr("location.ray IS NOT NULL" if rays else "false")
     is_put_aside = F.expr("aside.n_shares IS NOT NULL")
-    if rows.where(is_put_aside | is_part).isEmpty():
+    unfinished = Observation()
+    searched = _search_once(tiles, kinds, rays, max_pairs)
+    searched = searched.observe(unfinished, F.count_if(is_put_aside | is_part).alias("count"))
+    rows = scratch_table(searched)
+    if not unfinished.get["count"]:
         return rows.drop("aside")
 
     shares = rows.where(is_put_aside).select("aside.*")

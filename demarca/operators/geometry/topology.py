@@ -24,6 +24,7 @@ from demarca.operators.geometry.rings import (
     with_several_rings,
 )
 from demarca.operators.geometry.tiles import TILE_POINTS
+from demarca.workspace import scratch_table
 
 CONFLICTS = ("cross", "shared_edge", "nested")
 
@@ -157,6 +158,8 @@ def touch_graphs(contacts: DataFrame) -> DataFrame:
     touches = touch_points(contacts.where("poly_no_a = poly_no_b AND NOT same_ring")).selectExpr(
         "feature_id", "poly_no_a AS poly_no", "ring_no_a AS a", "ring_no_b AS b", "x", "y"
     )
+    # The touches are needed twice, and are a small part of what has to be read to find them.
+    touches = scratch_table(touches)
     points_and_pairs = (
         touches.selectExpr(*POLYGON, "x", "y", "explode(array(a, b, NULL)) AS ring_no")
         .distinct()

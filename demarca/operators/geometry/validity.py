@@ -76,18 +76,23 @@ def with_verdict(
 
 def _between_rings(found: Findings) -> DataFrame:
     """Per feature, the ``faults`` that comparing its rings shows, and ``n_holes_in_place``."""
-    meeting = found.contacts.where("same_ring OR kind != 'touch'").selectExpr(
-        "feature_id", "IF(same_ring, 'ring_meets_itself', 'rings_cross') AS fault"
+    # A row is either a contact or a location, so one scan serves both.
+    meeting_or_inside = found.rows.where(
+        "contact.same_ring OR contact.kind != 'touch' OR location.n_inside > 0"
+    ).selectExpr(
+        "coalesce(contact.feature_id_a, location.feature_id_a) AS feature_id",
+        """CASE
+             WHEN contact.same_ring THEN 'ring_meets_itself'
+             WHEN contact.kind IS NOT NULL THEN 'rings_cross'
+             WHEN location.poly_no_a != location.poly_no_b THEN 'polygons_overlap'
+           END AS fault""",
+        """IF(location.poly_no_a = location.poly_no_b AND location.ring_no_a > 0,
+              array(location.poly_no_a, location.ring_no_a), NULL) AS hole""",
     )
     loops = touch_graphs(found.contacts.where("kind = 'touch'")).where("n_loops > 0")
     split = loops.selectExpr("feature_id", "'interior_split' AS fault")
-    inside = found.locations.where("n_inside > 0").selectExpr(
-        "feature_id",
-        "IF(poly_no_a != poly_no_b, 'polygons_overlap', NULL) AS fault",
-        "IF(poly_no_a = poly_no_b AND ring_no_a > 0, array(poly_no_a, ring_no_a), NULL) AS hole",
-    )
     return (
-        inside.unionByName(meeting.union(split), allowMissingColumns=True)
+        meeting_or_inside.unionByName(split, allowMissingColumns=True)
         .groupBy("feature_id")
         .agg(
             F.collect_set("fault").alias("faults"),

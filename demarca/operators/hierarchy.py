@@ -5,7 +5,7 @@ level at a time. Give them the inner nodes only; leaves are far more numerous an
 join.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from demarca.operators.balance import skew_join
@@ -62,7 +62,7 @@ def _stretches(links: DataFrame, roots: DataFrame) -> DataFrame:
     steps = links.selectExpr("node", "parent AS top", "'/' || name AS suffix", "1 AS length")
     known = grown = scratch_table(skew_join(skew_join(steps, junctions, "node"), tops, "top"))
     reach = 1
-    while reach == 1 or not grown.where(f"is_complete AND length = {reach}").isEmpty():
+    while True:
         growing = grown.where("NOT is_complete")
         above = known.where("NOT is_junction").selectExpr("node AS top", "struct(*) AS above")
         for _ in range(HOPS):
@@ -78,10 +78,13 @@ def _stretches(links: DataFrame, roots: DataFrame) -> DataFrame:
                     "zeroifnull(above.length) + length AS length",
                 )
             )
-        grown = scratch_table(growing)
-        known = known.where("is_complete").unionByName(grown)
         reach *= HOPS + 1
-    return known.where("is_complete")
+        longest = Observation()
+        count = F.expr(f"count_if(is_complete AND length = {reach}) AS count")
+        grown = scratch_table(growing.observe(longest, count))
+        known = known.where("is_complete").unionByName(grown)
+        if not longest.get["count"]:
+            return known.where("is_complete")
 
 
 def _cycles(stretches: DataFrame) -> DataFrame:

@@ -97,6 +97,16 @@ def csv_parts(folder: str) -> list[list[list[str]]]:
     return parts
 
 
+def scanned_tables(rows: DataFrame) -> list[str]:
+    """The name of the file or folder behind each scan in the plan of ``rows``."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return [
+        leaf.relation().location().rootPaths().head().getName()
+        for leaf in map(leaves.apply, range(leaves.size()))
+        if leaf.nodeName() == "LogicalRelation"
+    ]
+
+
 def final_plan(result: DataFrame) -> str:
     """The physical plan as it was run."""
     result.collect()
