unit_parent_containment: reuse each pass over the shapes

Symptom: The shapes were scanned five times and the list of all features six times, and counting a unit's vertices tested its rings five times over.
Evidence: For 388,261 features the job read 6,239,774 rows. Four scans of the feature list only picked out its 982 copies, and the vertex count was the costliest stage with 17 CPU seconds.
Fix: Store the copies once, and flag crowded file pairs in the small list of roles from sizes summed per file. One scan now tests the rings once, counts the vertices and sets the crowded pairs aside.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 952 -> 789 s, shuffle 2.13 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 3.76 -> 2.94 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 313 -> 270 MB; at 6 GB of input CPU 4150 -> 3124 s, shuffle 46.82 -> 36.03 GB, spill 0.00 -> 0.00 GB, read 22.44 -> 17.55 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 478 -> 369 MB; with hot keys, at 1 GB of input CPU 898 -> 864 s, shuffle 2.13 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 3.76 -> 2.94 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 313 -> 270 MB.

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from demarca.functions import points as P
-from demarca.operators.balance import fan_out_join, join_stored_list, skew_join
+from demarca.operators.balance import fan_out_join, join_in_place, join_stored_list, skew_join
 from demarca.operators.geometry.copies import without_copies
 from demarca.operators.geometry.location import Rays
 from demarca.operators.geometry.rings import sound_rings, with_computed
@@ -24,7 +24,12 @@ _LAYER_PATH = r"^([^/]*)/ADM([0-9])/([A-Z]{3})_ADM\2\.zip\z"
 def border_crossings(features: DataFrame, capacity: int = FILE_TILE_POINTS) -> DataFrame:
     """Each pair of features of one file whose segments cross, and how many pairs of them do."""
     distinct, originals = without_copies(features)
-    tiles = _tiles(distinct, originals.where("feature_id = original_id"), "file_path", capacity)
+    crowded = _crowded(originals.where("feature_id = original_id"), "file_path", capacity)
+    small, large = distinct, None
+    if not crowded.isEmpty():
+        small = join_stored_list(distinct, crowded, "file_path", "anti")
+        large = join_stored_list(distinct, crowded, "file_path", "semi")
+    tiles = _tiles(small, large, "file_path", capacity)
     crossings = find_contacts(tiles, ["cross"]).groupBy("feature_id_a", "feature_id_b").count()
     one = originals.selectExpr("original_id AS feature_id_a", "feature_id AS one", "file_path")
     other = originals.selectExpr("original_id AS feature_id_b", "feature_id AS other")
@@ -41,25 +46,28 @@ def border_crossings(features: DataFrame, capacity: int = FILE_TILE_POINTS) -> D
     )
 
 
+def _crowded(sizes: DataFrame, scope: str, capacity: int) -> DataFrame:
+    """Each ``scope`` whose ``n_points`` in ``sizes`` add up to more than fits into one tile."""
+    loads = sizes.groupBy(scope).agg(F.sum("n_points").alias("load"))
+    return scratch_table(loads.where(F.col("load") > capacity).select(scope))
+
+
 def _tiles(
-    features: DataFrame, sizes: DataFrame, scope: str, capacity: int, **options
+    small: DataFrame, large: DataFrame | None, scope: str, capacity: int, **options
 ) -> DataFrame:
-    """The tiles of each ``scope``, given the ``n_points`` of its features in ``sizes``.
+    """The tiles of each ``scope``. The features of crowded scopes, if any, are in ``large``.
 
     Most scopes fit into one tile and go straight into the shuffle. Only the points of the others
     are stored and divided, by ``tile`` with its further ``options``.
     """
-    loads = sizes.groupBy(scope).agg(F.sum("n_points").alias("load"))
-    crowded = scratch_table(loads.where(F.col("load") > capacity).select(scope))
 
     def runs_of(rows: DataFrame) -> DataFrame:
         return cut_into_runs(sound_rings(rows).drop("geom_type"), capacity)
 
-    if crowded.isEmpty():
-        return one_tile_each(runs_of(features), scope)
-    small, large = (join_stored_list(features, crowded, scope, how) for how in ("anti", "semi"))
-    divided = tile(runs_of(large), scope, capacity=capacity, **options)
-    return one_tile_each(runs_of(small), scope).unionByName(divided)
+    tiles = one_tile_each(runs_of(small), scope)
+    if large is None:
+        return tiles
+    return tiles.unionByName(tile(runs_of(large), scope, capacity=capacity, **options))
 
 
 def parent_files(features: DataFrame) -> DataFrame:
@@ -82,19 +90,27 @@ def parent_units(features: DataFrame, capacity: int = FILE_TILE_POINTS) -> DataF
         "child AS pair", "stack(2, child, false, parent, true) AS (file_path, is_parent)"
     )
     distinct, originals = without_copies(features)
-    in_roles = join_stored_list(distinct, roles, "file_path").drop("file_path")
-    sizes = skew_join(originals.where("feature_id = original_id"), roles, "file_path")
-    tiles = _tiles(in_roles, sizes, "pair", capacity, for_rays=True, target_flag="is_parent")
+    file_sizes = (
+        originals.where("feature_id = original_id")
+        .groupBy("file_path")
+        .agg(F.sum("n_points").alias("n_points"))
+    )
+    crowded = _crowded(skew_join(file_sizes, roles, "file_path"), "pair", capacity)
+    roles = skew_join(roles, crowded.selectExpr("pair", "true AS is_crowded"), "pair", "left")
+    in_roles = join_in_place(distinct, roles.fillna(False), "file_path").drop("file_path")
+
+    # The scan that counts the vertices of the children also sets the crowded pairs aside.
+    counted = scratch_table(_with_n_vertices(in_roles.where("is_crowded OR NOT is_parent")))
+    small = in_roles.where("NOT is_crowded").drop("is_crowded")
+    large = None if crowded.isEmpty() else counted.where("is_crowded").select(small.columns)
+    tiles = _tiles(small, large, "pair", capacity, for_rays=True, target_flag="is_parent")
     best = (
         locate(tiles, Rays(["feature_id"], ["feature_id"], target_flag="is_parent"))
         .where("n_inside + n_on > 0")
         .groupBy(F.col("feature_id_a").alias("original_id"))
         .agg(F.expr("min(struct(-n_inside - n_on AS shortfall, feature_id_b AS id)) AS parent"))
     )
-    sound_points = f"flatten(filter({P.all_rings()}, ring -> {P.is_sound('ring')}))"
-    units = with_computed(
-        in_roles.where("NOT is_parent"), n_vertices=f"bigint({P.count_distinct(sound_points)})"
-    ).selectExpr("feature_id AS original_id", "n_vertices")
+    units = counted.where("NOT is_parent").selectExpr("feature_id AS original_id", "n_vertices")
     matched = units.where("n_vertices > 0").join(best, "original_id", "left")
     return skew_join(originals, matched, "original_id").selectExpr(
         "feature_id",
@@ -102,3 +118,16 @@ def parent_units(features: DataFrame, capacity: int = FILE_TILE_POINTS) -> DataF
         "parent.id AS parent_id",
         "n_vertices + zeroifnull(parent.shortfall) AS n_outside",
     )
+
+
+def _with_n_vertices(in_roles: DataFrame) -> DataFrame:
+    """Add the ``n_vertices`` of each child. Only crowded pairs keep their ``coords``."""
+    sound_points = f"flatten(filter({P.all_rings()}, ring -> {P.is_sound('ring')}))"
+    # The count mentions its points several times, so the rings are tested beforehand.
+    with_points = with_computed(
+        in_roles,
+        points=f"IF(is_parent, array(), {sound_points})",
+        coords="IF(is_crowded, coords, NULL)",
+    )
+    n_vertices = F.expr(f"bigint({P.count_distinct('points')})")
+    return with_points.withColumn("n_vertices", n_vertices).drop("points")

@@ -6,12 +6,16 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from demarca.operators.drive import FOLDER_TYPE, walk_releases
+from demarca.operators.geometry.copies import without_copies
+from demarca.operators.geometry.units import FILE_TILE_POINTS, parent_units
 from demarca.operators.geometry.validity import with_verdict
 from demarca.sources.tables import Tables
 from demarca.workspace import scratch_table
-from tests.shapes import BOW_TIE, SQUARE, known_features
+from tests.shapes import BOW_TIE, SQUARE, box, known_features
 from tests.support import at, scanned_tables, tuples
 
+COUNTRY, STATES, TOWNS = (f"r/ADM{level}/AAA_ADM{level}.zip" for level in range(3))
+
 
 @pytest.fixture
 def scans(spark, monkeypatch) -> Counter:
@@ -85,3 +89,45 @@ def test_a_walk_over_repeated_parentless_and_no_entries(spark, make_tables):
         ("r/ADM1/a.zip", 2),
     ]
     assert walk_releases(releases, listing.limit(0)).isEmpty()
+
+
+def test_a_crowded_pair_of_files_takes_no_scan_of_its_own(features, scans):
+    states = [unit(x, STATES, box(x, 1, x + 1, 2)) for x in range(1, 11)]
+    matches = parent_units(features([unit(0, COUNTRY, SQUARE), *states]), capacity=50)
+    assert tuples(scratch_table(matches)) == [(x, 4, 0, 2 * (x == 10)) for x in range(1, 11)]
+    assert scans["boundary_features.parquet"] == 4
+
+
+def test_leaving_out_copies_does_not_read_the_list_of_all_features_again(features):
+    distinct, originals = without_copies(features([unit(n, STATES, SQUARE) for n in (1, 2)]))
+    assert tuples(distinct, "feature_id") == [(1,)]
+    assert not set(scanned_tables(distinct)) & set(scanned_tables(originals))
+
+
+@pytest.mark.parametrize("capacity", [20, FILE_TILE_POINTS])
+def test_parents_of_repeated_null_and_unsound_units(features, capacity):
+    inner, astride = box(1, 1, 2, 2), box(9, 1, 11, 2)
+    rows = [
+        unit(0, COUNTRY, SQUARE),
+        *[unit(1, STATES, inner)] * 2,
+        unit(2, STATES, astride, None, inner[:2]),
+        unit(3, STATES, astride[::-1]),
+        unit(4, STATES),
+        unit(5, None, inner),
+        unit(None, STATES, box(3, 3, 4, 4)),
+        unit(6, TOWNS, box(50, 50, 51, 51)),
+        unit(7, "r/ADM0/BBB_ADM0.zip", inner[:2]),
+        unit(8, "r/ADM1/BBB_ADM1.zip", inner),
+    ]
+    assert tuples(parent_units(features(rows), capacity)) == [
+        (1, 4, 0, 0),
+        (1, 4, 0, 0),
+        (2, 4, 0, 2),
+        (3, 4, 0, 2),
+        (6, 4, None, 4),
+        (8, 4, None, 4),
+    ]
+
+
+def test_parents_of_no_units(features):
+    assert parent_units(features([])).isEmpty()
