@@ -108,13 +108,17 @@ def judge(rows: DataFrame, lookups: Lookups, rules: Sequence[Rule] = RULES) -> D
 
     Each rule adds its flag and its check, a message that is empty if it passes. ``failures`` lists
     the ``rule``, the ``reason`` and the value ``found`` for those that fail.
+
+    The ``lookups`` are joined in the order in which they are given.
     """
-    looked_up = rows
+    rules_by_table = {table: [] for table in lookups}
     for rule in rules:
         if lookup := rule.requirement.lookup:
-            known = lookups[lookup.table].selectExpr(
-                "value AS _value", f"accepted AS {rule.name}_accepted"
-            )
+            rules_by_table[lookup.table].append(rule)
+    looked_up = rows
+    for table, entries in lookups.items():
+        for rule in rules_by_table[table]:
+            known = entries.selectExpr("value AS _value", f"accepted AS {rule.name}_accepted")
             asking = looked_up.withColumn("_value", F.expr(rule.requirement.value))
             looked_up = skew_join(asking, known, "_value", "left")
 

@@ -6,15 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from demarca.operators.balance import spread
+from demarca.operators.balance import sifted, spread
 from demarca.operators.rules import GROUPS, Lookups, judge, passes
-from demarca.operators.sheets import SHEET, read_cells
+from demarca.operators.sheets import SHEET, link_cells, read_cells
 from demarca.plans.inputs import rule_lookups
 from demarca.sources.archives import STATES, integrity, zip_files
 from demarca.sources.store import StoredTable
 from demarca.sources.tables import Tables
 from demarca.streaming.feeds import MAX_LOADS, drain, each_batch, replay
-from demarca.workspace import fresh_folder, scratch_table
+from demarca.workspace import fresh_folder, scratch_scope, scratch_table
 
 Measures = dict[str, tuple[Callable[[Column | str], Column], Column]]
 
@@ -86,16 +86,34 @@ def track_sheet_flags(sheet_rows: DataFrame, lookups: Lookups, out_dir: str) ->
     lookups = {**lookups, "links": scratch_table(lookups["links"])}
 
     def record(batch: DataFrame, tag: str) -> None:
-        judged = judge(read_cells(batch), lookups).persist()
-        try:
-            findings.load(judged.where(~passes()), tag=tag)
-            add_to_tally(flags, judged, measures, tag)
-        finally:
-            judged.unpersist()
+        cells = read_cells(batch)
+        with scratch_scope(spark):
+            judged = judge(cells, _narrowed(lookups, cells)).persist()
+            try:
+                findings.load(judged.where(~passes()), tag=tag)
+                add_to_tally(flags, judged, measures, tag)
+            finally:
+                judged.unpersist()
 
     return each_batch(sheet_rows, flags, record)
 
 
+def _narrowed(lookups: Lookups, cells: DataFrame) -> Lookups:
+    """The lookups without most of the links and paths that a batch does not ask for.
+
+    Those two grow with the whole mirror, and every batch would shuffle them in full. URLs repeat,
+    so few links are left; stored, they have a known size and Spark can broadcast them. Paths are as
+    many as the rows. They come last, so that their sort shares no task with the other joins.
+    """
+    urls = link_cells(cells).selectExpr("url AS value")
+    paths = cells.selectExpr("expected_path AS value")
+    return {
+        **{name: table for name, table in lookups.items() if name not in ("links", "paths")},
+        "links": scratch_table(sifted(lookups["links"], urls, "value")),
+        "paths": sifted(lookups["paths"], paths, "value"),
+    }
+
+
 def stream_archive_check(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from demarca.operators.rules import judge
 from demarca.plans.inputs import rule_lookups
 from demarca.plans.sheets.checks import metadata_findings
 from demarca.sources.store import StoredTable
@@ -117,6 +118,34 @@ def test_each_sheet_row_is_found_and_counted_once(spark, awkward_dir, out_dir, d
     assert tuples(findings, "row_id") == sorted(failing)
 
 
+def test_a_batch_is_joined_with_little_more_than_it_asks_for(
+    spark, awkward_dir, deliver, monkeypatch
+):
+    def recording(rows, lookups):
+        joined.append(max(table.count() for table in lookups.values()))
+        return judge(rows, lookups)
+
+    joined, lookups = [], dict(rule_lookups(Tables(spark, awkward_dir)))
+    unrelated = spark.range(20_000).selectExpr("string(id) AS value", "true AS accepted")
+    lookups |= {name: lookups[name].union(unrelated) for name in ("paths", "links")}
+    monkeypatch.setattr(tallies, "judge", recording)
+    rows = awkward.tables()["sheet_rows"][:5]
+    deliver(lambda feed, out: tallies.track_sheet_flags(feed, lookups, out), "sheet_rows", rows)
+    assert len(joined) == 1 and joined[0] < 300
+
+
+def test_repeated_blank_and_no_sheet_rows(spark, make_tables, out_dir, deliver):
+    def track(rows, folder: str):
+        return tallies.track_sheet_flags(rows, rule_lookups(Tables(spark, data_dir)), folder)
+
+    rows = [*awkward.tables()["sheet_rows"], (None, "r1", "r1/metadata/blank")] * 2
+    rows.append((-1, None, None, "AAA_ADM1.zip", "ADM1"))
+    data_dir = make_tables(**awkward.tables() | {"sheet_rows": rows})
+    for batch in ([], rows):
+        deliver(track, "sheet_rows", batch)
+    assert_same(tallies.sheet_flags(spark, out_dir).read(), stated(data_dir, "stream_sheet_flags"))
+
+
 def test_a_replay_ignores_a_half_written_feed_and_repeats_no_batch(spark, awkward_dir, out_dir):
     abandoned = Path(out_dir, "feeds", "link_probes", "0")
     abandoned.mkdir(parents=True)
